@@ -1,0 +1,114 @@
+"""The two feature stores: all rows for training, and the newest row of each pair for serving."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill.functions import times
+from clickmill.operators import lookups
+from clickmill.operators.features import derive_features
+from clickmill.operators.keyed import first_per_key, prune_to_keys
+from clickmill.schemas import BOOLEAN, DATE, FEATURE_HISTORY, PAIR, TIMESTAMP, record
+from clickmill.sources import files
+from clickmill.sources.tables import AppendTable, MergeTable
+
+ONLINE_ROW = record(FEATURE_HISTORY, streamed=BOOLEAN, materialized_at=TIMESTAMP)
+
+_RUN_NAME = "%Y-%m-%dT%H"
+
+
+def stamped(features: DataFrame, id_column: str, now: Column | None = None) -> DataFrame:
+    """Feature rows as history rows: their source's id is ``feature_seq``, and they are created now."""
+    created = F.current_timestamp() if now is None else now
+    return features.withColumnRenamed(id_column, "feature_seq").withColumn("created_timestamp", created)
+
+
+def due_runs(history: DataFrame) -> tuple[datetime, datetime] | None:
+    """The full hours that follow the storing of the first and of the last row; None without rows."""
+    hours = F.floor(F.unix_seconds("created_timestamp") / times.HOUR) + 1
+    first, last = history.agg(F.min(hours), F.max(hours)).first()
+    if first is None:
+        return None
+    return datetime.fromtimestamp(first * times.HOUR, UTC), datetime.fromtimestamp(last * times.HOUR, UTC)
+
+
+class FeatureHistory:
+    """The offline store: every feature row, partitioned by the day of its event."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, path, record(FEATURE_HISTORY, event_date=DATE), ["event_date"])
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        self.table.append(rows.withColumn("event_date", times.utc_date("event_timestamp")), batch)
+
+    def backfill(self, events: DataFrame, name: str = "backfill") -> None:
+        """Append the features of a whole event table. Repeating a backfill's ``name`` does nothing."""
+        self.append(stamped(derive_features(events, "ingest_seq"), "ingest_seq"), name)
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        return self.table.read(batches)
+
+
+class OnlineStore:
+    """One row per user and product. The later event wins, so a late row never replaces a newer one.
+
+    On a tie a streamed row beats one from history, and then the greater ``feature_seq`` wins.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.table = MergeTable(spark, path, ONLINE_ROW, self._newest)
+        self._runs = f"{path}/materialized"
+
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, PAIR, F.desc("event_timestamp"), F.desc("streamed"), F.desc("feature_seq"))
+
+    def upsert(self, history_rows: DataFrame, batch: str | None = None, streamed: bool = False) -> None:
+        """Merge rows in atomically."""
+        marks = {"streamed": F.lit(streamed), "materialized_at": F.lit(None)}
+        self.table.upsert(history_rows.withColumns(marks), batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def rows_for(self, requests: DataFrame) -> DataFrame:
+        """At least the rows of the requested pairs. For a small batch the store is not shuffled."""
+        return self.table.read(lambda rows: prune_to_keys(rows, requests, PAIR))
+
+    def look_up(self, requests: DataFrame) -> DataFrame:
+        """Add its pair's features to each request."""
+        return lookups.online_lookup(requests, self.rows_for(requests))
+
+    def materialized_through(self) -> datetime | None:
+        """The hour of the last finished run of ``materialize``."""
+        finished = files.named_children(self.spark, self._runs, "through")
+        return datetime.strptime(finished[-1], _RUN_NAME).replace(tzinfo=UTC) if finished else None
+
+    def materialize(self, history: DataFrame, until: datetime) -> None:
+        """Carry out, in one pass, the hourly runs that are due up to ``until``.
+
+        The run at a full hour takes the rows that happened in the hour before it and were stored by
+        then. The very first run reaches back one feature lifetime instead.
+        """
+        until = until.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+        since = self.materialized_through()
+        run = times.shifted(times.slot_start("event_timestamp", times.HOUR), times.HOUR)
+        if since is None:
+            due = due_runs(history)
+            if due is None or due[0] > until:
+                return
+            since = due[0] - timedelta(seconds=lookups.FEATURE_TTL_SECONDS)
+            run = F.greatest(run, F.lit(due[0]))
+        elif since >= until:
+            return
+
+        if "event_date" in history.columns:
+            history = history.where(F.col("event_date").between(since.date(), until.date()))
+        happened = history.where((F.col("event_timestamp") >= since) & (F.col("event_timestamp") < until))
+        taken = happened.withColumns({"materialized_at": run, "streamed": F.lit(False)})
+        name = until.strftime(_RUN_NAME)
+        self.table.upsert(taken.where(F.col("created_timestamp") < F.col("materialized_at")), name)
+        files.make_folder(self.spark, f"{self._runs}/through={name}")

@@ -1,0 +1,96 @@
+"""The gold layer: a stored star schema that is only ever added to."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickmill import schemas
+from clickmill.functions.events import record_hash
+from clickmill.operators import refine, star
+from clickmill.operators.keyed import first_per_key
+from clickmill.operators.running import with_serial
+from clickmill.runtime import concurrently, materialize, scratch_scope
+from clickmill.sources.tables import AppendTable
+
+
+class Warehouse:
+    """Four dimensions and the facts, created if absent. It takes one load at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.users = AppendTable(spark, f"{root}/dim_user", schemas.DIM_USER)
+        self.products = AppendTable(spark, f"{root}/dim_product", schemas.DIM_PRODUCT)
+        self.categories = AppendTable(spark, f"{root}/dim_category", schemas.DIM_CATEGORY)
+        self.dates = AppendTable(spark, f"{root}/dim_date", schemas.DIM_DATE)
+        self.facts = AppendTable(spark, f"{root}/fact_events", schemas.FACT_EVENT, partition_by=["event_date"])
+
+    def load(self, silver: DataFrame, order: Sequence[str] = star.ARRIVAL) -> None:
+        """Store the silver events that are not facts yet, and their unseen dimension keys.
+
+        Dimensions go first, so a stored fact never lacks one, and each table takes only what it
+        lacks, so running a load again completes it or changes nothing. An event's identity fixes
+        its date, so only the facts of the load's own dates are read.
+        """
+        with scratch_scope(self.spark):
+            attributes = ["brand", "price", "category_code"]
+            events = silver.withColumn("record_hash", record_hash()).select(
+                *dict.fromkeys([*schemas.FACT_EVENT.names[1:], *attributes, *order])
+            )
+            distinct = first_per_key(events, ["record_hash"], *order)
+            new = materialize(self.facts.absent(distinct, ["record_hash"], within=silver))
+            if new.isEmpty():
+                return
+            concurrently(
+                self.spark,
+                lambda: self.users.insert_absent(star.user_dimension(new), ["user_id"]),
+                lambda: self.products.insert_absent(star.product_dimension(new, order), ["product_id"]),
+                lambda: self.categories.insert_absent(star.category_dimension(new, order), ["category_id"]),
+                lambda: self.dates.insert_absent(star.date_dimension(new, order), ["event_date"]),
+            )
+            first_id = self._last_event_id() + 1
+            self.facts.append(with_serial(new.drop(*attributes), "event_id", order, first_id), f"{first_id:019d}")
+
+    def load_hours(self, events: DataFrame) -> None:
+        """Load whole hours of received events, with the result of loading them one after another.
+
+        All hours go through one plan, so catching up on a month costs no more jobs than one hour.
+        """
+        with scratch_scope(self.spark):
+            hourly = ["load_hour"]
+            kept = materialize(refine.kept_events(refine.with_load_hour(events).drop("received_at"), hourly))
+            self.load(refine.silver_events(kept, hourly), order=[*hourly, *star.ARRIVAL])
+
+    def user_session_summary(self) -> DataFrame:
+        return star.user_session_summary(self.facts.read())
+
+    def category_performance(self) -> DataFrame:
+        # Facts are opened first: a load that commits meanwhile only adds to the dimensions.
+        return star.category_performance(self.facts.read(), self.products.read(), self.categories.read())
+
+    def star_join(self) -> DataFrame:
+        return star.star_join(self.facts.read(), self.products.read(), self.categories.read(), self.dates.read())
+
+    def foreign_key_violations(self) -> DataFrame:
+        facts = self.facts.read()
+        dimensions = (self.users, self.products, self.categories, self.dates)
+        return star.foreign_key_violations(facts, {table.schema.names[0]: table.read() for table in dimensions})
+
+    def register_views(self) -> None:
+        """Offer the tables and both views, as they stand now, to this session's SQL."""
+        views = {
+            "fact_events": self.facts.read(),
+            "dim_user": self.users.read(),
+            "dim_product": self.products.read(),
+            "dim_category": self.categories.read(),
+            "dim_date": self.dates.read(),
+            "vw_user_session_summary": self.user_session_summary(),
+            "vw_category_performance": self.category_performance(),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
+    def _last_event_id(self) -> int:
+        """Batches are named for their first id, so the last batch holds the highest."""
+        last_batch = self.facts.batches()[-1:]
+        return self.facts.read(last_batch).agg(F.max("event_id")).first()[0] if last_batch else 0
