@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.envelopes import CAPTURE_FIELDS, envelope
 from clickmill.operators.keyed import first_per_key
-from clickmill.schemas import BOOLEAN, EVENT, EVENT_FIELDS, LONG, record
+from clickmill.schemas import BOOLEAN, EVENT, EVENT_FIELDS, LONG, STRING, record
 
 EVENTS_TABLE = "public.events"
 PRIMARY_KEY = "event_time"
@@ -17,6 +17,20 @@ DELETE_OP = "d"
 ROW_VERSION = record(EVENT, change_seq=LONG, deleted=BOOLEAN)
 
 
+def from_messages(messages: DataFrame) -> DataFrame:
+    """The change records in the JSON messages of a change-capture topic. A tombstone has no ``op``."""
+    source = record(schema=STRING, table=STRING, lsn=LONG, ts_ms=LONG)
+    shape = record(payload=record(before=EVENT, after=EVENT, op=STRING, source=source))
+    return messages.withColumn("change", F.from_json("body", shape)["payload"]).select(
+        F.coalesce("change.source.lsn", "message_id").alias("change_seq"),
+        F.coalesce(F.timestamp_millis("change.source.ts_ms"), "received_at").alias("committed_at"),
+        F.concat_ws(".", "change.source.schema", "change.source.table").alias("source_table"),
+        "change.op",
+        F.col("change.before").alias("before_row"),
+        F.col("change.after").alias("after_row"),
+    )
+
+
 def new_rows(changes: DataFrame, table: str = EVENTS_TABLE) -> DataFrame:
     """The row after each insert or update of ``table``. Deletes and tombstones give nothing."""
     written = (F.col("source_table") == table) & F.col("op").isin(*WRITE_OPS) & F.isnotnull("after_row")

@@ -60,12 +60,21 @@ SCHEMAS = {
 }
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Any Parquet file or folder, read with the declared schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like ``read_as``, as a stream of the present and future files."""
+    # The file source takes a single file only in the form of a pattern, hence the braces.
+    parent, slash, leaf = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{parent}{slash}{{{leaf}}}", recursiveFileLookup=True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, f"{data_dir}/{name}.parquet", name).select(SCHEMAS[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table as a stream of its present and future files."""
-    # The file source takes a single file only in the form of a pattern, hence the braces.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_as(spark, f"{data_dir}/{name}.parquet", name)

@@ -35,9 +35,9 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
+    """The addresses, as ``uri`` gives them, of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    return [status.getPath().toUri().toASCIIString() for status in system.globStatus(location) or []]
 
 
 def named_children(spark: SparkSession, folder: str, label: str) -> list[str]:
