@@ -81,15 +81,22 @@ def type_error(rule: Column, value: Column, kind: Column) -> Column:
     return F.when(~fits, invalid_type(rule["name"]))
 
 
+def price_error(price: Column) -> Column:
+    return F.when(price <= 0, PRICE_NOT_POSITIVE)
+
+
+def event_type_error(event_type: Column) -> Column:
+    return F.when(~event_type.isin(*EVENT_TYPES), UNLISTED_EVENT_TYPE)
+
+
 def value_error(rule: Column, value: Column, kind: Column) -> Column:
     """The verdict of the business rules, which apply to a non-null price and event type."""
-    price_error = F.when(
-        is_number(kind) | (kind == "BOOLEAN"), F.when(value.try_cast("double") <= 0, PRICE_NOT_POSITIVE)
-    ).otherwise(PROCESSING_PREFIX + "price is not a number")
-    event_type_error = F.when(~value.cast("string").isin(*EVENT_TYPES), UNLISTED_EVENT_TYPE)
+    as_price = F.when(is_number(kind) | (kind == "BOOLEAN"), price_error(value.try_cast("double")))
     return F.when(
         kind != "VOID",
-        F.when(rule["name"] == "price", price_error).when(rule["name"] == "event_type", event_type_error),
+        F.when(rule["name"] == "price", as_price.otherwise(PROCESSING_PREFIX + "price is not a number")).when(
+            rule["name"] == "event_type", event_type_error(value.cast("string"))
+        ),
     )
 
 

@@ -5,13 +5,13 @@ functions read the declared keys as variants instead, which keep their JSON type
 give each its SQL type.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from clickmill.schemas import DOUBLE, LONG, STRING, VARIANT, record
+from clickmill.schemas import DOUBLE, INT, LONG, STRING, VARIANT, record
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,6 +36,22 @@ def parse(text: Column, shape: DataType) -> Column:
     )
 
 
+def parse_if_regular(text: Column, shape: StructType) -> Column:
+    """A quicker ``parse`` of an object, which gives null as a whole if any part does not fit ``shape``."""
+    seal = F.hash(text)
+    sealed = F.from_json(
+        F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}")),
+        record(items=ArrayType(record(shape, _seal=INT)), misfit=STRING),
+        {"columnNameOfCorruptRecord": "misfit", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
+    )
+    return bind(
+        sealed,
+        lambda read: F.when(
+            read["misfit"].isNull() & (F.get(read["items"], 1)["_seal"] == seal), F.get(read["items"], 0)
+        ),
+    )
+
+
 def is_json_object(text: Column) -> Column:
     return parse(text, record(any_key=VARIANT)).isNotNull()
 
@@ -57,7 +73,7 @@ def as_integer(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """Any JSON number; null for other values."""
-    return F.when(bind(F.schema_of_variant(value), is_number), value.cast("double"))
+    return F.when(is_number(F.schema_of_variant(value)), value.cast("double"))
 
 
 _READERS = {STRING: as_text, LONG: as_integer, DOUBLE: as_number}
@@ -78,6 +94,28 @@ def json_with_nulls(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
+def joined_objects(first: Column, second: Column) -> Column:
+    """The text of one object with the members of two others, which are not empty and share no key."""
+
+    def join(text: Column) -> Column:
+        members_end = F.length(text) - F.length(F.substring_index(text, "}", -1)) - 1
+        return F.concat(F.left(text, members_end), F.lit(","), F.substr(second, F.lit(2)))
+
+    return bind(first, join)
+
+
+def without_keys(document: Column, keys: Sequence[str]) -> Column:
+    """The text of a JSON object, less some of its top-level keys."""
+
+    def member(key: Column, value: Column, text: Column) -> Column:
+        # A variant prints 1.0 as 1, which would change its JSON type, so only strings go through one.
+        printed = F.when(as_text(value).isNotNull() | text.isNull(), F.to_json(value)).otherwise(text)
+        return F.when(~key.isin(*keys), F.concat_ws(":", F.to_json(key.cast(VARIANT)), printed))
+
+    values, texts = parse(document, MapType(STRING, VARIANT)), F.from_json(document, MapType(STRING, STRING))
+    return F.concat(F.lit("{"), F.array_join(F.map_values(F.map_zip_with(values, texts, member)), ","), F.lit("}"))
+
+
 def single_line(document: Column) -> Column:
     """Valid JSON text on one line. Raw line breaks can only stand between its tokens."""
     return F.replace(F.replace(document, F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))

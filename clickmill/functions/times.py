@@ -64,6 +64,12 @@ def utc_weekday(instant: Column | str) -> Column:
     return F.dayofweek(utc_date(instant)) - 1
 
 
+def utc_text(instant: Column) -> Column:
+    """The instant in the form ``2025-01-20T09:30:00.25``."""
+    clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+
+
 def day_name(date: Column | str) -> Column:
     """A date's full English day name."""
     return F.date_format(date, "EEEE")

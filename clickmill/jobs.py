@@ -18,7 +18,7 @@ from clickmill.operators.logs import LOG_ENTRY, MONITORING_CONTAINERS
 from clickmill.operators.quality import AlertThresholds, standing_expectations
 from clickmill.plans import ingestion, serving, training
 from clickmill.plans.feature_store import FeatureHistory, OnlineStore
-from clickmill.plans.lake_load import FILE_ORDER, MESSAGE_ORDER, LakeLoad
+from clickmill.plans.lake_load import LakeLoad
 from clickmill.plans.layers import Monitoring
 from clickmill.plans.warehouse import Warehouse
 from clickmill.sources import csv_files, database
@@ -134,8 +134,7 @@ def load_lake(
     """Load new lake files through bronze, silver and gold. Meant to run every hour."""
     thresholds = AlertThresholds(max_duplicates, min_rows, max_rows, max_seconds)
     monitoring = Monitoring(spark, f"{warehouse}/monitoring", standing_expectations(max_rows), thresholds)
-    order = MESSAGE_ORDER if by_message_id else FILE_ORDER
-    LakeLoad(spark, Lake(spark, bucket), warehouse, prefix, order, monitoring=monitoring).run()
+    LakeLoad(spark, Lake(spark, bucket), warehouse, prefix, by_message_id, monitoring=monitoring).run()
 
 
 def load_events(spark: SparkSession, *, events: str, warehouse: str) -> None:

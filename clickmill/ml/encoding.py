@@ -37,12 +37,13 @@ def encode(rows: DataFrame, mappings: DataFrame, id_column: str) -> DataFrame:
     A null or unseen category is coded -1. ``mappings`` is read once per feature, so it should be a
     stored table. It is broadcast only while it is small.
     """
+    rows = as_text = rows.withColumns({name: F.col(name).cast("string") for name in CATEGORICAL})
     for name in CATEGORICAL:
         codes = mappings.where(F.col("column_name") == name).select(
-            F.col("category_value").alias("_value"), F.col("code").alias("_code")
+            F.col("category_value").alias(name), F.col("code").alias("_code")
         )
-        matched = lookup_join(rows.withColumn("_value", F.col(name).cast("string")), codes, ["_value"], id_column)
-        rows = matched.withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE))).drop("_value", "_code")
+        matched = lookup_join(rows, codes, [name], spread_by=id_column, counted=as_text)
+        rows = matched.withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE))).drop("_code")
     return rows.withColumns(
         {
             "price": F.coalesce(known(F.col("price").try_cast("double")), F.lit(0.0)),

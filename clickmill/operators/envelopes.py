@@ -70,7 +70,6 @@ def envelope_columns(parsed: Column) -> list[Column]:
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the event fields, ``valid`` and ``processed_at`` of each body. Unreadable ones are null."""
     parsed = F.col("_parsed")
-    fields = F.struct(*typed_fields(parsed["payload"], EVENT), *envelope_columns(parsed))
     return with_computed(messages, "_parsed", parse(F.col("body"), ROUTED_MESSAGE)).select(
-        *messages.columns, F.inline(F.array(fields))
+        *messages.columns, *typed_fields(parsed["payload"], EVENT), *envelope_columns(parsed)
     )

@@ -14,7 +14,7 @@ MAX_PIECES = 32_768
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value, which Catalyst would copy into each later filter on it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -40,12 +40,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], over: int) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Left or inner join to ``lookup``, which has one row per key.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
-    into pieces by the hash of ``spread_by``, and its lookup row is repeated for each piece.
+    into pieces by the hash of ``spread_by``, and its lookup row is repeated for each piece. Hot keys
+    are sought in ``counted``, if it offers the same keys more cheaply than ``rows``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how!r}")
@@ -53,7 +59,8 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     piece_count = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    hot = F.broadcast(hot_keys(rows, keys, ROWS_PER_PIECE).select("key_hash", piece_count.alias("_pieces")))
+    hot = hot_keys(rows if counted is None else counted, keys, ROWS_PER_PIECE)
+    hot = F.broadcast(hot.select("key_hash", piece_count.alias("_pieces")))
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     pieces = F.coalesce("_pieces", F.lit(1))
 

@@ -1,7 +1,7 @@
 """The star schema: four dimensions around the event facts, and the views on them.
 
 A dimension row describes its key as the key's first event did, and never changes. The builders take
-events with the columns of ``refine.with_attributes``, and ``order``, which says what comes first.
+timed events, and ``order``: the columns that say which event came first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -56,9 +56,10 @@ def _first_events(events: DataFrame, dimension: StructType, order: Sequence[str]
 
 def star_join(facts: DataFrame, products: DataFrame, categories: DataFrame, dates: DataFrame) -> DataFrame:
     """Each fact that has a category, with the attributes of its date, category and product."""
+    wide = facts
     for key, dimension in {"event_date": dates, "category_id": categories, "product_id": products}.items():
-        facts = lookup_join(facts, dimension, [key], spread_by="ingest_seq", how="inner")
-    return facts
+        wide = lookup_join(wide, dimension, [key], spread_by="ingest_seq", how="inner", counted=facts)
+    return wide
 
 
 def user_session_summary(facts: DataFrame) -> DataFrame:

@@ -5,15 +5,30 @@ in the declared order and the first failure decides. All of it is column express
 shuffle and no state, so the same code serves tables and streams.
 """
 
+import json
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from clickmill.functions import declarations, times
 from clickmill.functions.declarations import PROCESSING_PREFIX
-from clickmill.functions.documents import as_text, bind, json_with_nulls, parse
+from clickmill.functions.documents import (
+    as_text,
+    bind,
+    is_number,
+    joined_objects,
+    json_with_nulls,
+    parse,
+    parse_if_regular,
+    untyped,
+    without_keys,
+)
+from clickmill.operators.envelopes import CAPTURE_FIELDS, CLIENT_FIELDS
 from clickmill.operators.keyed import with_computed
-from clickmill.schemas import STRING, VARIANT, record
+from clickmill.schemas import BOOLEAN, EVENT, STRING, VARIANT, record
 
 VALID = "VALID"
 INVALID = "INVALID"
@@ -21,12 +36,46 @@ SCHEMA_ERROR = "SCHEMA_VALIDATION_ERROR"
 PROCESSING_ERROR = "PROCESSING_ERROR"
 
 _OBJECT = MapType(STRING, VARIANT)
-_ANNOTATION_KEYS = ("metadata", "valid", "error_message", "error_type")
-_ENVELOPE = record(
-    schema=record(fields=ArrayType(declarations.DECLARATION)),
-    payload=_OBJECT,
-    **dict.fromkeys(_ANNOTATION_KEYS, VARIANT),
-)
+_ANNOTATION = record(metadata=VARIANT, valid=VARIANT, error_message=VARIANT, error_type=VARIANT)
+_ENVELOPE = record(_ANNOTATION, schema=record(fields=ArrayType(declarations.DECLARATION)), payload=_OBJECT)
+
+_DECLARATION_TEXTS = ArrayType(record(field=STRING, name=STRING, type=STRING, optional=BOOLEAN))
+_ROUTINE_ENVELOPE = record(_ANNOTATION, schema=record(fields=_DECLARATION_TEXTS), payload=untyped(EVENT))
+
+
+def _is_annotated(envelope: Column) -> Column:
+    return F.coalesce(*(envelope[key] for key in _ANNOTATION.names)).isNotNull()
+
+
+def _is_routine(envelope: Column) -> Column:
+    """Whether a new message declares one of the shop's two schemas, and has values of those types.
+
+    That is nearly all traffic, and only the business rules are left to check on it. Skipping the
+    walk through its declarations makes validation about three times as fast.
+    """
+    payload = envelope["payload"]
+
+    def declares(fields: list[dict]) -> Column:
+        return envelope["schema"]["fields"] == F.from_json(F.lit(json.dumps(fields)), _DECLARATION_TEXTS)
+
+    def holds(names: str, *kinds: str) -> Column:
+        return reduce(and_, (F.schema_of_variant(payload[name]).isin(*kinds) for name in names.split()))
+
+    is_zoned = times.zoned_time(payload["event_time"].cast("string")).isNotNull()
+    return (
+        (declares(CLIENT_FIELDS) | (declares(CAPTURE_FIELDS) & is_zoned))
+        & ~_is_annotated(envelope)
+        # Read as text, a union looks the same as a type name that spells one out.
+        & ~F.col("body").contains('"[')
+        & holds("event_time event_type user_session", "STRING")
+        & holds("category_code brand", "STRING", "VOID")
+        & holds("product_id category_id user_id", "BIGINT")
+        & is_number(F.schema_of_variant(payload["price"]))
+    ).eqNullSafe(True)
+
+
+def _business_error(event_type: Column, price: Column) -> Column:
+    return F.coalesce(declarations.event_type_error(event_type), declarations.price_error(price))
 
 
 def _first_error(envelope: Column) -> Column:
@@ -61,8 +110,15 @@ def _with_verdict(rows: DataFrame, error: Column) -> DataFrame:
 
 
 def _judge(messages: DataFrame) -> DataFrame:
-    parsed = with_computed(messages, "_envelope", parse(F.col("body"), _ENVELOPE))
-    return _with_verdict(parsed, _first_error(F.col("_envelope")))
+    """Add the verdict, and ``_envelope``: the full parse of a message that is not routine."""
+    body, quick, routine = F.col("body"), F.col("_quick"), F.col("_routine")
+    rows = with_computed(messages, "_quick", parse_if_regular(body, _ROUTINE_ENVELOPE))
+    rows = rows.withColumn("_routine", _is_routine(quick))
+    rows = with_computed(rows, "_envelope", F.when(~routine, parse(body, _ENVELOPE)))
+    payload = quick["payload"]
+    routine_error = _business_error(payload["event_type"].cast("string"), payload["price"].try_cast("double"))
+    error = F.when(routine, routine_error).otherwise(_first_error(F.col("_envelope")))
+    return _with_verdict(rows, error).drop("_quick", "_routine")
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -75,45 +131,27 @@ def annotate_messages(messages: DataFrame, now: Column | None = None) -> DataFra
 
     A message that cannot be processed is replaced by one that holds its text as ``raw_data``. These
     and the valid ones get ``metadata.processed_at``. All get ``metadata.message_id``, which keeps
-    their arrival order known once they are archived.
+    their arrival order known once they are archived. An earlier verdict is replaced.
     """
-    now = F.current_timestamp() if now is None else now
-    envelope, body = F.col("_envelope"), F.col("body")
-    utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(now), F.lit("1970-01-01").cast("timestamp_ntz"))
-    processed_at = F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T"))
-    stamps = F.map_filter(
-        F.create_map(
-            F.lit("message_id"),
-            F.col("message_id").cast(VARIANT),
-            F.lit("processed_at"),
-            F.when(~F.col("error_type").eqNullSafe(SCHEMA_ERROR), processed_at).cast(VARIANT),
-        ),
-        lambda _, value: value.isNotNull(),
+    envelope, body, error_type = F.col("_envelope"), F.col("body"), F.col("error_type")
+    processed_at = times.utc_text(F.current_timestamp() if now is None else now)
+    stamps = F.to_json(
+        F.struct("message_id", F.when(~error_type.eqNullSafe(SCHEMA_ERROR), processed_at).alias("processed_at"))
     )
-    inherited = F.map_filter(envelope["metadata"].try_cast(_OBJECT), lambda key, _: stamps[key].isNull())
-    metadata = F.coalesce(F.map_concat(inherited, stamps), stamps)
-    verdict = [metadata.alias("metadata"), "valid", "error_message", "error_type"]
-
-    seen_before = F.coalesce(*(envelope[key] for key in _ANNOTATION_KEYS)).isNotNull()
-    members = F.when(seen_before, _members_without_annotation(body)).otherwise(
-        F.substr(body, F.instr(body, "{") + 1)
+    inherited = F.map_filter(
+        envelope["metadata"].try_cast(_OBJECT), lambda key, _: ~key.isin("message_id", "processed_at")
     )
-    annotated = F.concat(F.rtrim(json_with_nulls(F.struct(*verdict)), F.lit("}")), F.lit(","), members)
-    replaced = json_with_nulls(F.struct(*verdict, body.alias("raw_data")))
-    new_body = F.when(F.col("error_type") == PROCESSING_ERROR, replaced).otherwise(annotated)
-    return _judge(messages).withColumn("body", new_body).drop("_envelope")
-
-
-def _members_without_annotation(body: Column) -> Column:
-    """The text of an object after its opening brace, less the keys of an earlier verdict."""
-
-    def member(key: Column, value: Column, text: Column) -> Column:
-        # A variant prints 1.0 as 1, which would change its JSON type, so only strings go through one.
-        printed = F.when(as_text(value).isNotNull() | text.isNull(), F.to_json(value)).otherwise(text)
-        return F.when(~key.isin(*_ANNOTATION_KEYS), F.concat_ws(":", F.to_json(key.cast(VARIANT)), printed))
-
-    members = F.map_zip_with(parse(body, _OBJECT), F.from_json(body, MapType(STRING, STRING)), member)
-    return F.concat(F.array_join(F.map_values(members), ","), F.lit("}"))
+    metadata = F.when(F.size(inherited) > 0, joined_objects(F.to_json(inherited), stamps)).otherwise(stamps)
+    annotation = joined_objects(
+        F.concat(F.lit('{"metadata":'), metadata, F.lit("}")),
+        json_with_nulls(F.struct("valid", "error_message", "error_type")),
+    )
+    content = (
+        F.when(error_type == PROCESSING_ERROR, json_with_nulls(F.struct(body.alias("raw_data"))))
+        .when(_is_annotated(envelope), without_keys(body, _ANNOTATION.names))
+        .otherwise(body)
+    )
+    return _judge(messages).withColumn("body", joined_objects(content, annotation)).drop("_envelope")
 
 
 def validate_captured_rows(rows: DataFrame) -> DataFrame:
@@ -122,12 +160,8 @@ def validate_captured_rows(rows: DataFrame) -> DataFrame:
     Their columns are typed and all but the time optional, which leaves three rules to check.
     """
     unzoned = times.zoned_time(F.col("event_time")).isNull()
-    error = (
-        F.when(unzoned, declarations.invalid_type(F.lit("event_time")))
-        .when(~F.col("event_type").isin(*declarations.EVENT_TYPES), declarations.UNLISTED_EVENT_TYPE)
-        .when(F.col("price") <= 0, declarations.PRICE_NOT_POSITIVE)
-    )
-    return _with_verdict(rows, error)
+    error = F.when(unzoned, declarations.invalid_type(F.lit("event_time")))
+    return _with_verdict(rows, error.otherwise(_business_error(F.col("event_type"), F.col("price"))))
 
 
 def read_verdicts(annotated: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from clickmill.ml.classifier import UntrainableError
 from clickmill.plans.feature_store import FeatureHistory, OnlineStore
-from clickmill.plans.lake_load import MESSAGE_ORDER, LakeLoad
+from clickmill.plans.lake_load import LakeLoad
 from clickmill.plans.serving import PREDICTION
 from clickmill.plans.training import Training
 from clickmill.runtime import concurrently
@@ -34,7 +34,7 @@ class AnalyticsPath:
         self.checkpoints = f"{root}/checkpoints"
         self.topics = FolderTopics(self.spark, f"{root}/topics")
         self.lakes = {topic: Lake(self.spark, f"{root}/lake/{bucket}") for topic, bucket in BUCKETS.items()}
-        self.loader = LakeLoad(self.spark, self.lakes[VALID_TOPIC], f"{root}/warehouse", order=MESSAGE_ORDER)
+        self.loader = LakeLoad(self.spark, self.lakes[VALID_TOPIC], f"{root}/warehouse", by_message_id=True)
         self._route = route_messages(messages, self.topics)
         self._archives = {topic: archive_bodies(self.topics.stream(topic), lake) for topic, lake in self.lakes.items()}
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.functions.events import record_hash
 from clickmill.operators import refine, star
 from clickmill.operators.keyed import first_per_key
 from clickmill.operators.running import with_serial
@@ -34,11 +33,9 @@ class Warehouse:
         """
         with scratch_scope(self.spark):
             attributes = ["brand", "price", "category_code"]
-            events = silver.withColumn("record_hash", record_hash()).select(
-                *dict.fromkeys([*schemas.FACT_EVENT.names[1:], *attributes, *order])
-            )
-            distinct = first_per_key(events, ["record_hash"], *order)
-            new = materialize(self.facts.absent(distinct, ["record_hash"], within=silver))
+            events = silver.select(*dict.fromkeys([*schemas.FACT_EVENT.names[1:], *attributes, *order]))
+            distinct = first_per_key(events, schemas.EVENT_IDENTITY, *order)
+            new = materialize(self.facts.absent(distinct, schemas.EVENT_IDENTITY, within=silver))
             if new.isEmpty():
                 return
             concurrently(
@@ -49,7 +46,8 @@ class Warehouse:
                 lambda: self.dates.insert_absent(star.date_dimension(new, order), ["event_date"]),
             )
             first_id = self._last_event_id() + 1
-            self.facts.append(with_serial(new.drop(*attributes), "event_id", order, first_id), f"{first_id:019d}")
+            facts = with_serial(new.drop(*attributes), "event_id", order, first_id)
+            self.facts.append(facts, f"{first_id:019d}", clustered=True)
 
     def load_hours(self, events: DataFrame) -> None:
         """Load whole hours of received events, with the result of loading them one after another.

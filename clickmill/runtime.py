@@ -1,7 +1,7 @@
 """Sessions, scratch space on the cluster's shared storage, and concurrent actions."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -30,6 +30,15 @@ def build_session(name: str) -> SparkSession:
     )
 
 
+def session_with(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A copy of a session, with ``defaults`` for the settings that it leaves open."""
+    copy = spark.newSession()
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, str(value))
+    return copy
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in ``spark.checkpoint.dir``.
 

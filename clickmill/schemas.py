@@ -71,5 +71,5 @@ FACT_EVENT = record(
     user_session=STRING,
     events_in_session=LONG,
     ingest_seq=LONG,
-    record_hash=STRING,
+    event_time=STRING,
 )

@@ -38,11 +38,14 @@ class AppendTable:
         """The names of the stored batches, in ascending order."""
         return files.named_children(self.spark, self.path, "batch")
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Store ``rows`` atomically. Returns False, and does nothing, if ``batch`` is already stored."""
+    def append(self, rows: DataFrame, batch: str | None = None, clustered: bool = False) -> bool:
+        """Store ``rows`` atomically. Returns False, and does nothing, if ``batch`` is already stored.
+
+        Rows for a partitioned table are first rebalanced, which splits a dominant partition and packs
+        small ones, unless they are ``clustered`` so that each task holds only a few partitions.
+        """
         rows = conform(rows, self.schema)
-        if self.partition_by:
-            # Rebalancing gives files of even size: it splits a dominant partition and packs small ones.
+        if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(self.partition_by).option("compression", "snappy")
         return files.write_once(self.spark, f"{self.path}/batch={batch or uuid4().hex}", writer.parquet)

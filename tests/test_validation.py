@@ -47,6 +47,10 @@ CASES = {
     "absent in union": (body(brand=ABSENT), "Field brand is required"),
     "null in union without null": (body(declared("brand", ["string"], optional=True), brand=None), wrong_type("brand")),
     "first member decides": (body(declared("brand", ["null", "long", "string"])), wrong_type("brand")),
+    "union spelled out as text": (
+        body(brand=None).replace('["null", "string"]', json.dumps('["null","string"]')),
+        wrong_type("brand"),
+    ),
     "null id": (body(user_id=None), wrong_type("user_id")),
     "fractional id": (body(product_id=1.0), wrong_type("product_id")),
     "boolean id": (body(product_id=True), None),
@@ -126,6 +130,19 @@ def test_an_earlier_verdict_is_replaced_and_all_else_is_kept(spark):
     assert isinstance(document["payload"]["product_id"], float)
 
 
+def test_validating_an_annotated_message_again_changes_nothing(spark):
+    [once] = annotate(spark, body())
+    [twice] = annotate(spark, once.body)
+    assert sorted(json.loads(twice.body, object_pairs_hook=list)) == sorted(json.loads(once.body, object_pairs_hook=list))
+
+
+def test_the_shortcut_for_routine_messages_changes_no_result(spark, odd_dir, monkeypatch):
+    messages = read_table(spark, odd_dir, "raw_messages")
+    with_shortcut = rows_of(validation.annotate_messages(messages, now=F.lit(at())))
+    monkeypatch.setattr(validation, "_is_routine", lambda _: F.lit(False))
+    assert rows_of(validation.annotate_messages(messages, now=F.lit(at()))) == with_shortcut
+
+
 def test_wrongly_typed_fields_decode_as_null_and_spare_the_others(spark):
     text = body(product_id="10", category_id=2**63, user_id=1.0, brand=5, price="NaN", user_session=ABSENT)
     decoded = decode_messages(frame(spark, MESSAGE, [message(1, text)])).select(*EVENT_FIELDS).first()
