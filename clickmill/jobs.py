@@ -16,6 +16,7 @@ from clickmill.operators import changes as change_log
 from clickmill.operators.host_metrics import HIGH_CPU_LOAD, ThresholdRule
 from clickmill.operators.logs import LOG_ENTRY, MONITORING_CONTAINERS
 from clickmill.operators.quality import AlertThresholds, standing_expectations
+from clickmill.operators.records import hourly_file_stats
 from clickmill.plans import ingestion, serving, training
 from clickmill.plans.feature_store import FeatureHistory, OnlineStore
 from clickmill.plans.lake_load import LakeLoad
@@ -126,6 +127,7 @@ def load_lake(
     warehouse: str,
     prefix: str = ALL_TOPICS,
     by_message_id: bool = False,
+    pretty_printed: bool = False,
     min_rows: int = AlertThresholds.min_rows,
     max_rows: int = AlertThresholds.max_rows,
     max_duplicates: int = AlertThresholds.max_duplicates,
@@ -134,7 +136,12 @@ def load_lake(
     """Load new lake files through bronze, silver and gold. Meant to run every hour."""
     thresholds = AlertThresholds(max_duplicates, min_rows, max_rows, max_seconds)
     monitoring = Monitoring(spark, f"{warehouse}/monitoring", standing_expectations(max_rows), thresholds)
-    LakeLoad(spark, Lake(spark, bucket), warehouse, prefix, by_message_id, monitoring=monitoring).run()
+    LakeLoad(spark, Lake(spark, bucket, pretty_printed), warehouse, prefix, by_message_id, monitoring=monitoring).run()
+
+
+def describe_lake(spark: SparkSession, *, bucket: str, prefix: str = ALL_TOPICS, output: str = CONSOLE) -> None:
+    """Report the readable and unreadable files, records and bytes that the lake gained in each hour."""
+    _deliver(hourly_file_stats(Lake(spark, bucket).describe(prefix)), output)
 
 
 def load_events(spark: SparkSession, *, events: str, warehouse: str) -> None:
@@ -172,7 +179,8 @@ def materialize_features(spark: SparkSession, *, history: str, online: str) -> N
 def drop_repeats(
     spark: SparkSession, *, events: str, output: str, lateness: str = sessions.LATENESS_BOUND
 ) -> StreamJob:
-    """Append each event of a growing event table once, within a lateness bound."""
+    """Append each event of a growing event table once, and log how many rows came too late."""
+    spark.streams.addListener(sessions.LateRowReporter())
     distinct = AppendTable(spark, output, SCHEMAS["shop_events"])
     return sessions.drop_repeats(stream_as(spark, events, "shop_events"), distinct, lateness)
 
@@ -274,6 +282,7 @@ ALL = (
     unwrap_changes,
     mirror_changes,
     load_lake,
+    describe_lake,
     load_events,
     query_warehouse,
     store_features,

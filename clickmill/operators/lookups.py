@@ -28,13 +28,19 @@ def online_lookup(requests: DataFrame, latest: DataFrame) -> DataFrame:
     return lookup_join(requests, latest.select(*PAIR, *ANSWER), PAIR, spread_by="request_id")
 
 
+def without_expired(answered: DataFrame, ttl_seconds: int = FEATURE_TTL_SECONDS) -> DataFrame:
+    """The result of a lookup, with nulls in place of features that were too old for their request."""
+    fresh = F.col("event_timestamp") >= times.shifted("requested_at", -ttl_seconds)
+    return answered.withColumns({name: F.when(fresh, F.col(name)) for name in ANSWER})
+
+
 def newest_in_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     """``online_lookup`` straight from history, where no online store is kept."""
     return online_lookup(requests, latest_features(prune_to_keys(history, requests, PAIR)))
 
 
 def _as_of(requests: DataFrame, history: DataFrame, known_from: str) -> DataFrame:
-    """Add the struct ``answer``: the pair's newest row whose ``known_from`` is not after the request.
+    """Add the features of the pair's newest row whose ``known_from`` is not after the request.
 
     Rows and requests go on one timeline per pair, along which the newest row is carried forward.
     That is linear in their number, where a range join would pair each request with each row.
@@ -52,19 +58,17 @@ def _as_of(requests: DataFrame, history: DataFrame, known_from: str) -> DataFram
     )
     timeline = asks.unionByName(rows, allowMissingColumns=True)
     carried = running_max(timeline, "answer", F.col("answer"), order=["_at", "_is_request", "_id"], keys=PAIR)
-    return carried.where("_is_request").select(*requests.columns, "answer")
+    return carried.where("_is_request").select(*requests.columns, "answer.*")
 
 
 def point_in_time(requests: DataFrame, history: DataFrame, ttl_seconds: int = FEATURE_TTL_SECONDS) -> DataFrame:
     """Add the newest features that had happened by each request and were not yet expired."""
-    fresh = F.col("answer.event_timestamp") >= times.shifted("requested_at", -ttl_seconds)
-    answered = _as_of(requests, history, "event_timestamp")
-    return answered.withColumn("answer", F.when(fresh, F.col("answer"))).select(*requests.columns, "answer.*")
+    return without_expired(_as_of(requests, history, "event_timestamp"), ttl_seconds)
 
 
 def as_served(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Add the features that the online store held when each request came. Nothing expires."""
-    return _as_of(requests, history, "created_timestamp").select(*requests.columns, "answer.*")
+    return _as_of(requests, history, "created_timestamp")
 
 
 def feature_coverage(requests: DataFrame, history: DataFrame, ttl_seconds: int = FEATURE_TTL_SECONDS) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clickmill.operators.keyed import lookup_join
+from clickmill.operators.keyed import lookup_join, prune_to_keys
 from clickmill.runtime import materialize
 
 
@@ -43,7 +43,8 @@ def call_depths(spans: DataFrame) -> DataFrame:
 def _climb(climbing: DataFrame, all_spans: DataFrame) -> DataFrame:
     reach = ("chain_status", "top_span_id", "top_span_name", "call_depth", "next_id")
     targets = all_spans.select("trace_id", F.struct(*reach).alias("above"), F.col("span_id").alias("next_id"))
-    joined = lookup_join(climbing, targets, ["trace_id", "next_id"], spread_by="span_id")
+    link = ["trace_id", "next_id"]
+    joined = lookup_join(climbing, prune_to_keys(targets, climbing, link), link, spread_by="span_id")
     above = F.col("above")
     extended = above.withField("call_depth", F.col("call_depth") + 1 + above["call_depth"])
     orphaned = F.struct(F.lit("orphaned").alias("chain_status"), *reach[1:])

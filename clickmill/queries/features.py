@@ -1,7 +1,5 @@
 """Deriving features, keeping the two feature stores, and looking features up."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from clickmill.streaming.features import store_features
 from clickmill.streaming.replay import cut_points, replay, split_at
 from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups
 
-log = logging.getLogger(__name__)
-
 STORED_VALUES = ("event_timestamp", "user_session", *FEATURE_VALUES.names)
 
 
@@ -131,9 +127,9 @@ def stream_late_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "distinct-events")
     distinct = AppendTable(spark, f"{work}/events", sessions.DISTINCT_EVENT)
     events = read_table(spark, data_dir, "shop_events").select("ingest_seq", *EVENT_IDENTITY)
-    runs = replay(events, "ingest_seq", work, lambda stream: sessions.drop_repeats(stream, distinct))
-    if late := sessions.rows_dropped_as_late(runs):
-        log.warning("%d rows were dropped as late", late)
+    for run in replay(events, "ingest_seq", work, lambda stream: sessions.drop_repeats(stream, distinct)):
+        for progress in run.recentProgress:
+            sessions.report_late_rows(progress)
     return distinct.read()
 
 

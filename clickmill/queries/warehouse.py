@@ -1,5 +1,8 @@
 """Refining the event table, and the star schema with its views."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +47,10 @@ def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the user dimension."""
+    """Build the user dimension in two loads, the second of which adds only unseen users."""
     users = _new_warehouse(spark).users
-    users.insert_absent(star.user_dimension(refine.accepted(_events(spark, data_dir))), ["user_id"])
+    for load in installments(_events(spark, data_dir), F.col("ingest_seq"), 2):
+        users.insert_absent(star.user_dimension(refine.accepted(load)), ["user_id"])
     return users.read()
 
 
@@ -72,10 +76,12 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add unseen products to a copy of the stored dimension, whose rows never change."""
+    """Add unseen products to a copy of the stored dimension, twice over: no merge changes a stored row."""
     products = _new_warehouse(spark).products
     products.append(read_table(spark, data_dir, "stored_products"), "stored")
-    products.insert_absent(star.product_dimension(refine.accepted(_events(spark, data_dir))), ["product_id"])
+    offered = materialize(star.product_dimension(refine.accepted(_events(spark, data_dir))))
+    for _ in range(2):
+        products.insert_absent(offered, ["product_id"])
     inserted = products.read([batch for batch in products.batches() if batch != "stored"])
     stored = products.read(["stored"])
     return stored.withColumn("inserted", F.lit(False)).unionByName(inserted.withColumn("inserted", F.lit(True)))
@@ -93,22 +99,22 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("ingest_seq", *FACT_EVENT.names[: FACT_EVENT.names.index("ingest_seq")], "product_price")
 
 
+def _stored(events: DataFrame, *dimensions: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """Dimensions of the events as tables, whose true size then decides how they are joined."""
+    return concurrently(events.sparkSession, *(partial(materialize, build(events)) for build in dimensions))
+
+
 def _wide_facts(events: DataFrame) -> DataFrame:
-    """The star join of stored, kept events with the dimensions that they give."""
-    products, categories, dates = concurrently(
-        events.sparkSession,
-        lambda: materialize(star.product_dimension(events)),
-        lambda: materialize(star.category_dimension(events)),
-        lambda: materialize(star.date_dimension(events)),
-    )
+    """The star join of the kept events with the dimensions that they give."""
+    events = materialize(refine.kept_events(events).drop("received_at", "event_time"))
+    dimensions = _stored(events, star.product_dimension, star.category_dimension, star.date_dimension)
     facts = refine.silver_events(events).select(FACT_EVENT.names[1:-1])
-    return star.star_join(facts, products, categories, dates)
+    return star.star_join(facts, *dimensions)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for analysts: every fact with its product, category and date attributes."""
-    kept = materialize(refine.kept_events(_events(spark, data_dir)).drop("received_at", "event_time"))
-    return _wide_facts(kept).select(
+    return _wide_facts(_events(spark, data_dir)).select(
         *("ingest_seq", "event_timestamp", "day_of_week", "event_type", "user_id", "user_session"),
         *("product_id", "brand", "price", "price_tier", "category_id", *CATEGORY_LEVELS.names),
     )
@@ -116,8 +122,7 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's features and label from the star schema, for training without the feature store."""
-    kept = materialize(refine.kept_events(_events(spark, data_dir)).drop("received_at", "event_time"))
-    return features.warehouse_features(_wide_facts(kept))
+    return features.warehouse_features(_wide_facts(_events(spark, data_dir)))
 
 
 def user_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +134,7 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category view: which categories draw the most events and users, and at what price."""
     needed = ("ingest_seq", "user_id", "product_id", "category_id", "category_code", "brand", "price")
     facts = materialize(refine.kept_events(_events(spark, data_dir)).select(*needed))
-    return star.category_performance(facts, star.product_dimension(facts), star.category_dimension(facts))
+    return star.category_performance(facts, *_stored(facts, star.product_dimension, star.category_dimension))
 
 
 def cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

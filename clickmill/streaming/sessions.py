@@ -1,16 +1,21 @@
 """Jobs that remember events across batches: duplicate removal and session activity."""
 
-from collections.abc import Iterable
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import listener
 
 from clickmill.operators import refine, stretches
 from clickmill.schemas import EVENT_IDENTITY, LONG, STRING, TIMESTAMP, record
 from clickmill.sources.tables import AppendTable, MergeTable
 from clickmill.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 LATENESS_BOUND = "1 minute"
+# The copies of one event are first thinned out in this many independent groups.
+COPY_GROUPS = 1_024
 
 DISTINCT_EVENT = record(product_id=LONG, event_time=STRING, user_id=LONG, event_timestamp=TIMESTAMP)
 
@@ -19,6 +24,8 @@ def drop_repeats(events: DataFrame, distinct: AppendTable, lateness: str = LATEN
     """Append each event once, while remembering it only for the lateness bound.
 
     A copy that comes after its event is forgotten lies behind the watermark, and is dropped as late.
+    Spark's streaming deduplication reduces nothing before its shuffle, so a salted first stage
+    keeps a flood of copies away from any one task.
     """
 
     def handle(rows: DataFrame, batch: str) -> None:
@@ -26,17 +33,39 @@ def drop_repeats(events: DataFrame, distinct: AppendTable, lateness: str = LATEN
             # Spark saves the state of a batch only when all its rows have been consumed.
             rows.write.format("noop").mode("append").save()
 
-    watched = refine.timed(events.dropna(subset=list(EVENT_IDENTITY))).withWatermark("event_timestamp", lateness)
-    return StreamJob(watched.dropDuplicates([*EVENT_IDENTITY, "event_timestamp"]), handle)
+    timed = refine.timed(events.dropna(subset=list(EVENT_IDENTITY)))
+    marks = {
+        # Spark's watermark starts at 1970, and would drop earlier events even if they came first.
+        "_clock": F.greatest("event_timestamp", F.timestamp_seconds(F.lit(1))),
+        "_group": F.pmod(F.xxhash64("ingest_seq"), F.lit(COPY_GROUPS)),
+    }
+    watched = timed.withColumns(marks).withWatermark("_clock", lateness)
+    thinned = watched.dropDuplicates([*EVENT_IDENTITY, "_clock", "_group"])
+    return StreamJob(thinned.dropDuplicates([*EVENT_IDENTITY, "_clock"]), handle)
+
+
+def report_late_rows(progress: listener.StreamingQueryProgress) -> int:
+    """Log and return how many rows of a batch fell behind the watermark."""
+    late = sum(step.numRowsDroppedByWatermark for step in progress.stateOperators)
+    log.log(logging.WARNING if late else logging.INFO, "Batch %d dropped %d rows as late", progress.batchId, late)
+    return late
+
+
+class LateRowReporter(listener.StreamingQueryListener):
+    """Calls ``report_late_rows`` after each batch of a running stream."""
+
+    def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
+        report_late_rows(event.progress)
 
+    def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
+        pass
 
-def rows_dropped_as_late(runs: Iterable[StreamingQuery]) -> int:
-    """How many rows fell behind the watermark in the recent batches of the runs."""
-    steps = (step for run in runs for progress in run.recentProgress for step in progress.stateOperators)
-    return sum(step.numRowsDroppedByWatermark for step in steps)
+    def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
+        pass
 
 
 def activity_table(spark: SparkSession, path: str) -> MergeTable:
+    """The stretches that ``track_activity`` keeps."""
     return MergeTable(spark, path, stretches.STRETCH, stretches.merge_stretches)
 
 

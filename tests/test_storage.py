@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 from datetime import UTC, datetime
 from math import inf, nan
 from pathlib import Path
@@ -139,6 +140,13 @@ def test_lake_files_are_described_with_their_records(lake):
     assert described[0][2] == len(body()) and described[3][2] == 0
 
 
+def test_a_pretty_printed_bucket_is_read_file_by_file(spark, tmp_path):
+    text = json.dumps([json.loads(body(product_id=number)) for number in (1, 2)], indent=2)
+    bucket = Lake(spark, str(tmp_path), pretty_printed=True)
+    bucket.restore(frame(spark, "lake_objects", [("topics/t/year=2025/month=01/day=20/hour=00/a.json", at(), text)]))
+    assert rows_of(bucket.scan().select("product_id", "bad_line")) == [(1, None), (2, None)]
+
+
 def test_exports_are_converted_once_and_bad_lines_keep_their_text(spark, tmp_path):
     good, short, untyped = 't,view,1,2,a.b,"x, ""y""",1.5,3,s', "t,view,1", "t,view,one,2,a.b,x,1.5,3,s"
     exports = tmp_path / "csv"

@@ -14,7 +14,7 @@ from clickmill.sources.tables import AppendTable
 from clickmill.streaming import sessions
 from clickmill.streaming.features import store_features
 from clickmill.streaming.job import StreamJob
-from tests.builders import body, event, frame, message
+from tests.builders import body, event, frame, message, write_tables
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -67,11 +67,17 @@ def test_dedup_state_survives_repeated_batches_and_forgets_old_events(spark, tmp
     for clocks in (["09:00:00", "09:00:00"], ["09:00:00", "09:10:00"], ["09:09:01"], ["09:00:00", "09:10:00"]):
         inbox.append(frame(spark, "shop_events", (event(1, event_time=f"2025-01-20 {clock}") for clock in clocks)))
         runs.append(job.drain(str(tmp_path / "checkpoint")))
-    assert [time[-8:] for time, in rows_of(distinct.read().select("event_time"))] == ["09:00:00", "09:09:01", "09:10:00"]
-    assert sessions.rows_dropped_as_late(runs) == 1
+    stored = [time[-8:] for (time,) in rows_of(distinct.read().select("event_time"))]
+    assert stored == ["09:00:00", "09:09:01", "09:10:00"]
+    assert sum(sessions.report_late_rows(progress) for run in runs for progress in run.recentProgress) == 1
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_dedup_keeps_timely_events_from_before_1970(spark, tmp_path):
+    events = [event(seq, event_time=f"{1968 + seq // 10}-01-01 00:00:00") for seq in range(30)]
+    assert features.stream_late_dedup(spark, write_tables(tmp_path, shop_events=events)).count() == 3
+
+
 def test_a_failed_online_write_fails_the_batch_and_the_retry_completes_it(spark, tmp_path, monkeypatch):
     inbox = AppendTable(spark, str(tmp_path / "inbox"), MESSAGE)
     history, online = FeatureHistory(spark, str(tmp_path / "history")), OnlineStore(spark, str(tmp_path / "online"))
