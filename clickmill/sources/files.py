@@ -47,7 +47,7 @@ def named_children(spark: SparkSession, folder: str, label: str) -> list[str]:
         return []
     # Joined in the JVM, so that a long listing is one call and not several for each entry.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
     names = (path.rpartition("/")[2] for path in listing.split("\n"))
     return sorted(name.removeprefix(f"{label}=") for name in names if name.startswith(f"{label}="))
 
