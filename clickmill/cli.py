@@ -31,6 +31,7 @@ def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="clickmill", description="Start a job by name.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for job in jobs.ALL:
@@ -47,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"clickmill {given.command}")

@@ -28,6 +28,7 @@ ZONED_TYPE = LOGICAL_PREFIX + "ZonedTimestamp"
 
 
 def invalid_type(name: Column) -> Column:
+    """The message for a value that does not fit the type of the field ``name``."""
     return F.concat(F.lit("Field "), name, F.lit(" has invalid type"))
 
 
@@ -82,10 +83,12 @@ def type_error(rule: Column, value: Column, kind: Column) -> Column:
 
 
 def price_error(price: Column) -> Column:
+    """The verdict on a price. A missing one passes."""
     return F.when(price <= 0, PRICE_NOT_POSITIVE)
 
 
 def event_type_error(event_type: Column) -> Column:
+    """The verdict on an event type, in which case matters. A null passes."""
     return F.when(~event_type.isin(*EVENT_TYPES), UNLISTED_EVENT_TYPE)
 
 

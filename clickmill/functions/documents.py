@@ -53,6 +53,7 @@ def parse_if_regular(text: Column, shape: StructType) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object. False for null."""
     return parse(text, record(any_key=VARIANT)).isNotNull()
 
 

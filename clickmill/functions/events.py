@@ -52,6 +52,7 @@ def cents(price: Column) -> Column:
 
 
 def price_tier(price: Column) -> Column:
+    """The name of the tier that a price falls in."""
     return F.coalesce(*(F.when(price < bound, tier) for tier, bound in TIER_BOUNDS.items()), F.lit(TOP_TIER))
 
 
@@ -76,4 +77,5 @@ def purchase_label(event_type: Column) -> Column:
 
 
 def not_blank(text: Column | str) -> Column:
+    """Whether the text holds anything but spaces."""
     return F.trim(text) != ""

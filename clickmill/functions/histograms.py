@@ -9,6 +9,7 @@ from clickmill.functions.documents import bind
 
 
 def bucket(bound: Column, count: Column) -> Column:
+    """The bucket that says: ``count`` values are at most ``bound``."""
     return F.struct(bound.cast("double").alias("bound"), count.cast("double").alias("count"))
 
 

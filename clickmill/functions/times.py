@@ -52,10 +52,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def utc_date(instant: Column | str) -> Column:
+    """The UTC day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
+    """The UTC hour of an instant, from 0 to 23."""
     return F.floor(F.pmod(F.unix_seconds(instant), F.lit(DAY)) / HOUR).cast("int")
 
 

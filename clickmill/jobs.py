@@ -18,15 +18,15 @@ from clickmill.operators.logs import LOG_ENTRY, MONITORING_CONTAINERS
 from clickmill.operators.quality import AlertThresholds, standing_expectations
 from clickmill.operators.records import hourly_file_stats
 from clickmill.plans import ingestion, serving, training
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore
 from clickmill.plans.lake_load import LakeLoad
-from clickmill.plans.layers import Monitoring
-from clickmill.plans.warehouse import Warehouse
 from clickmill.sources import csv_files, database
 from clickmill.sources.datasets import SCHEMAS, read_as, stream_as
 from clickmill.sources.lake import ALL_TOPICS, Lake
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import CHANGE_TOPIC, INVALID_TOPIC, RAW_TOPIC, VALID_TOPIC, open_topics
+from clickmill.stores.features import FeatureHistory, OnlineStore
+from clickmill.stores.layers import Monitoring
+from clickmill.stores.warehouse import Warehouse
 from clickmill.streaming import archive, changes, features, sessions, telemetry, validation
 from clickmill.streaming.job import StreamJob
 from clickmill.streaming.serving import answer_predictions

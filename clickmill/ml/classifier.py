@@ -52,6 +52,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, history: DataFrame) -> "TrainingSet":
+        """Encode feature history. Raises ``UntrainableError`` unless it holds both labels."""
         (row_count, purchases), mappings = concurrently(
             history.sparkSession,
             history.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first,
@@ -77,6 +78,7 @@ class PurchaseModel:
 
     @classmethod
     def fit(cls, training: TrainingSet, boosting: Boosting = Boosting()) -> "PurchaseModel":
+        """Fit on all rows of the training set, taking the category codes as numbers."""
         learner = GBTClassifier(
             featuresCol="_features",
             labelCol=LABEL,
@@ -96,10 +98,12 @@ class PurchaseModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
+        """Read what ``save`` wrote."""
         mappings = spark.read.schema(encoding.MAPPING).parquet(f"{path}/mappings")
         return cls(GBTClassificationModel.load(f"{path}/trees"), mappings)
 
     def save(self, path: str) -> None:
+        """Write the trees and the mappings into a new folder."""
         concurrently(
             self.mappings.sparkSession,
             lambda: self.trees.save(f"{path}/trees"),
@@ -111,6 +115,7 @@ class PurchaseModel:
         return self.score_encoded(encoding.encode(rows, self.mappings, id_column))
 
     def score_encoded(self, encoded: DataFrame, name: str = "probability") -> DataFrame:
+        """Add the purchase probability of rows that are already encoded."""
         scored = self.trees.transform(_with_vector(encoded))
         return scored.select(*encoded.columns, vector_to_array("_probabilities")[1].alias(name))
 

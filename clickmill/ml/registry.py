@@ -1,6 +1,7 @@
 """Numbered versions of the purchase model, in a folder."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.ml.classifier import PurchaseModel
 from clickmill.sources import files
@@ -15,6 +16,7 @@ class ModelRegistry:
         self._last_loaded: dict[int, PurchaseModel] = {}
 
     def path(self, version: int) -> str:
+        """The folder of a version."""
         return f"{self.root}/versions/version={version}"
 
     def current_version(self) -> int | None:
@@ -33,3 +35,12 @@ class ModelRegistry:
         if version not in self._last_loaded:
             self._last_loaded = {version: PurchaseModel.load(self.spark, self.path(version))}
         return self._last_loaded[version]
+
+    def score(self, rows: DataFrame, id_column: str) -> DataFrame:
+        """Add the current ``model_version`` and its ``probability`` to feature rows; nulls if there is none."""
+        version = self.current_version()
+        if version is None:
+            scored = rows.withColumn("probability", F.lit(None).cast("double"))
+        else:
+            scored = self.load(version).score(rows, id_column)
+        return scored.withColumn("model_version", F.lit(version).cast("int"))

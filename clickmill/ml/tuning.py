@@ -36,6 +36,7 @@ class Search:
 
 
 def draw_parameters(trials: int, rounds: int = 1, seed: int = 0) -> list[Boosting]:
+    """One point of the search space per trial. A seed always gives the same points."""
     draw = random.Random(seed)
     return [
         Boosting(

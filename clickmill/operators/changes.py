@@ -73,4 +73,5 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 
 def live_rows(versions: DataFrame) -> DataFrame:
+    """The table as it stands, from the newest version of each key."""
     return versions.where(~F.col("deleted")).drop("deleted")

@@ -15,6 +15,8 @@ HEADER = ",".join(EVENT_FIELDS)
 # Quotes inside a quoted field are doubled, and white space belongs to its field.
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_NINE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{8}}\z"
 _NUMBER_FORMS = {LONG: r"\A[+-]?\d+\z", DOUBLE: r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"}
 _NUMERIC_FIELDS = {field.name: field.dataType for field in EVENT if field.dataType in _NUMBER_FORMS}
 _MICROS_BEFORE_YEAR_10000 = 253_402_300_800 * times.MICROS_PER_SECOND
@@ -22,13 +24,14 @@ _MICROS_BEFORE_YEAR_10000 = 253_402_300_800 * times.MICROS_PER_SECOND
 
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Add the nine fields of each data line as text, and ``complete``: whether there are just nine."""
-    shape = record(**dict.fromkeys([*EVENT_FIELDS, "miscounted"], STRING))
-    parsed = F.from_csv("line_text", shape.toDDL(), {**CSV_DIALECT, "columnNameOfCorruptRecord": "miscounted"})
+    shape = record(**dict.fromkeys(EVENT_FIELDS, STRING))
+    # The fields are counted first, because Spark's parser pads a short line and fails on a very long one.
+    parsed = F.when(F.col("line_text").rlike(_NINE_FIELDS), F.from_csv("line_text", shape.toDDL(), CSV_DIALECT))
     data_lines = lines.where(~F.col("line_text").isin("", HEADER))
     return with_computed(data_lines, "_fields", parsed).select(
         *lines.columns,
         *(F.nullif(F.col("_fields")[name], F.lit("")).alias(name) for name in EVENT_FIELDS),
-        F.isnull("_fields.miscounted").alias("complete"),
+        F.isnotnull("_fields").alias("complete"),
     )
 
 

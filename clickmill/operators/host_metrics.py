@@ -25,9 +25,11 @@ class ThresholdRule:
     severity: str
 
     def applies(self) -> Column:
+        """Whether a sample is of the rule's metric and has a value."""
         return (F.col("metric_name") == self.metric) & known("gauge_value").isNotNull()
 
     def exceeded(self) -> Column:
+        """Whether a sample that the rule applies to breaks it."""
         return F.col("gauge_value") > self.threshold
 
 

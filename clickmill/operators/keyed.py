@@ -74,11 +74,11 @@ def lookup_join(
 
 
 def prune_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows with keys that ``wanted`` lacks, if that can be done without a shuffle.
+    """Spare a large table from being shuffled to serve a small batch, by dropping the unwanted keys.
 
-    This spares a large table from being shuffled to serve a small batch.
+    Any other table is returned whole, so the result must still be joined to ``wanted``.
     """
     wanted_keys = wanted.select(*keys)
-    if fits_broadcast(wanted_keys):
+    if not fits_broadcast(table) and fits_broadcast(wanted_keys):
         return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
     return table

@@ -21,6 +21,7 @@ ARRIVAL = ("ingest_seq",)
 
 
 def user_dimension(events: DataFrame) -> DataFrame:
+    """Each user with an event."""
     return events.select("user_id").distinct()
 
 

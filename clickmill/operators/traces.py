@@ -1,6 +1,6 @@
 """Rebuilding call trees from spans that only know their parent."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.keyed import lookup_join, prune_to_keys
@@ -30,11 +30,10 @@ def call_depths(spans: DataFrame) -> DataFrame:
     ended = latest.where(~is_open)
     while True:
         climbing = latest.where(is_open)
-        progress = Observation()
-        counts = [F.count_if(is_open).alias("open"), F.count("chain_status").alias("ended")]
-        latest = materialize(_climb(climbing, ended.unionByName(climbing)).observe(progress, *counts))
+        latest = materialize(_climb(climbing, ended.unionByName(climbing)))
         ended = ended.unionByName(latest.where(~is_open))
-        if not all(progress.get.values()):
+        still_open, just_ended = latest.agg(F.count_if(is_open), F.count_if(~is_open)).first()
+        if not (still_open and just_ended):
             break
     looped = latest.where(is_open).select("trace_id", "span_id", F.lit("looped").alias("chain_status"))
     return ended.drop("next_id").unionByName(looped, allowMissingColumns=True)

@@ -36,10 +36,12 @@ def approximate_uniques(events: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def daily_sketches(events: DataFrame) -> DataFrame:
+    """The sketches of each day of arrival."""
     return sketches(events.withColumn("load_date", times.utc_date("received_at")), ["load_date"])
 
 
 def merge_daily_sketches(days: DataFrame) -> DataFrame:
+    """Unite the sketches that several loads made of the same day."""
     return days.groupBy("load_date").agg(
         F.sum("row_count").alias("row_count"),
         F.hll_union_agg("users").alias("users"),

@@ -1 +1 @@
-"""Batch jobs that combine operators with storage and can safely be run again."""
+"""Whole jobs that combine sources, operators and stores, and can safely be run again."""

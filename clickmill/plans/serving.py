@@ -1,9 +1,8 @@
-"""Scoring with the current saved model."""
+"""Answering a table of requests with the current saved model."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickmill.ml.registry import ModelRegistry
 from clickmill.schemas import DOUBLE, INT, LONG, record
@@ -14,16 +13,6 @@ PREDICTION = record(
 )
 
 
-def score(rows: DataFrame, registry: ModelRegistry, id_column: str) -> DataFrame:
-    """Add ``probability`` and ``model_version`` to feature rows. Both are null while there is no model."""
-    version = registry.current_version()
-    if version is None:
-        scored = rows.withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = registry.load(version).score(rows, id_column)
-    return scored.withColumn("model_version", F.lit(version).cast("int"))
-
-
 def predict(
     requests: DataFrame,
     look_up: Callable[[DataFrame], DataFrame],
@@ -32,4 +21,4 @@ def predict(
 ) -> None:
     """Write a prediction for each request that has none, from the features that ``look_up`` adds."""
     unanswered = predictions.absent(requests, ["request_id"])
-    predictions.append(score(look_up(unanswered), registry, "request_id"))
+    predictions.append(registry.score(look_up(unanswered), "request_id"))

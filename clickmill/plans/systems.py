@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from clickmill.ml.classifier import UntrainableError
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore
 from clickmill.plans.lake_load import LakeLoad
 from clickmill.plans.serving import PREDICTION
 from clickmill.plans.training import Training
@@ -18,6 +17,7 @@ from clickmill.runtime import concurrently
 from clickmill.sources.lake import Lake
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import INVALID_TOPIC, VALID_TOPIC, FolderTopics
+from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming.archive import BUCKETS, archive_bodies
 from clickmill.streaming.features import store_features
 from clickmill.streaming.serving import answer_predictions
@@ -39,6 +39,7 @@ class AnalyticsPath:
         self._archives = {topic: archive_bodies(self.topics.stream(topic), lake) for topic, lake in self.lakes.items()}
 
     def catch_up(self) -> None:
+        """Take the messages that have arrived through every stage."""
         self._route.drain(f"{self.checkpoints}/route")
         archives = (partial(job.drain, f"{self.checkpoints}/{topic}") for topic, job in self._archives.items())
         concurrently(self.spark, *archives)
@@ -70,6 +71,7 @@ class FeaturePath:
         )
 
     def catch_up(self) -> None:
+        """Take the messages that have arrived through every stage."""
         self._route.drain(f"{self.checkpoints}/route")
         self._derive.drain(f"{self.checkpoints}/features")
 

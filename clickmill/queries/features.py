@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators import features, lookups
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore, due_runs
 from clickmill.runtime import concurrently, work_folder
 from clickmill.schemas import EVENT_IDENTITY, FEATURE_ROW, FEATURE_VALUES, PAIR
 from clickmill.sources.datasets import read_table, stream_table
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import VALID_TOPIC
+from clickmill.stores.features import FeatureHistory, OnlineStore, due_runs
 from clickmill.streaming import sessions
 from clickmill.streaming.changes import REFUSED_ROW, features_from_changes
 from clickmill.streaming.features import store_features

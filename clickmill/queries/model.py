@@ -60,7 +60,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the classifier with its base parameters; score the training rows with the saved model."""
     history = _history(spark, data_dir)
-    scored = serving.score(history, _registry_fitted_on(history, Boosting()), "feature_seq")
+    scored = _registry_fitted_on(history, Boosting()).score(history, "feature_seq")
     return scored.select("feature_seq", LABEL, "probability")
 
 
@@ -93,14 +93,14 @@ def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = record(probability=DOUBLE, row_count=LONG, purchases=LONG)
         return empty(spark, record(counts, metrics.TRAINING_METRICS))
     recorded = {name: F.lit(run[name]) for name in metrics.TRAINING_METRICS.names}
-    return metrics.score_counts(serving.score(history, training.registry, "feature_seq")).withColumns(recorded)
+    return metrics.score_counts(training.registry.score(history, "feature_seq")).withColumns(recorded)
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on 70% of the sessions, score all rows, and store the metrics of each side beside the model."""
     history = _history(spark, data_dir).withColumn("side", encoding.split_side())
     registry = _registry_fitted_on(history.where(F.col("side") == "train"))
-    scored = serving.score(history, registry, "feature_seq")
+    scored = registry.score(history, "feature_seq")
     scored = materialize(scored.select("feature_seq", "user_session", LABEL, "side", "probability"))
     report = AppendTable(spark, f"{registry.root}/holdout", record(record(side=STRING), metrics.METRICS))
     report.append(metrics.classification_metrics(scored, ["side"]))
@@ -115,7 +115,7 @@ def score_new_features(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, recent = history.where(moment <= cutoff), history.where(moment > cutoff)
 
     registry = _registry_fitted_on(earlier)
-    scored = serving.score(recent, registry, "feature_seq")
+    scored = registry.score(recent, "feature_seq")
     if registry.current_version() is None:
         scored = encoding.encode(scored, materialize(encoding.category_mappings(earlier)), "feature_seq")
     schema = record(feature_seq=LONG, is_purchased=INT, unknown_values=INT, probability=DOUBLE)

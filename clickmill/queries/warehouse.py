@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from clickmill.functions import times
 from clickmill.operators import features, refine, star
 from clickmill.operators.keyed import lookup_join
-from clickmill.plans.layers import Silver
-from clickmill.plans.warehouse import Warehouse
 from clickmill.runtime import concurrently, materialize, work_folder
 from clickmill.schemas import CATEGORY_LEVELS, FACT_EVENT, STRING, record
 from clickmill.sources.datasets import read_table
 from clickmill.sources.tables import AppendTable
+from clickmill.stores.layers import Silver
+from clickmill.stores.warehouse import Warehouse
 from clickmill.streaming.replay import installments
 
 

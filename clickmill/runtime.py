@@ -30,13 +30,17 @@ def build_session(name: str) -> SparkSession:
     )
 
 
-def session_with(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
-    """A copy of a session, with ``defaults`` for the settings that it leaves open."""
-    copy = spark.newSession()
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if copy.conf.isModifiable(key):
-            copy.conf.set(key, str(value))
-    return copy
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, use ``defaults`` for the settings that the session leaves open."""
+    left_open = defaults.keys() - spark.conf.getAll.keys() if defaults else ()
+    for key in left_open:
+        spark.conf.set(key, str(defaults[key]))
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from clickmill.functions.events import finite
 from clickmill.runtime import materialize, scratch_scope, work_folder
 from clickmill.schemas import DOUBLE, LONG, TIMESTAMP
+from clickmill.sources import files
 from clickmill.sources.tables import conform
 
 log = logging.getLogger(__name__)
@@ -32,11 +34,11 @@ def configured_url(spark: SparkSession) -> str:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return url
-    if not spark.sparkContext._jsc.isLocal():
+    folder = urlsplit(files.uri(spark, work_folder(spark, "database")))
+    if not spark.sparkContext._jsc.isLocal() or folder.scheme != "file":
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
-    folder = work_folder(spark, "database").removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/shop;create=true"
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{unquote(folder.path)}/derby.log")
+    return f"jdbc:derby:{unquote(folder.path)}/shop;create=true"
 
 
 class DatabaseTable:

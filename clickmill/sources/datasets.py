@@ -73,8 +73,10 @@ def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder."""
     return read_as(spark, f"{data_dir}/{name}.parquet", name).select(SCHEMAS[name].names)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a data folder, as a stream."""
     return stream_as(spark, f"{data_dir}/{name}.parquet", name)

@@ -19,11 +19,13 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if absent."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
@@ -63,6 +65,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -110,18 +113,21 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], object])
     return True
 
 
-def distribute_once(spark: SparkSession, root: str, batch: str, writer: DataFrameWriter, extension: str) -> None:
-    """Add a batch's files to shared subfolders of ``root``, as named by its ``folder`` column.
+def distribute_once(
+    spark: SparkSession, root: str, batch: str, writer: DataFrameWriter, place: Callable[[str, str], str]
+) -> None:
+    """Add a batch's files to folders under ``root`` that other batches share.
 
-    The whole batch is first committed to a hidden outbox, and its files are then moved out one by
-    one. A repeated call finds the outbox and only moves what is left, so each row lands once.
+    The rows are split by their ``folder`` column, and ``place(folder, file_name)`` gives each file's
+    path under ``root``. The whole batch is first committed to a hidden outbox, and its files are then
+    moved out. A repeated call finds the outbox and only moves what is left, so each row lands once.
     """
     outbox = f"{root}/_outbox/{batch}"
     write_once(spark, outbox, writer.partitionBy("folder").save)
+    system, base = _locate(spark, root)
     for folder in named_children(spark, outbox, "folder"):
-        system, target = _locate(spark, f"{root}/{unquote(folder)}")
-        system.mkdirs(target)
-        for status in system.listStatus(_locate(spark, f"{outbox}/folder={folder}")[1]):
+        for status in system.listStatus(base.suffix(f"/_outbox/{batch}/folder={folder}")):
             source = status.getPath()
-            stem = source.getName().rpartition(".")[0]
-            _rename(system, source, target.suffix(f"/{stem}{extension}"))
+            target = base.suffix(f"/{place(unquote(folder), source.getName())}")
+            system.mkdirs(target.getParent())
+            _rename(system, source, target)

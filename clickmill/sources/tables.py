@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickmill.operators.keyed import prune_to_keys
 from clickmill.sources import files
 
 
@@ -21,6 +22,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -67,7 +69,7 @@ class AppendTable:
             for column in self.partition_by:
                 values = [row[0] for row in within.select(column).distinct().collect()]
                 stored = stored.where(F.col(column).isin(values))
-        return rows.join(stored.select(*keys), list(keys), "left_anti")
+        return rows.join(prune_to_keys(stored.select(*keys), rows, keys), list(keys), "left_anti")
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches; by default, of all that are stored now."""

@@ -5,6 +5,7 @@ job runs on either.
 """
 
 import logging
+import posixpath
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -73,7 +74,7 @@ class FolderTopics(Topics):
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         folder = F.concat(F.lit("topic-"), F.regexp_replace("topic", self._UNSAFE_IN_FOLDER, "_"))
         writer = conform(messages, MESSAGE).withColumn("folder", folder).write.format("parquet")
-        files.distribute_once(self.spark, self.root, batch or uuid4().hex, writer, extension=".parquet")
+        files.distribute_once(self.spark, self.root, batch or uuid4().hex, writer, posixpath.join)
 
     def _folder(self, topic: str) -> str:
         return "topic-" + re.sub(self._UNSAFE_IN_FOLDER, "_", topic)

@@ -41,6 +41,7 @@ class FeatureHistory:
         self.table = AppendTable(spark, path, record(FEATURE_HISTORY, event_date=DATE), ["event_date"])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Store history rows atomically, once per ``batch``."""
         self.table.append(rows.withColumn("event_date", times.utc_date("event_timestamp")), batch)
 
     def backfill(self, events: DataFrame, name: str = "backfill") -> None:
@@ -48,6 +49,7 @@ class FeatureHistory:
         self.append(stamped(derive_features(events, "ingest_seq"), "ingest_seq"), name)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given batches; by default, all of history."""
         return self.table.read(batches)
 
 
@@ -72,6 +74,7 @@ class OnlineStore:
         self.table.upsert(history_rows.withColumns(marks), batch)
 
     def read(self) -> DataFrame:
+        """The whole store as it stands."""
         return self.table.read()
 
     def rows_for(self, requests: DataFrame) -> DataFrame:

@@ -60,16 +60,20 @@ class Warehouse:
             self.load(refine.silver_events(kept, hourly), order=[*hourly, *star.ARRIVAL])
 
     def user_session_summary(self) -> DataFrame:
+        """The session view over all loads."""
         return star.user_session_summary(self.facts.read())
 
     def category_performance(self) -> DataFrame:
+        """The category view over all loads."""
         # Facts are opened first: a load that commits meanwhile only adds to the dimensions.
         return star.category_performance(self.facts.read(), self.products.read(), self.categories.read())
 
     def star_join(self) -> DataFrame:
+        """Each fact that has a category, with the attributes of its dimensions."""
         return star.star_join(self.facts.read(), self.products.read(), self.categories.read(), self.dates.read())
 
     def foreign_key_violations(self) -> DataFrame:
+        """The keys of facts that a dimension lacks. Loads never leave any."""
         facts = self.facts.read()
         dimensions = (self.users, self.products, self.categories, self.dates)
         return star.foreign_key_violations(facts, {table.schema.names[0]: table.read() for table in dimensions})

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from clickmill.operators import changes, validation
 from clickmill.operators.features import derive_features
-from clickmill.plans.feature_store import FeatureHistory, stamped
 from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import EVENT, LONG, STRING, record
 from clickmill.sources.tables import AppendTable, MergeTable
 from clickmill.sources.topics import CHANGE_TOPIC, Topics
+from clickmill.stores.features import FeatureHistory, stamped
 from clickmill.streaming.job import StreamJob
 
 REFUSED_ROW = record(EVENT, change_seq=LONG, error_type=STRING, error_message=STRING)

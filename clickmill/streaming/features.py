@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from clickmill.operators.features import derive_features, valid_events
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore, stamped
 from clickmill.runtime import materialize
+from clickmill.stores.features import FeatureHistory, OnlineStore, stamped
 from clickmill.streaming.job import StreamJob
 
 

@@ -1,12 +1,12 @@
 """Running a stream: continuously, or over what has arrived and then stopping."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickmill.runtime import scratch_scope
+from clickmill.runtime import default_settings, scratch_scope
 
 DEFAULT_INTERVAL = "4 seconds"
 
@@ -17,20 +17,23 @@ class StreamJob:
 
     ``handle`` gets the rows and a name that stays the same when the batch is retried. Sinks store a
     name only once, which makes the job exactly-once. An error fails the query, and its next start
-    retries that batch.
+    retries that batch. ``defaults`` are Spark settings that suit the job; the session's own win.
     """
 
     source: DataFrame
     handle: Callable[[DataFrame, str], object]
+    defaults: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a batch every ``interval`` until the query is stopped."""
-        return self._writer(checkpoint).trigger(processingTime=interval).start()
+        with default_settings(self.source.sparkSession, self.defaults):
+            return self._writer(checkpoint).trigger(processingTime=interval).start()
 
     def drain(self, checkpoint: str) -> StreamingQuery:
         """Process what has arrived since the last run, and return the finished query."""
-        query = self._writer(checkpoint).trigger(availableNow=True).start()
-        query.awaitTermination()
+        with default_settings(self.source.sparkSession, self.defaults):
+            query = self._writer(checkpoint).trigger(availableNow=True).start()
+            query.awaitTermination()
         return query
 
     def _writer(self, checkpoint: str) -> DataStreamWriter:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from clickmill.ml.registry import ModelRegistry
 from clickmill.operators import lookups
-from clickmill.plans.feature_store import OnlineStore
-from clickmill.plans.serving import score
 from clickmill.runtime import materialize
 from clickmill.schemas import FEATURE_HISTORY, FEATURE_VALUES, LONG, TIMESTAMP, record
 from clickmill.sources.tables import AppendTable
+from clickmill.stores.features import OnlineStore
 from clickmill.streaming.job import StreamJob
 
 LOOKUP_ANSWER = record(record(request_id=LONG, feature_seq=LONG, event_timestamp=TIMESTAMP), FEATURE_VALUES)
@@ -48,6 +47,6 @@ def answer_predictions(
     """
 
     def handle(asked: DataFrame, batch: str) -> None:
-        predictions.append(score(look_up(materialize(asked)), registry, "request_id"), batch)
+        predictions.append(registry.score(look_up(materialize(asked)), "request_id"), batch)
 
     return StreamJob(requests, handle)

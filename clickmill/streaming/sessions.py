@@ -41,7 +41,9 @@ def drop_repeats(events: DataFrame, distinct: AppendTable, lateness: str = LATEN
     }
     watched = timed.withColumns(marks).withWatermark("_clock", lateness)
     thinned = watched.dropDuplicates([*EVENT_IDENTITY, "_clock", "_group"])
-    return StreamJob(thinned.dropDuplicates([*EVENT_IDENTITY, "_clock"]), handle)
+    # Every state partition is saved in every batch, so there should be no more of them than cores.
+    partitions = {"spark.sql.shuffle.partitions": events.sparkSession.sparkContext.defaultParallelism}
+    return StreamJob(thinned.dropDuplicates([*EVENT_IDENTITY, "_clock"]), handle, partitions)
 
 
 def report_late_rows(progress: listener.StreamingQueryProgress) -> int:

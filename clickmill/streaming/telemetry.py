@@ -22,6 +22,7 @@ METRIC_ALERT = record(
 
 
 def span_metrics_table(spark: SparkSession, path: str) -> MergeTable:
+    """The totals that ``measure_spans`` keeps."""
     return MergeTable(spark, path, spans.MINUTE_TOTALS, spans.merge_minute_totals)
 
 
@@ -41,6 +42,7 @@ def ingest_logs(
 
 
 def metric_alerts_table(spark: SparkSession, path: str) -> AppendTable:
+    """The alerts that ``alert_on_metrics`` appends."""
     return AppendTable(spark, path, METRIC_ALERT, partition_by=["sample_date"])
 
 

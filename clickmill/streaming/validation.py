@@ -36,6 +36,8 @@ def alert_on_invalid(messages: DataFrame, deliver: Callable[[DataFrame, str], ob
 
 
 def rates_table(spark: SparkSession, path: str) -> MergeTable:
+    """The counts that ``count_verdicts`` keeps."""
+
     def add_up(rates: DataFrame) -> DataFrame:
         return rates.groupBy("second_start").agg(*(F.sum(name).alias(name) for name in RATE.names[1:]))
 

@@ -74,7 +74,8 @@ def feature(seq: int, happened: datetime = START, stored: datetime | None = None
 
 
 def request(request_id: int, asked: datetime = START, **changes: object) -> dict:
-    return {"request_id": request_id, "requested_at": asked, "user_id": 1, "product_id": 1, "user_session": "", **changes}
+    usual = {"user_id": 1, "product_id": 1, "user_session": ""}
+    return {"request_id": request_id, "requested_at": asked, **usual, **changes}
 
 
 def _arrow(rows: Iterable[dict], schema: StructType) -> pa.Table:

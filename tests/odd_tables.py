@@ -51,7 +51,7 @@ TIME_TEXTS = ["0", "1737365400123456", "253402300799999999", "253402300800000000
 
 LOG_TIMES = ["2025-02-02T21:00:00" + end for end in ("", "Z", "z", ".5", ".123456789Z", "+05", "-0530", "+05:45")]
 LOG_TIMES += ["2025-02-30T21:00:00Z", "2025-02-02T24:00:00Z", "2025-02-02T21:00:00+25:00", "2025-02-02 21:00:00"]
-LOG_NAMES = ["serving", "signoz-frontend", "signoz-clickhouse-2", "signoz-other", "Signoz-frontend", "x-signoz-frontend"]
+LOG_NAMES = ["serving", "signoz-frontend", "signoz-clickhouse-2", "signoz-other", "Signoz-frontend", "xsignoz-frontend"]
 LOG_ENDS = [" - - text", " - -", " - - ", " - -  padded ", " - -x", " -", " - - \U0001f6d2 \u0085   - - z"]
 
 HISTOGRAMS = [
@@ -157,7 +157,7 @@ class OddRows:
             text = io.StringIO()
             writer = csv.writer(text, lineterminator="", quoting=self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
             writer.writerow(self.pick(*[fields] * 8, fields[:8], [*fields, ""]))
-            return self.pick(HEADER, "", " ", "," * 8) if self.chance(0.1) else text.getvalue()
+            return self.pick(HEADER, "", " ", "," * 8, "," * 30_000) if self.chance(0.1) else text.getvalue()
 
         names = ("a.csv", "", "_hidden", "../up/a b:c.csv")
         return [{"line_id": number, "file_name": self.pick(*names), "line_text": line()} for number in self.ids()]

@@ -84,7 +84,7 @@ def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_
         ("track-activity --events {}/shop_events.parquet --output ~/out --checkpoint ~/c --once", "out/changes"),
         ("measure-spans --spans {}/trace_spans.parquet --output ~/out --checkpoint ~/c --once", "out/changes"),
         ("ingest-logs --lines {}/container_lines.parquet --ignored a b --output ~/out --checkpoint ~/c --once", "out"),
-        ("alert-metrics --points {}/metric_points.parquet --threshold 0.6 --output ~/out --checkpoint ~/c --once", "out"),
+        ("alert-metrics --points {}/metric_points.parquet --threshold 0 --output ~/out --checkpoint ~/c --once", "out"),
         ("run-query --name quality.profile_columns --data-dir {} --output ~/out", "out"),
     ],
     ids=lambda value: value.split()[0],

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from clickmill.operators import lookups, running
 from clickmill.operators.features import derive_features
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore
 from clickmill.queries import features, features_sql
+from clickmill.stores.features import FeatureHistory, OnlineStore
 from tests.builders import at, event, feature, frame, plain, request
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 

@@ -75,7 +75,8 @@ def test_the_earliest_of_equally_good_trials_is_best(spark):
 
 
 def test_encoding_is_the_same_when_the_mappings_are_too_large_to_broadcast(spark, sample_dir, without_broadcasts):
-    assert_matches_sql(model.encoded_training_set(spark, sample_dir), open_tables(sample_dir), model_sql.ENCODED_HISTORY)
+    encoded = model.encoded_training_set(spark, sample_dir)
+    assert_matches_sql(encoded, open_tables(sample_dir), model_sql.ENCODED_HISTORY)
 
 
 def test_the_split_keeps_sessions_whole_and_near_thirty_percent(spark, sample_dir):

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from clickmill import runtime
 from clickmill.operators.exports import HEADER
 from clickmill.plans.ingestion import ExportConversion
+from clickmill.queries.lake_sql import RECORDS_AND_BAD_LINES
 from clickmill.schemas import EVENT_FIELDS, LONG, MESSAGE, STRING, record
 from clickmill.sources import csv_files, database, files
-from clickmill.sources.datasets import SCHEMAS
+from clickmill.sources.datasets import SCHEMAS, read_table, stream_table
 from clickmill.sources.lake import Lake, hour_range
 from clickmill.sources.tables import AppendTable, MergeTable
 from clickmill.sources.topics import FolderTopics, KafkaTopics, open_topics
-from tests.builders import at, body, event, frame, message, plain
-from tests.comparison import rows_of
+from clickmill.streaming import archive
+from tests.builders import at, body, event, frame, message, plain, write_tables
+from tests.comparison import assert_matches_sql, open_tables, rows_of
 
 COUNTS = record(key=STRING, total=LONG)
 
@@ -70,6 +72,13 @@ def test_scratch_tables_end_with_their_scope(spark):
     assert files.exists(spark, runtime.shared_folder(spark))
 
 
+def test_default_settings_yield_to_the_session_and_do_not_last(spark):
+    own, open_one = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
+    with runtime.default_settings(spark, {own: 3, open_one: 5}):
+        assert (spark.conf.get(own), spark.conf.get(open_one)) == ("8", "5")
+    assert open_one not in spark.conf.getAll
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -140,6 +149,13 @@ def test_lake_files_are_described_with_their_records(lake):
     assert described[0][2] == len(body()) and described[3][2] == 0
 
 
+def test_a_lake_can_be_restored_on_a_file_system_that_only_hadoop_knows(spark, odd_dir, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
+    bucket = Lake(spark, "viewfs://test/shared/bucket")
+    bucket.restore(read_table(spark, odd_dir, "lake_objects"))
+    assert_matches_sql(bucket.scan(), open_tables(odd_dir), RECORDS_AND_BAD_LINES)
+
+
 def test_a_pretty_printed_bucket_is_read_file_by_file(spark, tmp_path):
     text = json.dumps([json.loads(body(product_id=number)) for number in (1, 2)], indent=2)
     bucket = Lake(spark, str(tmp_path), pretty_printed=True)
@@ -147,6 +163,16 @@ def test_a_pretty_printed_bucket_is_read_file_by_file(spark, tmp_path):
     assert rows_of(bucket.scan().select("product_id", "bad_line")) == [(1, None), (2, None)]
 
 
+def test_a_busy_hour_is_archived_in_files_of_bounded_size(spark, tmp_path):
+    messages = [message(number, body(product_id=number)) for number in range(2_500)] + [message(-1, "cut {")]
+    stream = stream_table(spark, write_tables(tmp_path, raw_messages=messages), "raw_messages")
+    bucket = Lake(spark, str(tmp_path / "bucket"))
+    archive.archive_verbatim(stream, bucket).drain(str(tmp_path / "checkpoint"))
+    sizes = archive.read_verbatim(bucket).groupBy("folder", "file_name").count()
+    assert rows_of(sizes.select("count")) == [(500,), (1_000,), (1_000,)]
+    assert rows_of(archive.set_aside_table(bucket).read().select("message_id", "body")) == [(-1, "cut {")]
+
+
 def test_exports_are_converted_once_and_bad_lines_keep_their_text(spark, tmp_path):
     good, short, untyped = 't,view,1,2,a.b,"x, ""y""",1.5,3,s', "t,view,1", "t,view,one,2,a.b,x,1.5,3,s"
     exports = tmp_path / "csv"

@@ -6,11 +6,11 @@ The restart repeats that batch, and the result must be what an undisturbed run g
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickmill.plans.feature_store import FeatureHistory, OnlineStore
 from clickmill.queries import features, ingestion, lake, telemetry, validation
 from clickmill.schemas import MESSAGE
 from clickmill.sources.datasets import SCHEMAS
 from clickmill.sources.tables import AppendTable
+from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming import sessions
 from clickmill.streaming.features import store_features
 from clickmill.streaming.job import StreamJob

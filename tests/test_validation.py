@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, rows_of
 
 BAD_PRICE = "Price should be greater than 0"
 BAD_EVENT_TYPE = "Event type should be one of: view, cart, purchase, remove_from_cart"
+BAD_TIME = "Field event_time has invalid type"
 UNPROCESSABLE = "Processing error: "
 
 
@@ -62,9 +63,9 @@ CASES = {
     "optional and null": (body(declared("price", "double", optional=True), price=None), None),
     "zulu time": (body(logical("ZonedTimestamp"), event_time="2019-10-01T00:00:00.123456Z"), None),
     "offset time": (body(logical("ZonedTimestamp"), event_time="2019-10-01 07:00:00+07:00"), None),
-    "offset after T": (body(logical("ZonedTimestamp"), event_time="2019-10-01T07:00:00+07:00"), wrong_type("event_time")),
-    "impossible day": (body(logical("ZonedTimestamp"), event_time="2019-02-30T00:00:00Z"), wrong_type("event_time")),
-    "negative epoch": (body(logical("MicroTimestamp"), event_time=-1), wrong_type("event_time")),
+    "offset after T": (body(logical("ZonedTimestamp"), event_time="2019-10-01T07:00:00+07:00"), BAD_TIME),
+    "impossible day": (body(logical("ZonedTimestamp"), event_time="2019-02-30T00:00:00Z"), BAD_TIME),
+    "negative epoch": (body(logical("MicroTimestamp"), event_time=-1), BAD_TIME),
     "logical type overrides": (body(logical("Timestamp"), event_time=0), None),
     "unknown logical type": (body(logical("NanoTimestamp"), event_time=[]), None),
     "not json": ("upstream hung up", UNPROCESSABLE),
@@ -133,7 +134,8 @@ def test_an_earlier_verdict_is_replaced_and_all_else_is_kept(spark):
 def test_validating_an_annotated_message_again_changes_nothing(spark):
     [once] = annotate(spark, body())
     [twice] = annotate(spark, once.body)
-    assert sorted(json.loads(twice.body, object_pairs_hook=list)) == sorted(json.loads(once.body, object_pairs_hook=list))
+    first, second = (sorted(json.loads(row.body, object_pairs_hook=list)) for row in (once, twice))
+    assert first == second
 
 
 def test_the_shortcut_for_routine_messages_changes_no_result(spark, odd_dir, monkeypatch):

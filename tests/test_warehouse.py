@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from clickmill.functions.events import record_hash
 from clickmill.operators import quality
 from clickmill.plans.lake_load import LakeLoad
-from clickmill.plans.warehouse import Warehouse
 from clickmill.schemas import EVENT_FIELDS
 from clickmill.sources.lake import Lake
+from clickmill.stores.warehouse import Warehouse
 from tests.builders import at, event, frame, plain
 from tests.comparison import assert_same_rows, rows_of
 
@@ -150,9 +150,8 @@ def test_record_hash_is_the_sha256_of_product_time_and_user(spark):
 
 def test_alert_thresholds_are_strict_and_can_be_set(spark):
     shape = "load int, total_records long, valid_records long, invalid_records long, duplicate_records long"
-    counts = frame(
-        spark, f"{shape}, processing_seconds double", [(1, 10, 5, 5, 2, 60.0), (2, 11, 5, 6, 3, 60.5), (3, 9, 9, 0, 0, 0.0)]
-    )
+    loads = [(1, 10, 5, 5, 2, 60.0), (2, 11, 5, 6, 3, 60.5), (3, 9, 9, 0, 0, 0.0)]
+    counts = frame(spark, f"{shape}, processing_seconds double", loads)
     limits = quality.AlertThresholds(max_duplicates=2, min_rows=10, max_rows=10, max_seconds=60)
     assert rows_of(quality.load_alerts(counts, ["load"], limits)) == [
         (2, "High number of duplicate records detected!", 3),
