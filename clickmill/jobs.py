@@ -29,7 +29,7 @@ from clickmill.stores.layers import Monitoring
 from clickmill.stores.warehouse import Warehouse
 from clickmill.streaming import archive, changes, features, sessions, telemetry, validation
 from clickmill.streaming.job import StreamJob
-from clickmill.streaming.serving import answer_predictions
+from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups, answer_predictions
 
 CONSOLE = "console"
 CONSOLE_ROWS = 50
@@ -176,6 +176,19 @@ def materialize_features(spark: SparkSession, *, history: str, online: str) -> N
     OnlineStore(spark, online).materialize(read_as(spark, history, "feature_history"), until=datetime.now(UTC))
 
 
+def look_up_features(
+    spark: SparkSession, *, feature_rows: str, requests: str, history: str, online: str, output: str
+) -> StreamJob:
+    """Store arriving feature rows, and answer arriving requests with the features of their moment."""
+    return answer_lookups(
+        stream_as(spark, feature_rows, "feature_history"),
+        stream_as(spark, requests, "prediction_requests"),
+        FeatureHistory(spark, history),
+        OnlineStore(spark, online),
+        AppendTable(spark, output, LOOKUP_ANSWER),
+    )
+
+
 def drop_repeats(
     spark: SparkSession, *, events: str, output: str, lateness: str = sessions.LATENESS_BOUND
 ) -> StreamJob:
@@ -288,6 +301,7 @@ ALL = (
     store_features,
     backfill_features,
     materialize_features,
+    look_up_features,
     drop_repeats,
     track_activity,
     train,

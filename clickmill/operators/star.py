@@ -7,15 +7,14 @@ timed events, and ``order``: the columns that say which event came first.
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickmill.functions import events as rules
 from clickmill.functions import times
 from clickmill.operators.keyed import first_per_key, lookup_join
 from clickmill.runtime import materialize
-from clickmill.schemas import CATEGORY_LEVELS, DIM_CATEGORY, DIM_PRODUCT
+from clickmill.schemas import CATEGORY_LEVELS, DIM_CATEGORY, FACT
 
 ARRIVAL = ("ingest_seq",)
 
@@ -28,7 +27,7 @@ def user_dimension(events: DataFrame) -> DataFrame:
 def product_dimension(events: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """Brand, price in cents and price tier of each product. The tier goes by the unrounded price."""
     price = F.col("price")
-    first = _first_events(events, DIM_PRODUCT, order)
+    first = _first_events(events, "product_id", order)
     return first.select(
         "product_id", "brand", rules.cents(price).alias("price"), rules.price_tier(price).alias("price_tier")
     )
@@ -36,7 +35,7 @@ def product_dimension(events: DataFrame, order: Sequence[str] = ARRIVAL) -> Data
 
 def category_dimension(events: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     """The code of each category id, and the code's first three levels."""
-    first = _first_events(events, DIM_CATEGORY, order)
+    first = _first_events(events, "category_id", order)
     return first.withColumns(rules.category_levels("category_code")).select(DIM_CATEGORY.names)
 
 
@@ -50,11 +49,15 @@ def date_dimension(events: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFra
     )
 
 
-def _first_events(events: DataFrame, dimension: StructType, order: Sequence[str]) -> DataFrame:
-    key = dimension.names[0]
+def _first_events(events: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return first_per_key(events.where(F.isnotnull(key)), [key], *order)
 
 
+def fact_rows(silver: DataFrame) -> DataFrame:
+    """Silver events without the attributes that the dimensions hold."""
+    return silver.select(FACT.names)
+
+
 def star_join(facts: DataFrame, products: DataFrame, categories: DataFrame, dates: DataFrame) -> DataFrame:
     """Each fact that has a category, with the attributes of its date, category and product."""
     wide = facts
@@ -107,7 +110,7 @@ def foreign_key_violations(facts: DataFrame, dimensions: Mapping[str, DataFrame]
     traced back to their facts.
     """
 
-    def labelled(key: str) -> list:
+    def labelled(key: str) -> list[Column]:
         return [F.lit(key).alias("key_name"), F.col(key).cast("string").alias("key_value")]
 
     gaps = (

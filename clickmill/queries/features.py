@@ -1,5 +1,7 @@
 """Deriving features, keeping the two feature stores, and looking features up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,13 +113,13 @@ def stream_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     request_inbox = AppendTable(spark, f"{work}/requests", requests.schema)
     feature_inbox = AppendTable(spark, f"{work}/features", history.schema)
     answers = AppendTable(spark, f"{work}/answers", LOOKUP_ANSWER)
-    online = OnlineStore(spark, f"{work}/online")
-    job = answer_lookups(feature_inbox.stream(), request_inbox.stream(), online, answers)
+    stores = FeatureHistory(spark, f"{work}/history"), OnlineStore(spark, f"{work}/online")
+    job = answer_lookups(feature_inbox.stream(), request_inbox.stream(), *stores, answers)
 
     requested, created = F.unix_micros("requested_at"), F.unix_micros("created_timestamp")
     moments = cut_points(requests, requested)
     for asked, stored in zip(split_at(requests, requested, moments), split_at(history, created, moments)):
-        concurrently(spark, lambda: request_inbox.append(asked), lambda: feature_inbox.append(stored))
+        concurrently(spark, partial(request_inbox.append, asked), partial(feature_inbox.append, stored))
         job.drain(f"{work}/checkpoint")
     return answers.read()
 

@@ -10,10 +10,10 @@ from clickmill.functions import times
 from clickmill.operators import features, refine, star
 from clickmill.operators.keyed import lookup_join
 from clickmill.runtime import concurrently, materialize, work_folder
-from clickmill.schemas import CATEGORY_LEVELS, FACT_EVENT, STRING, record
+from clickmill.schemas import CATEGORY_LEVELS, DIM_PRODUCT, STRING, record
 from clickmill.sources.datasets import read_table
 from clickmill.sources.tables import AppendTable
-from clickmill.stores.layers import Silver
+from clickmill.stores.layers import DERIVED_COLUMNS, Silver
 from clickmill.stores.warehouse import Warehouse
 from clickmill.streaming.replay import installments
 
@@ -37,8 +37,7 @@ def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events without duplicates, with time, tier, category and session columns."""
     silver = Silver(spark, work_folder(spark, "silver")).load(_events(spark, data_dir), "all")
-    derived = silver.columns[silver.columns.index("event_timestamp") :]
-    return silver.select("ingest_seq", "event_type", "user_id", "product_id", "user_session", *derived)
+    return silver.select("ingest_seq", "event_type", "user_id", "product_id", "user_session", *DERIVED_COLUMNS.names)
 
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +95,9 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.register_views()
     prices = warehouse.products.read().select("product_id", F.col("price").alias("product_price"))
     priced = lookup_join(warehouse.facts.read(), prices, ["product_id"], spread_by="event_id")
-    return priced.select("ingest_seq", *FACT_EVENT.names[: FACT_EVENT.names.index("ingest_seq")], "product_price")
+    keys = ("user_id", "product_id", "category_id", "event_date")
+    details = ("event_timestamp", "user_session", "events_in_session")
+    return priced.select("ingest_seq", "event_id", "event_type", *keys, *details, "product_price")
 
 
 def _stored(events: DataFrame, *dimensions: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
@@ -108,16 +109,14 @@ def _wide_facts(events: DataFrame) -> DataFrame:
     """The star join of the kept events with the dimensions that they give."""
     events = materialize(refine.kept_events(events).drop("received_at", "event_time"))
     dimensions = _stored(events, star.product_dimension, star.category_dimension, star.date_dimension)
-    facts = refine.silver_events(events).select(FACT_EVENT.names[1:-1])
+    facts = star.fact_rows(refine.silver_events(events))
     return star.star_join(facts, *dimensions)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for analysts: every fact with its product, category and date attributes."""
-    return _wide_facts(_events(spark, data_dir)).select(
-        *("ingest_seq", "event_timestamp", "day_of_week", "event_type", "user_id", "user_session"),
-        *("product_id", "brand", "price", "price_tier", "category_id", *CATEGORY_LEVELS.names),
-    )
+    own = ("ingest_seq", "event_timestamp", "day_of_week", "event_type", "user_id", "user_session")
+    return _wide_facts(_events(spark, data_dir)).select(*own, *DIM_PRODUCT.names, "category_id", *CATEGORY_LEVELS.names)
 
 
 def warehouse_training_view(spark: SparkSession, data_dir: str) -> DataFrame:

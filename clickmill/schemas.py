@@ -60,8 +60,7 @@ DIM_PRODUCT = record(product_id=LONG, brand=STRING, price=MONEY, price_tier=STRI
 CATEGORY_LEVELS = record(category_l1=STRING, category_l2=STRING, category_l3=STRING)
 DIM_CATEGORY = record(record(category_id=LONG, category_code=STRING), CATEGORY_LEVELS)
 DIM_DATE = record(event_date=DATE, event_hour=INT, day_of_week=STRING)
-FACT_EVENT = record(
-    event_id=LONG,
+FACT = record(
     event_type=STRING,
     user_id=LONG,
     product_id=LONG,
@@ -71,5 +70,6 @@ FACT_EVENT = record(
     user_session=STRING,
     events_in_session=LONG,
     ingest_seq=LONG,
-    event_time=STRING,
 )
+# A stored fact keeps the text of its time, which is part of the identity that later loads look for.
+STORED_FACT = record(record(event_id=LONG), FACT, event_time=STRING)

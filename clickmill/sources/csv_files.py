@@ -12,7 +12,7 @@ SAMPLE_ROWS = 20
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of ``file_path`` and ``line_text`` from the files under a folder, gzipped or not."""
-    lines = spark.readStream.text(folder, recursiveFileLookup=True)
+    lines = spark.readStream.options(**files.EVERY_FILE).text(folder)
     return lines.select("_metadata.file_path", F.col("value").alias("line_text"))
 
 

@@ -14,6 +14,7 @@ from clickmill.schemas import (
     TIMESTAMP,
     record,
 )
+from clickmill.sources import files
 
 SCHEMAS = {
     "shop_events": record(record(ingest_seq=LONG, received_at=TIMESTAMP), EVENT),
@@ -69,7 +70,7 @@ def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Like ``read_as``, as a stream of the present and future files."""
     # The file source takes a single file only in the form of a pattern, hence the braces.
     parent, slash, leaf = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{parent}{slash}{{{leaf}}}", recursiveFileLookup=True)
+    return spark.readStream.schema(SCHEMAS[name]).options(**files.EVERY_FILE).parquet(f"{parent}{slash}{{{leaf}}}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

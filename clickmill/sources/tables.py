@@ -83,7 +83,7 @@ class AppendTable:
         """Stored and future rows of an unpartitioned table, as a stream."""
         if self.partition_by:
             raise ValueError("Only unpartitioned tables can be read as a stream")
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE).parquet(self.path)
 
 
 class MergeTable:

@@ -65,7 +65,8 @@ class FolderTopics(Topics):
 
     def stream(self, *topics: str) -> DataFrame:
         """The messages of the topics, which are created if absent; of all topics if none is named."""
-        return self._only(self.spark.readStream.schema(MESSAGE).parquet(self._pattern(topics)), topics)
+        reader = self.spark.readStream.schema(MESSAGE).options(**files.EVERY_FILE)
+        return self._only(reader.parquet(self._pattern(topics)), topics)
 
     def read(self, *topics: str) -> DataFrame:
         """Like ``stream``, but as a table of what has been published so far."""

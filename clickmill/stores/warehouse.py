@@ -22,7 +22,7 @@ class Warehouse:
         self.products = AppendTable(spark, f"{root}/dim_product", schemas.DIM_PRODUCT)
         self.categories = AppendTable(spark, f"{root}/dim_category", schemas.DIM_CATEGORY)
         self.dates = AppendTable(spark, f"{root}/dim_date", schemas.DIM_DATE)
-        self.facts = AppendTable(spark, f"{root}/fact_events", schemas.FACT_EVENT, partition_by=["event_date"])
+        self.facts = AppendTable(spark, f"{root}/fact_events", schemas.STORED_FACT, partition_by=["event_date"])
 
     def load(self, silver: DataFrame, order: Sequence[str] = star.ARRIVAL) -> None:
         """Store the silver events that are not facts yet, and their unseen dimension keys.
@@ -33,7 +33,7 @@ class Warehouse:
         """
         with scratch_scope(self.spark):
             attributes = ["brand", "price", "category_code"]
-            events = silver.select(*dict.fromkeys([*schemas.FACT_EVENT.names[1:], *attributes, *order]))
+            events = silver.select(*dict.fromkeys([*schemas.FACT.names, *schemas.EVENT_IDENTITY, *attributes, *order]))
             distinct = first_per_key(events, schemas.EVENT_IDENTITY, *order)
             new = materialize(self.facts.absent(distinct, schemas.EVENT_IDENTITY, within=silver))
             if new.isEmpty():

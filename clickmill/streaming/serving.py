@@ -7,34 +7,49 @@ from pyspark.sql import functions as F
 
 from clickmill.ml.registry import ModelRegistry
 from clickmill.operators import lookups
-from clickmill.runtime import materialize
+from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import FEATURE_HISTORY, FEATURE_VALUES, LONG, TIMESTAMP, record
 from clickmill.sources.tables import AppendTable
-from clickmill.stores.features import OnlineStore
+from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming.job import StreamJob
 
 LOOKUP_ANSWER = record(record(request_id=LONG, feature_seq=LONG, event_timestamp=TIMESTAMP), FEATURE_VALUES)
 
 
-def answer_lookups(features: DataFrame, requests: DataFrame, online: OnlineStore, answers: AppendTable) -> StreamJob:
-    """Keep the online store current, and answer each request with what it held at that moment.
+def answer_lookups(
+    features: DataFrame, requests: DataFrame, history: FeatureHistory, online: OnlineStore, answers: AppendTable
+) -> StreamJob:
+    """Keep both feature stores current, and answer each request with what was stored at its moment.
 
     One query reads both streams, so a batch holds all that arrived on either since the last. Its
-    requests see the store as it was before the batch, plus those of its features that came first.
+    requests see the online store as it was before the batch, plus those new features that came
+    first. Only if requests are delivered so late that the store has moved past them is history read.
     """
+    spark = requests.sparkSession
 
     def handle(arrivals: DataFrame, batch: str) -> None:
-        arrivals = materialize(arrivals)
-        asked = arrivals.where(F.isnotnull("request_id")).select(requests.columns)
-        new_rows = arrivals.where(F.isnull("request_id")).select(FEATURE_HISTORY.names)
-        known_rows = online.rows_for(asked).select(FEATURE_HISTORY.names)
-        # Answers go first: a retry must not find this batch's later features in the store.
-        answers.append(lookups.as_served(asked, known_rows.unionByName(new_rows)), batch)
-        online.upsert(new_rows, batch)
+        asked, _ = concurrently(
+            spark,
+            lambda: materialize(arrivals.where(F.isnotnull("request_id")).select(requests.columns)),
+            lambda: history.append(arrivals.where(F.isnull("request_id")), batch),
+        )
+        new_rows = history.read([batch]).select(FEATURE_HISTORY.names)
+        held = materialize(online.rows_for(asked).select(FEATURE_HISTORY.names))
+        known = history.read() if _has_moved_past(held, asked) else held.unionByName(new_rows)
+        concurrently(
+            spark,
+            lambda: answers.append(lookups.as_served(asked, known), batch),
+            lambda: online.upsert(new_rows, batch),
+        )
 
     return StreamJob(features.unionByName(requests, allowMissingColumns=True), handle)
 
 
+def _has_moved_past(held: DataFrame, asked: DataFrame) -> bool:
+    moments = held.select("created_timestamp").unionByName(asked.select("requested_at"), allowMissingColumns=True)
+    return bool(moments.agg(F.max("created_timestamp") > F.min("requested_at")).first()[0])
+
+
 def answer_predictions(
     requests: DataFrame,
     look_up: Callable[[DataFrame], DataFrame],

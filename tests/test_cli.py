@@ -38,10 +38,14 @@ def test_from_an_event_table_to_the_warehouse_and_to_predictions(run, read, tmp_
 
     run("publish-events --events ~/shop_events.parquet --topics ~/topics")
     run("validate --topics ~/topics --checkpoint ~/c/validate --once")
+    run("count-verdicts --topics ~/topics --output ~/rates --checkpoint ~/c/rates --once")
+    assert rows_of(read("rates/changes").select("success", "failure")) == [(299, 1)]
     run("alert-invalid --topics ~/topics --output ~/alerts --checkpoint ~/c/alert --once")
     assert rows_of(read("alerts").select("message_id", "severity")) == [(1, "HIGH")]
 
     run("archive-topic --topics ~/topics --bucket ~/bucket --checkpoint ~/c/archive --once")
+    run("describe-lake --bucket ~/bucket --output ~/files")
+    assert sum(hour.record_count for hour in read("files").collect()) == 299
     run("load-lake --bucket ~/bucket --warehouse ~/warehouse --prefix topics/tracking.validated/year=2025")
     run("query-warehouse --warehouse ~/warehouse --output ~/view --sql", "SELECT * FROM vw_category_performance")
     assert rows_of(read("view")) == [("garden", "tools", "saw", 299, 1, 150.0)]
@@ -85,6 +89,11 @@ def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_
         ("measure-spans --spans {}/trace_spans.parquet --output ~/out --checkpoint ~/c --once", "out/changes"),
         ("ingest-logs --lines {}/container_lines.parquet --ignored a b --output ~/out --checkpoint ~/c --once", "out"),
         ("alert-metrics --points {}/metric_points.parquet --threshold 0 --output ~/out --checkpoint ~/c --once", "out"),
+        (
+            "look-up-features --feature-rows {0}/feature_history.parquet --requests {0}/prediction_requests.parquet"
+            " --history ~/history --online ~/online --output ~/out --checkpoint ~/c --once",
+            "out",
+        ),
         ("run-query --name quality.profile_columns --data-dir {} --output ~/out", "out"),
     ],
     ids=lambda value: value.split()[0],

@@ -14,7 +14,8 @@ from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming import sessions
 from clickmill.streaming.features import store_features
 from clickmill.streaming.job import StreamJob
-from tests.builders import body, event, frame, message, write_tables
+from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups
+from tests.builders import at, body, event, feature, frame, message, request, write_tables
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -91,6 +92,19 @@ def test_a_failed_online_write_fails_the_batch_and_the_retry_completes_it(spark,
     assert stored.count() == 1 and rows_of(online.read().select(stored.columns)) == rows_of(stored)
 
 
+def test_a_request_that_is_delivered_late_still_gets_the_row_of_its_moment(spark, tmp_path):
+    rows = AppendTable(spark, str(tmp_path / "rows"), SCHEMAS["feature_history"])
+    requests = AppendTable(spark, str(tmp_path / "requests"), SCHEMAS["prediction_requests"])
+    answers = AppendTable(spark, str(tmp_path / "answers"), LOOKUP_ANSWER)
+    history, online = FeatureHistory(spark, str(tmp_path / "history")), OnlineStore(spark, str(tmp_path / "online"))
+    job = answer_lookups(rows.stream(), requests.stream(), history, online, answers)
+    rows.append(frame(spark, "feature_history", [feature(1, at(hours=1)), feature(2, at(hours=3))]))
+    job.drain(str(tmp_path / "checkpoint"))
+    requests.append(frame(spark, "prediction_requests", (request(hour, at(hours=hour)) for hour in range(4))))
+    job.drain(str(tmp_path / "checkpoint"))
+    assert rows_of(answers.read().select("request_id", "feature_seq")) == [(0, None), (1, 1), (2, 1), (3, 2)]
+
+
 def test_a_running_stream_takes_new_rows_and_a_new_checkpoint_skips_none(spark, tmp_path):
     inbox, copies = (AppendTable(spark, str(tmp_path / name), MESSAGE) for name in ("inbox", "copies"))
     job = StreamJob(inbox.stream(), copies.append)

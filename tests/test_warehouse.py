@@ -127,6 +127,14 @@ def test_a_stopped_lake_load_is_completed_and_later_runs_read_only_new_files(spa
     ]
 
 
+def test_a_file_that_is_copied_in_with_an_old_date_is_still_loaded(spark, tmp_path):
+    loader = LakeLoad(spark, Lake(spark, str(tmp_path / "bucket")), str(tmp_path / "warehouse"))
+    for name, modified in (("new.json", at(days=30)), ("old.json", at())):
+        add_file(tmp_path / "bucket", name, MONDAY[:1], modified.timestamp())
+        loader.run_bronze()
+    assert loader.bronze.events.read().count() == 2
+
+
 def test_a_load_that_stopped_between_dimensions_is_completed_and_a_replay_changes_nothing(
     spark, tmp_path, monkeypatch
 ):
