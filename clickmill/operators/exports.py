@@ -12,8 +12,13 @@ from clickmill.schemas import DOUBLE, EVENT, EVENT_FIELDS, LONG, STRING, record
 
 HEADER = ",".join(EVENT_FIELDS)
 
-# Quotes inside a quoted field are doubled, and white space belongs to its field.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes inside a quoted field are doubled, no other character escapes, and white space is kept.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _NINE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{8}}\z"
