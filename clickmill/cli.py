@@ -12,6 +12,8 @@ from clickmill import jobs
 from clickmill.runtime import build_session
 from clickmill.streaming.job import DEFAULT_INTERVAL, StreamJob
 
+COMMANDS = {job.__name__.replace("_", "-"): job for job in jobs.ALL}
+
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
@@ -34,10 +36,9 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="clickmill", description="Start a job by name.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for job in jobs.ALL:
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about)
-        command.set_defaults(job=job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for setting in _settings(job):
             _add_setting(command, setting)
         if inspect.signature(job).return_annotation is StreamJob:
@@ -52,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"clickmill {given.command}")
-    result = given.job(spark, **{setting.name: getattr(given, setting.name) for setting in _settings(given.job)})
+    job = COMMANDS[given.command]
+    result = job(spark, **{setting.name: getattr(given, setting.name) for setting in _settings(job)})
     if not isinstance(result, StreamJob):
         return
     if given.once:

@@ -17,6 +17,7 @@ from clickmill.operators.host_metrics import HIGH_CPU_LOAD, ThresholdRule
 from clickmill.operators.logs import LOG_ENTRY, MONITORING_CONTAINERS
 from clickmill.operators.quality import AlertThresholds, standing_expectations
 from clickmill.operators.records import hourly_file_stats
+from clickmill.operators.spans import in_milliseconds
 from clickmill.plans import ingestion, serving, training
 from clickmill.plans.lake_load import LakeLoad
 from clickmill.sources import csv_files, database
@@ -128,6 +129,7 @@ def load_lake(
     prefix: str = ALL_TOPICS,
     by_message_id: bool = False,
     pretty_printed: bool = False,
+    files_per_load: int = 0,
     min_rows: int = AlertThresholds.min_rows,
     max_rows: int = AlertThresholds.max_rows,
     max_duplicates: int = AlertThresholds.max_duplicates,
@@ -136,7 +138,8 @@ def load_lake(
     """Load new lake files through bronze, silver and gold. Meant to run every hour."""
     thresholds = AlertThresholds(max_duplicates, min_rows, max_rows, max_seconds)
     monitoring = Monitoring(spark, f"{warehouse}/monitoring", standing_expectations(max_rows), thresholds)
-    LakeLoad(spark, Lake(spark, bucket, pretty_printed), warehouse, prefix, by_message_id, monitoring=monitoring).run()
+    lake = Lake(spark, bucket, pretty_printed)
+    LakeLoad(spark, lake, warehouse, prefix, by_message_id, monitoring=monitoring).run(files_per_load)
 
 
 def describe_lake(spark: SparkSession, *, bucket: str, prefix: str = ALL_TOPICS, output: str = CONSOLE) -> None:
@@ -277,6 +280,24 @@ def alert_metrics(
     return telemetry.alert_on_metrics(stream_as(spark, points, "metric_points"), alerts, [rule])
 
 
+def read_result(spark: SparkSession, *, job: str, table: str, output: str = CONSOLE) -> None:
+    """Read a table that a job keeps up to date, with its recent batches merged in.
+
+    The job is store-features (for the online store), count-verdicts, mirror-changes, track-activity
+    or measure-spans. What other jobs write is plain Parquet.
+    """
+    readers = {
+        "store-features": lambda: OnlineStore(spark, table).read(),
+        "count-verdicts": lambda: validation.rates_table(spark, table).read(),
+        "mirror-changes": lambda: change_log.live_rows(changes.mirror_table(spark, table).read()),
+        "track-activity": lambda: sessions.activity_table(spark, table).read(),
+        "measure-spans": lambda: in_milliseconds(telemetry.span_metrics_table(spark, table).read()),
+    }
+    if job not in readers:
+        raise ValueError(f"The job must be one of: {', '.join(readers)}")
+    _deliver(readers[job](), output)
+
+
 def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str = CONSOLE) -> None:
     """Run a ready-made query, such as quality.load_alerts, on a folder of source tables."""
     module, _, function = name.rpartition(".")
@@ -311,5 +332,6 @@ ALL = (
     measure_spans,
     ingest_logs,
     alert_metrics,
+    read_result,
     run_query,
 )

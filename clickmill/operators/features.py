@@ -61,8 +61,8 @@ def derive_features(events: DataFrame, id_column: str) -> DataFrame:
     """
     candidates = refine.timed(events)
     rows = with_event_features(candidates).where(is_complete())
-    counted = lookup_join(rows, activity_counts(candidates), ["user_session"], spread_by=id_column)
-    return counted.select(id_column, *FEATURE_ROW.names)
+    joined = lookup_join(rows, activity_counts(candidates), ["user_session"], spread_by=id_column, counted=events)
+    return joined.select(id_column, *FEATURE_ROW.names)
 
 
 def replay_features(events: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -70,13 +70,14 @@ def replay_features(events: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Da
 
     A model should be trained on the kind of count that it is served.
     """
-    candidates = refine.timed(events).withColumn("slot", times.slot_start("received_at", batch_seconds))
+    events = events.withColumn("slot", times.slot_start("received_at", batch_seconds))
+    candidates = refine.timed(events)
     in_slot = activity_counts(candidates, per=["slot"])
     in_session = in_slot.groupBy("user_session").agg(F.sum("activity_count").alias("session_count"))
     counts = lookup_join(in_slot, in_session, ["user_session"], spread_by="slot")
     rows = with_event_features(candidates).where(is_complete())
-    counted = lookup_join(rows, counts, ["user_session", "slot"], spread_by="ingest_seq")
-    return counted.select("ingest_seq", *FEATURE_ROW.names, "session_count")
+    joined = lookup_join(rows, counts, ["user_session", "slot"], spread_by="ingest_seq", counted=events)
+    return joined.select("ingest_seq", *FEATURE_ROW.names, "session_count")
 
 
 def warehouse_features(wide_facts: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def lookup_join(
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
     into pieces by the hash of ``spread_by``, and its lookup row is repeated for each piece. Hot keys
-    are sought in ``counted``, if it offers the same keys more cheaply than ``rows``.
+    are sought in ``counted``, if it offers about the same keys more cheaply than ``rows``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how!r}")

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import times
-from clickmill.operators.keyed import first_per_key, lookup_join, prune_to_keys
+from clickmill.operators.keyed import first_per_key, fits_broadcast, lookup_join, prune_to_keys
 from clickmill.operators.running import running_max
+from clickmill.runtime import materialize
 from clickmill.schemas import FEATURE_VALUES, PAIR
 
 # How long a feature row counts as fresh.
@@ -39,14 +40,26 @@ def newest_in_history(requests: DataFrame, history: DataFrame) -> DataFrame:
     return online_lookup(requests, latest_features(prune_to_keys(history, requests, PAIR)))
 
 
-def _as_of(requests: DataFrame, history: DataFrame, known_from: str) -> DataFrame:
+def _relevant(rows: DataFrame, requests: DataFrame, lifetime_seconds: int | None) -> DataFrame:
+    """Cut a large history down to the requests' span of time and, if they are few, to their pairs."""
+    if fits_broadcast(rows):
+        return rows
+    first, last = requests.agg(*(F.unix_micros(end("requested_at")) for end in (F.min, F.max))).first()
+    rows = rows.where(F.col("_at") <= F.timestamp_micros(F.lit(last or 0)))
+    if lifetime_seconds is not None:
+        rows = rows.where(F.col("_at") >= times.shifted(F.timestamp_micros(F.lit(first or 0)), -lifetime_seconds))
+    wanted = prune_to_keys(rows, requests, PAIR)
+    return rows if wanted is rows else materialize(wanted)
+
+
+def _as_of(requests: DataFrame, history: DataFrame, known_from: str, lifetime_seconds: int | None = None) -> DataFrame:
     """Add the features of the pair's newest row whose ``known_from`` is not after the request.
 
     Rows and requests go on one timeline per pair, along which the newest row is carried forward.
     That is linear in their number, where a range join would pair each request with each row.
     """
     answer = F.struct(*(name for name in ANSWER if name in history.columns))
-    rows = prune_to_keys(history, requests, PAIR).select(
+    rows = history.select(
         *PAIR,
         F.col(known_from).alias("_at"),
         F.lit(False).alias("_is_request"),
@@ -56,14 +69,14 @@ def _as_of(requests: DataFrame, history: DataFrame, known_from: str) -> DataFram
     asks = requests.withColumns(
         {"_at": F.col("requested_at"), "_is_request": F.lit(True), "_id": F.col("request_id")}
     )
-    timeline = asks.unionByName(rows, allowMissingColumns=True)
+    timeline = asks.unionByName(_relevant(rows, requests, lifetime_seconds), allowMissingColumns=True)
     carried = running_max(timeline, "answer", F.col("answer"), order=["_at", "_is_request", "_id"], keys=PAIR)
     return carried.where("_is_request").select(*requests.columns, "answer.*")
 
 
 def point_in_time(requests: DataFrame, history: DataFrame, ttl_seconds: int = FEATURE_TTL_SECONDS) -> DataFrame:
     """Add the newest features that had happened by each request and were not yet expired."""
-    return without_expired(_as_of(requests, history, "event_timestamp"), ttl_seconds)
+    return without_expired(_as_of(requests, history, "event_timestamp", ttl_seconds), ttl_seconds)
 
 
 def as_served(requests: DataFrame, history: DataFrame) -> DataFrame:

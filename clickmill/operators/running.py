@@ -64,7 +64,8 @@ def _running(
         # One row per slice, and one more per hot key, whatever the number of rows.
         totals = slices.groupBy("_slice", *keys).agg(aggregate(name).alias(name))
         carried = totals.select(group.alias("_group"), aggregate(name).over(earlier).alias("_carried"))
-        one_slice_per_task = slices.repartitionById(max(len(slices.inputFiles()), 1), "_slice")
+        tasks = max(len(slices.inputFiles()), slices.sparkSession.sparkContext.defaultParallelism)
+        one_slice_per_task = slices.repartitionById(tasks, "_slice")
         return (
             windowed(one_slice_per_task, "_slice", *keys)
             .join(F.broadcast(carried), group == F.col("_group"))

@@ -59,6 +59,7 @@ def approx_category_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_running_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct users and sessions per day and to date, from a stored sketch of each day."""
-    days = MergeTable(spark, work_folder(spark, "sketches"), uniques.DAILY_SKETCHES, uniques.merge_daily_sketches)
+    folder = work_folder(spark, "sketches")
+    days = MergeTable(spark, folder, uniques.DAILY_SKETCHES, ["load_date"], uniques.merge_daily_sketches)
     days.upsert(uniques.daily_sketches(refine.accepted(read_table(spark, data_dir, "shop_events"))))
     return uniques.running_uniques(days.read())

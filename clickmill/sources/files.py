@@ -33,6 +33,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """The absolute, URL-encoded address of a path."""
     system, location = _locate(spark, path)

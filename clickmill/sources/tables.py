@@ -1,6 +1,6 @@
 """Parquet tables that take each batch once, however often a job is retried.
 
-A table is a folder of ``batch=NAME`` subfolders, which any Parquet reader can open.
+An append-only table is a folder of ``batch=NAME`` subfolders, which any Parquet reader can open.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.operators.keyed import prune_to_keys
+from clickmill.operators.keyed import fits_broadcast, prune_to_keys
 from clickmill.sources import files
 
 
@@ -40,6 +40,10 @@ class AppendTable:
         """The names of the stored batches, in ascending order."""
         return files.named_children(self.spark, self.path, "batch")
 
+    def folder(self, batch: str) -> str:
+        """Where a batch is stored."""
+        return f"{self.path}/batch={batch}"
+
     def append(self, rows: DataFrame, batch: str | None = None, clustered: bool = False) -> bool:
         """Store ``rows`` atomically. Returns False, and does nothing, if ``batch`` is already stored.
 
@@ -50,7 +54,7 @@ class AppendTable:
         if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(self.partition_by).option("compression", "snappy")
-        return files.write_once(self.spark, f"{self.path}/batch={batch or uuid4().hex}", writer.parquet)
+        return files.write_once(self.spark, self.folder(batch or uuid4().hex), writer.parquet)
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must hold each key once."""
@@ -77,7 +81,7 @@ class AppendTable:
         if not names:
             return empty(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={name}" for name in names)).select(self.schema.names)
+        return reader.parquet(*map(self.folder, names)).select(self.schema.names)
 
     def stream(self) -> DataFrame:
         """Stored and future rows of an unpartitioned table, as a stream."""
@@ -89,7 +93,7 @@ class AppendTable:
 class MergeTable:
     """A table that is updated by folding batches together with ``merge``.
 
-    ``merge`` reduces rows to rows of the same shape (the newest per key, say, or sums per key), and
+    ``merge`` reduces the rows that share their ``keys`` (to the newest, say, or to their sums), and
     must give the same result however they are grouped into batches. An update costs only as much as
     its batch. Reading folds the recent batches into the last snapshot, and a new snapshot is
     written after every ``compact_after`` batches.
@@ -102,11 +106,13 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         compact_after: int = 256,
     ):
         self.spark = spark
         self.schema = schema
+        self.keys = keys
         self.merge = merge
         self.compact_after = compact_after
         self.changes = AppendTable(spark, f"{path}/changes", schema)
@@ -115,50 +121,70 @@ class MergeTable:
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge ``rows`` in atomically, unless ``batch`` has been merged before."""
         self.changes.append(self.merge(conform(rows, self.schema)), batch)
-        if len(self._current()[1]) >= self.compact_after:
+        _, recent = self._current(self.changes.batches())
+        if len(recent) >= self.compact_after:
             self.compact()
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The merged rows. ``restrict`` may drop whole keys first, to save merging them."""
-        snapshot, recent = self._current()
-        rows = self._unmerged(snapshot, recent)
-        if restrict:
-            rows = restrict(rows)
-        return rows if len(snapshot + recent) <= 1 else conform(self.merge(rows), self.schema)
+    def read(self) -> DataFrame:
+        """The merged rows."""
+        return self._merge_all(*self._parts(self.changes.batches()))
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """At least the merged rows with the keys of ``wanted``. For a few keys, only those are merged."""
+        base, updates = self._parts(self.changes.batches())
+        if updates is None:
+            return prune_to_keys(base, wanted, self.keys)
+        return self._merged(prune_to_keys(base.unionByName(updates), wanted, self.keys))
 
     def compact(self) -> None:
         """Fold the recent batches into a new snapshot. Open readers keep the files they have."""
         batches = self.changes.batches()
         snapshot, recent = self._current(batches)
-        if not recent:
-            return
 
         def write(folder: str) -> None:
-            conform(self.merge(self._unmerged(snapshot, recent)), self.schema).write.parquet(folder)
+            self._merge_all(*self._parts(batches)).write.parquet(folder)
             files.write_text(self.spark, f"{folder}/{self._COVERED}", "\n".join(batches))
 
-        number = int(snapshot[0]) + 1 if snapshot else 1
-        files.write_once(self.spark, f"{self.snapshots.path}/batch={number:010d}", write)
+        if recent:
+            files.write_once(self.spark, self.snapshots.folder(f"{int(snapshot or 0) + 1:010d}"), write)
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         batches = self.changes.batches()
-        snapshots = self.snapshots.batches()
-        recent = set(self._current(batches)[1])
-        return [f"{self.snapshots.path}/batch={name}" for name in snapshots[:-1]] + [
-            f"{self.changes.path}/batch={name}" for name in batches if name not in recent
-        ]
-
-    def _current(self, batches: list[str] | None = None) -> tuple[list[str], list[str]]:
-        """The last snapshot (a list of at most one name) and the batches that it does not cover."""
-        snapshot = self.snapshots.batches()[-1:]
-        covered = set()
-        if snapshot:
-            listing = f"{self.snapshots.path}/batch={snapshot[0]}/{self._COVERED}"
-            covered.update(files.read_text(self.spark, listing).splitlines())
-        batches = self.changes.batches() if batches is None else batches
+        _, recent = self._current(batches)
+        covered = sorted(set(batches).difference(recent))
+        return [*map(self.snapshots.folder, self.snapshots.batches()[:-1]), *map(self.changes.folder, covered)]
+
+    def _current(self, batches: list[str]) -> tuple[str | None, list[str]]:
+        """The last snapshot, and those of the batches that it does not cover."""
+        snapshot = max(self.snapshots.batches(), default=None)
+        if snapshot is None:
+            return None, list(batches)
+        covered = set(files.read_text(self.spark, f"{self.snapshots.folder(snapshot)}/{self._COVERED}").splitlines())
         return snapshot, [name for name in batches if name not in covered]
 
-    def _unmerged(self, snapshot: list[str], recent: list[str]) -> DataFrame:
-        rows = self.changes.read(recent)
-        return self.snapshots.read(snapshot).unionByName(rows) if snapshot else rows
+    def _parts(self, batches: list[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The snapshot, or else the largest batch, and the rows still to be merged into it, if any."""
+        snapshot, recent = self._current(batches)
+        if snapshot:
+            base = self.snapshots.read([snapshot])
+        else:
+            recent.sort(key=lambda name: files.size(self.spark, self.changes.folder(name)))
+            base, recent = self.changes.read(recent[-1:]), recent[:-1]
+        return base, self.changes.read(recent) if recent else None
+
+    def _merge_all(self, base: DataFrame, updates: DataFrame | None) -> DataFrame:
+        """Where few rows update a large base, the base rows that they do not touch skip the shuffle."""
+        if updates is None:
+            return base
+        key_hash = F.xxhash64(*self.keys)
+        touched = updates.select(key_hash.alias("_touched"))
+        if fits_broadcast(base) or not fits_broadcast(touched):
+            return self._merged(base.unionByName(updates))
+        untouched, outdated = (
+            base.join(F.broadcast(touched), key_hash == F.col("_touched"), how) for how in ("left_anti", "left_semi")
+        )
+        return untouched.unionByName(self._merged(outdated.unionByName(updates)))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return conform(self.merge(rows), self.schema)

@@ -9,6 +9,7 @@ import posixpath
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,7 +130,8 @@ class KafkaTopics(Topics):
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
-    """The topics at ``kafka://host:port[,host:port]``, or else in the folder ``address``."""
-    if address.startswith("kafka://"):
-        return KafkaTopics(spark, address.removeprefix("kafka://"))
+    """The topics at ``kafka://host:port[,host:port][?readOption=value]``, or else in the folder ``address``."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaTopics(spark, parts.netloc, **dict(parse_qsl(parts.query)))
     return FolderTopics(spark, address)

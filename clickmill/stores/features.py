@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.functions import times
 from clickmill.operators import lookups
 from clickmill.operators.features import derive_features
-from clickmill.operators.keyed import first_per_key, prune_to_keys
+from clickmill.operators.keyed import first_per_key
 from clickmill.schemas import BOOLEAN, DATE, FEATURE_HISTORY, PAIR, TIMESTAMP, record
 from clickmill.sources import files
 from clickmill.sources.tables import AppendTable, MergeTable
@@ -61,7 +61,7 @@ class OnlineStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = MergeTable(spark, path, ONLINE_ROW, self._newest)
+        self.table = MergeTable(spark, path, ONLINE_ROW, PAIR, self._newest)
         self._runs = f"{path}/materialized"
 
     @staticmethod
@@ -79,7 +79,7 @@ class OnlineStore:
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
         """At least the rows of the requested pairs. For a small batch the store is not shuffled."""
-        return self.table.read(lambda rows: prune_to_keys(rows, requests, PAIR))
+        return self.table.read_for(requests)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add its pair's features to each request."""

@@ -24,7 +24,7 @@ def unwrap_changes(
 
 def mirror_table(spark: SparkSession, path: str) -> MergeTable:
     """The copy that ``mirror_changes`` keeps. Read it through ``operators.changes.live_rows``."""
-    return MergeTable(spark, path, changes.ROW_VERSION, changes.newest_versions)
+    return MergeTable(spark, path, changes.ROW_VERSION, [changes.PRIMARY_KEY], changes.newest_versions)
 
 
 def mirror_changes(records: DataFrame, mirror: MergeTable, table: str = changes.EVENTS_TABLE) -> StreamJob:

@@ -68,7 +68,7 @@ class LateRowReporter(listener.StreamingQueryListener):
 
 def activity_table(spark: SparkSession, path: str) -> MergeTable:
     """The stretches that ``track_activity`` keeps."""
-    return MergeTable(spark, path, stretches.STRETCH, stretches.merge_stretches)
+    return MergeTable(spark, path, stretches.STRETCH, ["user_session"], stretches.merge_stretches)
 
 
 def track_activity(events: DataFrame, activity: MergeTable) -> StreamJob:

@@ -23,7 +23,7 @@ METRIC_ALERT = record(
 
 def span_metrics_table(spark: SparkSession, path: str) -> MergeTable:
     """The totals that ``measure_spans`` keeps."""
-    return MergeTable(spark, path, spans.MINUTE_TOTALS, spans.merge_minute_totals)
+    return MergeTable(spark, path, spans.MINUTE_TOTALS, ["minute_start"], spans.merge_minute_totals)
 
 
 def measure_spans(trace_spans: DataFrame, metrics: MergeTable) -> StreamJob:

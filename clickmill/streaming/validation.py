@@ -41,7 +41,7 @@ def rates_table(spark: SparkSession, path: str) -> MergeTable:
     def add_up(rates: DataFrame) -> DataFrame:
         return rates.groupBy("second_start").agg(*(F.sum(name).alias(name) for name in RATE.names[1:]))
 
-    return MergeTable(spark, path, RATE, add_up)
+    return MergeTable(spark, path, RATE, ["second_start"], add_up)
 
 
 def count_verdicts(messages: DataFrame, rates: MergeTable) -> StreamJob:

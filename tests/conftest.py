@@ -42,6 +42,14 @@ def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def small_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Makes a table of a few thousand rows count as large, and one of a few hundred as small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "16KB")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def uncoalesced(spark: SparkSession) -> Iterator[None]:
     """Keeps small shuffles in several partitions, as large ones would be."""

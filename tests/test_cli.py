@@ -39,7 +39,8 @@ def test_from_an_event_table_to_the_warehouse_and_to_predictions(run, read, tmp_
     run("publish-events --events ~/shop_events.parquet --topics ~/topics")
     run("validate --topics ~/topics --checkpoint ~/c/validate --once")
     run("count-verdicts --topics ~/topics --output ~/rates --checkpoint ~/c/rates --once")
-    assert rows_of(read("rates/changes").select("success", "failure")) == [(299, 1)]
+    run("read-result --job count-verdicts --table ~/rates --output ~/counts")
+    assert rows_of(read("counts").select("success", "failure")) == [(299, 1)]
     run("alert-invalid --topics ~/topics --output ~/alerts --checkpoint ~/c/alert --once")
     assert rows_of(read("alerts").select("message_id", "severity")) == [(1, "HIGH")]
 
@@ -74,7 +75,8 @@ def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_
     run("unwrap-changes --topics ~/topics --log-topic log --checkpoint ~/c/unwrap --once")
     run("mirror-changes --topics ~/topics --log-topic log --output ~/mirror --checkpoint ~/c/mirror --once")
     assert rows_of(topics.read("tracking.cdc").select("message_id")) == [(1,), (2,)]
-    assert rows_of(read("mirror/changes").select("change_seq", "deleted")) == [(2, False), (3, True)]
+    run("read-result --job mirror-changes --table ~/mirror --output ~/copy")
+    assert rows_of(read("copy")) == [(*other.values(), 2)]
 
 
 @pytest.mark.parametrize(

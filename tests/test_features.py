@@ -58,6 +58,21 @@ def test_as_of_lookups_are_exact_for_hot_pairs(spark, odd_dir, without_broadcast
         assert_matches_sql(query(spark, odd_dir), open_tables(odd_dir), statement)
 
 
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (features.online_feature_lookup, features_sql.NEWEST_FEATURES_PER_REQUEST),
+        (features.point_in_time_features, features_sql.FEATURES_AT_REQUEST_TIME),
+        (features.stream_live_lookup, features_sql.FEATURES_AS_SERVED),
+    ],
+    ids=["newest", "by_event_time", "live"],
+)
+def test_cutting_history_down_to_a_few_requests_changes_no_answer(
+    spark, sample_dir, small_broadcasts, query, statement
+):
+    assert_matches_sql(query(spark, sample_dir), open_tables(sample_dir), statement)
+
+
 def test_on_a_tie_a_streamed_row_beats_history(spark, tmp_path):
     online = OnlineStore(spark, str(tmp_path))
     online.upsert(frame(spark, "feature_history", [feature(1), feature(2, at(days=-1))]), streamed=True)

@@ -51,7 +51,7 @@ def test_a_failed_write_leaves_nothing_behind(spark, tmp_path):
 
 
 def test_compaction_changes_no_result_and_spares_open_readers(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), COUNTS, sums, compact_after=2)
+    table = MergeTable(spark, str(tmp_path), COUNTS, ["key"], sums, compact_after=2)
     table.upsert(frame(spark, COUNTS, [("a", 1), ("a", 1)]), "z")
     early_reader = table.read()
     for batch in ("y", "z", "x", "w", "v", "y"):
@@ -63,6 +63,29 @@ def test_compaction_changes_no_result_and_spares_open_readers(spark, tmp_path):
     assert len(table.superseded()) == 5 and needed.isdisjoint(table.superseded())
 
 
+def test_a_small_update_of_a_large_table_merges_only_its_own_keys(spark, tmp_path, small_broadcasts):
+    merged_rows = []
+
+    def counted_sums(rows):
+        merged_rows.append(rows.count())
+        return sums(rows)
+
+    table = MergeTable(spark, str(tmp_path), COUNTS, ["key"], counted_sums)
+    table.upsert(frame(spark, COUNTS, [(None, 1), *((str(key), 1) for key in range(20_000))]))
+    update = frame(spark, COUNTS, [(None, 2), ("7", 3), ("new", 5)])
+    table.upsert(update)
+    for merged in (table.read(), table.read_for(update)):
+        assert {("7", 4), ("new", 5)} <= set(rows_of(merged))
+    assert merged_rows[-2:] == [5, 3]
+    assert rows_of(table.read().groupBy("total").count()) == [(1, 19_999), (3, 1), (4, 1), (5, 1)]
+
+
+def test_a_few_rows_are_checked_against_a_large_table(spark, tmp_path, small_broadcasts):
+    table = AppendTable(spark, str(tmp_path), COUNTS)
+    table.append(frame(spark, COUNTS, ((str(key), 1) for key in range(20_000))))
+    assert rows_of(table.absent(frame(spark, COUNTS, [("7", 3), ("new", 5)]), ["key"])) == [("new", 5)]
+
+
 def test_scratch_tables_end_with_their_scope(spark):
     with runtime.scratch_scope(spark):
         [stored] = runtime.concurrently(spark, lambda: runtime.materialize(spark.range(3)))
@@ -119,7 +142,8 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     shape = "value binary, topic string, partition int, offset long, timestamp timestamp"
     records = frame(spark, shape, [("é".encode(), "t", 0, 1, at()), (None, "t", 1, 1, at()), (b"x", "t", 0, 2, at())])
     assert [row[-1] for row in rows_of(KafkaTopics.as_messages(records))] == ["é", None, "x"]
-    assert open_topics(spark, "kafka://broker:9092").servers == "broker:9092"
+    brokers = open_topics(spark, "kafka://a:9092,b:9092?failOnDataLoss=false")
+    assert (brokers.servers, brokers.read_options["failOnDataLoss"]) == ("a:9092,b:9092", "false")
 
 
 @pytest.fixture

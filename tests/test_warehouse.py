@@ -127,6 +127,14 @@ def test_a_stopped_lake_load_is_completed_and_later_runs_read_only_new_files(spa
     ]
 
 
+def test_a_backlog_can_be_taken_in_loads_of_bounded_size(spark, tmp_path):
+    for number in range(3):
+        add_file(tmp_path / "bucket", f"{number}.json", MONDAY[:1])
+    loader = LakeLoad(spark, Lake(spark, str(tmp_path / "bucket")), str(tmp_path / "warehouse"))
+    loader.run_bronze(files_per_load=2)
+    assert rows_of(loader.bronze.metrics.read().select("total_records")) == [(1,), (2,)]
+
+
 def test_a_file_that_is_copied_in_with_an_old_date_is_still_loaded(spark, tmp_path):
     loader = LakeLoad(spark, Lake(spark, str(tmp_path / "bucket")), str(tmp_path / "warehouse"))
     for name, modified in (("new.json", at(days=30)), ("old.json", at())):
