@@ -53,15 +53,15 @@ def activity_counts(events: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return in_session.groupBy("user_session", *per).agg(F.count("*").alias("activity_count"))
 
 
-def derive_features(events: DataFrame, id_column: str) -> DataFrame:
+def derive_features(events: DataFrame, id_column: str, spread_by: str | None = None) -> DataFrame:
     """``id_column`` and a feature row for each complete event.
 
     ``activity_count`` covers the events that are given: one micro-batch in the stream, and whole
-    sessions in a backfill.
+    sessions in a backfill. Where ids can repeat, ``spread_by`` names a column that tells rows apart.
     """
     candidates = refine.timed(events)
     rows = with_event_features(candidates).where(is_complete())
-    joined = lookup_join(rows, activity_counts(candidates), ["user_session"], spread_by=id_column, counted=events)
+    joined = lookup_join(rows, activity_counts(candidates), ["user_session"], spread_by or id_column, counted=events)
     return joined.select(id_column, *FEATURE_ROW.names)
 
 

@@ -38,9 +38,9 @@ def features_from_changes(
     """Validate new rows and append their features to history, with no topic in between."""
 
     def handle(judged: DataFrame, batch: str) -> None:
-        judged = materialize(judged)
+        judged = materialize(judged.withColumn("delivery", F.monotonically_increasing_id()))
         passed = F.col("valid") == validation.VALID
-        features = derive_features(judged.where(passed), "change_seq")
+        features = derive_features(judged.where(passed), "change_seq", spread_by="delivery")
         concurrently(
             judged.sparkSession,
             lambda: history.append(stamped(features, "change_seq"), batch),

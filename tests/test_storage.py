@@ -188,12 +188,12 @@ def test_a_pretty_printed_bucket_is_read_file_by_file(spark, tmp_path):
 
 
 def test_a_busy_hour_is_archived_in_files_of_bounded_size(spark, tmp_path):
-    messages = [message(number, body(product_id=number)) for number in range(2_500)] + [message(-1, "cut {")]
+    messages = [message(number, body(product_id=number)) for number in range(2_500)][::-1] + [message(-1, "cut {")]
     stream = stream_table(spark, write_tables(tmp_path, raw_messages=messages), "raw_messages")
     bucket = Lake(spark, str(tmp_path / "bucket"))
     archive.archive_verbatim(stream, bucket).drain(str(tmp_path / "checkpoint"))
-    sizes = archive.read_verbatim(bucket).groupBy("folder", "file_name").count()
-    assert rows_of(sizes.select("count")) == [(500,), (1_000,), (1_000,)]
+    spans = archive.read_verbatim(bucket).groupBy("file_name").agg(F.min("message_id"), F.count("*"))
+    assert rows_of(spans.drop("file_name")) == [(0, 1_000), (1_000, 1_000), (2_000, 500)]
     assert rows_of(archive.set_aside_table(bucket).read().select("message_id", "body")) == [(-1, "cut {")]
 
 
