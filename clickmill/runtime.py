@@ -17,17 +17,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Settings that suit the jobs. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has statistics, so filters on times skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load has more plans than the default cache holds, and would compile them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def build_session(name: str) -> SparkSession:
     """A session for a job. Master, memory and parallelism are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager

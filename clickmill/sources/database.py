@@ -64,8 +64,7 @@ class DatabaseTable:
         self.schema = schema
         self.key = key
         self.connections = connections
-        self.properties = dict(properties or {})
-        self._options = {"url": url, "dbtable": name, **self.properties}
+        self._options = {"url": url, "dbtable": name, **(properties or {})}
         self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
 
     def create_if_absent(self) -> None:
@@ -109,8 +108,9 @@ class DatabaseTable:
                 # The keys are copied out first, so that reading never waits on this load's own locks.
                 keys = self._scan(overlap).select(self.key).where(F.col(self.key).between(*overlap))
                 rows = rows.join(materialize(keys), self.key, "left_anti")
-            writer = self._as_stored(rows).write.format("jdbc").options(**self._options)
-            writer.options(batchsize=ROWS_PER_INSERT, numPartitions=self.connections).mode("append").save()
+            # Each connection fills its own range of the key, in order, which keeps the index cheap to build.
+            shares = self._as_stored(rows).repartitionByRange(self.connections, self.key).sortWithinPartitions(self.key)
+            shares.write.format("jdbc").options(**self._options, batchsize=ROWS_PER_INSERT).mode("append").save()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).select(*map(_stored, self.schema))

@@ -12,8 +12,9 @@ from tests.comparison import rows_of
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    """Runs a command line in which ``~`` stands for the test's folder."""
+def run(spark, tmp_path, monkeypatch):
+    """Runs a command line, in a session of its own. ``~`` stands for the test's folder."""
+    monkeypatch.setattr(cli, "build_session", lambda _: spark.newSession())
     return lambda line, *more: cli.main([word.replace("~", str(tmp_path)) for word in line.split()] + list(more))
 
 

@@ -60,6 +60,15 @@ def test_salted_lookup_equals_a_plain_join(spark, without_broadcasts, how, pairs
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_hot_keys_beyond_the_limit_lose_no_rows(spark, without_broadcasts):
+    rows = spark.range(9_000).withColumn("key", F.col("id") % 3)
+    lookup = spark.range(3).select(F.col("id").alias("key"), F.lit("x").alias("label"))
+    with patch.object(keyed, "MAX_HOT_KEYS", 1), patch.object(running, "HOT_KEY_ROWS", 10):
+        joined = keyed.lookup_join(rows, lookup, ["key"], spread_by="id", how="inner")
+        counted = running.running_sum(joined, "place", F.lit(1), order=["id"], keys=["key"])
+    assert rows_of(counted.select("id", "place")) == [(number, number // 3 + 1) for number in range(9_000)]
+
+
 def test_lookup_matches_hot_keys_of_different_width(spark, without_broadcasts):
     rows = spark.range(5_000).withColumn("key", F.lit(7).cast("long"))
     lookup = frame(spark, "key int, label string", [(7, "seven")])

@@ -173,6 +173,14 @@ def test_lake_files_are_described_with_their_records(lake):
     assert described[0][2] == len(body()) and described[3][2] == 0
 
 
+def test_the_inventory_returns_odd_keys_unchanged(spark, odd_dir, tmp_path):
+    objects = read_table(spark, odd_dir, "lake_objects")
+    bucket = Lake(spark, str(tmp_path))
+    bucket.restore(objects)
+    expected = objects.select("object_key", F.octet_length("body"))
+    assert rows_of(bucket.inventory().select("object_key", "size")) == rows_of(expected)
+
+
 def test_a_lake_can_be_restored_on_a_file_system_that_only_hadoop_knows(spark, odd_dir, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./shared", tmp_path.as_uri())
     bucket = Lake(spark, "viewfs://test/shared/bucket")
