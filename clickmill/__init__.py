@@ -1,3 +1 @@
 """Clickstream validation, warehousing, features and purchase prediction on Apache Spark."""
-
-__version__ = "0.1.0"

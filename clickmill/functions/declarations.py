@@ -23,8 +23,8 @@ PROCESSING_PREFIX = "Processing error: "
 
 # The logical time types of change-capture schemas. They override the declared type.
 LOGICAL_PREFIX = "io.debezium.time."
-EPOCH_TYPES = (LOGICAL_PREFIX + "MicroTimestamp", LOGICAL_PREFIX + "Timestamp")
-ZONED_TYPE = LOGICAL_PREFIX + "ZonedTimestamp"
+EPOCH_TYPES = ("io.debezium.time.MicroTimestamp", "io.debezium.time.Timestamp")
+ZONED_TYPE = "io.debezium.time.ZonedTimestamp"
 
 
 def invalid_type(name: Column) -> Column:

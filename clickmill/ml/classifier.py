@@ -1,5 +1,6 @@
 """Gradient-boosted trees with logistic loss that predict a purchase, fitted by Spark ML."""
 
+import math
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,6 +17,8 @@ from clickmill.runtime import concurrently, materialize
 HISTOGRAM_BINS = 256
 # Under logistic loss a row weighs a quarter at most, so a child's weight asks for this many rows.
 ROWS_PER_CHILD_WEIGHT = 4
+# Training rows are dealt to all cores, as long as that leaves a task between these numbers of rows.
+ROWS_PER_TASK = (25_000, 5_000_000)
 # Spark ML refuses infinite inputs. Trees only compare values, so a ceiling changes no split.
 _LARGEST_INPUT = 1e300
 
@@ -60,8 +63,16 @@ class TrainingSet:
         )
         if not 0 < purchases < row_count:
             raise UntrainableError(f"Training needs both labels, but {purchases} of {row_count} rows are purchases")
-        rows = encoding.encode(history, mappings, "feature_seq").select(*FEATURES, LABEL)
-        return cls(materialize(rows), mappings, row_count)
+        rows = _in_fixed_order(encoding.encode(history, mappings, "feature_seq"), row_count)
+        return cls(materialize(rows.select(*FEATURES, LABEL)), mappings, row_count)
+
+
+def _in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
+    """Spark ML samples rows by their position, so a seed repeats only if positions follow from the rows."""
+    fewest, most = ROWS_PER_TASK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(row_count / fewest)), math.ceil(row_count / most))
+    return rows.repartition(tasks, "feature_seq").sortWithinPartitions("feature_seq")
 
 
 def _with_vector(encoded: DataFrame) -> DataFrame:

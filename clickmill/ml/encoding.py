@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import known
-from clickmill.operators.keyed import lookup_join
+from clickmill.operators.keyed import fits_broadcast, lookup_join
 from clickmill.operators.running import running_sum
 from clickmill.runtime import materialize
 from clickmill.schemas import INT, STRING, record
@@ -42,6 +42,9 @@ def encode(rows: DataFrame, mappings: DataFrame, id_column: str) -> DataFrame:
         codes = mappings.where(F.col("column_name") == name).select(
             F.col("category_value").alias(name), F.col("code").alias("_code")
         )
+        if not fits_broadcast(codes):
+            # Stored apart, a feature with few values is broadcast even when another has very many.
+            codes = materialize(codes)
         matched = lookup_join(rows, codes, [name], spread_by=id_column, counted=as_text)
         rows = matched.withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE))).drop("_code")
     return rows.withColumns(

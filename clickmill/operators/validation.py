@@ -30,6 +30,7 @@ from clickmill.operators.envelopes import CAPTURE_FIELDS, CLIENT_FIELDS
 from clickmill.operators.keyed import with_computed
 from clickmill.schemas import BOOLEAN, EVENT, STRING, VARIANT, record
 
+# The verdicts and kinds of error that are written into routed messages.
 VALID = "VALID"
 INVALID = "INVALID"
 SCHEMA_ERROR = "SCHEMA_VALIDATION_ERROR"

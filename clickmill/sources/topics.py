@@ -21,6 +21,7 @@ from clickmill.sources.tables import conform
 
 log = logging.getLogger(__name__)
 
+# The usual names of the two input topics and the two routed ones.
 RAW_TOPIC = "tracking.raw"
 CHANGE_TOPIC = "tracking.cdc"
 VALID_TOPIC = "tracking.validated"

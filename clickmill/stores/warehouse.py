@@ -24,30 +24,14 @@ class Warehouse:
         self.dates = AppendTable(spark, f"{root}/dim_date", schemas.DIM_DATE)
         self.facts = AppendTable(spark, f"{root}/fact_events", schemas.STORED_FACT, partition_by=["event_date"])
 
-    def load(self, silver: DataFrame, order: Sequence[str] = star.ARRIVAL) -> None:
+    def load(self, silver: DataFrame) -> None:
         """Store the silver events that are not facts yet, and their unseen dimension keys.
 
         Dimensions go first, so a stored fact never lacks one, and each table takes only what it
-        lacks, so running a load again completes it or changes nothing. An event's identity fixes
-        its date, so only the facts of the load's own dates are read.
+        lacks, so running a load again completes it or changes nothing.
         """
         with scratch_scope(self.spark):
-            attributes = ["brand", "price", "category_code"]
-            events = silver.select(*dict.fromkeys([*schemas.FACT.names, *schemas.EVENT_IDENTITY, *attributes, *order]))
-            distinct = first_per_key(events, schemas.EVENT_IDENTITY, *order)
-            new = materialize(self.facts.absent(distinct, schemas.EVENT_IDENTITY, within=silver))
-            if new.isEmpty():
-                return
-            concurrently(
-                self.spark,
-                lambda: self.users.insert_absent(star.user_dimension(new), ["user_id"]),
-                lambda: self.products.insert_absent(star.product_dimension(new, order), ["product_id"]),
-                lambda: self.categories.insert_absent(star.category_dimension(new, order), ["category_id"]),
-                lambda: self.dates.insert_absent(star.date_dimension(new, order), ["event_date"]),
-            )
-            first_id = self._last_event_id() + 1
-            facts = with_serial(new.drop(*attributes), "event_id", order, first_id)
-            self.facts.append(facts, f"{first_id:019d}", clustered=True)
+            self._store(silver, star.ARRIVAL, dated=silver)
 
     def load_hours(self, events: DataFrame) -> None:
         """Load whole hours of received events, with the result of loading them one after another.
@@ -57,7 +41,7 @@ class Warehouse:
         with scratch_scope(self.spark):
             hourly = ["load_hour"]
             kept = materialize(refine.kept_events(refine.with_load_hour(events).drop("received_at"), hourly))
-            self.load(refine.silver_events(kept, hourly), order=[*hourly, *star.ARRIVAL])
+            self._store(refine.silver_events(kept, hourly), [*hourly, *star.ARRIVAL], refine.with_attributes(kept))
 
     def user_session_summary(self) -> DataFrame:
         """The session view over all loads."""
@@ -92,6 +76,25 @@ class Warehouse:
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
+    def _store(self, silver: DataFrame, order: Sequence[str], dated: DataFrame) -> None:
+        """An event's identity fixes its date, so only the facts of the dates in ``dated`` are read."""
+        attributes = ["brand", "price", "category_code"]
+        events = silver.select(*dict.fromkeys([*schemas.FACT.names, *schemas.EVENT_IDENTITY, *attributes, *order]))
+        distinct = first_per_key(events, schemas.EVENT_IDENTITY, *order)
+        new = materialize(self.facts.absent(distinct, schemas.EVENT_IDENTITY, within=dated))
+        if new.isEmpty():
+            return
+        concurrently(
+            self.spark,
+            lambda: self.users.insert_absent(star.user_dimension(new), ["user_id"]),
+            lambda: self.products.insert_absent(star.product_dimension(new, order), ["product_id"]),
+            lambda: self.categories.insert_absent(star.category_dimension(new, order), ["category_id"]),
+            lambda: self.dates.insert_absent(star.date_dimension(new, order), ["event_date"]),
+        )
+        first_id = self._last_event_id() + 1
+        facts = with_serial(new.drop(*attributes), "event_id", order, first_id)
+        self.facts.append(facts, f"{first_id:019d}", clustered=True)
+
     def _last_event_id(self) -> int:
         """Batches are named for their first id, so the last batch holds the highest."""
         last_batch = self.facts.batches()[-1:]

@@ -14,6 +14,7 @@ from clickmill.ml.classifier import Boosting, PurchaseModel, TrainingSet, Untrai
 from clickmill.ml.registry import ModelRegistry
 from clickmill.plans.training import Training
 from clickmill.queries import end_to_end, features_sql, model, model_sql
+from clickmill.sources.datasets import read_table
 from tests.builders import at, feature, frame, request, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables, rows_of
 
@@ -160,6 +161,17 @@ def test_held_out_sessions_are_ranked_better_than_chance(spark, sample_dir):
     assert brute_force_auc(scores(model.holdout_evaluation(spark, sample_dir).where("side = 'test'"))) >= 0.6
 
 
+def test_neither_test_labels_nor_row_order_affect_the_holdout_model(spark, sample_dir, tmp_path):
+    history = read_table(spark, sample_dir, "feature_history")
+    flipped = F.when(encoding.split_side() == "test", 1 - history.is_purchased).otherwise(history.is_purchased)
+    history.withColumn("is_purchased", flipped).repartition(3).write.parquet(str(tmp_path / "feature_history.parquet"))
+    original, changed = (
+        rows_of(model.holdout_evaluation(spark, folder).select("feature_seq", "probability"))
+        for folder in (sample_dir, str(tmp_path))
+    )
+    assert_same_rows(changed, original)
+
+
 def test_a_week_old_model_copes_with_new_values(spark, sample_dir):
     scored = model.score_new_features(spark, sample_dir)
     assert brute_force_auc(scores(scored)) >= 0.6
