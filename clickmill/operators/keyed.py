@@ -27,16 +27,23 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` as the optimizer sees it. For stored tables it follows the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], over: int) -> DataFrame:
     """``key_hash`` and ``count`` of the keys with more than ``over`` rows: MAX_HOT_KEYS at most."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > over)
-    return counts.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
+    return _hottest(rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count(), over)
+
+
+def _hottest(counts: DataFrame, over: int) -> DataFrame:
+    return counts.where(F.col("count") > over).orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
 
 
 def lookup_join(
@@ -46,22 +53,27 @@ def lookup_join(
     spread_by: str,
     how: str = "left",
     counted: DataFrame | None = None,
+    row_count: str | None = None,
 ) -> DataFrame:
     """Left or inner join to ``lookup``, which has one row per key.
 
     A lookup that passes the size check is broadcast. Otherwise the rows of each hot key are dealt
     into pieces by the hash of ``spread_by``, and its lookup row is repeated for each piece. Hot keys
-    are sought in ``counted``, if it offers about the same keys more cheaply than ``rows``.
+    are read from the lookup's column ``row_count``, if it has one that counts each key's rows. Else they
+    are sought in ``counted``, if that offers about the same keys more cheaply than ``rows``.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup is a left or inner join, not {how!r}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    if row_count:
+        hot = _hottest(lookup.select(key_hash.alias("key_hash"), F.col(row_count).alias("count")), ROWS_PER_PIECE)
+    else:
+        hot = hot_keys(rows if counted is None else counted, keys, ROWS_PER_PIECE)
     piece_count = F.least(F.ceil(F.col("count") / ROWS_PER_PIECE), F.lit(MAX_PIECES))
-    hot = hot_keys(rows if counted is None else counted, keys, ROWS_PER_PIECE)
     hot = F.broadcast(hot.select("key_hash", piece_count.alias("_pieces")))
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_piece(side: DataFrame, piece: Column) -> DataFrame:
@@ -80,5 +92,5 @@ def prune_to_keys(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     """
     wanted_keys = wanted.select(*keys)
     if not fits_broadcast(table) and fits_broadcast(wanted_keys):
-        return table.join(F.broadcast(wanted_keys), list(keys), "left_semi")
+        return table.join(F.broadcast(wanted_keys.distinct()), list(keys), "left_semi")
     return table

@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrameWriter, SparkSession
 
 # Options of file streams. By default Spark passes over a new file that is a week older than the newest.
@@ -45,6 +46,11 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def open_in_task(address: str) -> tuple[FileSystem, str]:
+    """The file system of an address from ``uri``, and the path in it, for tasks, which have no session."""
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The addresses, as ``uri`` gives them, of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
@@ -63,16 +69,21 @@ def named_children(spark: SparkSession, folder: str, label: str) -> list[str]:
     return sorted(name.removeprefix(f"{label}=") for name in names if name.startswith(f"{label}="))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file. Fails if it exists."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if it exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file. Fails if it exists."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     system, location = _locate(spark, path)
