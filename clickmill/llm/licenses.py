@@ -28,7 +28,10 @@ from clickmill.schemas import LONG, STRING, record
 NOTICE = record(license=STRING, start=LONG, end=LONG, saved_bytes=LONG, differences=ArrayType(STRING))
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-_LEVEL = 9
+# With these, unmatched bytes are not entropy-coded. The size of a code table would blur a short notice's saving.
+_COMPRESSION = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=14, window_log=18
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,7 @@ class Settings:
     templates: tuple[Template, ...] = TEMPLATES
     cues: str = CUES
     decisive_words: frozenset[str] = DECISIVE_WORDS
-    min_saving: float = 0.15
+    min_saving: float = 0.35
     max_difference: float = 0.2
 
 
@@ -93,8 +96,8 @@ class _Wording(_Passage):
         # Templates of like length share their block, and so its plain size.
         self.reach = 1 << (len(template.text) * 3 // 2).bit_length()
         dictionary = zstandard.ZstdCompressionDict(self.content, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(_LEVEL)
-        self.compressor = zstandard.ZstdCompressor(_LEVEL, dictionary)
+        dictionary.precompute_compress(compression_params=_COMPRESSION)
+        self.compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=_COMPRESSION)
 
 
 class _Scanner:
@@ -102,7 +105,7 @@ class _Scanner:
         self.settings = settings
         self.cues = re.compile(settings.cues, re.IGNORECASE)
         self.wordings = [_Wording(template) for template in settings.templates]
-        self.plain = zstandard.ZstdCompressor(_LEVEL)
+        self.plain = zstandard.ZstdCompressor(compression_params=_COMPRESSION)
 
     def notices(self, text: str) -> Iterator[Notice]:
         explained = 0
