@@ -81,7 +81,7 @@ TEMPLATES = (
 )
 
 # Every template holds one of these. Only the text around them is examined.
-CUES = r"licen[cs]e|rights\s+reserved|permission|redistribut|public\s+domain"
+CUES = r"licen[cs]e|rights\W+reserved|permission|redistribut|public\W+domain"
 
 # Words that name a license or reverse its meaning. A wording that differs in one of them is another license.
 DECISIVE_WORDS = frozenset(

@@ -7,6 +7,7 @@ block word by word, and one is confirmed only if its exact differences are few a
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -86,13 +87,19 @@ class _Passage:
         self.words = [match[0].lower().removesuffix(".0") for match in self.matches]
         self.content = f" {' '.join(self.words)} ".encode()
 
+    def word_at(self, place: int) -> int:
+        return bisect_right(self.matches, place, key=re.Match.start) - 1
+
 
 class _Wording(_Passage):
     """A template, with a compressor that has it as its dictionary."""
 
-    def __init__(self, template: Template):
+    def __init__(self, template: Template, cues: re.Pattern):
         super().__init__(template.text, 0, len(template.text))
         self.license = template.license
+        self.cue_words = [self.word_at(cue.start()) for cue in cues.finditer(template.text)]
+        if not self.cue_words:
+            raise ValueError(f"A template of {template.license} holds no cue")
         # Templates of like length share their block, and so its plain size.
         self.reach = 1 << (len(template.text) * 3 // 2).bit_length()
         dictionary = zstandard.ZstdCompressionDict(self.content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -104,7 +111,7 @@ class _Scanner:
     def __init__(self, settings: Settings):
         self.settings = settings
         self.cues = re.compile(settings.cues, re.IGNORECASE)
-        self.wordings = [_Wording(template) for template in settings.templates]
+        self.wordings = [_Wording(template, self.cues) for template in settings.templates]
         self.plain = zstandard.ZstdCompressor(compression_params=_COMPRESSION)
 
     def notices(self, text: str) -> Iterator[Notice]:
@@ -135,9 +142,13 @@ class _Scanner:
 
     def _confirm(self, wording: _Wording, block: _Passage, saved: int, cue: int) -> tuple[int, Notice] | None:
         """How well the wording agrees with the block, and the notice, if it stands at the cue."""
-        edits, first, last = closest_stretch(wording.words, block.words)
-        if edits > self.settings.max_difference * len(wording.words):
+        slack, here = int(self.settings.max_difference * len(wording.words)), block.word_at(cue)
+        earliest = max(0, here - wording.cue_words[-1] - slack)
+        latest = here - wording.cue_words[0] + len(wording.words) + slack
+        edits, first, last = closest_stretch(wording.words, block.words[earliest:latest])
+        if edits > slack:
             return None
+        first, last = earliest + first, earliest + last
         start, end = block.matches[first].start(), block.matches[last - 1].end()
         changes = _changes(wording.words, block.words[first:last])
         if not start <= cue < end or any(self._matters(*change) for change in changes):
