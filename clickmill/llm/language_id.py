@@ -62,7 +62,7 @@ class Classifier:
     owners: np.ndarray
     usual: list[tuple[list[float], list[float]]]
 
-    def predict(self, texts: pa.Array, min_closeness: float) -> kernels.Columns:
+    def predict(self, texts: pa.Array, margin: float) -> kernels.Columns:
         """The columns of PREDICTION for a batch of texts."""
         parts = [(vectors @ self.centroids.T, letters) for vectors, letters in vectorize(texts, self.idf)]
         cosines, letters = map(np.concatenate, zip(*parts))
@@ -75,7 +75,7 @@ class Classifier:
         return {
             "lang_pred": pc.if_else(letters > 0, pa.array(self.languages).take(nearest), UNDETERMINED),
             "score": score.round(5),
-            "rejected": (letters == 0) | (score < min_closeness * usual),
+            "rejected": (letters == 0) | (score < usual - margin),
         }
 
 
@@ -105,10 +105,10 @@ def fit(labelled: DataFrame, label: str = "lang", settings: Settings = Settings(
     )
 
 
-def identify(docs: DataFrame, classifier: Classifier, min_closeness: float = 0.7) -> DataFrame:
+def identify(docs: DataFrame, classifier: Classifier, margin: float = 0.35) -> DataFrame:
     """Add ``lang_pred``, its cosine ``score``, and ``rejected``, from each whole ``text`` and nothing else.
 
-    A text is rejected if its cosine is under ``min_closeness`` times the usual one; ``lang_pred`` still names the
+    A text is rejected if its cosine distance exceeds the usual one by over ``margin``; ``lang_pred`` still names the
     nearest language, on a tie the first by name. A text that is null or has no letter is ``und``, scores 0 and is
     rejected. A classifier without languages calls every text ``und``, but rejects no others. Each row is treated
     on its own, and other columns pass through unless they have one of the three names.
@@ -116,7 +116,7 @@ def identify(docs: DataFrame, classifier: Classifier, min_closeness: float = 0.7
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def nearest_centroid(texts: pa.Array) -> kernels.Columns:
-        return shared.value.predict(texts, min_closeness)
+        return shared.value.predict(texts, margin)
 
     return kernels.with_kernel_columns(kernels.spread(docs), nearest_centroid, kernels.valid_text(), PREDICTION)
 
