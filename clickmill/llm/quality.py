@@ -129,19 +129,20 @@ def judge(
     def peers(name: Column) -> Column:
         return F.struct("script", size, name.cast("string").alias("language"))
 
-    rows = materialize(measured).select(
+    rows = measured.select(
         F.struct("*").alias("row"),
         *bands,
         ((F.col("n_words") < MIN_WORDS) | too_repetitive).alias("base_failed"),
         peers(F.col(language)).alias("peers"),
         peers(F.lit(None)).alias("script_peers"),
-        F.col("_metadata.row_index").alias("row_index"),
+        F.monotonically_increasing_id().alias("number"),
     )
+    rows = materialize(rows)
     usual = materialize(_usual_values(rows.where(~F.col("base_failed")), list(bands), min_documents))
     outside = (F.when(band.excludes(F.col(name), F.col("quartiles")[name]), name) for name, band in bands.items())
     rejected_by = F.coalesce(F.when(F.col("base_failed"), "base"), *outside)
     judged = F.col("row").withField("base_failed", F.col("base_failed")).withField("rejected_by", rejected_by)
-    joined = lookup_join(rows, usual, ["peers"], spread_by="row_index")
+    joined = lookup_join(rows, usual, ["peers"], spread_by="number")
     return joined.select(judged.withField("kept", rejected_by.isNull()).alias("row")).select("row.*")
 
 

@@ -8,9 +8,8 @@ entries with at least one in MAX_ENTRIES of all occurrences, of which there cann
 import math
 import re
 import string
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -51,6 +50,7 @@ class Lexicon:
 
     log_chances: dict[str, float]
     log_rarest: float
+    _segmented: dict[str, tuple[str, ...]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def segment(self, letters: str) -> tuple[str, ...]:
         """The most probable way to cut a run of letters into words; on a tie, the one with the longer last word."""
@@ -74,9 +74,12 @@ class Lexicon:
         host_words = [word for name in re.findall(_LETTERS, host) for word in self._segment_once(name)]
         return host_words, re.findall(_LETTERS, path)
 
-    @cached_property
-    def _segment_once(self) -> Callable[[str], tuple[str, ...]]:
-        return lru_cache(_REMEMBERED_NAMES)(self.segment)
+    def _segment_once(self, name: str) -> tuple[str, ...]:
+        if name not in self._segmented:
+            if len(self._segmented) >= _REMEMBERED_NAMES:
+                self._segmented.clear()
+            self._segmented[name] = self.segment(name)
+        return self._segmented[name]
 
 
 @dataclass(frozen=True)
