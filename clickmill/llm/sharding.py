@@ -34,8 +34,9 @@ def assign_shards(
 
     # The fractions follow from the sizes of the strata alone, so counting them needs no pass over the rows.
     every_rank = F.explode(F.sequence("first_rank", F.col("first_rank") + F.col("count") - 1))
-    fractions = strata.withColumn("rank", every_rank).select(_fractional_rank(seed))
-    ordered = ranks.with_rank(interleaved, ranks.count_stretches(fractions, []), [], ["stratum"])
+    fractions = strata.repartition("stratum", "stretch").withColumn("rank", every_rank).select(_fractional_rank(seed))
+    one_per_stretch = F.broadcast(ranks.count_stretches(fractions, []))
+    ordered = ranks.with_rank(interleaved, one_per_stretch, [], ["stratum"])
 
     shard = F.expr(f"rank * {shards:d} DIV total")
     first_rank = F.expr(f"(shard * total + {shards - 1:d}) DIV {shards:d}")
