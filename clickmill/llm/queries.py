@@ -112,7 +112,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for every license notice, and one with a null license for every document that has none."""
     scanned = licenses.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return scanned.select("doc_id", F.inline_outer("notices")).withColumn("differences", F.array_join("differences", "; "))
+    notices = scanned.select("doc_id", F.inline_outer("notices"))
+    return notices.withColumn("differences", F.array_join("differences", "; "))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
