@@ -9,12 +9,15 @@ HOUR = 3_600
 DAY = 86_400
 WEEK = 7 * DAY
 MICROS_PER_SECOND = 1_000_000
+# Seconds from 1970 to its first Sunday.
+FIRST_SUNDAY = 3 * DAY
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"
 _FINE_CLOCK = _CLOCK + r"(?:\.\d{1,6})?"
 _ZONED = rf"\A{_DATE}(?:T{_FINE_CLOCK}Z| {_FINE_CLOCK}(?:Z|[+-]\d\d:?\d\d))\z"
 _PLAIN_UTC = rf"\A{_DATE} {_CLOCK}(?: UTC)?\z"
+_MICROS_BEFORE_YEAR_10000 = 253_402_300_800 * MICROS_PER_SECOND
 
 
 def zoned_time(text: Column) -> Column:
@@ -31,6 +34,12 @@ def readable_time(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_UTC), as_utc).otherwise(zoned_time(text))
 
 
+def micros_or_readable_time(text: Column) -> Column:
+    """Like ``readable_time``, but digits alone are microseconds since 1970, up to the year 9999."""
+    micros = F.when(text.rlike(r"\A\d+\z"), text.try_cast("long"))
+    return F.coalesce(F.when(micros < _MICROS_BEFORE_YEAR_10000, F.timestamp_micros(micros)), readable_time(text))
+
+
 def event_timestamp() -> Column:
     """The row's ``event_time`` in whole seconds, null if it is not readable."""
     return F.timestamp_seconds(F.unix_seconds(readable_time(F.col("event_time"))))
@@ -41,6 +50,11 @@ def slot_start(instant: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / seconds) * seconds)
 
 
+def week_start(instant: Column | str) -> Column:
+    """The Sunday, at 00:00 UTC, with which an instant's week starts."""
+    return shifted(slot_start(shifted(instant, -FIRST_SUNDAY), WEEK), FIRST_SUNDAY)
+
+
 def shifted(instant: Column | str, seconds: int) -> Column:
     """``instant`` plus elapsed seconds, unaffected by daylight saving time."""
     return F.timestamp_micros(F.unix_micros(instant) + seconds * MICROS_PER_SECOND)
@@ -51,9 +65,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
+def day_number(instant: Column | str) -> Column:
+    """The UTC days from 1970 to an instant."""
+    return F.floor(F.unix_seconds(instant) / DAY)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / DAY).cast("int"))
+    return F.date_from_unix_date(day_number(instant).cast("int"))
 
 
 def utc_hour(instant: Column | str) -> Column:
@@ -66,10 +85,10 @@ def utc_weekday(instant: Column | str) -> Column:
     return F.dayofweek(utc_date(instant)) - 1
 
 
-def utc_text(instant: Column) -> Column:
+def utc_text(instant: Column | str, separator: str = "T") -> Column:
     """The instant in the form ``2025-01-20T09:30:00.25``."""
     clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
+    return F.replace(clock.cast("string"), F.lit(" "), F.lit(separator))
 
 
 def day_name(date: Column | str) -> Column:

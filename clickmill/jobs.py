@@ -1,7 +1,8 @@
 """The jobs that can be started by name. All settings are paths, names or numbers.
 
 ``topics`` is ``kafka://host:port`` or a folder. Any other location is a folder on shared storage.
-A job that returns a ``StreamJob`` is a stream, which the command line then runs.
+A job that returns a ``StreamJob`` is a stream, which the command line then runs. An ``output`` of
+``console`` prints every row, or only the first ``preview`` rows if that is given.
 """
 
 from collections.abc import Sequence
@@ -9,20 +10,23 @@ from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.ml.classifier import Boosting
 from clickmill.ml.registry import ModelRegistry
 from clickmill.operators import changes as change_log
+from clickmill.operators.exports import SOURCE_ROW
 from clickmill.operators.host_metrics import HIGH_CPU_LOAD, ThresholdRule
 from clickmill.operators.logs import LOG_ENTRY, MONITORING_CONTAINERS
 from clickmill.operators.quality import AlertThresholds, standing_expectations
 from clickmill.operators.records import hourly_file_stats
 from clickmill.operators.spans import in_milliseconds
 from clickmill.plans import ingestion, serving, training
+from clickmill.plans.compaction import RECORDS_PER_FILE, Compaction
 from clickmill.plans.lake_load import LakeLoad
 from clickmill.sources import csv_files, database
 from clickmill.sources.datasets import SCHEMAS, read_as, stream_as
-from clickmill.sources.lake import ALL_TOPICS, Lake
+from clickmill.sources.lake import ALL_TOPICS, FILES_PER_RUN, Lake
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import CHANGE_TOPIC, INVALID_TOPIC, RAW_TOPIC, VALID_TOPIC, open_topics
 from clickmill.stores.features import FeatureHistory, OnlineStore
@@ -30,18 +34,31 @@ from clickmill.stores.layers import Monitoring
 from clickmill.stores.warehouse import Warehouse
 from clickmill.streaming import archive, changes, features, sessions, telemetry, validation
 from clickmill.streaming.job import StreamJob
+from clickmill.streaming.outcomes import OutcomeStore, track_outcomes
 from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups, answer_predictions
 
 CONSOLE = "console"
-CONSOLE_ROWS = 50
 INPUT_TOPICS = (RAW_TOPIC, CHANGE_TOPIC)
 
 
-def _deliver(rows: DataFrame, output: str) -> None:
-    if output == CONSOLE:
-        rows.show(CONSOLE_ROWS, truncate=False)
-    else:
-        rows.write.parquet(output)
+def _deliver(rows: DataFrame, output: str, preview: int = 0) -> None:
+    if output != CONSOLE:
+        return rows.write.parquet(output)
+    as_text = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in (as_text.limit(preview) if preview else as_text).toLocalIterator():
+        print(line)
+
+
+def _table_path(spark: SparkSession, given: str | None, name: str) -> str:
+    """The folder that the user named, or else one in Spark's warehouse folder."""
+    return given or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
+
+
+def _history(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a feature history store, or of a plain Parquet table like it."""
+    if FeatureHistory.is_at(spark, path):
+        return FeatureHistory(spark, path).read()
+    return read_as(spark, path, "feature_history")
 
 
 def publish_events(spark: SparkSession, *, events: str, topics: str, topic: str = RAW_TOPIC) -> None:
@@ -65,6 +82,21 @@ def load_database(spark: SparkSession, *, events: str, url: str, table: str, con
     target.append(read_as(spark, events, "shop_events"))
 
 
+def load_source(spark: SparkSession, *, events: str, table: str, quarantine: str, url: str | None = None) -> None:
+    """Normalise events and load them into the source table: one in the database at a JDBC URL, or else a folder."""
+    if url:
+        target = database.DatabaseTable(spark, url, table, SOURCE_ROW, ingestion.SourceLoad.KEY)
+    else:
+        target = AppendTable(spark, table, SOURCE_ROW)
+    report = ingestion.SourceLoad(target, quarantine).load(read_as(spark, events, "shop_events"))
+    print(f"{report.stored} rows stored, {report.refused} refused")
+
+
+def export_records(spark: SparkSession, *, table: str, output: str) -> None:
+    """Export any Parquet table of events as JSON records, with calendar parts and session bounds as text."""
+    ingestion.export_records(spark.read.parquet(table), output)
+
+
 def validate(
     spark: SparkSession,
     *,
@@ -72,27 +104,36 @@ def validate(
     input_topics: Sequence[str] = INPUT_TOPICS,
     valid_topic: str = VALID_TOPIC,
     invalid_topic: str = INVALID_TOPIC,
+    rates: str | None = None,
 ) -> StreamJob:
     """Check each message against its schema, and route it to the valid or the invalid topic.
 
-    Input topics that do not exist are skipped. It is an error if none exists.
+    Input topics that do not exist are skipped. It is an error if none exists. With a table of
+    rates, the verdicts are also counted per second.
     """
     broker = open_topics(spark, topics)
-    return validation.route_messages(broker.stream_existing(input_topics), broker, valid_topic, invalid_topic)
+    counts = validation.rates_table(spark, rates) if rates else None
+    return validation.route_messages(broker.stream_existing(input_topics), broker, valid_topic, invalid_topic, counts)
 
 
-def alert_invalid(spark: SparkSession, *, topics: str, topic: str = INVALID_TOPIC, output: str = CONSOLE) -> StreamJob:
-    """Raise an alert for each invalid message, on the console or in a table."""
+def alert_invalid(
+    spark: SparkSession, *, topics: str, topic: str = INVALID_TOPIC, output: str | None = None
+) -> StreamJob:
+    """Raise an alert for each invalid message, in a table or on the console.
+
+    By default the table is invalid_alerts in Spark's warehouse folder.
+    """
     messages = open_topics(spark, topics).stream(topic)
     if output == CONSOLE:
         return validation.alert_on_invalid(messages, lambda alerts, _: _deliver(alerts, CONSOLE))
-    return validation.alert_on_invalid(messages, AppendTable(spark, output, validation.ALERT).append)
+    alerts = AppendTable(spark, _table_path(spark, output, "invalid_alerts"), validation.ALERT)
+    return validation.alert_on_invalid(messages, alerts.append)
 
 
 def count_verdicts(
     spark: SparkSession, *, topics: str, output: str, input_topics: Sequence[str] = INPUT_TOPICS
 ) -> StreamJob:
-    """Keep counts of accepted and refused messages per second."""
+    """Keep counts of accepted and refused messages per second, without routing them."""
     messages = open_topics(spark, topics).stream_existing(input_topics)
     return validation.count_verdicts(messages, validation.rates_table(spark, output))
 
@@ -105,20 +146,56 @@ def archive_topic(
     return job(open_topics(spark, topics).stream(topic), Lake(spark, bucket))
 
 
+def _change_job(spark: SparkSession, topics: str, topic: str, sink: changes.ChangeSink, quarantine: str) -> StreamJob:
+    unreadable = AppendTable(spark, quarantine, change_log.UNREADABLE_CHANGE)
+    return changes.ingest_changes(open_topics(spark, topics).stream(topic), sink, unreadable)
+
+
+def log_changes(spark: SparkSession, *, topics: str, log_topic: str, output: str, quarantine: str) -> StreamJob:
+    """Read a change-capture topic into a typed change log, and its unreadable messages into a quarantine."""
+    log = AppendTable(spark, output, change_log.LOGGED_CHANGE)
+    return _change_job(spark, topics, log_topic, log.append, quarantine)
+
+
 def unwrap_changes(
-    spark: SparkSession, *, topics: str, log_topic: str, topic: str = CHANGE_TOPIC, table: str = change_log.EVENTS_TABLE
+    spark: SparkSession,
+    *,
+    topics: str,
+    log_topic: str,
+    topic: str = CHANGE_TOPIC,
+    table: str = change_log.EVENTS_TABLE,
+    quarantine: str | None = None,
 ) -> StreamJob:
-    """Turn a change-capture topic into a topic of new event rows."""
-    broker = open_topics(spark, topics)
-    return changes.unwrap_changes(change_log.from_messages(broker.stream(log_topic)), broker, topic, table)
+    """Turn a change-capture topic into a topic of new event rows.
+
+    By default unreadable messages go to unwrap_quarantine in Spark's warehouse folder.
+    """
+    sink = changes.unwrap_into(open_topics(spark, topics), topic, table)
+    return _change_job(spark, topics, log_topic, sink, _table_path(spark, quarantine, "unwrap_quarantine"))
 
 
 def mirror_changes(
-    spark: SparkSession, *, topics: str, log_topic: str, output: str, table: str = change_log.EVENTS_TABLE
+    spark: SparkSession,
+    *,
+    topics: str,
+    log_topic: str,
+    output: str,
+    table: str = change_log.EVENTS_TABLE,
+    quarantine: str | None = None,
 ) -> StreamJob:
-    """Keep a copy of a database table current from its change-capture topic."""
-    records = change_log.from_messages(open_topics(spark, topics).stream(log_topic))
-    return changes.mirror_changes(records, changes.mirror_table(spark, output), table)
+    """Keep a copy of a database table current from its change-capture topic.
+
+    By default unreadable messages go to mirror_quarantine in Spark's warehouse folder.
+    """
+    sink = changes.mirror_into(changes.mirror_table(spark, output), table)
+    return _change_job(spark, topics, log_topic, sink, _table_path(spark, quarantine, "mirror_quarantine"))
+
+
+def compact_lake(
+    spark: SparkSession, *, bucket: str, output: str, prefix: str = ALL_TOPICS, records_per_file: int = RECORDS_PER_FILE
+) -> None:
+    """Copy the lake's new files into a few large ones per hour, and set their bad lines aside."""
+    Compaction(Lake(spark, bucket), output).run(prefix, records_per_file)
 
 
 def load_lake(
@@ -129,7 +206,7 @@ def load_lake(
     prefix: str = ALL_TOPICS,
     by_message_id: bool = False,
     pretty_printed: bool = False,
-    files_per_load: int = 0,
+    files_per_load: int = FILES_PER_RUN,
     min_rows: int = AlertThresholds.min_rows,
     max_rows: int = AlertThresholds.max_rows,
     max_duplicates: int = AlertThresholds.max_duplicates,
@@ -142,9 +219,11 @@ def load_lake(
     LakeLoad(spark, lake, warehouse, prefix, by_message_id, monitoring=monitoring).run(files_per_load)
 
 
-def describe_lake(spark: SparkSession, *, bucket: str, prefix: str = ALL_TOPICS, output: str = CONSOLE) -> None:
+def describe_lake(
+    spark: SparkSession, *, bucket: str, prefix: str = ALL_TOPICS, output: str = CONSOLE, preview: int = 0
+) -> None:
     """Report the readable and unreadable files, records and bytes that the lake gained in each hour."""
-    _deliver(hourly_file_stats(Lake(spark, bucket).describe(prefix)), output)
+    _deliver(hourly_file_stats(Lake(spark, bucket).describe(prefix)), output, preview)
 
 
 def load_events(spark: SparkSession, *, events: str, warehouse: str) -> None:
@@ -152,10 +231,10 @@ def load_events(spark: SparkSession, *, events: str, warehouse: str) -> None:
     Warehouse(spark, f"{warehouse}/gold").load_hours(read_as(spark, events, "shop_events"))
 
 
-def query_warehouse(spark: SparkSession, *, warehouse: str, sql: str, output: str = CONSOLE) -> None:
-    """Run SQL on the star schema and its two views."""
+def query_warehouse(spark: SparkSession, *, warehouse: str, sql: str, output: str = CONSOLE, preview: int = 0) -> None:
+    """Run SQL on the star schema and its views."""
     Warehouse(spark, f"{warehouse}/gold").register_views()
-    _deliver(spark.sql(sql), output)
+    _deliver(spark.sql(sql), output, preview)
 
 
 def store_features(
@@ -176,7 +255,7 @@ def backfill_features(spark: SparkSession, *, events: str, history: str, name: s
 
 def materialize_features(spark: SparkSession, *, history: str, online: str) -> None:
     """Merge the finished hours of feature history into the online store. Meant to run every hour."""
-    OnlineStore(spark, online).materialize(read_as(spark, history, "feature_history"), until=datetime.now(UTC))
+    OnlineStore(spark, online).materialize(_history(spark, history), until=datetime.now(UTC))
 
 
 def look_up_features(
@@ -188,10 +267,16 @@ def look_up_features(
         stream_as(spark, requests, "prediction_requests"),
         FeatureHistory(spark, history),
         OnlineStore(spark, online),
-        AppendTable(spark, output, LOOKUP_ANSWER),
+        AppendTable(spark, output, LOOKUP_ANSWER).append,
     )
 
 
+def label_requests(spark: SparkSession, *, requests: str, messages: str, output: str) -> StreamJob:
+    """Keep each request's outcome current from growing tables of requests and raw messages."""
+    arrivals = stream_as(spark, requests, "live_requests"), stream_as(spark, messages, "raw_messages")
+    return track_outcomes(*arrivals, OutcomeStore(spark, output))
+
+
 def drop_repeats(
     spark: SparkSession, *, events: str, output: str, lateness: str = sessions.LATENESS_BOUND
 ) -> StreamJob:
@@ -208,10 +293,27 @@ def track_activity(spark: SparkSession, *, events: str, output: str) -> StreamJo
 
 def train(spark: SparkSession, *, history: str, models: str, trials: int = 4, rounds: int = 1, seed: int = 0) -> None:
     """Tune and fit the purchase classifier, and publish it as a new version. Meant to run every week."""
-    run = training.Training(spark, models).run(read_as(spark, history, "feature_history"), trials, rounds, seed)
+    run = training.Training(spark, models).run(_history(spark, history), trials, rounds, seed)
     run.show(truncate=False, vertical=True)
 
 
+def train_from_warehouse(
+    spark: SparkSession,
+    *,
+    warehouse: str,
+    models: str,
+    events: str | None = None,
+    trials: int = 4,
+    rounds: int = 1,
+    seed: int = 0,
+) -> None:
+    """Like train, on the warehouse's training view. An event table, if given, is loaded first."""
+    if events:
+        load_events(spark, events=events, warehouse=warehouse)
+    view = Warehouse(spark, f"{warehouse}/gold").training_view()
+    training.Training(spark, models).run(view, trials, rounds, seed, "ingest_seq").show(truncate=False, vertical=True)
+
+
 def fit(
     spark: SparkSession,
     *,
@@ -226,7 +328,7 @@ def fit(
 ) -> None:
     """Fit the purchase classifier with given parameters, and publish it as a new version."""
     boosting = Boosting(rounds, max_depth, learning_rate, subsample=subsample, colsample=colsample, seed=seed)
-    training.fit_and_publish(read_as(spark, history, "feature_history"), ModelRegistry(spark, models), boosting)
+    training.fit_and_publish(_history(spark, history), ModelRegistry(spark, models), boosting)
 
 
 def predict(
@@ -235,7 +337,7 @@ def predict(
     """Answer a table of requests from the online store. With history, a missing model is fitted first."""
     registry = ModelRegistry(spark, models)
     if history and registry.current_version() is None:
-        training.fit_and_publish(read_as(spark, history, "feature_history"), registry)
+        training.fit_and_publish(_history(spark, history), registry)
     predictions = AppendTable(spark, output, serving.PREDICTION)
     asked = read_as(spark, requests, "prediction_requests")
     serving.predict(asked, OnlineStore(spark, online).look_up, registry, predictions)
@@ -280,28 +382,29 @@ def alert_metrics(
     return telemetry.alert_on_metrics(stream_as(spark, points, "metric_points"), alerts, [rule])
 
 
-def read_result(spark: SparkSession, *, job: str, table: str, output: str = CONSOLE) -> None:
+def read_result(spark: SparkSession, *, job: str, table: str, output: str = CONSOLE, preview: int = 0) -> None:
     """Read a table that a job keeps up to date, with its recent batches merged in.
 
-    The job is store-features (for the online store), count-verdicts, mirror-changes, track-activity
-    or measure-spans. What other jobs write is plain Parquet.
+    The job is store-features (for the online store), count-verdicts (also for the rates of validate),
+    mirror-changes, label-requests, track-activity or measure-spans.
     """
     readers = {
         "store-features": lambda: OnlineStore(spark, table).read(),
         "count-verdicts": lambda: validation.rates_table(spark, table).read(),
         "mirror-changes": lambda: change_log.live_rows(changes.mirror_table(spark, table).read()),
+        "label-requests": lambda: OutcomeStore(spark, table).outcomes.read(),
         "track-activity": lambda: sessions.activity_table(spark, table).read(),
         "measure-spans": lambda: in_milliseconds(telemetry.span_metrics_table(spark, table).read()),
     }
     if job not in readers:
         raise ValueError(f"The job must be one of: {', '.join(readers)}")
-    _deliver(readers[job](), output)
+    _deliver(readers[job](), output, preview)
 
 
-def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str = CONSOLE) -> None:
+def run_query(spark: SparkSession, *, name: str, data_dir: str, output: str = CONSOLE, preview: int = 0) -> None:
     """Run a ready-made query, such as quality.load_alerts, on a folder of source tables."""
     module, _, function = name.rpartition(".")
-    _deliver(getattr(import_module(f"clickmill.queries.{module}"), function)(spark, data_dir), output)
+    _deliver(getattr(import_module(f"clickmill.queries.{module}"), function)(spark, data_dir), output, preview)
 
 
 ALL = (
@@ -309,12 +412,16 @@ ALL = (
     convert_exports,
     export_sample,
     load_database,
+    load_source,
+    export_records,
     validate,
     alert_invalid,
     count_verdicts,
     archive_topic,
+    log_changes,
     unwrap_changes,
     mirror_changes,
+    compact_lake,
     load_lake,
     describe_lake,
     load_events,
@@ -323,9 +430,11 @@ ALL = (
     backfill_features,
     materialize_features,
     look_up_features,
+    label_requests,
     drop_repeats,
     track_activity,
     train,
+    train_from_warehouse,
     fit,
     predict,
     serve,

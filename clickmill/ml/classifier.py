@@ -1,6 +1,6 @@
 """Gradient-boosted trees with logistic loss that predict a purchase, fitted by Spark ML."""
 
-import math
+import json
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.ml import encoding
+from clickmill.ml.calibration import Calibration
 from clickmill.ml.encoding import FEATURES, LABEL
 from clickmill.ml.metrics import training_metrics
 from clickmill.runtime import concurrently, materialize
+from clickmill.sources import files
 
 HISTOGRAM_BINS = 256
 # Under logistic loss a row weighs a quarter at most, so a child's weight asks for this many rows.
 ROWS_PER_CHILD_WEIGHT = 4
-# Training rows are dealt to all cores, as long as that leaves a task between these numbers of rows.
-ROWS_PER_TASK = (25_000, 5_000_000)
+# The number of tasks of a fit. Spark ML samples rows task by task, so like the seed it is part of the model.
+PARTITIONS_SETTING = "spark.clickmill.training.partitions"
+DEFAULT_PARTITIONS = 8
 # Spark ML refuses infinite inputs. Trees only compare values, so a ceiling changes no split.
 _LARGEST_INPUT = 1e300
 
@@ -54,25 +57,22 @@ class TrainingSet:
     row_count: int
 
     @classmethod
-    def of(cls, history: DataFrame) -> "TrainingSet":
-        """Encode feature history. Raises ``UntrainableError`` unless it holds both labels."""
+    def of(cls, rows: DataFrame, id_column: str = "feature_seq") -> "TrainingSet":
+        """Encode feature rows. Raises ``UntrainableError`` unless they hold both labels."""
         (row_count, purchases), mappings = concurrently(
-            history.sparkSession,
-            history.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first,
-            lambda: materialize(encoding.category_mappings(history)),
+            rows.sparkSession,
+            rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first,
+            lambda: materialize(encoding.category_mappings(rows)),
         )
         if not 0 < purchases < row_count:
             raise UntrainableError(f"Training needs both labels, but {purchases} of {row_count} rows are purchases")
-        rows = _in_fixed_order(encoding.encode(history, mappings, "feature_seq"), row_count)
-        return cls(materialize(rows.select(*FEATURES, LABEL)), mappings, row_count)
+        encoded = encoding.encode(rows, mappings, id_column).select(F.col(id_column).alias("_id"), *FEATURES, LABEL)
+        return cls(materialize(encoded), mappings, row_count)
 
-
-def _in_fixed_order(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spark ML samples rows by their position, so a seed repeats only if positions follow from the rows."""
-    fewest, most = ROWS_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(row_count / fewest)), math.ceil(row_count / most))
-    return rows.repartition(tasks, "feature_seq").sortWithinPartitions("feature_seq")
+    def in_fixed_order(self) -> DataFrame:
+        """A seed repeats only if each row's task and position follow from the rows, and not from cores or files."""
+        tasks = int(self.rows.sparkSession.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+        return self.rows.repartition(tasks, "_id").sortWithinPartitions(self.rows.columns)
 
 
 def _with_vector(encoded: DataFrame) -> DataFrame:
@@ -80,12 +80,18 @@ def _with_vector(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("_features", array_to_vector(F.array(*inputs)))
 
 
+def _with_margin(trees: GBTClassificationModel, encoded: DataFrame) -> DataFrame:
+    scored = trees.transform(_with_vector(encoded))
+    return scored.select(*encoded.columns, vector_to_array("_margins")[1].alias("_margin"))
+
+
 @dataclass(frozen=True)
 class PurchaseModel:
-    """Fitted trees, together with the category codes that they were fitted on."""
+    """Fitted trees, the category codes that they were fitted on, and the calibration of their margin."""
 
     trees: GBTClassificationModel
     mappings: DataFrame
+    calibration: Calibration
 
     @classmethod
     def fit(cls, training: TrainingSet, boosting: Boosting = Boosting()) -> "PurchaseModel":
@@ -104,21 +110,26 @@ class PurchaseModel:
             maxBins=HISTOGRAM_BINS,
             seed=boosting.seed,
         )
-        learner.setRawPredictionCol("").setProbabilityCol("_probabilities")
-        return cls(learner.fit(_with_vector(training.rows)), training.mappings)
+        learner.setRawPredictionCol("_margins").setProbabilityCol("")
+        trees = learner.fit(_with_vector(training.in_fixed_order()))
+        return cls(trees, training.mappings, Calibration.fit(_with_margin(trees, training.rows), F.col("_margin")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PurchaseModel":
-        """Read what ``save`` wrote."""
-        mappings = spark.read.schema(encoding.MAPPING).parquet(f"{path}/mappings")
-        return cls(GBTClassificationModel.load(f"{path}/trees"), mappings)
+        """Read what ``save`` wrote. A model that was saved without a calibration scores as it did then."""
+        trees = GBTClassificationModel.load(f"{path}/trees").setRawPredictionCol("_margins").setProbabilityCol("")
+        line = f"{path}/calibration.json"
+        calibration = json.loads(files.read_text(spark, line)) if files.exists(spark, line) else {}
+        return cls(trees, spark.read.schema(encoding.MAPPING).parquet(f"{path}/mappings"), Calibration(**calibration))
 
     def save(self, path: str) -> None:
-        """Write the trees and the mappings into a new folder."""
+        """Write the whole model into a new folder."""
+        spark = self.mappings.sparkSession
         concurrently(
-            self.mappings.sparkSession,
+            spark,
             lambda: self.trees.save(f"{path}/trees"),
             lambda: self.mappings.write.parquet(f"{path}/mappings"),
+            lambda: files.write_text(spark, f"{path}/calibration.json", json.dumps(self.calibration._asdict())),
         )
 
     def score(self, rows: DataFrame, id_column: str) -> DataFrame:
@@ -127,8 +138,8 @@ class PurchaseModel:
 
     def score_encoded(self, encoded: DataFrame, name: str = "probability") -> DataFrame:
         """Add the purchase probability of rows that are already encoded."""
-        scored = self.trees.transform(_with_vector(encoded))
-        return scored.select(*encoded.columns, vector_to_array("_probabilities")[1].alias(name))
+        probability = self.calibration.probability(F.col("_margin"))
+        return _with_margin(self.trees, encoded).select(*encoded.columns, probability.alias(name))
 
     def learning_curve(self, encoded: DataFrame) -> DataFrame:
         """The metrics of the model cut to its first ``boost_round`` trees, from one pass over the rows."""
@@ -138,7 +149,6 @@ class PurchaseModel:
             rows = tree.setFeaturesCol("_features").setPredictionCol(f"_vote{index}").transform(rows)
             votes.append(F.col(f"_vote{index}") * weight)
         staged = rows.select(LABEL, F.posexplode(F.array(*accumulate(votes))).alias("index", "margin"))
-        # Spark's margin is half the log-odds.
-        probability = 1 / (1 + F.exp(-2 * F.col("margin")))
+        probability = self.calibration.probability(F.col("margin"))
         scored = staged.withColumns({"boost_round": F.col("index") + 1, "probability": probability})
         return training_metrics(scored, ["boost_round"])

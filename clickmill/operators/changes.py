@@ -1,11 +1,13 @@
 """Row changes captured from the database's events table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.documents import as_integer, as_text, parse, typed_fields, untyped
+from clickmill.functions.events import finite
 from clickmill.operators.envelopes import CAPTURE_FIELDS, envelope
-from clickmill.operators.keyed import first_per_key
-from clickmill.schemas import BOOLEAN, EVENT, EVENT_FIELDS, LONG, STRING, record
+from clickmill.operators.keyed import first_per_key, with_computed
+from clickmill.schemas import BOOLEAN, EVENT, EVENT_FIELDS, LONG, STRING, TIMESTAMP, VARIANT, record
 
 EVENTS_TABLE = "public.events"
 PRIMARY_KEY = "event_time"
@@ -16,19 +18,76 @@ DELETE_OP = "d"
 
 ROW_VERSION = record(EVENT, change_seq=LONG, deleted=BOOLEAN)
 
+# The kinds of message on a change-capture topic.
+CHANGE, TOMBSTONE, UNREADABLE = "change", "tombstone", "unreadable"
+
+LOGGED_CHANGE = record(
+    message_id=LONG,
+    change_seq=LONG,
+    committed_at=TIMESTAMP,
+    source_table=STRING,
+    op=STRING,
+    before_row=EVENT,
+    after_row=EVENT,
+)
+UNREADABLE_CHANGE = record(message_id=LONG, received_at=TIMESTAMP, body=STRING, reject_reason=STRING)
+
+_SOURCE = record(schema=VARIANT, table=VARIANT, lsn=VARIANT, ts_ms=VARIANT)
+_CONTENT = record(op=VARIANT, source=_SOURCE, before=untyped(EVENT), after=untyped(EVENT))
+_MILLIS_BEFORE_YEAR_10000 = 253_402_300_800_000
+
 
 def from_messages(messages: DataFrame) -> DataFrame:
-    """The change records in the JSON messages of a change-capture topic. A tombstone has no ``op``."""
-    source = record(schema=STRING, table=STRING, lsn=LONG, ts_ms=LONG)
-    shape = record(payload=record(before=EVENT, after=EVENT, op=STRING, source=source))
-    return messages.withColumn("change", F.from_json("body", shape)["payload"]).select(
-        F.coalesce("change.source.lsn", "message_id").alias("change_seq"),
-        F.coalesce(F.timestamp_millis("change.source.ts_ms"), "received_at").alias("committed_at"),
-        F.concat_ws(".", "change.source.schema", "change.source.table").alias("source_table"),
-        "change.op",
-        F.col("change.before").alias("before_row"),
-        F.col("change.after").alias("after_row"),
+    """The ``kind`` of each JSON message of a change-capture topic, with or without its ``payload`` wrapper.
+
+    A change has the columns of LOGGED_CHANGE, and an unreadable message those of UNREADABLE_CHANGE.
+    """
+
+    def image(name: str) -> Column:
+        return F.when(change[name].isNotNull(), F.struct(*typed_fields(change[name], EVENT)))
+
+    document, change = F.col("_document"), F.col("_change")
+    content = F.coalesce(F.try_variant_get(document, "$.payload", "variant"), document)
+    parsed = with_computed(messages, "_document", parse(F.col("body"), VARIANT))
+    parsed = with_computed(parsed, "_change", F.try_variant_get(content, "$", _CONTENT.simpleString()))
+
+    op, source = as_text(change["op"]), change["source"]
+    table = F.concat(as_text(source["schema"]), F.lit("."), as_text(source["table"]))
+    millis = as_integer(source["ts_ms"])
+    committed_at = F.when(millis.between(0, _MILLIS_BEFORE_YEAR_10000), F.timestamp_millis(millis))
+    is_tombstone = F.isnull("body") | F.is_variant_null(content)
+    reason = (
+        F.when(is_tombstone, None)
+        .when(document.isNull(), "The body is not JSON")
+        .when(change.isNull(), "The content is not an object")
+        .when(~op.isin(*WRITE_OPS, DELETE_OP).eqNullSafe(True), "Missing or unknown op")
+        .when(table.isNull() | as_integer(source["lsn"]).isNull(), "Missing table or position in source")
+        .when(F.when(op == DELETE_OP, change["before"]).otherwise(change["after"]).isNull(), "Missing row image")
     )
+    kind = F.when(is_tombstone, TOMBSTONE).when(F.isnull("reject_reason"), CHANGE).otherwise(UNREADABLE)
+    values = {
+        "change_seq": as_integer(source["lsn"]),
+        "committed_at": F.coalesce(committed_at, "received_at"),
+        "source_table": table,
+        "op": op,
+        "before_row": image("before"),
+        "after_row": image("after"),
+    }
+    return (
+        parsed.withColumn("reject_reason", reason)
+        .withColumn("kind", kind)
+        .select(
+            *("message_id", "received_at", "kind", "reject_reason"),
+            F.when(F.col("kind") == UNREADABLE, F.col("body")).alias("body"),
+            *(F.when(F.col("kind") == CHANGE, value).alias(name) for name, value in values.items()),
+        )
+    )
+
+
+def with_row_image(changes: DataFrame) -> DataFrame:
+    """Add the event fields of the row that each change is about: the old one for a delete, else the new one."""
+    row = F.when(F.col("op") == DELETE_OP, F.col("before_row")).otherwise(F.col("after_row"))
+    return changes.withColumns({name: row[name] for name in EVENT_FIELDS})
 
 
 def new_rows(changes: DataFrame, table: str = EVENTS_TABLE) -> DataFrame:
@@ -38,8 +97,8 @@ def new_rows(changes: DataFrame, table: str = EVENTS_TABLE) -> DataFrame:
 
 
 def encode_rows(rows: DataFrame, topic: str) -> DataFrame:
-    """One message per result of ``new_rows``. Values are passed on unchecked; NaN is written as text."""
-    return rows.select(
+    """One message per result of ``new_rows``. A price that JSON cannot hold becomes null."""
+    return rows.withColumn("price", finite(F.col("price"))).select(
         F.col("change_seq").alias("message_id"),
         F.lit(topic).alias("topic"),
         F.col("committed_at").alias("received_at"),
@@ -59,12 +118,9 @@ def decode_rows(messages: DataFrame) -> DataFrame:
 
 def row_versions(changes: DataFrame, table: str = EVENTS_TABLE) -> DataFrame:
     """What each change leaves under its key: a row, or a marker that the key is deleted."""
-    deleted = F.col("op") == DELETE_OP
-    row = F.when(deleted, F.col("before_row")).otherwise(F.col("after_row"))
     relevant = changes.where((F.col("source_table") == table) & F.col("op").isin(*WRITE_OPS, DELETE_OP))
-    return relevant.select(
-        *(row[name].alias(name) for name in EVENT_FIELDS), "change_seq", deleted.alias("deleted")
-    ).where(F.isnotnull(PRIMARY_KEY))
+    versions = with_row_image(relevant).withColumn("deleted", F.col("op") == DELETE_OP)
+    return versions.select(ROW_VERSION.names).where(F.isnotnull(PRIMARY_KEY))
 
 
 def newest_versions(versions: DataFrame) -> DataFrame:

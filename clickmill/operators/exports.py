@@ -1,4 +1,4 @@
-"""Typing the lines of CSV exports of events."""
+"""Events on their way in and out: typing CSV lines, normalising rows for the source table, and times as text."""
 
 from functools import reduce
 from operator import and_
@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions import times
-from clickmill.operators.keyed import with_computed
-from clickmill.schemas import DOUBLE, EVENT, EVENT_FIELDS, LONG, STRING, record
+from clickmill.functions.events import known
+from clickmill.operators.keyed import lookup_join, with_computed
+from clickmill.schemas import DOUBLE, EVENT, EVENT_FIELDS, LONG, STRING, TIMESTAMP, record
 
 HEADER = ",".join(EVENT_FIELDS)
 
@@ -20,11 +21,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+SOURCE_ROW = record(record(event_timestamp=TIMESTAMP, ingest_seq=LONG), EVENT[1:])
+# The most code points that each text column of the source table holds, and its columns that cannot be null.
+SOURCE_TEXT_LIMITS = {"event_type": 50, "category_code": 255, "brand": 255, "user_session": 255}
+SOURCE_REQUIRED = ("product_id", "category_id", "user_id")
+
+# The names that an event table may give its time, in order of preference.
+TIME_COLUMNS = ("event_time", "timestamp", "event_timestamp")
+
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _NINE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{8}}\z"
 _NUMBER_FORMS = {LONG: r"\A[+-]?\d+\z", DOUBLE: r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"}
 _NUMERIC_FIELDS = {field.name: field.dataType for field in EVENT if field.dataType in _NUMBER_FORMS}
-_MICROS_BEFORE_YEAR_10000 = 253_402_300_800 * times.MICROS_PER_SECOND
 
 
 def _split_lines(lines: DataFrame) -> DataFrame:
@@ -54,21 +62,61 @@ def type_lines(lines: DataFrame) -> DataFrame:
     return _split_lines(lines).withColumns({**numbers, "reject_reason": reason})
 
 
-def normalize_lines(lines: DataFrame) -> DataFrame:
-    """Type each complete data line leniently: a bad value nulls only its own column.
+def normalize_events(events: DataFrame) -> DataFrame:
+    """Turn ``event_time``, as text or microseconds since 1970, into ``event_timestamp``.
 
-    ``event_time`` becomes ``event_timestamp``, from text or microseconds since 1970, and a negative
-    price becomes 0.
+    A negative price becomes 0, and NaN null.
     """
-    time = F.col("event_time")
-    micros = F.when(time.rlike(r"\A\d+\z"), time.try_cast("long"))
-    from_micros = F.when(micros < _MICROS_BEFORE_YEAR_10000, F.timestamp_micros(micros))
+    price = known("price")
+    changes = {
+        "event_time": times.micros_or_readable_time(F.col("event_time")),
+        "price": F.when(price <= 0, 0.0).otherwise(price),
+    }
+    return events.withColumns(changes).withColumnRenamed("event_time", "event_timestamp")
+
+
+def normalize_lines(lines: DataFrame) -> DataFrame:
+    """``normalize_events`` for each complete data line, typed leniently: a bad value nulls only its own column."""
     numbers = {name: _number(name, F.trim(name)) for name in _NUMERIC_FIELDS}
-    return (
-        _split_lines(lines)
-        .where("complete")
-        .withColumns({"event_time": F.coalesce(from_micros, times.readable_time(time)), **numbers})
-        .withColumn("price", F.when(F.col("price") <= 0, 0.0).otherwise(F.col("price")))
-        .withColumnRenamed("event_time", "event_timestamp")
-        .drop("line_text", "complete")
+    return normalize_events(_split_lines(lines).where("complete").withColumns(numbers)).drop("line_text", "complete")
+
+
+def unfit_for_source() -> Column:
+    """Why the source table cannot hold a normalised row; null if it can."""
+    return F.coalesce(
+        F.when(F.isnull("event_timestamp"), "Unreadable event_time"),
+        *(F.when(F.isnull(name), f"Missing {name}") for name in SOURCE_REQUIRED),
+        *(F.when(F.length(name) > limit, f"Overlong {name}") for name, limit in SOURCE_TEXT_LIMITS.items()),
+    )
+
+
+def time_column(events: DataFrame) -> str:
+    """The first of TIME_COLUMNS that a table has. It is an error if it has none."""
+    for name in TIME_COLUMNS:
+        if name in events.columns:
+            return name
+    raise ValueError(f"None of {', '.join(TIME_COLUMNS)} is among the columns: {', '.join(events.columns)}")
+
+
+def with_text_times(events: DataFrame) -> DataFrame:
+    """Add each row's time in whole seconds, its calendar parts and its session's bounds, as UTC text.
+
+    The time may be readable text or a timestamp. Where it is neither, or the session is null, they are null.
+    """
+    name = time_column(events)
+    given = times.readable_time(F.col(name)) if events.schema[name].dataType == STRING else F.col(name)
+    timed = with_computed(events, "event_timestamp", times.slot_start(given, times.SECOND))
+    sessions = timed.where(F.isnotnull("user_session")).groupBy("user_session").agg(
+        times.utc_text(F.min("event_timestamp"), " ").alias("session_start"),
+        times.utc_text(F.max("event_timestamp"), " ").alias("session_end"),
     )
+    spread = timed.withColumn("_spread", F.xxhash64(F.to_json(F.struct("*"))))
+    date = times.utc_date("event_timestamp")
+    as_text = {
+        "event_timestamp": times.utc_text("event_timestamp", " "),
+        "event_date": date.cast("string"),
+        "event_hour": times.utc_hour("event_timestamp"),
+        "day_of_week": times.day_name(date),
+    }
+    joined = lookup_join(spread, sessions, ["user_session"], "_spread", counted=events)
+    return joined.drop("_spread").withColumns(as_text)

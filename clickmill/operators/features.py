@@ -11,6 +11,7 @@ from clickmill.operators import refine
 from clickmill.operators.envelopes import decode_messages
 from clickmill.operators.keyed import lookup_join
 from clickmill.operators.validation import VALID
+from clickmill.runtime import materialize
 from clickmill.schemas import EVENT_FIELDS, FEATURE_ROW
 
 # The length of a micro-batch of the feature stream.
@@ -18,8 +19,8 @@ BATCH_SECONDS = 4
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
-    """``message_id`` and the event fields of the messages that are marked valid."""
-    return decode_messages(messages).where(F.col("valid") == VALID).select("message_id", *EVENT_FIELDS)
+    """``message_id``, ``received_at`` and the event fields of the messages that are marked valid."""
+    return decode_messages(messages).where(F.col("valid") == VALID).select("message_id", "received_at", *EVENT_FIELDS)
 
 
 def with_event_features(events: DataFrame) -> DataFrame:
@@ -61,10 +62,20 @@ def derive_features(events: DataFrame, id_column: str, spread_by: str | None = N
     """
     candidates = refine.timed(events)
     rows = with_event_features(candidates).where(is_complete())
-    joined = lookup_join(rows, activity_counts(candidates), ["user_session"], spread_by or id_column, counted=events)
+    counts = activity_counts(candidates)
+    joined = lookup_join(rows, counts, ["user_session"], spread_by or id_column, row_count="activity_count")
     return joined.select(id_column, *FEATURE_ROW.names)
 
 
+def features_as_streamed(events: DataFrame, id_column: str, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """``derive_features`` for stored traffic, batch by batch of its arrival. ``batch_end`` is when a row came to be."""
+    slot_end = times.shifted(times.slot_start("received_at", batch_seconds), batch_seconds)
+    candidates = refine.timed(events.withColumn("batch_end", slot_end))
+    rows, counts = with_event_features(candidates).where(is_complete()), activity_counts(candidates, ["batch_end"])
+    joined = lookup_join(rows, counts, ["user_session", "batch_end"], id_column, row_count="activity_count")
+    return joined.select(id_column, *FEATURE_ROW.names, "batch_end")
+
+
 def replay_features(events: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Feature rows as the stream would have counted them, beside the whole ``session_count``.
 
@@ -72,11 +83,13 @@ def replay_features(events: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Da
     """
     events = events.withColumn("slot", times.slot_start("received_at", batch_seconds))
     candidates = refine.timed(events)
-    in_slot = activity_counts(candidates, per=["slot"])
-    in_session = in_slot.groupBy("user_session").agg(F.sum("activity_count").alias("session_count"))
-    counts = lookup_join(in_slot, in_session, ["user_session"], spread_by="slot")
+    # Stored, so that the events are read twice in all, whatever the joins look for.
+    in_slot = materialize(activity_counts(candidates, per=["slot"]))
+    totals = (F.sum("activity_count").alias("session_count"), F.count("*").alias("slots"))
+    in_session = in_slot.groupBy("user_session").agg(*totals)
+    counts = lookup_join(in_slot, in_session, ["user_session"], "slot", row_count="slots")
     rows = with_event_features(candidates).where(is_complete())
-    joined = lookup_join(rows, counts, ["user_session", "slot"], spread_by="ingest_seq", counted=events)
+    joined = lookup_join(rows, materialize(counts), ["user_session", "slot"], "ingest_seq", row_count="activity_count")
     return joined.select("ingest_seq", *FEATURE_ROW.names, "session_count")
 
 

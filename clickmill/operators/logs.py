@@ -23,7 +23,7 @@ MONITORING_CONTAINERS = (
     "signoz-zookeeper",
 )
 
-_OFFSET = r"[+-]\d\d(?::?\d\d)?"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):?(?:[0-5]\d)?"
 _TIME = rf"\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|{_OFFSET})?"
 _HEAD = rf"\A<\d+>\d+ {_TIME} \S+ \S+ \d+ - -"
 
@@ -31,11 +31,13 @@ _HEAD = rf"\A<\d+>\d+ {_TIME} \S+ \S+ \d+ - -"
 def parse_syslog(lines: DataFrame, ignored: Sequence[str] = MONITORING_CONTAINERS) -> DataFrame:
     """A log entry per line, but for containers whose name starts with one of ``ignored``.
 
-    A time without a zone is UTC. A line without a syslog head keeps its whole text as ``body``.
+    A time without a zone is UTC, and one that is impossible or over 18 hours off is null. A line without a
+    syslog head keeps its whole text as ``body``.
     """
     line, head = F.col("line_text"), F.col("_head")
     time, container_id, container_name = (F.split(head, " ")[index] for index in (1, 2, 3))
-    zoned = F.when(time.rlike(f"T.*{_OFFSET}"), time).otherwise(F.concat(F.rtrim(time, F.lit("Zz")), F.lit("Z")))
+    trimmed = F.rtrim(time, F.lit("Zz:"))
+    zoned = F.when(time.rlike(f"T.*{_OFFSET}"), trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
     rest = F.substr(line, F.length(head) + 1)
     entries = with_computed(lines, "_head", F.regexp_substr(line, F.lit(_HEAD))).select(
         "line_id",

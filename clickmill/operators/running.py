@@ -6,9 +6,12 @@ the slices before it. The result is the same as the plain window's.
 """
 
 from collections.abc import Callable, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from clickmill.operators.keyed import hot_keys
 from clickmill.runtime import materialize
@@ -44,6 +47,21 @@ def _add_known(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def _slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with the number of their ``_slice``, the same whenever they are read, and how many tasks that takes."""
+    spark = rows.sparkSession
+    if len(order) == 1 and isinstance(rows.schema[order[0]].dataType, IntegralType):
+        # Whole numbers are cut at fixed quantiles, which needs neither a shuffle nor a stored copy.
+        count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cuts = rows.approxQuantile(order[0], [index / count for index in range(1, count)], 0.1 / count)
+        slicer = Bucketizer(splits=sorted({-inf, 0.0, *cuts, inf}), inputCol="_place", outputCol="_slice")
+        sliced = slicer.transform(rows.withColumn("_place", F.coalesce(order[0], F.lit(-inf))))
+        return sliced.withColumn("_slice", F.col("_slice").cast("int")).drop("_place"), count
+    # Range bounds come from a sample, so the slices are stored before two branches read them.
+    stored = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    return stored, max(len(stored.inputFiles()), spark.sparkContext.defaultParallelism)
+
+
 def _running(
     rows: DataFrame,
     name: str,
@@ -57,14 +75,12 @@ def _running(
         return part.withColumn(name, aggregate(name).over(so_far))
 
     def sliced(part: DataFrame) -> DataFrame:
-        # Range bounds come from a sample, so the slices are stored before two branches read them.
-        slices = materialize(part.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        slices, tasks = _slices(part, [*keys, *order])
         group = F.struct("_slice", *keys)
         earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         # One row per slice, and one more per hot key, whatever the number of rows.
         totals = slices.groupBy("_slice", *keys).agg(aggregate(name).alias(name))
         carried = totals.select(group.alias("_group"), aggregate(name).over(earlier).alias("_carried"))
-        tasks = max(len(slices.inputFiles()), slices.sparkSession.sparkContext.defaultParallelism)
         one_slice_per_task = slices.repartitionById(tasks, "_slice")
         return (
             windowed(one_slice_per_task, "_slice", *keys)

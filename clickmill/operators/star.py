@@ -14,7 +14,7 @@ from clickmill.functions import events as rules
 from clickmill.functions import times
 from clickmill.operators.keyed import first_per_key, lookup_join
 from clickmill.runtime import materialize
-from clickmill.schemas import CATEGORY_LEVELS, DIM_CATEGORY, FACT
+from clickmill.schemas import CATEGORY_LEVELS, DIM_CATEGORY
 
 ARRIVAL = ("ingest_seq",)
 
@@ -53,11 +53,6 @@ def _first_events(events: DataFrame, key: str, order: Sequence[str]) -> DataFram
     return first_per_key(events.where(F.isnotnull(key)), [key], *order)
 
 
-def fact_rows(silver: DataFrame) -> DataFrame:
-    """Silver events without the attributes that the dimensions hold."""
-    return silver.select(FACT.names)
-
-
 def star_join(facts: DataFrame, products: DataFrame, categories: DataFrame, dates: DataFrame) -> DataFrame:
     """Each fact that has a category, with the attributes of its date, category and product."""
     wide = facts

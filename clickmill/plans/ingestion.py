@@ -1,17 +1,27 @@
-"""Bringing event tables and CSV exports into the system."""
+"""Bringing event tables and CSV exports into the system, and exporting them."""
+
+import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators import envelopes, exports
-from clickmill.runtime import concurrently, materialize
+from clickmill.operators.keyed import first_per_key, lookup_join, prune_to_keys
+from clickmill.runtime import concurrently, materialize, scratch_scope
 from clickmill.schemas import EVENT, STRING, record
 from clickmill.sources import csv_files
+from clickmill.sources.database import DatabaseTable
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import RAW_TOPIC, Topics
 from clickmill.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 BAD_LINE = record(file_path=STRING, line_text=STRING, reject_reason=STRING)
+REFUSED_EVENT = record(exports.SOURCE_ROW, time_text=STRING, reject_reason=STRING)
+
+_JSON_RECORDS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def publish_events(events: DataFrame, topics: Topics, topic: str = RAW_TOPIC) -> None:
@@ -19,6 +29,47 @@ def publish_events(events: DataFrame, topics: Topics, topic: str = RAW_TOPIC) ->
     topics.publish(envelopes.encode_events(events, topic))
 
 
+def export_records(events: DataFrame, destination: str) -> DataFrame:
+    """Write any event table as JSON records with its times as text, and return them as read back."""
+    rows = exports.with_text_times(events)
+    rows.write.options(**_JSON_RECORDS).json(destination)
+    return rows.sparkSession.read.schema(rows.schema).options(**_JSON_RECORDS).json(destination)
+
+
+class LoadReport(NamedTuple):
+    """How many rows of a load the source table holds, and how many it refused."""
+
+    stored: int
+    refused: int
+
+
+class SourceLoad:
+    """Loads events into the table that change capture watches, whose key is ``event_timestamp``."""
+
+    KEY = "event_timestamp"
+
+    def __init__(self, table: AppendTable | DatabaseTable, quarantine: str):
+        self.table = table
+        self.refused = AppendTable(table.spark, quarantine, REFUSED_EVENT)
+
+    def load(self, events: DataFrame) -> LoadReport:
+        """Store the first fit row of each new instant, and quarantine the others. A repeat adds nothing."""
+        with scratch_scope(self.table.spark):
+            rows = exports.normalize_events(events.withColumn("time_text", F.col("event_time")))
+            rows = materialize(rows.withColumn("reject_reason", exports.unfit_for_source()))
+            fit = rows.where(F.isnull("reject_reason"))
+            self.table.insert_absent(first_per_key(fit, [self.KEY], "ingest_seq"), [self.KEY])
+
+            holders = self.table.read().select(self.KEY, F.col("ingest_seq").alias("holder"))
+            held = lookup_join(fit, prune_to_keys(holders, fit, [self.KEY]), [self.KEY], "ingest_seq", "inner")
+            displaced = held.where("holder <> ingest_seq").withColumn("reject_reason", F.lit("Repeated event_time"))
+            refused = materialize(rows.where(F.isnotnull("reject_reason")).unionByName(displaced.drop("holder")))
+            self.refused.insert_absent(refused, ["ingest_seq"])
+            total, refusals = concurrently(self.table.spark, rows.count, refused.count)
+        log.info("Stored %d rows and refused %d", total - refusals, refusals)
+        return LoadReport(total - refusals, refusals)
+
+
 class ExportConversion:
     """Converts CSV exports into a typed Parquet table, and sets bad lines aside with their text."""
 

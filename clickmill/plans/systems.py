@@ -5,15 +5,18 @@ after a stop at any point the next call goes on without loss or doubles.
 """
 
 import logging
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.ml.classifier import UntrainableError
 from clickmill.plans.lake_load import LakeLoad
 from clickmill.plans.serving import PREDICTION
 from clickmill.plans.training import Training
 from clickmill.runtime import concurrently
+from clickmill.schemas import LONG, STRING, record
 from clickmill.sources.lake import Lake
 from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import INVALID_TOPIC, VALID_TOPIC, FolderTopics
@@ -35,6 +38,7 @@ class AnalyticsPath:
         self.topics = FolderTopics(self.spark, f"{root}/topics")
         self.lakes = {topic: Lake(self.spark, f"{root}/lake/{bucket}") for topic, bucket in BUCKETS.items()}
         self.loader = LakeLoad(self.spark, self.lakes[VALID_TOPIC], f"{root}/warehouse", by_message_id=True)
+        self.outcome_counts = AppendTable(self.spark, f"{root}/warehouse/outcomes", record(outcome=STRING, count=LONG))
         self._route = route_messages(messages, self.topics)
         self._archives = {topic: archive_bodies(self.topics.stream(topic), lake) for topic, lake in self.lakes.items()}
 
@@ -49,26 +53,26 @@ class AnalyticsPath:
         """Accounts for every message so far as ``invalid``, ``rejected``, ``duplicate`` or ``fact``."""
         return self.loader.message_outcomes(self.topics.read(INVALID_TOPIC))
 
+    def record_outcomes(self) -> None:
+        """Append the number of messages with each outcome to ``outcome_counts``."""
+        self.outcome_counts.append(self.message_outcomes().groupBy("outcome").count())
+
 
 class FeaturePath:
     """From a stream of raw messages through validation to feature history and the online store."""
 
-    def __init__(self, messages: DataFrame, root: str):
+    def __init__(self, messages: DataFrame, root: str, replayed: bool = False):
         self.spark = messages.sparkSession
         self.checkpoints = f"{root}/checkpoints"
         self.topics = FolderTopics(self.spark, f"{root}/topics")
         self.history = FeatureHistory(self.spark, f"{root}/history")
         self.online = OnlineStore(self.spark, f"{root}/online")
         self._route = route_messages(messages, self.topics)
-        self._derive = store_features(self.topics.stream(VALID_TOPIC), self.history, self.online)
+        self._derive = store_features(self.topics.stream(VALID_TOPIC), self.history, self.online, replayed)
 
-    def start_from(self, history: DataFrame) -> None:
-        """Fill both stores with the feature rows of earlier days, once."""
-        concurrently(
-            self.spark,
-            lambda: self.history.append(history, "earlier"),
-            lambda: self.online.upsert(history, "earlier"),
-        )
+    def add_history(self, rows: DataFrame, name: str) -> None:
+        """Add feature rows that were derived elsewhere to both stores, once per ``name``."""
+        concurrently(self.spark, lambda: self.history.append(rows, name), lambda: self.online.upsert(rows, name))
 
     def catch_up(self) -> None:
         """Take the messages that have arrived through every stage."""
@@ -77,34 +81,40 @@ class FeaturePath:
 
 
 class PredictionPath:
-    """The feature path, with weekly retraining and a stream of requests to answer."""
-
-    def __init__(self, messages: DataFrame, requests: DataFrame, root: str, trials: int = 1, rounds: int = 3):
+    """The feature path, with weekly retraining and a stream of requests to answer.
+
+    A request gets the features that were stored when it came, however late it is delivered.
+    """
+
+    def __init__(
+        self,
+        messages: DataFrame,
+        requests: DataFrame,
+        root: str,
+        trials: int = 1,
+        rounds: int = 1,
+        replayed: bool = False,
+    ):
         spark = messages.sparkSession
         self.trials = trials
         self.rounds = rounds
-        self.features = FeaturePath(messages, root)
+        self.features = FeaturePath(messages, root, replayed)
         self.training = Training(spark, f"{root}/models")
         self.predictions = AppendTable(spark, f"{root}/predictions", PREDICTION)
-        self._answer = answer_predictions(
-            requests, self.features.online.look_up, self.training.registry, self.predictions
-        )
-
-    def start_from(self, history: DataFrame) -> None:
-        """Fill the feature stores from earlier days, and train the first model on them."""
-        self.features.start_from(history)
-        self._retrain_if_due()
+        look_up = partial(self.features.online.look_up_as_served, history=self.features.history)
+        self._answer = answer_predictions(requests, look_up, self.training.registry, self.predictions)
 
     def catch_up(self) -> None:
-        """Requests do not wait for training: a new model answers from the next call on."""
+        """Store the features of the messages that have arrived, and answer the requests with the current model."""
         self.features.catch_up()
         self._answer.drain(f"{self.features.checkpoints}/predictions")
-        self._retrain_if_due()
 
-    def _retrain_if_due(self) -> None:
-        history = self.features.history.read()
-        if self.training.is_due(history):
+    def retrain_if_due(self, now: datetime | None = None) -> None:
+        """Once a week, replace the model by one that is trained on the rows stored before ``now``."""
+        now = now or datetime.now(UTC)
+        if self.training.is_due(now):
+            stored = self.features.history.read().where(F.col("created_timestamp") < now)
             try:
-                self.training.run(history, self.trials, self.rounds)
+                self.training.run(stored, self.trials, self.rounds, now=now)
             except UntrainableError as error:
                 log.warning("The model was not replaced: %s", error)

@@ -1,6 +1,7 @@
 """Training runs: tune, fit, publish and record."""
 
 import logging
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,18 +52,27 @@ class Training:
         self.runs = AppendTable(spark, f"{root}/runs", RUN)
         self.trials = AppendTable(spark, f"{root}/trials", record(record(run_id=STRING), tuning.TRIAL))
 
-    def run(self, history: DataFrame, trials: int = 4, rounds: int = 1, seed: int = 0) -> DataFrame:
+    def run(
+        self,
+        rows: DataFrame,
+        trials: int = 4,
+        rounds: int = 1,
+        seed: int = 0,
+        id_column: str = "feature_seq",
+        now: datetime | None = None,
+    ) -> DataFrame:
         """Search the parameters, publish the best model, and return the run's row.
 
         Each trial is fitted on all rows, so the best trial's model is the final one. A run that
-        fails is recorded so and raises its error, and the earlier model stays in use.
+        fails is recorded so and raises its error, and the earlier model stays in use. A replay
+        gives the time of the run as ``now``.
         """
+        trained_through = now or datetime.now(UTC)
         run_id = uuid4().hex
         with scratch_scope(self.spark):
             try:
-                search = tuning.search(TrainingSet.of(history), trials, rounds, seed)
+                search = tuning.search(TrainingSet.of(rows, id_column), trials, rounds, seed)
                 self.trials.append(search.trials.withColumn("run_id", F.lit(run_id)), run_id)
-                trained_through = F.timestamp_seconds(F.lit(_newest_second(history, "event_timestamp")))
                 version = self.registry.publish(search.best_model)
             except Exception as error:
                 self._record(self.spark.range(1), run_id, status=FAILED, error=str(error))
@@ -77,17 +87,12 @@ class Training:
             )
         return self.runs.read([run_id])
 
-    def is_due(self, history: DataFrame, interval_seconds: int = times.WEEK) -> bool:
-        """Whether history has moved on by the interval since the last successful run, or there is none."""
-        trained_through = _newest_second(self.runs.read(), "trained_through")
-        newest = _newest_second(history, "event_timestamp")
-        return newest is not None and (trained_through is None or newest - trained_through >= interval_seconds)
+    def is_due(self, now: datetime | None = None) -> bool:
+        """Whether no run has succeeded in the present week. The times that clients send play no part."""
+        this_week = times.week_start(F.lit(now or datetime.now(UTC)))
+        return self.runs.read().where(F.col("trained_through") >= this_week).isEmpty()
 
     def _record(self, row: DataFrame, run_id: str, **values: object) -> None:
         values = {"run_id": run_id, "finished_at": F.current_timestamp(), **values}
         missing = {name: F.lit(values.get(name)) for name in RUN.names if name not in row.columns}
         self.runs.append(row.withColumns(missing).coalesce(1), run_id)
-
-
-def _newest_second(rows: DataFrame, column: str) -> int | None:
-    return rows.agg(F.unix_seconds(F.max(column))).first()[0]

@@ -1,12 +1,18 @@
-"""Whole paths through the system, with the raw messages replayed in two deliveries."""
+"""Whole paths through the system, with stored traffic replayed in several deliveries."""
+
+from datetime import UTC, datetime
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions import times
 from clickmill.plans.systems import AnalyticsPath, FeaturePath, PredictionPath
 from clickmill.queries.features import STORED_VALUES
-from clickmill.runtime import work_folder
-from clickmill.schemas import LONG, MESSAGE, PAIR, STRING, record
+from clickmill.runtime import concurrently, work_folder
+from clickmill.schemas import MESSAGE, PAIR
 from clickmill.sources.datasets import read_table
 from clickmill.sources.tables import AppendTable
 from clickmill.streaming.replay import installments
@@ -31,8 +37,7 @@ def _replayed_analytics(spark: SparkSession, data_dir: str) -> AnalyticsPath:
 def raw_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take raw messages through validation, the lake and the warehouse; return the session view."""
     path = _replayed_analytics(spark, data_dir)
-    ledger = AppendTable(spark, f"{path.loader.root}/outcomes", record(outcome=STRING, count=LONG))
-    ledger.append(path.message_outcomes().groupBy("outcome").count())
+    path.record_outcomes()
     return path.loader.warehouse.user_session_summary()
 
 
@@ -52,26 +57,43 @@ def raw_to_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return path.online.read().select(*PAIR, F.col("feature_seq").alias("message_id"), *STORED_VALUES)
 
 
-def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system; return each request's probability, with the features and model that gave it.
+def _replayed_predictions(spark: SparkSession, data_dir: str, request_table: str) -> DataFrame:
+    """Replay messages, feature rows and requests on one clock, a week at a time.
 
-    The stores and the first model start from feature history. Messages and requests are then
-    delivered side by side, each in its own order of arrival. A request is answered from the online
-    store as it stands on delivery, and the model is replaced when events have moved on by a week.
+    All that arrived before the week of the first request is one delivery.
     """
-    work = work_folder(spark, "system")
-    requests = read_table(spark, data_dir, "prediction_requests")
-    message_inbox = AppendTable(spark, f"{work}/messages", MESSAGE)
-    request_inbox = AppendTable(spark, f"{work}/requests", requests.schema)
-    path = PredictionPath(message_inbox.stream(), request_inbox.stream(), work)
-    path.start_from(read_table(spark, data_dir, "feature_history"))
-    deliveries = {
-        message_inbox: _message_deliveries(spark, data_dir),
-        request_inbox: installments(requests, F.col("request_id"), _DELIVERIES),
+    arrivals = {"raw_messages": "received_at", "feature_history": "created_timestamp", request_table: "requested_at"}
+    tables = {name: read_table(spark, data_dir, name) for name in arrivals}
+    first_week = tables[request_table].agg(F.unix_seconds(times.week_start(F.min("requested_at")))).first()[0] or 0
+    weeks = {
+        name: F.greatest(F.unix_seconds(times.week_start(arrival)), F.lit(first_week - times.WEEK))
+        for name, arrival in arrivals.items()
     }
-    while any(deliveries.values()):
-        for inbox, waiting in deliveries.items():
-            if waiting:
-                inbox.append(waiting.pop(0))
+    traffic = reduce(DataFrame.union, (rows.select(weeks[name], F.lit(name)) for name, rows in tables.items()))
+
+    work = work_folder(spark, "system")
+    messages = AppendTable(spark, f"{work}/messages", MESSAGE)
+    requests = AppendTable(spark, f"{work}/requests", tables[request_table].schema)
+    path = PredictionPath(messages.stream(), requests.stream(), work, replayed=True)
+    deliver = dict(zip(arrivals, (messages.append, path.features.add_history, requests.append)))
+    for week, busy in groupby(sorted(traffic.distinct().collect()), itemgetter(0)):
+        if week >= first_week:
+            path.retrain_if_due(datetime.fromtimestamp(week, UTC))
+        parts = (partial(deliver[name], tables[name].where(weeks[name] == week), f"week-{week}") for _, name in busy)
+        concurrently(spark, *parts)
         path.catch_up()
     return path.predictions.read()
+
+
+def raw_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole system; return each request's probability, with the features and model that gave it.
+
+    A request sees only the feature rows that were stored by its time, and the model of the Sunday before it,
+    which was trained on the rows stored until then. Before the first model the probability is null.
+    """
+    return _replayed_predictions(spark, data_dir, "prediction_requests")
+
+
+def live_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``raw_to_predictions``, for the requests that arrive among the raw messages and are served from them."""
+    return _replayed_predictions(spark, data_dir, "live_requests")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators import features, lookups
+from clickmill.operators import drift, features, lookups
 from clickmill.runtime import concurrently, work_folder
 from clickmill.schemas import EVENT_IDENTITY, FEATURE_ROW, FEATURE_VALUES, PAIR
 from clickmill.sources.datasets import read_table, stream_table
@@ -15,8 +15,9 @@ from clickmill.stores.features import FeatureHistory, OnlineStore, due_runs
 from clickmill.streaming import sessions
 from clickmill.streaming.changes import REFUSED_ROW, features_from_changes
 from clickmill.streaming.features import store_features
-from clickmill.streaming.replay import cut_points, replay, split_at
-from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups
+from clickmill.streaming.outcomes import OutcomeStore, track_outcomes
+from clickmill.streaming.replay import replay, side_by_side
+from clickmill.streaming.serving import LOOKUP_ANSWER, replay_lookups
 
 STORED_VALUES = ("event_timestamp", "user_session", *FEATURE_VALUES.names)
 
@@ -110,18 +111,28 @@ def stream_live_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of requests from an online store that a stream of features is updating."""
     work = work_folder(spark, "lookups")
     requests, history = _requests_and_history(spark, data_dir)
-    request_inbox = AppendTable(spark, f"{work}/requests", requests.schema)
-    feature_inbox = AppendTable(spark, f"{work}/features", history.schema)
     answers = AppendTable(spark, f"{work}/answers", LOOKUP_ANSWER)
-    stores = FeatureHistory(spark, f"{work}/history"), OnlineStore(spark, f"{work}/online")
-    job = answer_lookups(feature_inbox.stream(), request_inbox.stream(), *stores, answers)
+    replay_lookups(history, requests, work, answers.append)
+    return answers.read()
 
-    requested, created = F.unix_micros("requested_at"), F.unix_micros("created_timestamp")
-    moments = cut_points(requests, requested)
-    for asked, stored in zip(split_at(requests, requested, moments), split_at(history, created, moments)):
-        concurrently(spark, partial(request_inbox.append, asked), partial(feature_inbox.append, stored))
+
+def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each request with whether its user bought the product within a day, as both streams come in."""
+    work = work_folder(spark, "outcomes")
+    requests, messages = read_table(spark, data_dir, "live_requests"), read_table(spark, data_dir, "raw_messages")
+    request_inbox = AppendTable(spark, f"{work}/requests", requests.schema)
+    message_inbox = AppendTable(spark, f"{work}/messages", messages.schema)
+    store = OutcomeStore(spark, f"{work}/store")
+    job = track_outcomes(request_inbox.stream(), message_inbox.stream(), store)
+    for asked, sent in side_by_side((requests, "requested_at"), (messages, "received_at")):
+        concurrently(spark, partial(request_inbox.append, asked), partial(message_inbox.append, sent))
         job.drain(f"{work}/checkpoint")
-    return answers.read()
+    return store.outcomes.read().select("request_id", "is_purchased", "message_id", "purchased_at")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, week by week, how far each feature has moved from the history stored before that week."""
+    return drift.feature_drift(read_table(spark, data_dir, "feature_history"))
 
 
 def stream_late_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

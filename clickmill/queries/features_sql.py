@@ -10,7 +10,7 @@ from clickmill.queries.shared_sql import (
     timed,
     utc,
 )
-from clickmill.queries.validation_sql import DECODED_MESSAGES
+from clickmill.queries.validation_sql import DECODED_MESSAGES, VALID_PAYLOADS
 
 _HISTORY = f"""(
     SELECT * REPLACE ({utc("event_timestamp")} AS event_timestamp, {utc("created_timestamp")} AS created_timestamp)
@@ -107,3 +107,39 @@ SELECT user_session, min(event_timestamp) AS first_seen, max(event_timestamp) AS
 FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_session ORDER BY event_timestamp) AS stretch
       FROM gaps)
 GROUP BY user_session, stretch"""
+
+REQUEST_OUTCOMES = f"""
+SELECT request_id, (message_id IS NOT NULL)::INT AS is_purchased, message_id, event_timestamp AS purchased_at
+FROM (SELECT * REPLACE ({utc("requested_at")} AS requested_at) FROM live_requests) r
+LEFT JOIN (FROM {timed(VALID_PAYLOADS)} WHERE event_type = 'purchase') p
+    ON r.user_id = p.user_id AND r.product_id = p.product_id
+        AND event_timestamp > requested_at AND event_timestamp <= requested_at + INTERVAL 24 HOURS
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY event_timestamp, message_id) = 1"""
+
+
+def _drift(name: str, numeric: bool) -> str:
+    change = "count(*) FILTER (is_new) / any_value(week_rows) - count(*) FILTER (NOT is_new) / any_value(baseline_rows)"
+    return f"""
+    SELECT week_start, '{name}' AS feature_name, week_rows, baseline_rows,
+        {"max(abs(to_value))" if numeric else "sum(abs(change)) / 2"} AS distance,
+        {"NULL" if numeric else "sum(unseen)"}::BIGINT AS unseen_rows
+    FROM (
+        SELECT week_start, week_rows, baseline_rows, {change} AS change,
+            sum({change}) OVER (PARTITION BY week_start ORDER BY {name}) AS to_value,
+            CASE WHEN bool_and(is_new) THEN count({name}) ELSE 0 END AS unseen
+        FROM sides GROUP BY week_start, week_rows, baseline_rows, {name})
+    GROUP BY week_start, week_rows, baseline_rows"""
+
+
+_IS_NUMERIC = dict.fromkeys(["brand", "event_weekday", "category_code_level1", "category_code_level2"], False)
+_IS_NUMERIC |= {"price": True, "activity_count": True}
+DRIFT_PER_WEEK = f"""
+WITH dated AS (
+        SELECT *, date_trunc('week', {utc("created_timestamp")} + INTERVAL 1 DAY) - INTERVAL 1 DAY AS stored_in
+        FROM feature_history),
+    sides AS (
+        SELECT *, stored_in = week_start AS is_new, count(*) FILTER (is_new) OVER week AS week_rows,
+            count(*) FILTER (NOT is_new) OVER week AS baseline_rows
+        FROM (SELECT DISTINCT stored_in AS week_start FROM dated) JOIN dated ON stored_in <= week_start
+        WINDOW week AS (PARTITION BY week_start) QUALIFY baseline_rows > 0)
+{" UNION ALL ".join(_drift(name, numeric) for name, numeric in _IS_NUMERIC.items())}"""

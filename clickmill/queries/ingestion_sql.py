@@ -1,6 +1,6 @@
 """What the queries of ``ingestion`` return, in DuckDB SQL."""
 
-from clickmill.queries.shared_sql import EVENT_COLUMNS, KNOWN_PRICE, instant, utc
+from clickmill.queries.shared_sql import EVENT_COLUMNS, KNOWN_PRICE, instant, json_event, json_or_null, json_text, utc
 
 # Each data line with nine fields, as the list ``f`` of their unquoted texts.
 _NINE_FIELDS = f"""(
@@ -19,6 +19,11 @@ def _decimal(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
+def _micros_or_instant(text: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({text}, '\d+') AND TRY_CAST({text} AS BIGINT) < 253402300800000000
+        THEN make_timestamp(TRY_CAST({text} AS BIGINT)) ELSE {instant(text)} END"""
+
+
 TYPED_EXPORT_LINES = f"""
 SELECT {EVENT_COLUMNS} FROM (
     SELECT f, f[1] AS event_time, f[2] AS event_type, {_whole("f[3]")} AS product_id,
@@ -31,8 +36,7 @@ WHERE (f[3] IS NULL OR product_id IS NOT NULL) AND (f[4] IS NULL OR category_id
 NORMALIZED_EXPORT_LINES = rf"""
 SELECT * REPLACE (CASE WHEN price < 0 THEN 0 ELSE price END AS price) FROM (
     SELECT line_id,
-        CASE WHEN regexp_full_match(f[1], '\d+') AND TRY_CAST(f[1] AS BIGINT) < 253402300800000000
-            THEN make_timestamp(TRY_CAST(f[1] AS BIGINT)) ELSE {instant("f[1]")} END AS event_timestamp,
+        {_micros_or_instant("f[1]")} AS event_timestamp,
         f[2] AS event_type, {_whole("trim(f[3], ' ')")} AS product_id, {_whole("trim(f[4], ' ')")} AS category_id,
         f[5] AS category_code, f[6] AS brand, {_decimal("trim(f[7], ' ')")} AS price,
         {_whole("trim(f[8], ' ')")} AS user_id, f[9] AS user_session
@@ -46,6 +50,9 @@ NEW_ROWS_OF_CHANGES = """
 SELECT change_seq, after_row.* FROM change_records
 WHERE source_table = 'public.events' AND op IN ('c', 'r', 'u') AND after_row IS NOT NULL"""
 
+NEW_ROWS_AS_PUBLISHED = f"""
+SELECT * REPLACE (CASE WHEN isfinite(price) THEN price END AS price) FROM ({NEW_ROWS_OF_CHANGES})"""
+
 TABLE_AFTER_CHANGES = """
 SELECT after_row.*, change_seq FROM (
     SELECT *, CASE WHEN op = 'd' THEN before_row.event_time ELSE after_row.event_time END AS row_key
@@ -53,3 +60,46 @@ SELECT after_row.*, change_seq FROM (
     WHERE source_table = 'public.events' AND op IN ('c', 'r', 'u', 'd') AND row_key IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY change_seq DESC) = 1)
 WHERE op <> 'd'"""
+
+FIRST_FIT_ROW_PER_INSTANT = f"""
+SELECT {_micros_or_instant("event_time")} AS event_timestamp, ingest_seq, event_type, product_id, category_id,
+    category_code, brand, CASE WHEN price < 0 THEN 0 ELSE {KNOWN_PRICE} END AS price, user_id, user_session
+FROM shop_events
+WHERE event_timestamp IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL AND user_id IS NOT NULL
+    AND coalesce(length(event_type), 0) <= 50
+    AND coalesce(greatest(length(category_code), length(brand), length(user_session)), 0) <= 255
+QUALIFY row_number() OVER (PARTITION BY event_timestamp ORDER BY ingest_seq) = 1"""
+
+TIMES_AS_TEXT = f"""
+SELECT source_table, row_id, time_column, moment::VARCHAR AS event_timestamp, moment::DATE::VARCHAR AS event_date,
+    hour(moment)::INT AS event_hour, dayname(moment) AS day_of_week,
+    CASE WHEN user_session IS NOT NULL THEN min(moment) OVER session END::VARCHAR AS session_start,
+    CASE WHEN user_session IS NOT NULL THEN max(moment) OVER session END::VARCHAR AS session_end
+FROM (
+    SELECT 'shop_events' AS source_table, ingest_seq AS row_id, 'event_time' AS time_column, user_session,
+        date_trunc('second', {instant("event_time")}) AS moment FROM shop_events
+    UNION ALL
+    SELECT 'feature_history', feature_seq, 'event_timestamp', user_session,
+        date_trunc('second', {utc("event_timestamp")}) FROM feature_history)
+WINDOW session AS (PARTITION BY source_table, user_session)"""
+
+KIND_OF_CHANGE_MESSAGES = f"""
+WITH contents AS (
+        SELECT message_id, body, CASE WHEN json_type(document) = 'OBJECT' AND 'payload' IN json_keys(document)
+            THEN coalesce(json_extract(document, '$.payload'), 'null') ELSE document END AS content
+        FROM (SELECT *, {json_or_null("body")} AS document FROM change_messages)),
+    changes AS (
+        SELECT message_id, op, source_table, change_seq, {json_event("image")} FROM (
+            SELECT message_id, {json_text("content", "$.op")} AS op,
+                {json_text("content", "$.source.schema")} || '.' || {json_text("content", "$.source.table")}
+                    AS source_table,
+                CASE WHEN json_type(content, '$.source.lsn') IN ('BIGINT', 'UBIGINT')
+                    THEN TRY_CAST(content ->> '$.source.lsn' AS BIGINT) END AS change_seq,
+                json_extract(content, CASE op WHEN 'd' THEN '$.before' ELSE '$.after' END) AS image
+            FROM contents)
+        WHERE op IN ('c', 'r', 'u', 'd') AND source_table IS NOT NULL AND change_seq IS NOT NULL
+            AND json_type(image) = 'OBJECT')
+SELECT message_id, CASE WHEN op IS NOT NULL THEN 'change'
+        WHEN body IS NULL OR json_type(content) = 'NULL' THEN 'tombstone' ELSE 'unreadable' END AS kind,
+    op, source_table, change_seq, {EVENT_COLUMNS}
+FROM contents LEFT JOIN changes USING (message_id)"""

@@ -18,7 +18,8 @@ _LINES = rf"""(
             THEN json_extract(document, '$[*]') END AS records
     FROM (SELECT *, {json_or_null("line")} AS document FROM (
         SELECT object_key, modified_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_number
-        FROM (SELECT *, string_split(body, chr(10)) AS lines FROM lake_objects))))"""
+        FROM (SELECT *, string_split(regexp_replace(body, '^' || chr(65279), ''), chr(10)) AS lines
+              FROM lake_objects))))"""
 
 _RECORDS = f"""(
     SELECT object_key, modified_at, line_number, place, {json_event("event")},
@@ -63,3 +64,13 @@ FROM {_RECORDS} WHERE {HAS_REQUIRED_FIELDS}"""
 
 _FILE_ORDER = "modified_at, object_key, line_number, place"
 CATEGORY_VIEW_OF_LAKE = category_view(kept(_RECORDS, _FILE_ORDER), _FILE_ORDER)
+
+_FOLDER = "regexp_extract(object_key, '(?s)(.*)/', 1) AS folder"
+CONTENT_PER_FOLDER = rf"""
+SELECT folder, source_files, coalesce(bad_lines, 0) AS bad_lines, coalesce(record_count, 0) AS record_count,
+    coalesce(unique_users, 0) AS unique_users, coalesce(ceil(record_count / 100000), 0)::BIGINT AS compacted_files
+FROM (SELECT {_FOLDER}, count(*) AS source_files FROM lake_objects GROUP BY ALL)
+LEFT JOIN (SELECT {_FOLDER}, count(*) AS bad_lines FROM {_LINES}
+           WHERE records IS NULL AND regexp_matches(line, '\S') GROUP BY ALL) USING (folder)
+LEFT JOIN (SELECT {_FOLDER}, count(*) AS record_count, count(DISTINCT user_id) AS unique_users
+           FROM {_RECORDS} GROUP BY ALL) USING (folder)"""

@@ -1,5 +1,6 @@
 """Training the purchase classifier, measuring it, and scoring with it."""
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from clickmill.ml.registry import ModelRegistry
 from clickmill.operators import lookups
 from clickmill.plans import serving
 from clickmill.plans.training import UNTUNED, Training, fit_and_publish
+from clickmill.queries.warehouse import warehouse_training_view
 from clickmill.runtime import materialize, work_folder
 from clickmill.schemas import DOUBLE, INT, LONG, PAIR, STRING, record
 from clickmill.sources.datasets import read_table
 from clickmill.sources.tables import AppendTable, empty
-from clickmill.streaming.replay import replay
-from clickmill.streaming.serving import answer_predictions
+from clickmill.streaming.serving import replay_lookups
 
 CURVE_ROUNDS = 20
 
@@ -96,6 +97,15 @@ def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_counts(training.registry.score(history, "feature_seq")).withColumns(recorded)
 
 
+def warehouse_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and fit on the warehouse's training view; score the view's rows with the saved model."""
+    view = materialize(warehouse_training_view(spark, data_dir))
+    training = Training(spark, work_folder(spark, "models"))
+    with suppress(UntrainableError):
+        training.run(view, id_column="ingest_seq")
+    return training.registry.score(view, "ingest_seq").select("ingest_seq", LABEL, "probability")
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on 70% of the sessions, score all rows, and store the metrics of each side beside the model."""
     history = _history(spark, data_dir).withColumn("side", encoding.split_side())
@@ -140,7 +150,9 @@ def stream_predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     history = _history(spark, data_dir)
     registry = _registry_fitted_on(history)
     predictions = AppendTable(spark, f"{work}/predictions", serving.PREDICTION)
-    look_up = partial(lookups.as_served, history=history)
-    requests = read_table(spark, data_dir, "prediction_requests")
-    replay(requests, "request_id", work, lambda stream: answer_predictions(stream, look_up, registry, predictions))
+
+    def score(answered: DataFrame, batch: str) -> None:
+        predictions.append(registry.score(answered, "request_id"), batch)
+
+    replay_lookups(history, read_table(spark, data_dir, "prediction_requests"), work, score)
     return predictions.read().select("request_id", "feature_seq", "probability")

@@ -86,12 +86,12 @@ FROM (SELECT *, min(sampled_at) FILTER (gauge_value <= 0.1::DOUBLE)
 WHERE gauge_value > 0.1::DOUBLE GROUP BY host_name, resolved_at"""
 
 _SYSLOG_LINE = (
-    r"(?s)^<\d+>\d+ (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d+)?(?:[Zz]|([+-])(\d\d)(?::?(\d\d))?)?"
+    r"(?s)^<\d+>\d+ (\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)(\.\d+)?(?:[Zz]|([+-])([01]\d|2[0-3]):?([0-5]\d)?)?"
     r" (\S+) (\S+) \d+ - -(.*)"
 )
 LOG_ENTRIES = f"""
 SELECT line_id,
-    CASE WHEN clock[12:13] < '24' AND clock[1:4] > '0000' AND minutes < '60' AND shift <= 18 * 60
+    CASE WHEN clock[12:13] < '24' AND clock[1:4] > '0000' AND shift <= 18 * 60
         THEN TRY_CAST(clock || fraction[1:7] AS TIMESTAMP)
             - to_minutes(CASE WHEN sign = '-' THEN -shift ELSE shift END) END AS logged_at,
     nullif(id, '') AS container_id, nullif(name, '') AS container_name,

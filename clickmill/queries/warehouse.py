@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions import times
-from clickmill.operators import features, refine, star
+from clickmill.operators import refine, star
 from clickmill.operators.keyed import lookup_join
 from clickmill.runtime import concurrently, materialize, work_folder
 from clickmill.schemas import CATEGORY_LEVELS, DIM_PRODUCT, STRING, record
@@ -105,23 +105,20 @@ def _stored(events: DataFrame, *dimensions: Callable[[DataFrame], DataFrame]) ->
     return concurrently(events.sparkSession, *(partial(materialize, build(events)) for build in dimensions))
 
 
-def _wide_facts(events: DataFrame) -> DataFrame:
-    """The star join of the kept events with the dimensions that they give."""
-    events = materialize(refine.kept_events(events).drop("received_at", "event_time"))
-    dimensions = _stored(events, star.product_dimension, star.category_dimension, star.date_dimension)
-    facts = star.fact_rows(refine.silver_events(events))
-    return star.star_join(facts, *dimensions)
-
-
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table for analysts: every fact with its product, category and date attributes."""
+    events = materialize(refine.kept_events(_events(spark, data_dir)).drop("received_at", "event_time"))
+    dimensions = _stored(events, star.product_dimension, star.category_dimension, star.date_dimension)
+    facts = events.drop("brand", "price", "category_code").withColumn("event_date", times.utc_date("event_timestamp"))
     own = ("ingest_seq", "event_timestamp", "day_of_week", "event_type", "user_id", "user_session")
-    return _wide_facts(_events(spark, data_dir)).select(*own, *DIM_PRODUCT.names, "category_id", *CATEGORY_LEVELS.names)
+    return star.star_join(facts, *dimensions).select(*own, *DIM_PRODUCT.names, "category_id", *CATEGORY_LEVELS.names)
 
 
 def warehouse_training_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's features and label from the star schema, for training without the feature store."""
-    return features.warehouse_features(_wide_facts(_events(spark, data_dir)))
+    """Load the events as one load; return the model's features and label from the stored star schema."""
+    warehouse = _new_warehouse(spark)
+    warehouse.load(materialize(refine.silver_events(materialize(refine.kept_events(_events(spark, data_dir))))))
+    return warehouse.training_view()
 
 
 def user_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

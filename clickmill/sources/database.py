@@ -9,7 +9,7 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, NumericType, StructField, StructType
 
 from clickmill.functions.events import finite
 from clickmill.runtime import materialize, scratch_scope, work_folder
@@ -42,7 +42,7 @@ def configured_url(spark: SparkSession) -> str:
 
 
 class DatabaseTable:
-    """A table with a BIGINT primary key, read and written over ``connections`` at once.
+    """A table with a whole number or a timestamp as its primary key, read and written over ``connections`` at once.
 
     Timestamps are stored as microseconds since 1970, because JDBC passes them through the local
     time zone, which loses an hour a year to daylight saving. NaN and infinities are stored as null.
@@ -85,6 +85,7 @@ class DatabaseTable:
         next attempt then starts from what is stored, so no row is lost or doubled.
         """
         self.create_if_absent()
+        rows = self._as_stored(rows)
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
         if low is None:
             return
@@ -96,10 +97,17 @@ class DatabaseTable:
                     raise
                 log.warning("Attempt %d to append to %s failed", attempt, self.name, exc_info=True)
 
+    def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """``append``, under the name that a table folder has for it. ``keys`` must be the primary key."""
+        if list(keys) != [self.key]:
+            raise ValueError(f"The key of {self.name} is {self.key}")
+        self.append(rows)
+
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The table, or some columns of it, read in parallel ranges of the key."""
         stored = self._scan(self._key_range())
-        return stored.select(*(_restored(self.schema[name]) for name in columns or self.schema.names))
+        scanned = stored.select(*(columns or self.schema.names))
+        return scanned.select(*(_restored(self.schema[field.name], field.dataType) for field in scanned.schema))
 
     def _insert_absent(self, rows: DataFrame, low: int, high: int) -> None:
         overlap = self._key_range(low, high)
@@ -109,7 +117,7 @@ class DatabaseTable:
                 keys = self._scan(overlap).select(self.key).where(F.col(self.key).between(*overlap))
                 rows = rows.join(materialize(keys), self.key, "left_anti")
             # Each connection fills its own range of the key, in order, which keeps the index cheap to build.
-            shares = self._as_stored(rows).repartitionByRange(self.connections, self.key).sortWithinPartitions(self.key)
+            shares = rows.repartitionByRange(self.connections, self.key).sortWithinPartitions(self.key)
             shares.write.format("jdbc").options(**self._options, batchsize=ROWS_PER_INSERT).mode("append").save()
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -161,7 +169,8 @@ def _stored(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def _restored(field: StructField) -> Column:
-    if field.dataType == TIMESTAMP:
+def _restored(field: StructField, scanned: DataType) -> Column:
+    """A table that was created elsewhere may hold real timestamps, which need no conversion."""
+    if field.dataType == TIMESTAMP and isinstance(scanned, NumericType):
         return F.timestamp_micros(F.col(field.name).cast(LONG)).alias(field.name)
     return F.col(field.name).cast(field.dataType).alias(field.name)

@@ -16,6 +16,8 @@ from clickmill.schemas import (
 )
 from clickmill.sources import files
 
+_REQUEST = record(request_id=LONG, requested_at=TIMESTAMP, user_id=LONG, product_id=LONG, user_session=STRING)
+
 SCHEMAS = {
     "shop_events": record(record(ingest_seq=LONG, received_at=TIMESTAMP), EVENT),
     "dump_lines": record(line_id=LONG, file_name=STRING, line_text=STRING),
@@ -32,9 +34,7 @@ SCHEMAS = {
     ),
     "stored_products": DIM_PRODUCT,
     "feature_history": FEATURE_HISTORY,
-    "prediction_requests": record(
-        request_id=LONG, requested_at=TIMESTAMP, user_id=LONG, product_id=LONG, user_session=STRING
-    ),
+    "prediction_requests": _REQUEST,
     "trace_spans": record(
         span_id=STRING,
         trace_id=STRING,
@@ -58,6 +58,8 @@ SCHEMAS = {
         bucket_counts=ArrayType(DOUBLE),
     ),
     "container_lines": record(line_id=LONG, received_at=TIMESTAMP, line_text=STRING),
+    "live_requests": _REQUEST,
+    "change_messages": record(message_id=LONG, received_at=TIMESTAMP, body=STRING),
 }
 
 

@@ -1,17 +1,18 @@
 """Folder operations on any file system that Spark can reach.
 
 Output is drafted under a hidden name and renamed into place, so readers see all of it or none, and
-nothing is ever overwritten. Like Spark's streaming checkpoints, this needs atomic renames.
+nothing is ever overwritten. For one file that holds on any storage; a folder needs atomic renames.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
+from string import punctuation
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 # Options of file streams. By default Spark passes over a new file that is a week older than the newest.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -47,8 +48,8 @@ def uri(spark: SparkSession, path: str) -> str:
 
 
 def open_in_task(address: str) -> tuple[FileSystem, str]:
-    """The file system of an address from ``uri``, and the path in it, for tasks, which have no session."""
-    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+    """The file system of a URL-encoded address, and the path in it, for tasks, which have no session."""
+    return FileSystem.from_uri(quote(address, safe=punctuation).replace("s3a://", "s3://", 1))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -133,21 +134,17 @@ def write_once(spark: SparkSession, target: str, write: Callable[[str], object])
     return True
 
 
-def distribute_once(
-    spark: SparkSession, root: str, batch: str, writer: DataFrameWriter, place: Callable[[str, str], str]
-) -> None:
-    """Add a batch's files to folders under ``root`` that other batches share.
-
-    The rows are split by their ``folder`` column, and ``place(folder, file_name)`` gives each file's
-    path under ``root``. The whole batch is first committed to a hidden outbox, and its files are then
-    moved out. A repeated call finds the outbox and only moves what is left, so each row lands once.
-    """
-    outbox = f"{root}/_outbox/{batch}"
-    write_once(spark, outbox, writer.partitionBy("folder").save)
-    system, base = _locate(spark, root)
-    for folder in named_children(spark, outbox, "folder"):
-        for status in system.listStatus(base.suffix(f"/_outbox/{batch}/folder={folder}")):
-            source = status.getPath()
-            target = base.suffix(f"/{place(unquote(folder), source.getName())}")
-            system.mkdirs(target.getParent())
-            _rename(system, source, target)
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, whose folder is created if absent."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    _rename(system, _locate(spark, source)[1], location)
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all. Fails if it exists."""
+    if exists(spark, path):
+        raise FileExistsError(f"Another writer created {path}")
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+    write_text(spark, draft, text)
+    move(spark, draft, path)

@@ -3,15 +3,19 @@
 An append-only table is a folder of ``batch=NAME`` subfolders, which any Parquet reader can open.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.operators.keyed import fits_broadcast, prune_to_keys
+from clickmill.operators.keyed import estimated_bytes, fits_broadcast, prune_to_keys
+from clickmill.schemas import LONG, record
 from clickmill.sources import files
+from clickmill.sources.ledger import Ledger
+
+KEY_BUCKETS = 256
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -40,6 +44,10 @@ class AppendTable:
         """The names of the stored batches, in ascending order."""
         return files.named_children(self.spark, self.path, "batch")
 
+    def has(self, batch: str) -> bool:
+        """Whether the batch is stored."""
+        return files.exists(self.spark, self.folder(batch))
+
     def folder(self, batch: str) -> str:
         """Where a batch is stored."""
         return f"{self.path}/batch={batch}"
@@ -90,16 +98,26 @@ class AppendTable:
         return self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE).parquet(self.path)
 
 
+def key_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
+    """A partition number for a ``MergeTable``, by the hash of its keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
 class MergeTable:
     """A table that is updated by folding batches together with ``merge``.
 
     ``merge`` reduces the rows that share their ``keys`` (to the newest, say, or to their sums), and
     must give the same result however they are grouped into batches. An update costs only as much as
-    its batch. Reading folds the recent batches into the last snapshot, and a new snapshot is
-    written after every ``compact_after`` batches.
+    its batch. Reading folds the recent batches, fewer than ``compact_after``, into the snapshot.
+
+    The snapshot is split by ``partition``, a whole number that follows from the keys and must stay the
+    same for the table's life. Lookups read only their partitions, and compaction rewrites only touched ones.
     """
 
-    _COVERED = "_batches.txt"
+    # A batch this large goes into the snapshot at once, so that lookups need not scan it.
+    _LARGE_BATCH_BYTES = 64 << 20
+    # Partitions are not rewritten for changes that are this many times smaller.
+    _MAX_REWRITE_FACTOR = 16
 
     def __init__(
         self,
@@ -108,81 +126,110 @@ class MergeTable:
         schema: StructType,
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 256,
+        compact_after: int = 24,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = keys
         self.merge = merge
         self.compact_after = compact_after
+        self.partition = F.zeroifnull(key_bucket(keys) if partition is None else partition).cast("long")
         self.changes = AppendTable(spark, f"{path}/changes", schema)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self.snapshots = AppendTable(spark, f"{path}/snapshots", record(schema, part=LONG), ["part"])
+        self._ledger = Ledger(spark, f"{path}/ledger")
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge ``rows`` in atomically, unless ``batch`` has been merged before."""
+        batch = batch or uuid4().hex
+        if self._ledger.has(batch):
+            return
         self.changes.append(self.merge(conform(rows, self.schema)), batch)
-        _, recent = self._current(self.changes.batches())
-        if len(recent) >= self.compact_after:
+        recent = [*self._state()[1], batch]
+        self._ledger.add(batch, recent=recent)
+        is_large = files.size(self.spark, self.changes.folder(batch)) >= self._LARGE_BATCH_BYTES
+        if is_large or len(recent) >= self.compact_after:
             self.compact()
 
     def read(self) -> DataFrame:
         """The merged rows."""
-        return self._merge_all(*self._parts(self.changes.batches()))
+        parts, recent = self._state()
+        if parts:
+            return self._merge_all(self._snapshot(parts, parts), recent)
+        by_size = sorted(recent, key=lambda name: files.size(self.spark, self.changes.folder(name)))
+        return self._merge_all(self.changes.read(by_size[-1:]), by_size[:-1])
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
-        """At least the merged rows with the keys of ``wanted``. For a few keys, only those are merged."""
-        base, updates = self._parts(self.changes.batches())
-        if updates is None:
-            return prune_to_keys(base, wanted, self.keys)
-        return self._merged(prune_to_keys(base.unionByName(updates), wanted, self.keys))
+        """The merged rows with the keys of ``wanted``, perhaps among others. Join the result to ``wanted``."""
+        parts, recent = self._state()
+        rows = self.changes.read(recent)
+        if parts:
+            touched = self._partitions_of(wanted)
+            rows = self._snapshot(parts, touched).unionByName(rows.where(self.partition.isin(touched)))
+        rows = prune_to_keys(rows, wanted, self.keys)
+        return self._merged(rows) if bool(parts) + len(recent) > 1 else rows
 
     def compact(self) -> None:
-        """Fold the recent batches into a new snapshot. Open readers keep the files they have."""
-        batches = self.changes.batches()
-        snapshot, recent = self._current(batches)
-
-        def write(folder: str) -> None:
-            self._merge_all(*self._parts(batches)).write.parquet(folder)
-            files.write_text(self.spark, f"{folder}/{self._COVERED}", "\n".join(batches))
+        """Fold the recent batches into the snapshot, or while that is not worth it, into one batch.
 
-        if recent:
-            files.write_once(self.spark, self.snapshots.folder(f"{int(snapshot or 0) + 1:010d}"), write)
+        Open readers keep the files they have.
+        """
+        parts, recent = self._state()
+        if not recent:
+            return
+        name, updates = f"merged-{self._ledger.last()['number']:010d}", self.changes.read(recent)
+        touched = self._partitions_of(updates)
+        outdated = self._snapshot(parts, touched)
+        if estimated_bytes(outdated) > self._MAX_REWRITE_FACTOR * estimated_bytes(updates):
+            self.changes.append(self._merged(updates), name)
+            self._ledger.add(recent=[name])
+        else:
+            self.snapshots.append(self._merge_all(outdated, recent).withColumn("part", self.partition), name)
+            self._ledger.add(recent=[], parts=list((parts | dict.fromkeys(touched, name)).items()))
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
-        batches = self.changes.batches()
-        _, recent = self._current(batches)
-        covered = sorted(set(batches).difference(recent))
-        return [*map(self.snapshots.folder, self.snapshots.batches()[:-1]), *map(self.changes.folder, covered)]
-
-    def _current(self, batches: list[str]) -> tuple[str | None, list[str]]:
-        """The last snapshot, and those of the batches that it does not cover."""
-        snapshot = max(self.snapshots.batches(), default=None)
-        if snapshot is None:
-            return None, list(batches)
-        covered = set(files.read_text(self.spark, f"{self.snapshots.folder(snapshot)}/{self._COVERED}").splitlines())
-        return snapshot, [name for name in batches if name not in covered]
-
-    def _parts(self, batches: list[str]) -> tuple[DataFrame, DataFrame | None]:
-        """The snapshot, or else the largest batch, and the rows still to be merged into it, if any."""
-        snapshot, recent = self._current(batches)
-        if snapshot:
-            base = self.snapshots.read([snapshot])
-        else:
-            recent.sort(key=lambda name: files.size(self.spark, self.changes.folder(name)))
-            base, recent = self.changes.read(recent[-1:]), recent[:-1]
-        return base, self.changes.read(recent) if recent else None
+        merged = [name for name in self.changes.batches() if name.startswith("merged-") or self._ledger.has(name)]
+        parts, recent = self._state()
+        newest = f"merged-{self._ledger.last()['number']:010d}"
+        folders = [self.changes.folder(name) for name in merged if name not in (*recent, newest)]
+        for name in self.snapshots.batches():
+            stored = map(int, files.named_children(self.spark, self.snapshots.folder(name), "part"))
+            replaced = [self._part_folder(name, part) for part in stored if parts.get(part, "") > name]
+            folders += replaced if name in (*parts.values(), newest) else [self.snapshots.folder(name)]
+        return folders
+
+    def _state(self) -> tuple[dict[int, str], list[str]]:
+        """The snapshot that holds each partition, and the batches that are still to be folded in."""
+        entry = self._ledger.last()
+        return dict(entry.get("parts", [])), entry.get("recent", [])
+
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        keys = conform(rows, StructType([self.schema[key] for key in self.keys]))
+        return [part for (part,) in keys.select(self.partition).distinct().collect()]
+
+    def _part_folder(self, snapshot: str, part: int) -> str:
+        return f"{self.snapshots.folder(snapshot)}/part={part}"
+
+    def _snapshot(self, parts: dict[int, str], wanted: Collection[int]) -> DataFrame:
+        stored = [part for part in wanted if part in parts]
+        if not stored:
+            return empty(self.spark, self.schema)
+        reader = self.spark.read.schema(self.snapshots.schema).option("basePath", self.snapshots.path)
+        rows = reader.parquet(*(self._part_folder(parts[part], part) for part in stored))
+        return rows.where(F.col("part").isin(stored)).select(self.schema.names)
 
-    def _merge_all(self, base: DataFrame, updates: DataFrame | None) -> DataFrame:
+    def _merge_all(self, base: DataFrame, batches: Sequence[str]) -> DataFrame:
         """Where few rows update a large base, the base rows that they do not touch skip the shuffle."""
-        if updates is None:
+        if not batches:
             return base
-        key_hash = F.xxhash64(*self.keys)
+        updates, key_hash = self.changes.read(batches), F.xxhash64(*self.keys)
         touched = updates.select(key_hash.alias("_touched"))
         if fits_broadcast(base) or not fits_broadcast(touched):
             return self._merged(base.unionByName(updates))
         untouched, outdated = (
-            base.join(F.broadcast(touched), key_hash == F.col("_touched"), how) for how in ("left_anti", "left_semi")
+            base.join(F.broadcast(touched.distinct()), key_hash == F.col("_touched"), how)
+            for how in ("left_anti", "left_semi")
         )
         return untouched.unionByName(self._merged(outdated.unionByName(updates)))
 

@@ -5,19 +5,18 @@ job runs on either.
 """
 
 import logging
-import posixpath
 import re
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import parse_qsl, urlsplit
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.schemas import MESSAGE
+from clickmill.schemas import MESSAGE, STRING, record
 from clickmill.sources import files
-from clickmill.sources.tables import conform
+from clickmill.sources.committed import CommittedStream, CommittedTable, Stream
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +35,14 @@ class Topics(ABC):
         """Whether the topic has been created."""
 
     @abstractmethod
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str) -> Stream:
         """The messages of the topics as one stream."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Write each message, unkeyed, to the topic named in its ``topic`` column."""
 
-    def stream_existing(self, topics: Sequence[str]) -> DataFrame:
+    def stream_existing(self, topics: Sequence[str]) -> Stream:
         """One stream of those topics that exist. It is an error if none does."""
         found = [topic for topic in topics if self.exists(topic)]
         if not found:
@@ -54,49 +53,50 @@ class Topics(ABC):
 
 
 class FolderTopics(Topics):
-    """Topics as folders of Parquet files. Publishing a named batch again has no effect."""
+    """Topics as partitions of one table. A batch appears in all its topics at once, and only once per name."""
 
     _UNSAFE_IN_FOLDER = "[^A-Za-z0-9._-]"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.table = CommittedTable(spark, root, record(MESSAGE, folder=STRING), ["folder"])
 
     def exists(self, topic: str) -> bool:
         return files.exists(self.spark, f"{self.root}/{self._folder(topic)}")
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str) -> CommittedStream:
         """The messages of the topics, which are created if absent; of all topics if none is named."""
-        reader = self.spark.readStream.schema(MESSAGE).options(**files.EVERY_FILE)
-        return self._only(reader.parquet(self._pattern(topics)), topics)
+        self._create(map(self._folder, topics))
+        return self.table.stream().transform(self._only, topics)
 
     def read(self, *topics: str) -> DataFrame:
         """Like ``stream``, but as a table of what has been published so far."""
-        return self._only(self.spark.read.schema(MESSAGE).parquet(self._pattern(topics)), topics)
+        return self._only(self.table.read(), topics)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         folder = F.concat(F.lit("topic-"), F.regexp_replace("topic", self._UNSAFE_IN_FOLDER, "_"))
-        writer = conform(messages, MESSAGE).withColumn("folder", folder).write.format("parquet")
-        files.distribute_once(self.spark, self.root, batch or uuid4().hex, writer, posixpath.join)
-
-    def _folder(self, topic: str) -> str:
-        return "topic-" + re.sub(self._UNSAFE_IN_FOLDER, "_", topic)
+        written = self.table.append(messages.withColumn("folder", folder), batch)
+        self._create(files.named_children(self.spark, written, "folder"))
 
-    def _pattern(self, topics: Sequence[str]) -> str:
-        folders = sorted({self._folder(topic) for topic in topics})
+    def _create(self, folders: Iterable[str]) -> None:
         for folder in folders:
             files.make_folder(self.spark, f"{self.root}/{folder}")
-        return f"{self.root}/{{{','.join(folders) or 'topic-*'}}}"
 
-    @staticmethod
-    def _only(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
-        return messages.where(F.col("topic").isin(*topics)) if topics else messages
+    def _folder(self, topic: str) -> str:
+        return "topic-" + re.sub(self._UNSAFE_IN_FOLDER, "_", topic)
+
+    def _only(self, messages: DataFrame, topics: Sequence[str]) -> DataFrame:
+        if topics:
+            messages = messages.where(F.col("folder").isin(*map(self._folder, topics)) & F.col("topic").isin(*topics))
+        return messages.drop("folder")
 
 
 class KafkaTopics(Topics):
     """Topics on Kafka brokers. Needs Spark's Kafka connector, whose sink delivers at least once."""
 
-    _PARTITION_BITS = 16
+    _PARTITION_BITS = 14
+    _TOPIC_BITS = 8
 
     def __init__(self, spark: SparkSession, servers: str, **read_options: str):
         self.spark = spark
@@ -112,6 +112,8 @@ class KafkaTopics(Topics):
             admin.close()
 
     def stream(self, *topics: str) -> DataFrame:
+        if len({zlib.crc32(topic.encode()) % (1 << self._TOPIC_BITS) for topic in topics}) < len(set(topics)):
+            raise ValueError(f"Message ids cannot tell these topics apart; read them separately: {', '.join(topics)}")
         reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return self.as_messages(reader.options(subscribe=",".join(topics), **self.read_options).load())
 
@@ -121,9 +123,10 @@ class KafkaTopics(Topics):
 
     @classmethod
     def as_messages(cls, records: DataFrame) -> DataFrame:
-        """Kafka records as messages, with ids that are unique in a topic and rise in a partition."""
+        """Kafka records as messages. An id is made of offset, topic and partition, and so rises in a partition."""
+        place = F.shiftleft("offset", cls._TOPIC_BITS) + F.crc32("topic") % (1 << cls._TOPIC_BITS)
         return records.select(
-            (F.shiftleft("offset", cls._PARTITION_BITS) + F.col("partition")).alias("message_id"),
+            (F.shiftleft(place, cls._PARTITION_BITS) + F.col("partition")).alias("message_id"),
             "topic",
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("body"),

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from clickmill.functions import times
 from clickmill.operators import lookups
 from clickmill.operators.features import derive_features
-from clickmill.operators.keyed import first_per_key
+from clickmill.operators.keyed import first_per_key, prune_to_keys
+from clickmill.runtime import materialize
 from clickmill.schemas import BOOLEAN, DATE, FEATURE_HISTORY, PAIR, TIMESTAMP, record
 from clickmill.sources import files
+from clickmill.sources.ledger import Ledger
 from clickmill.sources.tables import AppendTable, MergeTable
 
 ONLINE_ROW = record(FEATURE_HISTORY, streamed=BOOLEAN, materialized_at=TIMESTAMP)
@@ -35,14 +39,37 @@ def due_runs(history: DataFrame) -> tuple[datetime, datetime] | None:
 
 
 class FeatureHistory:
-    """The offline store: every feature row, partitioned by the day of its event."""
+    """The offline store: every feature row, partitioned by the day of its event.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, record(FEATURE_HISTORY, event_date=DATE), ["event_date"])
+    Every ``pack_after`` small batches are copied into one pack, and as many packs into a larger one, so that
+    ``read`` opens few folders however long a stream has run. Packs are hidden from plain Parquet readers.
+    """
+
+    # Larger batches and packs are efficient to read as they are.
+    _SMALL_BYTES = 256 << 20
+
+    def __init__(self, spark: SparkSession, path: str, pack_after: int = 32):
+        schema = record(FEATURE_HISTORY, event_date=DATE)
+        self.spark = spark
+        self.pack_after = pack_after
+        self.table = AppendTable(spark, path, schema, ["event_date"])
+        self.packs = AppendTable(spark, f"{path}/_packs", schema, ["event_date"])
+        self._ledger = Ledger(spark, f"{path}/_ledger")
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether a store has been written at the path."""
+        return files.exists(spark, f"{path}/_ledger")
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Store history rows atomically, once per ``batch``."""
+        batch = batch or uuid4().hex
+        if self._ledger.has(batch):
+            return
         self.table.append(rows.withColumn("event_date", times.utc_date("event_timestamp")), batch)
+        levels = self._levels()
+        self._ledger.add(batch, levels=[list(dict.fromkeys([*levels[0], batch])), *levels[1:]])
+        self._pack()
 
     def backfill(self, events: DataFrame, name: str = "backfill") -> None:
         """Append the features of a whole event table. Repeating a backfill's ``name`` does nothing."""
@@ -50,7 +77,29 @@ class FeatureHistory:
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches; by default, all of history."""
-        return self.table.read(batches)
+        if batches is not None:
+            return self.table.read(batches)
+        (unpacked, *packed), entry = self._levels(), self._ledger.last()
+        packs = [name for level in packed for name in level] + entry.get("large_packs", [])
+        rows = self.table.read(unpacked + entry.get("large_batches", []))
+        return rows.unionByName(self.packs.read(packs)) if packs else rows
+
+    def _levels(self) -> list[list[str]]:
+        """The batches that wait to be packed, then the packs of batches that do, and so on."""
+        return self._ledger.last().get("levels") or [self.table.batches()]
+
+    def _pack(self, level: int = 0) -> None:
+        levels = [*self._levels(), []][: max(level + 2, len(self._levels()))]
+        if len(levels[level]) < self.pack_after:
+            return
+        source, settled = (self.packs, "large_packs") if level else (self.table, "large_batches")
+        small = [name for name in levels[level] if files.size(self.spark, source.folder(name)) < self._SMALL_BYTES]
+        large = self._ledger.last().get(settled, []) + [name for name in levels[level] if name not in small]
+        pack = f"pack-{self._ledger.last()['number']:010d}"
+        self.packs.append(source.read(small), pack)
+        levels[level : level + 2] = [], [*levels[level + 1], pack]
+        self._ledger.add(levels=levels, **{settled: large})
+        self._pack(level + 1)
 
 
 class OnlineStore:
@@ -78,13 +127,29 @@ class OnlineStore:
         return self.table.read()
 
     def rows_for(self, requests: DataFrame) -> DataFrame:
-        """At least the rows of the requested pairs. For a small batch the store is not shuffled."""
+        """At least the rows of the requested pairs. Only their partitions of the store are read."""
         return self.table.read_for(requests)
 
     def look_up(self, requests: DataFrame) -> DataFrame:
         """Add its pair's features to each request."""
         return lookups.online_lookup(requests, self.rows_for(requests))
 
+    def look_up_as_served(
+        self, requests: DataFrame, history: FeatureHistory, unmerged: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the features that were stored when each request came, counting ``unmerged`` history rows as stored.
+
+        History is read only for the pairs whose row in the store came after one of their requests.
+        """
+        first_requests = requests.groupBy(*PAIR).agg(F.min("requested_at").alias("first_request"))
+        held = materialize(self.rows_for(requests).join(first_requests, list(PAIR)))
+        overtaken = held.where(F.col("created_timestamp") > F.col("first_request"))
+        parts = [held] if unmerged is None else [held, unmerged]
+        if not overtaken.isEmpty():
+            parts.append(prune_to_keys(history.read(), overtaken, PAIR).join(overtaken, list(PAIR), "left_semi"))
+        known = reduce(DataFrame.union, (part.select(FEATURE_HISTORY.names) for part in parts))
+        return lookups.as_served(requests, known)
+
     def materialized_through(self) -> datetime | None:
         """The hour of the last finished run of ``materialize``."""
         finished = files.named_children(self.spark, self._runs, "through")

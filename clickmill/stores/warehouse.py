@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schemas
-from clickmill.operators import refine, star
-from clickmill.operators.keyed import first_per_key
+from clickmill.functions import times
+from clickmill.operators import features, refine, star
+from clickmill.operators.keyed import first_per_key, lookup_join
 from clickmill.operators.running import with_serial
 from clickmill.runtime import concurrently, materialize, scratch_scope
 from clickmill.sources.tables import AppendTable
 
+_EVENT_COLUMNS = ("ingest_seq", *schemas.EVENT_FIELDS, "event_timestamp", "event_date")
+
 
 class Warehouse:
     """Four dimensions and the facts, created if absent. It takes one load at a time."""
@@ -25,23 +28,38 @@ class Warehouse:
         self.facts = AppendTable(spark, f"{root}/fact_events", schemas.STORED_FACT, partition_by=["event_date"])
 
     def load(self, silver: DataFrame) -> None:
-        """Store the silver events that are not facts yet, and their unseen dimension keys.
+        """Store the silver events, which are distinct, that are not facts yet, and their unseen dimension keys.
 
         Dimensions go first, so a stored fact never lacks one, and each table takes only what it
         lacks, so running a load again completes it or changes nothing.
         """
         with scratch_scope(self.spark):
-            self._store(silver, star.ARRIVAL, dated=silver)
+            events = silver.select(*_EVENT_COLUMNS, "events_in_session")
+            new = self.facts.absent(events, schemas.EVENT_IDENTITY, within=events)
+            self._store(events if new is events else materialize(new), star.ARRIVAL)
 
     def load_hours(self, events: DataFrame) -> None:
         """Load whole hours of received events, with the result of loading them one after another.
 
-        All hours go through one plan, so catching up on a month costs no more jobs than one hour.
+        All hours go through one plan, so catching up on a month costs no more jobs than one hour. Whole rows are
+        shuffled by identity once. The sessions of each hour are counted apart, from just the columns they need.
         """
         with scratch_scope(self.spark):
-            hourly = ["load_hour"]
-            kept = materialize(refine.kept_events(refine.with_load_hour(events).drop("received_at"), hourly))
-            self._store(refine.silver_events(kept, hourly), [*hourly, *star.ARRIVAL], refine.with_attributes(kept))
+            order, session = ["load_hour", *star.ARRIVAL], ["user_session", "load_hour"]
+            hourly = refine.with_load_hour(events)
+            dated = refine.accepted(hourly).withColumn("event_date", times.utc_date("event_timestamp"))
+            first = first_per_key(dated.select(*_EVENT_COLUMNS, "load_hour"), schemas.EVENT_IDENTITY, *order)
+            sessions = refine.kept_events(hourly, ["load_hour"]).groupBy(session)
+            new, sizes = concurrently(
+                self.spark,
+                lambda: materialize(self.facts.absent(first, schemas.EVENT_IDENTITY, within=dated)),
+                lambda: materialize(sessions.agg(F.count("*").alias("events_in_session"))),
+            )
+            self._store(new, order, lookup_join(new, sizes, session, "ingest_seq", row_count="events_in_session"))
+
+    def training_view(self) -> DataFrame:
+        """The model's features and label for each complete fact, by ``ingest_seq``."""
+        return features.warehouse_features(self.star_join())
 
     def user_session_summary(self) -> DataFrame:
         """The session view over all loads."""
@@ -63,7 +81,7 @@ class Warehouse:
         return star.foreign_key_violations(facts, {table.schema.names[0]: table.read() for table in dimensions})
 
     def register_views(self) -> None:
-        """Offer the tables and both views, as they stand now, to this session's SQL."""
+        """Offer the tables and views, as they stand now, to this session's SQL."""
         views = {
             "fact_events": self.facts.read(),
             "dim_user": self.users.read(),
@@ -72,16 +90,13 @@ class Warehouse:
             "dim_date": self.dates.read(),
             "vw_user_session_summary": self.user_session_summary(),
             "vw_category_performance": self.category_performance(),
+            "vw_purchase_training": self.training_view(),
         }
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
 
-    def _store(self, silver: DataFrame, order: Sequence[str], dated: DataFrame) -> None:
-        """An event's identity fixes its date, so only the facts of the dates in ``dated`` are read."""
-        attributes = ["brand", "price", "category_code"]
-        events = silver.select(*dict.fromkeys([*schemas.FACT.names, *schemas.EVENT_IDENTITY, *attributes, *order]))
-        distinct = first_per_key(events, schemas.EVENT_IDENTITY, *order)
-        new = materialize(self.facts.absent(distinct, schemas.EVENT_IDENTITY, within=dated))
+    def _store(self, new: DataFrame, order: Sequence[str], facts: DataFrame | None = None) -> None:
+        """Add the dimension keys of a stored table of new events, and then the events or their ``facts``."""
         if new.isEmpty():
             return
         concurrently(
@@ -92,8 +107,8 @@ class Warehouse:
             lambda: self.dates.insert_absent(star.date_dimension(new, order), ["event_date"]),
         )
         first_id = self._last_event_id() + 1
-        facts = with_serial(new.drop(*attributes), "event_id", order, first_id)
-        self.facts.append(facts, f"{first_id:019d}", clustered=True)
+        facts = (new if facts is None else facts).drop("brand", "price", "category_code")
+        self.facts.append(with_serial(facts, "event_id", order, first_id), f"{first_id:019d}", clustered=True)
 
     def _last_event_id(self) -> int:
         """Batches are named for their first id, so the last batch holds the highest."""

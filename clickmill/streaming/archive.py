@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.documents import is_json_object, single_line
-from clickmill.operators.records import hour_folder
+from clickmill.operators.records import folder_of, hour_folder
 from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import LONG, MESSAGE, STRING, record
+from clickmill.sources.committed import CommittedTable, Stream
 from clickmill.sources.lake import Lake
-from clickmill.sources.tables import AppendTable
 from clickmill.sources.topics import INVALID_TOPIC, VALID_TOPIC
 from clickmill.streaming.job import StreamJob
 
@@ -20,12 +20,12 @@ MESSAGES_PER_RAW_FILE = 1_000
 _RAW_LINE = record(message_id=LONG, body=STRING)
 
 
-def set_aside_table(lake: Lake) -> AppendTable:
+def set_aside_table(lake: Lake) -> CommittedTable:
     """The messages that a bucket did not take, because their body is not a JSON object."""
-    return AppendTable(lake.spark, f"{lake.bucket}/set_aside", record(MESSAGE, folder=STRING))
+    return CommittedTable(lake.spark, f"{lake.bucket}/set_aside", record(MESSAGE, folder=STRING))
 
 
-def _archive(messages: DataFrame, lake: Lake, line: Column, lines_per_file: int = 0) -> StreamJob:
+def _archive(messages: Stream, lake: Lake, line: Column, lines_per_file: int = 0) -> StreamJob:
     set_aside = set_aside_table(lake)
 
     def handle(rows: DataFrame, batch: str) -> None:
@@ -37,35 +37,29 @@ def _archive(messages: DataFrame, lake: Lake, line: Column, lines_per_file: int
         )
 
     placed = {"folder": hour_folder(F.col("topic"), "received_at"), "readable": is_json_object(F.col("body"))}
-    return StreamJob(messages.withColumns(placed), handle)
+    return StreamJob(messages.transform(lambda rows: rows.withColumns(placed)), handle)
 
 
-def archive_bodies(messages: DataFrame, lake: Lake) -> StreamJob:
+def archive_bodies(messages: Stream, lake: Lake) -> StreamJob:
     """Archive each body as one line of JSON, for the warehouse to load."""
     return _archive(messages, lake, single_line(F.col("body")))
 
 
-def archive_verbatim(messages: DataFrame, lake: Lake, messages_per_file: int = MESSAGES_PER_RAW_FILE) -> StreamJob:
+def archive_verbatim(messages: Stream, lake: Lake, messages_per_file: int = MESSAGES_PER_RAW_FILE) -> StreamJob:
     """Archive each body character for character beside its id, so that the topic can be replayed."""
     return _archive(messages, lake, F.to_json(F.struct(_RAW_LINE.names)), messages_per_file)
 
 
-def _folder_and_file() -> list[Column]:
-    return [
-        F.regexp_extract("object_key", "(.*)/", 1).alias("folder"),
-        F.substring_index("object_key", "/", -1).alias("file_name"),
-    ]
-
-
 def read_verbatim(lake: Lake) -> DataFrame:
     """The messages that ``archive_verbatim`` stored, with the folder and file of each."""
     message = F.from_json("line", _RAW_LINE)
-    return lake.lines().select(F.inline(F.array(message)), *_folder_and_file())
+    file_name = F.substring_index("object_key", "/", -1).alias("file_name")
+    return lake.lines().select(F.inline(F.array(message)), folder_of("object_key"), file_name)
 
 
 def archive_report(lake: Lake) -> DataFrame:
     """Per hourly folder, counted from storage: messages archived, marked valid, and set aside."""
-    archived = lake.scan().select(_folder_and_file()[0], "valid", F.lit(True).alias("archived"))
+    archived = lake.scan().select(folder_of("object_key"), "valid", F.lit(True).alias("archived"))
     set_aside = set_aside_table(lake).read().select("folder", F.lit(False).alias("archived"))
     return (
         archived.unionByName(set_aside, allowMissingColumns=True)

@@ -1,5 +1,7 @@
 """Jobs on the database's change stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from clickmill.operators import changes, validation
 from clickmill.operators.features import derive_features
 from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import EVENT, LONG, STRING, record
+from clickmill.sources.committed import Stream
 from clickmill.sources.tables import AppendTable, MergeTable
 from clickmill.sources.topics import CHANGE_TOPIC, Topics
 from clickmill.stores.features import FeatureHistory, stamped
@@ -14,22 +17,37 @@ from clickmill.streaming.job import StreamJob
 
 REFUSED_ROW = record(EVENT, change_seq=LONG, error_type=STRING, error_message=STRING)
 
+# What to do with a named batch of change records.
+ChangeSink = Callable[[DataFrame, str], object]
 
-def unwrap_changes(
-    records: DataFrame, topics: Topics, topic: str = CHANGE_TOPIC, table: str = changes.EVENTS_TABLE
-) -> StreamJob:
+
+def ingest_changes(messages: Stream, sink: ChangeSink, quarantine: AppendTable) -> StreamJob:
+    """Hand the changes and tombstones of a change-capture topic to ``sink``, and quarantine all other messages."""
+
+    def handle(parsed: DataFrame, batch: str) -> None:
+        parsed, unreadable = materialize(parsed), F.col("kind") == changes.UNREADABLE
+        concurrently(
+            parsed.sparkSession,
+            lambda: sink(parsed.where(~unreadable), batch),
+            lambda: quarantine.append(parsed.where(unreadable), batch),
+        )
+
+    return StreamJob(messages.transform(changes.from_messages), handle)
+
+
+def unwrap_into(topics: Topics, topic: str = CHANGE_TOPIC, table: str = changes.EVENTS_TABLE) -> ChangeSink:
     """Publish the new row of each insert and update as a self-describing message."""
-    return StreamJob(changes.encode_rows(changes.new_rows(records, table), topic), topics.publish)
+    return lambda records, batch: topics.publish(changes.encode_rows(changes.new_rows(records, table), topic), batch)
 
 
 def mirror_table(spark: SparkSession, path: str) -> MergeTable:
-    """The copy that ``mirror_changes`` keeps. Read it through ``operators.changes.live_rows``."""
+    """The copy that ``mirror_into`` keeps. Read it through ``operators.changes.live_rows``."""
     return MergeTable(spark, path, changes.ROW_VERSION, [changes.PRIMARY_KEY], changes.newest_versions)
 
 
-def mirror_changes(records: DataFrame, mirror: MergeTable, table: str = changes.EVENTS_TABLE) -> StreamJob:
+def mirror_into(mirror: MergeTable, table: str = changes.EVENTS_TABLE) -> ChangeSink:
     """Keep a copy of the source table current. The order of delivery does not matter."""
-    return StreamJob(changes.row_versions(records, table), mirror.upsert)
+    return lambda records, batch: mirror.upsert(changes.row_versions(records, table), batch)
 
 
 def features_from_changes(

@@ -1,29 +1,35 @@
 """Keeping both feature stores current from the stream of valid messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickmill.operators.features import derive_features, valid_events
+from clickmill.operators.features import derive_features, features_as_streamed, valid_events
 from clickmill.runtime import materialize
+from clickmill.sources.committed import Stream
 from clickmill.stores.features import FeatureHistory, OnlineStore, stamped
 from clickmill.streaming.job import StreamJob
 
 
 def store_features(
-    messages: DataFrame, history: FeatureHistory | None = None, online: OnlineStore | None = None
+    messages: Stream, history: FeatureHistory | None = None, online: OnlineStore | None = None, replayed: bool = False
 ) -> StreamJob:
     """Derive each batch's feature rows, and write them to history, the online store or both.
 
     With both, the online store is fed from what history stored, so the two agree after any retry.
+    ``replayed`` traffic is counted and stamped by its own times of arrival, as if it had come in live.
     """
     if not (history or online):
         raise ValueError("Give a feature history, an online store or both")
 
     def handle(events: DataFrame, batch: str) -> None:
-        rows = stamped(derive_features(materialize(events), "message_id"), "message_id")
+        if replayed:
+            rows = stamped(features_as_streamed(materialize(events), "message_id"), "message_id", F.col("batch_end"))
+        else:
+            rows = stamped(derive_features(materialize(events), "message_id"), "message_id")
         if history:
             history.append(rows, batch)
             rows = history.read([batch])
         if online:
             online.upsert(rows, batch, streamed=True)
 
-    return StreamJob(valid_events(messages), handle)
+    return StreamJob(messages.transform(valid_events), handle)

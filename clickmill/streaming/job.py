@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickmill.runtime import default_settings, scratch_scope
+from clickmill.sources.committed import CommittedStream, Stream
 
 DEFAULT_INTERVAL = "4 seconds"
 
@@ -20,28 +21,33 @@ class StreamJob:
     retries that batch. ``defaults`` are Spark settings that suit the job; the session's own win.
     """
 
-    source: DataFrame
+    source: Stream
     handle: Callable[[DataFrame, str], object]
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     def start(self, checkpoint: str, interval: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a batch every ``interval`` until the query is stopped."""
-        with default_settings(self.source.sparkSession, self.defaults):
+        with default_settings(self._stream.sparkSession, self.defaults):
             return self._writer(checkpoint).trigger(processingTime=interval).start()
 
     def drain(self, checkpoint: str) -> StreamingQuery:
         """Process what has arrived since the last run, and return the finished query."""
-        with default_settings(self.source.sparkSession, self.defaults):
+        with default_settings(self._stream.sparkSession, self.defaults):
             query = self._writer(checkpoint).trigger(availableNow=True).start()
             query.awaitTermination()
         return query
 
+    @property
+    def _stream(self) -> DataFrame:
+        return self.source.commits if isinstance(self.source, CommittedStream) else self.source
+
     def _writer(self, checkpoint: str) -> DataStreamWriter:
-        return self.source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._run_batch)
+        return self._stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self._run_batch)
 
     def _run_batch(self, rows: DataFrame, number: int) -> None:
         spark = rows.sparkSession
         # Numbers start again with a new checkpoint. The query id does not repeat, so names stay unique.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
+            rows = self.source.load(rows) if isinstance(self.source, CommittedStream) else rows
             self.handle(rows, f"{query_id}-{number:010d}")

@@ -45,3 +45,9 @@ def replay(
         inbox.append(part)
         runs.append(job.drain(f"{folder}/checkpoint"))
     return runs
+
+
+def side_by_side(*timed: tuple[DataFrame, str]) -> list[tuple[DataFrame, ...]]:
+    """Installments of several tables, given with their times of arrival, that are all cut at the same moments."""
+    moments = cut_points(timed[0][0], F.unix_micros(timed[0][1]))
+    return list(zip(*(split_at(rows, F.unix_micros(arrival), moments) for rows, arrival in timed)))

@@ -1,29 +1,34 @@
 """Answering streams of requests with features or purchase probabilities."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.ml.registry import ModelRegistry
-from clickmill.operators import lookups
 from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import FEATURE_HISTORY, FEATURE_VALUES, LONG, TIMESTAMP, record
 from clickmill.sources.tables import AppendTable
 from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming.job import StreamJob
+from clickmill.streaming.replay import side_by_side
 
 LOOKUP_ANSWER = record(record(request_id=LONG, feature_seq=LONG, event_timestamp=TIMESTAMP), FEATURE_VALUES)
 
 
 def answer_lookups(
-    features: DataFrame, requests: DataFrame, history: FeatureHistory, online: OnlineStore, answers: AppendTable
+    features: DataFrame,
+    requests: DataFrame,
+    history: FeatureHistory,
+    online: OnlineStore,
+    deliver: Callable[[DataFrame, str], object],
 ) -> StreamJob:
-    """Keep both feature stores current, and answer each request with what was stored at its moment.
+    """Keep both feature stores current, and ``deliver`` each request with what was stored at its moment.
 
     One query reads both streams, so a batch holds all that arrived on either since the last. Its
     requests see the online store as it was before the batch, plus those new features that came
-    first. Only if requests are delivered so late that the store has moved past them is history read.
+    first. History is read only for a request that is delivered so late that the store has moved past it.
     """
     spark = requests.sparkSession
 
@@ -34,20 +39,24 @@ def answer_lookups(
             lambda: history.append(arrivals.where(F.isnull("request_id")), batch),
         )
         new_rows = history.read([batch]).select(FEATURE_HISTORY.names)
-        held = materialize(online.rows_for(asked).select(FEATURE_HISTORY.names))
-        known = history.read() if _has_moved_past(held, asked) else held.unionByName(new_rows)
-        concurrently(
-            spark,
-            lambda: answers.append(lookups.as_served(asked, known), batch),
-            lambda: online.upsert(new_rows, batch),
-        )
+        answered = online.look_up_as_served(asked, history, new_rows)
+        concurrently(spark, lambda: deliver(answered, batch), lambda: online.upsert(new_rows, batch))
 
     return StreamJob(features.unionByName(requests, allowMissingColumns=True), handle)
 
 
-def _has_moved_past(held: DataFrame, asked: DataFrame) -> bool:
-    moments = held.select("created_timestamp").unionByName(asked.select("requested_at"), allowMissingColumns=True)
-    return bool(moments.agg(F.max("created_timestamp") > F.min("requested_at")).first()[0])
+def replay_lookups(
+    features: DataFrame, requests: DataFrame, folder: str, deliver: Callable[[DataFrame, str], object]
+) -> None:
+    """Run ``answer_lookups`` over stored feature rows and requests, in installments on one clock."""
+    spark = requests.sparkSession
+    feature_inbox = AppendTable(spark, f"{folder}/features", features.schema)
+    request_inbox = AppendTable(spark, f"{folder}/requests", requests.schema)
+    stores = FeatureHistory(spark, f"{folder}/history"), OnlineStore(spark, f"{folder}/online")
+    job = answer_lookups(feature_inbox.stream(), request_inbox.stream(), *stores, deliver)
+    for asked, stored in side_by_side((requests, "requested_at"), (features, "created_timestamp")):
+        concurrently(spark, partial(request_inbox.append, asked), partial(feature_inbox.append, stored))
+        job.drain(f"{folder}/checkpoint")
 
 
 def answer_predictions(

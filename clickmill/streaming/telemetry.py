@@ -22,8 +22,9 @@ METRIC_ALERT = record(
 
 
 def span_metrics_table(spark: SparkSession, path: str) -> MergeTable:
-    """The totals that ``measure_spans`` keeps."""
-    return MergeTable(spark, path, spans.MINUTE_TOTALS, ["minute_start"], spans.merge_minute_totals)
+    """The totals that ``measure_spans`` keeps, by day."""
+    day = times.day_number("minute_start")
+    return MergeTable(spark, path, spans.MINUTE_TOTALS, ["minute_start"], spans.merge_minute_totals, partition=day)
 
 
 def measure_spans(trace_spans: DataFrame, metrics: MergeTable) -> StreamJob:

@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions import times
 from clickmill.operators import validation
+from clickmill.runtime import concurrently, materialize
 from clickmill.schemas import LONG, STRING, TIMESTAMP, record
+from clickmill.sources.committed import Stream
 from clickmill.sources.tables import MergeTable
 from clickmill.sources.topics import INVALID_TOPIC, VALID_TOPIC, Topics
 from clickmill.streaming.job import StreamJob
@@ -23,34 +26,53 @@ RATE = record(second_start=TIMESTAMP, total=LONG, success=LONG, failure=LONG)
 
 
 def route_messages(
-    messages: DataFrame, topics: Topics, valid_topic: str = VALID_TOPIC, invalid_topic: str = INVALID_TOPIC
+    messages: Stream,
+    topics: Topics,
+    valid_topic: str = VALID_TOPIC,
+    invalid_topic: str = INVALID_TOPIC,
+    rates: MergeTable | None = None,
 ) -> StreamJob:
-    """Send each message, annotated with its verdict, to either the valid or the invalid topic."""
+    """Send each message, annotated with its verdict, to either the valid or the invalid topic.
+
+    With ``rates``, the same verdicts are also counted per second.
+    """
     destination = F.when(F.col("valid") == validation.VALID, valid_topic).otherwise(invalid_topic)
-    return StreamJob(validation.annotate_messages(messages).withColumn("topic", destination), topics.publish)
+
+    def handle(judged: DataFrame, batch: str) -> None:
+        routed = judged.withColumn("topic", destination)
+        if rates is None:
+            return topics.publish(routed, batch)
+        stored = materialize(routed)
+        concurrently(
+            stored.sparkSession,
+            lambda: topics.publish(stored, batch),
+            lambda: rates.upsert(validation.validation_rates(stored), batch),
+        )
+
+    return StreamJob(messages.transform(validation.annotate_messages), handle)
 
 
-def alert_on_invalid(messages: DataFrame, deliver: Callable[[DataFrame, str], object]) -> StreamJob:
+def alert_on_invalid(messages: Stream, deliver: Callable[[DataFrame, str], object]) -> StreamJob:
     """Hand an alert for each refused message to ``deliver``, such as a table's ``append``."""
-    return StreamJob(validation.invalid_event_alerts(messages), deliver)
+    return StreamJob(messages.transform(validation.invalid_event_alerts), deliver)
 
 
 def rates_table(spark: SparkSession, path: str) -> MergeTable:
-    """The counts that ``count_verdicts`` keeps."""
+    """The counts that ``route_messages`` or ``count_verdicts`` keeps, by day."""
 
     def add_up(rates: DataFrame) -> DataFrame:
         return rates.groupBy("second_start").agg(*(F.sum(name).alias(name) for name in RATE.names[1:]))
 
-    return MergeTable(spark, path, RATE, ["second_start"], add_up)
+    return MergeTable(spark, path, RATE, ["second_start"], add_up, partition=times.day_number("second_start"))
 
 
-def count_verdicts(messages: DataFrame, rates: MergeTable) -> StreamJob:
-    """Keep counts of accepted and refused messages per second.
+def count_verdicts(messages: Stream, rates: MergeTable) -> StreamJob:
+    """Keep counts of accepted and refused messages per second, for topics that are not routed.
 
     Each batch adds its own counts to the table. A windowed stream aggregate would have to drop
     late messages or hold every second in its state for good.
     """
     return StreamJob(
-        validation.validate_messages(messages).select("received_at", "valid"),
+        messages.transform(lambda rows: validation.validate_messages(rows).select("received_at", "valid")),
         lambda judged, batch: rates.upsert(validation.validation_rates(judged), batch),
     )

@@ -51,6 +51,7 @@ TIME_TEXTS = ["0", "1737365400123456", "253402300799999999", "253402300800000000
 
 LOG_TIMES = ["2025-02-02T21:00:00" + end for end in ("", "Z", "z", ".5", ".123456789Z", "+05", "-0530", "+05:45")]
 LOG_TIMES += ["2025-02-30T21:00:00Z", "2025-02-02T24:00:00Z", "2025-02-02T21:00:00+25:00", "2025-02-02 21:00:00"]
+LOG_TIMES += ["2025-02-02T21:00:00" + zone for zone in ("+05:", "-18:00", "+18:01", "-2359", "+24", "+05:60", "+5")]
 LOG_NAMES = ["serving", "signoz-frontend", "signoz-clickhouse-2", "signoz-other", "Signoz-frontend", "xsignoz-frontend"]
 LOG_ENDS = [" - - text", " - -", " - - ", " - -  padded ", " - -x", " -", " - - \U0001f6d2 \u0085   - - z"]
 
@@ -145,7 +146,10 @@ class OddRows:
         ]
 
     def shop_events(self) -> list[dict]:
-        return [{"ingest_seq": seq, "received_at": self.moment(), **self.event()} for seq in self.ids(2)]
+        def event() -> dict:
+            return self.event() | ({"event_time": self.pick(*TIME_TEXTS)} if self.chance(0.02) else {})
+
+        return [{"ingest_seq": seq, "received_at": self.moment(), **event()} for seq in self.ids(2)]
 
     def dump_lines(self) -> list[dict]:
         def line() -> str:
@@ -178,11 +182,12 @@ class OddRows:
 
         def key(number: int) -> str:
             hour = self.pick("month=01/day=20/hour=09", "month=01/day=20/hour=23", "month=02/day=30/hour=09")
-            name = self.pick("a+1", "_a", ".a", "a b", "a%41", "a:b", "größe", "[a]*", "\U0001f6d2", "￮")
+            name = self.pick("a+1", "_a", ".a", "a b", "a%41", "a:b", "größe", "[a]*", "\U0001f6d2", "{a,b}", "語" * 60)
             return f"topics/{self.pick('tracking.validated', '_other')}/year=2025/{hour}/{name}{number}.json"
 
         def lines() -> str:
-            return "\n".join(line() for _ in range(self.pick(0, 1, 3, 20))) + self.pick("", "\n")
+            text = "\n".join(line() for _ in range(self.pick(0, 1, 3, 20)))
+            return self.pick("", "", "\ufeff") + text + self.pick("", "\n")
 
         return [{"object_key": key(n), "modified_at": self.moment(), "body": lines()} for n in self.ids(0.1)]
 
@@ -270,6 +275,30 @@ class OddRows:
 
         return [{"line_id": number, "received_at": self.moment(), "line_text": line()} for number in self.ids()]
 
+    def live_requests(self) -> list[dict]:
+        def asked() -> datetime:
+            return at(days=self.pick(-2, -1, 0, 1, 2), microseconds=self.pick(-1, 0, 1))
+
+        def pair() -> dict:
+            return {name: self.pick(*FIELD_VALUES[name][0], 0) for name in ("user_id", "product_id")}
+
+        return [request(number, asked(), **pair()) for number in self.ids(2)]
+
+    def change_messages(self) -> list[dict]:
+        def spoiled(document: dict) -> dict:
+            kept = {key: value for key, value in document.items() if self.chance(0.97)}
+            return {key: self.pick(*WRONG_JSON_VALUES) if self.chance(0.04) else value for key, value in kept.items()}
+
+        def text() -> str | None:
+            source = spoiled({"schema": "public", "table": "events", "lsn": self.pick(5, 2**63 - 1), "ts_ms": 2**62})
+            images = {name: self.document()["payload"] for name in ("before", "after")}
+            change = spoiled({**images, "source": source, "op": self.pick(*"ccrudC")})
+            others = [None, {"payload": None}, {**change, "payload": 5}, [change], json.dumps(change), images["after"]]
+            document = self.pick(change, {"payload": change}, {"schema": {}, "payload": change}, self.pick(*others))
+            return None if self.chance(0.05) else self.text(document)
+
+        return [{"message_id": number, "received_at": self.moment(), "body": text()} for number in self.ids()]
+
 
 def write_all(folder: Path, seed: int = 0, size: int = 400) -> str:
     """Write all source tables, with about ``size`` rows each."""

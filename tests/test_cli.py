@@ -6,6 +6,7 @@ import pytest
 
 from clickmill import cli, jobs
 from clickmill.schemas import MESSAGE
+from clickmill.sources.datasets import read_as
 from clickmill.sources.topics import FolderTopics
 from tests.builders import EVENT, event, frame, message, request, write_tables
 from tests.comparison import rows_of
@@ -38,10 +39,12 @@ def test_from_an_event_table_to_the_warehouse_and_to_predictions(run, read, tmp_
     write_tables(tmp_path, shop_events=events, prediction_requests=asked)
 
     run("publish-events --events ~/shop_events.parquet --topics ~/topics")
-    run("validate --topics ~/topics --checkpoint ~/c/validate --once")
+    run("validate --topics ~/topics --rates ~/own_rates --checkpoint ~/c/validate --once")
+    run("read-result --job count-verdicts --table ~/own_rates --output ~/own_counts")
     run("count-verdicts --topics ~/topics --output ~/rates --checkpoint ~/c/rates --once")
     run("read-result --job count-verdicts --table ~/rates --output ~/counts")
     assert rows_of(read("counts").select("success", "failure")) == [(299, 1)]
+    assert rows_of(read("own_counts")) == rows_of(read("counts"))
     run("alert-invalid --topics ~/topics --output ~/alerts --checkpoint ~/c/alert --once")
     assert rows_of(read("alerts").select("message_id", "severity")) == [(1, "HIGH")]
 
@@ -63,6 +66,18 @@ def test_from_an_event_table_to_the_warehouse_and_to_predictions(run, read, tmp_
         assert cheap.probability > 0.5 > dear.probability and cheap.model_version == version
 
 
+def test_no_alert_is_lost_and_output_is_cut_only_on_request(spark, run, tmp_path, odd_dir, capsys):
+    refused = frame(spark, MESSAGE, (message(number, "{}", "tracking.invalid") for number in range(173)))
+    FolderTopics(spark, str(tmp_path / "topics")).publish(refused)
+    run("alert-invalid --topics ~/topics --checkpoint ~/c/default --once")
+    assert spark.read.parquet(f"{spark.conf.get('spark.sql.warehouse.dir')}/invalid_alerts").count() == 173
+    query = f"run-query --name validation.envelope_decode --data-dir {odd_dir}"
+    printed = {"alert-invalid --topics ~/topics --output console --checkpoint ~/c/console --once": 173}
+    for line, rows in (printed | {query: 400, f"{query} --preview 3": 3}).items():
+        run(line)
+        assert len({json.loads(text)["message_id"] for text in capsys.readouterr().out.split("\n") if text}) == rows
+
+
 def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_path):
     def change(position, op, before=None, after=None):
         source = {"schema": "public", "table": "events", "lsn": position, "ts_ms": 0}
@@ -71,13 +86,22 @@ def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_
 
     other = {**EVENT, "event_time": "2025-01-20T10:00:00Z"}
     log = [change(1, "c", after=EVENT), change(2, "c", after=other), change(3, "d", EVENT), message(9, None, "log")]
+    log[1]["body"] = json.dumps(json.loads(log[1]["body"])["payload"])
+    # A deliberately cut-off message, made up for this test.
+    cut_off = log[0]["body"][:50]
     topics = FolderTopics(spark, str(tmp_path / "topics"))
-    topics.publish(frame(spark, MESSAGE, log))
+    topics.publish(frame(spark, MESSAGE, [*log, message(8, cut_off, "log")]))
+    run("log-changes --topics ~/topics --log-topic log --output ~/log --quarantine ~/bad --checkpoint ~/c/log --once")
     run("unwrap-changes --topics ~/topics --log-topic log --checkpoint ~/c/unwrap --once")
     run("mirror-changes --topics ~/topics --log-topic log --output ~/mirror --checkpoint ~/c/mirror --once")
     assert rows_of(topics.read("tracking.cdc").select("message_id")) == [(1,), (2,)]
     run("read-result --job mirror-changes --table ~/mirror --output ~/copy")
     assert rows_of(read("copy")) == [(*other.values(), 2)]
+    assert rows_of(read_as(spark, str(tmp_path / "log"), "change_records").select("op")) == [(None,), *zip("ccd")]
+    by_default = (f"{spark.conf.get('spark.sql.warehouse.dir')}/{job}_quarantine" for job in ("unwrap", "mirror"))
+    for quarantine in (str(tmp_path / "bad"), *by_default):
+        set_aside = spark.read.parquet(quarantine).select("body", "reject_reason")
+        assert rows_of(set_aside) == [(cut_off, "The body is not JSON")]
 
 
 @pytest.mark.parametrize(
@@ -97,6 +121,16 @@ def test_a_change_capture_topic_is_unwrapped_and_mirrored(spark, run, read, tmp_
             " --history ~/history --online ~/online --output ~/out --checkpoint ~/c --once",
             "out",
         ),
+        ("load-source --events {}/shop_events.parquet --table ~/out --quarantine ~/refused", "out"),
+        (
+            "train-from-warehouse --events {}/shop_events.parquet --warehouse ~/warehouse --models ~/out --trials 1",
+            "out/versions/version=1/mappings",
+        ),
+        (
+            "label-requests --requests {0}/live_requests.parquet --messages {0}/raw_messages.parquet"
+            " --output ~/out --checkpoint ~/c --once",
+            "out/outcomes/changes",
+        ),
         ("run-query --name quality.profile_columns --data-dir {} --output ~/out", "out"),
     ],
     ids=lambda value: value.split()[0],

@@ -101,3 +101,22 @@ def test_hourly_materialization_resumes_and_equals_catching_up(spark, tmp_path):
             (3, plain(at(hours=2))),
             (5, plain(at(hours=3))),
         ]
+
+
+def test_history_is_packed_so_that_few_folders_hold_all_batches(spark, tmp_path):
+    for number in [*range(7), 0, 6]:
+        history = FeatureHistory(spark, str(tmp_path), pack_after=2)
+        history.append(frame(spark, "feature_history", [feature(number)]), str(number))
+    assert len({name.rpartition("/")[0] for name in history.read().inputFiles()}) == 3
+    for rows in (history.read(), spark.read.parquet(str(tmp_path))):
+        assert rows_of(rows.select("feature_seq")) == [(number,) for number in range(7)]
+
+
+def test_history_is_read_only_for_a_request_that_the_store_has_moved_past(spark, tmp_path):
+    history, online = FeatureHistory(spark, str(tmp_path / "history")), OnlineStore(spark, str(tmp_path / "online"))
+    rows = frame(spark, "feature_history", [feature(1, at(hours=1)), feature(2, at(hours=3), product_id=2)])
+    online.upsert(rows)
+    timely = frame(spark, "prediction_requests", [request(1, at(hours=2)), request(2, at(hours=4), product_id=2)])
+    with patch.object(history, "read", side_effect=AssertionError):
+        answers = online.look_up_as_served(timely, history)
+    assert rows_of(answers.select("request_id", "feature_seq")) == [(1, 1), (2, 2)]

@@ -1,7 +1,11 @@
 """The classifier: its metrics against brute force, its accuracy on held-out rows, and its versions."""
 
 import math
+import os
+import subprocess
+import sys
 from bisect import bisect_left, bisect_right
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -13,9 +17,9 @@ from clickmill.ml import encoding, metrics, tuning
 from clickmill.ml.classifier import Boosting, PurchaseModel, TrainingSet, UntrainableError
 from clickmill.ml.registry import ModelRegistry
 from clickmill.plans.training import Training
-from clickmill.queries import end_to_end, features_sql, model, model_sql
+from clickmill.queries import end_to_end, features_sql, model, model_sql, warehouse_sql
 from clickmill.sources.datasets import read_table
-from tests.builders import at, feature, frame, request, write_tables
+from tests.builders import at, body, event, feature, frame, message, request, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables, rows_of
 
 SCORED = "probability double, is_purchased int"
@@ -43,6 +47,12 @@ def scores(rows):
     return scored
 
 
+def assert_beats_the_constant(scored):
+    rate = fmean(label for _, label in scored)
+    assert brute_force_metrics(scored)[0] < brute_force_metrics([(rate, label) for _, label in scored])[0]
+    assert fmean(p for p, _ in scored) == pytest.approx(rate, rel=0.01)
+
+
 def scores_of_named_rows(predictions, sample_dir):
     labels = dict(open_tables(sample_dir).sql("SELECT feature_seq, is_purchased FROM feature_history").fetchall())
     named = rows_of(predictions.select("feature_seq", "probability"))
@@ -104,10 +114,10 @@ def test_a_reloaded_model_scores_alike_and_unseen_brands_score_equally(spark, pl
 
 def test_a_failed_run_is_recorded_and_leaves_the_earlier_model_in_use(spark, planted, tmp_path, monkeypatch):
     training = Training(spark, str(tmp_path))
-    assert training.is_due(planted)
-    training.run(planted, trials=2)
-    assert not training.is_due(planted)
-    assert training.is_due(planted.withColumn("event_timestamp", F.lit(at(days=7))))
+    assert training.is_due(at())
+    training.run(planted.withColumn("event_timestamp", F.lit(at(days=74 * 365))), trials=2, now=at())
+    assert not training.is_due(at(days=6, seconds=-1))
+    assert training.is_due(at(days=6))
     with pytest.raises(UntrainableError):
         training.run(planted.where("is_purchased = 0"))
 
@@ -155,10 +165,36 @@ def test_a_run_records_the_metrics_of_the_model_it_saved(spark, sample_dir):
     scored = [(p, int(index < purchases)) for p, rows, purchases, *_ in counts for index in range(rows)]
     assert len(counts) <= 16 and brute_force_auc(scored) >= 0.6
     assert_same_rows({row[3:] for row in counts}, [brute_force_metrics(scored)])
+    assert_beats_the_constant(scored)
+
+
+def test_a_model_from_the_stored_warehouse_beats_the_constant(spark, sample_dir):
+    result = model.warehouse_to_model(spark, sample_dir)
+    view = f"SELECT ingest_seq, is_purchased FROM ({warehouse_sql.WAREHOUSE_FEATURES})"
+    assert_matches_sql(result.drop("probability"), open_tables(sample_dir), view)
+    scored = scores(result)
+    assert len({p for p, _ in scored}) <= 16 and brute_force_auc(scored) >= 0.6
+    assert_beats_the_constant(scored)
 
 
-def test_held_out_sessions_are_ranked_better_than_chance(spark, sample_dir):
-    assert brute_force_auc(scores(model.holdout_evaluation(spark, sample_dir).where("side = 'test'"))) >= 0.6
+def test_a_seed_gives_the_same_model_on_one_core(spark, sample_dir, tmp_path):
+    larger, output = str(Path(sample_dir).with_name("sf0.1")), str(tmp_path / "scores")
+    job = [sys.executable, "-m", "clickmill", "run-query", "--name", "model.train_classifier"]
+    one_core = {**os.environ, "PYSPARK_SUBMIT_ARGS": "--master local[1] --conf spark.ui.enabled=false pyspark-shell"}
+    repository = Path(__file__).parents[1]
+    subprocess.run([*job, "--data-dir", larger, "--output", output], env=one_core, cwd=repository, check=True)
+    assert_same_rows(rows_of(spark.read.parquet(output)), rows_of(model.train_classifier(spark, larger)))
+
+
+def test_held_out_sessions_are_ranked_better_than_chance_and_each_side_is_reported(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(model, "work_folder", lambda *_: str(tmp_path))
+    evaluated = model.holdout_evaluation(spark, sample_dir)
+    sides = {side: scores(evaluated.where(evaluated.side == side)) for side in ("train", "test")}
+    assert brute_force_auc(sides["test"]) >= 0.6
+    report = rows_of(spark.read.parquet(str(tmp_path / "holdout")).drop("batch"))
+    assert_same_rows(report, [(side, len(scored), *brute_force_metrics(scored)) for side, scored in sides.items()])
 
 
 def test_neither_test_labels_nor_row_order_affect_the_holdout_model(spark, sample_dir, tmp_path):
@@ -176,6 +212,12 @@ def test_a_week_old_model_copes_with_new_values(spark, sample_dir):
     scored = model.score_new_features(spark, sample_dir)
     assert brute_force_auc(scores(scored)) >= 0.6
     assert not scored.where("unknown_values > 0").isEmpty()
+    unknown = (f"({name} IN (SELECT {name} FROM rows WHERE is_old) IS NOT TRUE)::INT" for name in encoding.CATEGORICAL)
+    expected = f"""
+        WITH rows AS (
+            SELECT *, event_timestamp <= max(event_timestamp) OVER () - INTERVAL 7 DAYS AS is_old FROM feature_history)
+        SELECT feature_seq, is_purchased, {" + ".join(unknown)} AS unknown_values FROM rows WHERE NOT is_old"""
+    assert_matches_sql(scored.drop("probability"), open_tables(sample_dir), expected)
 
 
 def test_requests_are_scored_on_their_pairs_newest_row(spark, sample_dir):
@@ -194,20 +236,39 @@ def test_streamed_requests_are_scored_on_what_was_stored_by_then(spark, sample_d
     assert brute_force_auc(scores_of_named_rows(predictions, sample_dir)) >= 0.6
 
 
-def test_the_whole_system_answers_every_request_and_switches_models(spark, sample_dir):
+def test_the_whole_system_answers_every_request_from_its_past_and_switches_models_weekly(spark, sample_dir):
     predictions = end_to_end.raw_to_predictions(spark, sample_dir)
-    asked = "SELECT request_id, user_id, product_id FROM prediction_requests"
-    assert_matches_sql(predictions.select("request_id", "user_id", "product_id"), open_tables(sample_dir), asked)
-    versions = [version for _, version in rows_of(predictions.select("request_id", "model_version"))]
-    assert versions == sorted(versions) and set(versions) == {1, 2}
-    assert brute_force_auc(scores_of_named_rows(predictions, sample_dir)) >= 0.6
+    expected = f"""
+        SELECT request_id, user_id, product_id, feature_seq,
+            nullif(dense_rank() OVER (ORDER BY date_trunc('week', requested_at + INTERVAL 1 DAY)) - 1, 0)::INT
+                AS model_version
+        FROM prediction_requests JOIN ({features_sql.FEATURES_AS_SERVED}) USING (request_id)"""
+    assert_matches_sql(predictions.drop("probability"), open_tables(sample_dir), expected)
+    assert brute_force_auc(scores_of_named_rows(predictions.where("model_version > 0"), sample_dir)) >= 0.6
+
+
+def test_live_requests_see_no_message_or_model_from_after_their_time(spark, tmp_path, monkeypatch):
+    def sent(message_id, seconds, **changes):
+        return message(message_id, body(user_id=1, **changes), received_at=at(seconds=seconds))
+
+    history = [feature(seq, at(days=-3), product_id=9, is_purchased=seq % 2) for seq in range(-40, 0)]
+    messages = [sent(1, 1, product_id=1), sent(2, 9, product_id=1, event_time="2099-01-01 00:00:00")]
+    moments = [at(seconds=3), at(seconds=4), at(seconds=12), at(days=6, microseconds=-1), at(days=6)]
+    asked = [request(number, moment) for number, moment in enumerate(moments)]
+    folder = write_tables(tmp_path, feature_history=history, raw_messages=messages, live_requests=asked)
+    fit, fitted_on = PurchaseModel.fit, []
+    monkeypatch.setattr(PurchaseModel, "fit", lambda rows, *more: fitted_on.append(rows.row_count) or fit(rows, *more))
+    answers = rows_of(end_to_end.live_predictions(spark, folder).select("request_id", "feature_seq", "model_version"))
+    assert [answer[1:] for answer in answers] == [(None, 1), (1, 1), (2, 1), (2, 1), (2, 2)]
+    assert fitted_on == [40, 42]
 
 
 @pytest.fixture(scope="module")
 def one_label_dir(tmp_path_factory):
     history = [feature(1), feature(2, at(days=8), brand="new", event_weekday=2)]
     folder = tmp_path_factory.mktemp("one_label")
-    return write_tables(folder, feature_history=history, prediction_requests=[request(1)], raw_messages=[])
+    others = {"prediction_requests": [request(1)], "raw_messages": [], "shop_events": [event(1)]}
+    return write_tables(folder, feature_history=history, **others)
 
 
 @pytest.mark.parametrize("query", [model.tune_classifier, model.boosting_curve, model.training_run])
@@ -220,6 +281,7 @@ def test_without_both_labels_there_are_no_metrics(spark, one_label_dir, query):
     [
         (model.train_classifier, 2),
         (model.holdout_evaluation, 2),
+        (model.warehouse_to_model, 1),
         (model.predict_requests, 1),
         (model.stream_predict_requests, 1),
         (end_to_end.raw_to_predictions, 1),

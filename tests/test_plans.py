@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickmill.operators import keyed, refine, star
 from clickmill.queries import features, ingestion, quality, telemetry, validation, warehouse
@@ -18,6 +19,19 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(spark, odd_dir, without_broadcasts, monkeypatch):
+    """The plans of a query on large tables: those of all the tables that it writes on the way, and its result's."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path))
+
+    def run(query):
+        frames.append(query(spark, odd_dir))
+        return "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
+
+    return run
+
+
 def columns_read(plan):
     return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
 
@@ -42,8 +56,22 @@ def columns_read(plan):
         telemetry.cpu_alert_episodes,
     ],
 )
-def test_no_python_no_all_pairs_join_and_no_single_task(spark, odd_dir, without_broadcasts, plan_of, query):
-    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, odd_dir)))
+def test_no_python_no_all_pairs_join_and_no_single_task(plans_of, query):
+    assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plans_of(query))
+
+
+@pytest.mark.parametrize(
+    "query, pattern, most",
+    [
+        (warehouse.star_join, r"hashpartitioning\(user_session", 0),
+        # Each of two runs shuffles whole rows once, and once the session columns; the second also the stored keys.
+        (warehouse.gold_load, r"hashpartitioning\(product_id#\w+, event_time", 5),
+        (features.feature_replay, r"FileScan parquet \[[^\]]*event_time", 2),
+        (quality.late_event_audit, "rangepartitioning", 0),
+    ],
+)
+def test_events_are_not_read_or_shuffled_more_often_than_needed(plans_of, query, pattern, most):
+    assert len(re.findall(pattern, plans_of(query))) == most
 
 
 def test_scans_read_only_the_needed_columns_and_apply_the_admission_rules(spark, odd_dir, plan_of):

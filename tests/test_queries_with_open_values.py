@@ -25,6 +25,11 @@ from clickmill.queries import (
 from clickmill.schemas import EVENT_FIELDS
 from tests.comparison import assert_matches_sql, assert_same_rows, in_order, open_tables, rows_of
 
+ONLINE_STORES = {
+    features.stream_online_upsert: features_sql.STORE_AFTER_STREAM,
+    end_to_end.raw_to_online_features: end_to_end_sql.STORE_OF_MESSAGES,
+}
+
 
 def test_published_messages_carry_every_event_and_their_schema(spark, data_dir):
     published = rows_of(ingestion.publish_events(spark, data_dir))
@@ -56,16 +61,9 @@ def test_gold_load_stores_the_facts_with_ids_that_rise_by_load(spark, data_dir):
         assert earlier_id < later_id and load_of[earlier_seq] <= load_of[later_seq]
 
 
-@pytest.mark.parametrize(
-    "query, statement",
-    [
-        (features.stream_online_upsert, features_sql.STORE_AFTER_STREAM),
-        (end_to_end.raw_to_online_features, end_to_end_sql.STORE_OF_MESSAGES),
-    ],
-    ids=["from_valid_topic", "from_raw_messages"],
-)
-def test_online_store_holds_each_pairs_newest_row(spark, data_dir, query, statement):
-    tables = open_tables(data_dir)
+@pytest.mark.parametrize("query", ONLINE_STORES)
+def test_online_store_holds_each_pairs_newest_row(spark, data_dir, query):
+    tables, statement = open_tables(data_dir), ONLINE_STORES[query]
     store = query(spark, data_dir)
     assert_matches_sql(store.drop("activity_count"), tables, f"SELECT * EXCLUDE activity_count FROM ({statement})")
     columns = ["user_id", "product_id", "message_id", "activity_count"]
@@ -74,6 +72,14 @@ def test_online_store_holds_each_pairs_newest_row(spark, data_dir, query, statem
         assert count == bound if message_id is None else 1 <= count <= bound
 
 
+def test_the_analytics_path_records_how_many_messages_had_each_outcome(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(end_to_end, "work_folder", lambda *_: str(tmp_path))
+    end_to_end.raw_to_warehouse(spark, odd_dir)
+    expected = f"SELECT outcome, count(*) AS count FROM ({end_to_end_sql.OUTCOME_PER_MESSAGE}) GROUP BY ALL"
+    recorded = spark.read.parquet(str(tmp_path / "warehouse" / "outcomes")).drop("batch")
+    assert_matches_sql(recorded, open_tables(odd_dir), expected)
+
+
 def test_late_dedup_keeps_every_timely_event_once(spark, data_dir):
     events = open_tables(data_dir).sql(features_sql.EVENTS_AND_TIMELINESS).fetchall()
     kept = Counter(rows_of(features.stream_late_dedup(spark, data_dir)))

@@ -13,13 +13,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clickmill import runtime
-from clickmill.operators.exports import HEADER
-from clickmill.plans.ingestion import ExportConversion
+from clickmill.operators.exports import HEADER, SOURCE_ROW
+from clickmill.plans.compaction import Compaction
+from clickmill.plans.ingestion import ExportConversion, SourceLoad, export_records
 from clickmill.queries.lake_sql import RECORDS_AND_BAD_LINES
-from clickmill.schemas import EVENT_FIELDS, LONG, MESSAGE, STRING, record
+from clickmill.schemas import EVENT_FIELDS, LONG, MESSAGE, STRING, TIMESTAMP, record
 from clickmill.sources import csv_files, database, files
 from clickmill.sources.datasets import SCHEMAS, read_table, stream_table
 from clickmill.sources.lake import Lake, hour_range
+from clickmill.sources.ledger import Ledger
 from clickmill.sources.tables import AppendTable, MergeTable
 from clickmill.sources.topics import FolderTopics, KafkaTopics, open_topics
 from clickmill.streaming import archive
@@ -33,6 +35,29 @@ def sums(rows):
     return rows.groupBy("key").agg(F.sum("total").alias("total"))
 
 
+def stop(*_):
+    raise OSError("stopped")
+
+
+@pytest.fixture
+def file_calls(monkeypatch):
+    """The paths that the library hands to a file system outside of tasks."""
+    calls, locate = [], files._locate
+    monkeypatch.setattr(files, "_locate", lambda spark, path: calls.append(path) or locate(spark, path))
+    return calls
+
+
+@pytest.fixture
+def no_folder_renames(monkeypatch):
+    rename = files._rename
+
+    def rename_file(system, source, target):
+        assert system.isFile(source)
+        rename(system, source, target)
+
+    monkeypatch.setattr(files, "_rename", rename_file)
+
+
 def test_a_named_batch_is_stored_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), COUNTS, partition_by=["key"])
     assert table.read().dtypes == [("key", "string"), ("total", "bigint")]
@@ -59,7 +84,7 @@ def test_compaction_changes_no_result_and_spares_open_readers(spark, tmp_path):
     assert len(table.snapshots.batches()) == 2
     assert rows_of(table.read()) == [("a", 6), ("b", 40)]
     assert rows_of(early_reader) == [("a", 2)]
-    needed = {str(Path(name.removeprefix("file:")).parent) for name in table.read().inputFiles()}
+    needed = {str(folder) for name in table.read().inputFiles() for folder in Path(name.removeprefix("file:")).parents}
     assert len(table.superseded()) == 5 and needed.isdisjoint(table.superseded())
 
 
@@ -80,6 +105,44 @@ def test_a_small_update_of_a_large_table_merges_only_its_own_keys(spark, tmp_pat
     assert rows_of(table.read().groupBy("total").count()) == [(1, 19_999), (3, 1), (4, 1), (5, 1)]
 
 
+def test_lookups_read_and_compactions_rewrite_only_their_own_partitions(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), COUNTS, ["key"], sums, compact_after=1)
+    table.upsert(frame(spark, COUNTS, ((str(key), 1) for key in range(20))))
+    before = set(table.read().inputFiles())
+    wanted = frame(spark, COUNTS, [("7", 3)])
+    table.upsert(wanted)
+    found = table.read_for(wanted)
+    assert "PartitionFilters: [isnotnull(part" in found._jdf.queryExecution().executedPlan().toString()
+    assert len(before) > 15 and set(table.read().inputFiles()) - before == set(found.inputFiles())
+    replaced = [folder for folder in table.superseded() if "/part=" in folder]
+    assert len(found.inputFiles()) == len(replaced) == 1 and ("7", 4) in rows_of(found)
+
+
+def test_tiny_changes_are_folded_together_and_leave_a_large_snapshot_alone(spark, tmp_path):
+    def opened():
+        return MergeTable(spark, str(tmp_path), COUNTS, ["key"], sums, compact_after=3, partition=F.lit(0))
+
+    opened().upsert(spark.range(20_000).selectExpr("string(id) AS key", "1 AS total"))
+    opened().compact()
+    for _ in range(7):
+        opened().upsert(frame(spark, COUNTS, [("7", 1)]))
+        assert len({Path(name).parent for name in opened().read().inputFiles()}) <= 3
+    assert len(opened().snapshots.batches()) == 1 and rows_of(opened().read().where("total > 1")) == [("7", 8)]
+
+
+def test_a_ledger_costs_the_same_after_hundreds_of_batches(spark, tmp_path, file_calls):
+    ledger, costs = Ledger(spark, str(tmp_path)), []
+    for number in range(300):
+        file_calls.clear()
+        assert not ledger.has(str(number))
+        ledger.add(str(number), value=number)
+        costs.append(len(file_calls))
+    assert len(set(costs[1:])) == 1
+    file_calls.clear()
+    reopened = Ledger(spark, str(tmp_path))
+    assert reopened.last()["value"] == 299 and reopened.has("0") and reopened.has("299") and len(file_calls) < 30
+
+
 def test_a_few_rows_are_checked_against_a_large_table(spark, tmp_path, small_broadcasts):
     table = AppendTable(spark, str(tmp_path), COUNTS)
     table.append(frame(spark, COUNTS, ((str(key), 1) for key in range(20_000))))
@@ -115,24 +178,18 @@ def test_missing_topics_are_skipped_unless_all_are_missing(spark, tmp_path):
     with pytest.raises(LookupError):
         topics.stream_existing(["a", "b"])
     topics.publish(frame(spark, MESSAGE, [message(1, None, "a"), message(2, "x", "../odd name")]))
-    assert topics.stream_existing(["a", "b"]).isStreaming
+    assert topics.stream_existing(["a", "b"]).commits.isStreaming
     assert not topics.exists("b")
     assert rows_of(topics.read("../odd name").select("message_id", "body")) == [(2, "x")]
 
 
-def test_a_publish_that_stopped_between_topics_is_completed(spark, tmp_path, monkeypatch):
+def test_a_stopped_publish_shows_nothing_until_it_is_completed(spark, tmp_path, monkeypatch, no_folder_renames):
     topics = FolderTopics(spark, str(tmp_path))
     messages = frame(spark, MESSAGE, [message(1, "x", "a"), message(2, "y", "b")])
-    rename = files._rename
-
-    def stop_at_second_topic(system, source, target):
-        if "topic-b" in target.toString():
-            raise OSError("stopped")
-        rename(system, source, target)
-
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(files, "_rename", stop_at_second_topic)
+        patched.setattr(files, "_rename", stop)
         topics.publish(messages, "first")
+    assert list(tmp_path.rglob("*.parquet")) and topics.read().isEmpty()
     for _ in range(2):
         topics.publish(messages, "first")
         assert rows_of(topics.read().select("message_id", "topic")) == [(1, "a"), (2, "b")]
@@ -142,6 +199,8 @@ def test_kafka_records_become_messages_with_distinct_ids(spark):
     shape = "value binary, topic string, partition int, offset long, timestamp timestamp"
     records = frame(spark, shape, [("é".encode(), "t", 0, 1, at()), (None, "t", 1, 1, at()), (b"x", "t", 0, 2, at())])
     assert [row[-1] for row in rows_of(KafkaTopics.as_messages(records))] == ["é", None, "x"]
+    on_two_topics = records.withColumn("topic", F.explode(F.lit(["tracking.raw", "tracking.cdc"])))
+    assert KafkaTopics.as_messages(on_two_topics).select("message_id").distinct().count() == 6
     brokers = open_topics(spark, "kafka://a:9092,b:9092?failOnDataLoss=false")
     assert (brokers.servers, brokers.read_options["failOnDataLoss"]) == ("a:9092,b:9092", "false")
 
@@ -205,6 +264,56 @@ def test_a_busy_hour_is_archived_in_files_of_bounded_size(spark, tmp_path):
     assert rows_of(archive.set_aside_table(bucket).read().select("message_id", "body")) == [(-1, "cut {")]
 
 
+def test_an_archive_batch_appears_whole_at_a_cost_that_is_the_same_for_many_files(
+    spark, tmp_path, file_calls, no_folder_renames
+):
+    def lines(count):
+        folder = "'topics/t/year=2025/month=01/day=20/hour=0' || id % 3 AS folder"
+        return spark.range(count).selectExpr("id AS message_id", folder, "string(id) AS line")
+
+    bucket, costs = Lake(spark, str(tmp_path)), []
+    bucket.append(lines(1), "job-1")
+    write_lines, bucket.write_lines = bucket.write_lines, lambda rows: stop(write_lines(rows.limit(4)))
+    with pytest.raises(OSError):
+        bucket.append(lines(9), "job-2", lines_per_file=1)
+    bucket = Lake(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("topics/**/*.json"))) == 5 and bucket.lines().count() == 1
+    for batch, count in (("job-2", 9), ("job-3", 1), ("job-4", 89), ("job-2", 9)):
+        file_calls.clear()
+        bucket.append(lines(count), batch, lines_per_file=1)
+        costs.append(len(file_calls))
+    assert bucket.lines().count() == bucket.inventory().count() == 100 and costs[1] == costs[2]
+
+
+def test_compaction_shows_whole_runs_and_rewrites_only_folders_with_new_files(
+    spark, lake, tmp_path, monkeypatch, no_folder_renames
+):
+    compaction = Compaction(lake, str(tmp_path / "compacted"))
+    compaction.run(files_per_run=4)
+    before = rows_of(compaction.files())
+    late = ("topics/t/year=2025/month=01/day=20/hour=01/late.json", at(), '[{"user_id": 7.0}, {"user_id": 7}]\n[1]')
+    lake.restore(frame(spark, "lake_objects", [late]))
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(files, "publish_text", stop)
+        compaction.run()
+    assert rows_of(compaction.files()) == before and compaction.scan().count() == 6
+    for _ in range(2):
+        compaction.run()
+    assert [folder[-2:] for folder, _ in set(rows_of(compaction.files())) - set(before)] == ["01"]
+    readable = lake.scan().where("bad_line IS NULL")
+    assert rows_of(compaction.scan().select(*EVENT_FIELDS)) == rows_of(readable.select(*EVENT_FIELDS))
+    assert [line for _, line in rows_of(compaction.bad_lines())] == ["[1]", body()[:40], "oops"]
+
+
+def test_an_export_takes_the_first_time_column_and_fails_without_one(spark, tmp_path):
+    shape = "user_session string, event_timestamp timestamp, timestamp timestamp"
+    table = frame(spark, shape, [("s", at(days=9), at(seconds=1.75))])
+    exported = export_records(table, str(tmp_path / "records")).select("timestamp", "event_timestamp", "day_of_week")
+    assert rows_of(exported) == [(plain(at(seconds=1.75)), "2025-01-20 00:00:01", "Monday")]
+    with pytest.raises(ValueError, match="columns: user_session"):
+        export_records(table.select("user_session"), str(tmp_path / "none"))
+
+
 def test_exports_are_converted_once_and_bad_lines_keep_their_text(spark, tmp_path):
     good, short, untyped = 't,view,1,2,a.b,"x, ""y""",1.5,3,s', "t,view,1", "t,view,one,2,a.b,x,1.5,3,s"
     exports = tmp_path / "csv"
@@ -255,3 +364,24 @@ def test_a_database_load_recovers_from_rows_that_a_lost_task_committed(spark, da
     )
     database_table.append(events)
     assert rows_of(database_table.read(["ingest_seq"])) == [(seq,) for seq in range(6)]
+
+
+def test_a_real_timestamp_column_is_read_as_it_is(spark):
+    scanned = frame(spark, "received_at timestamp", [(at(),)])
+    restored = database._restored(SCHEMAS["shop_events"]["received_at"], TIMESTAMP)
+    assert rows_of(scanned.select(restored)) == [(plain(at()),)]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_the_source_table_holds_one_fit_row_per_instant_however_often_it_is_loaded(spark, tmp_path, in_database):
+    if in_database:
+        table = database.DatabaseTable(spark, database.configured_url(spark), "events", SOURCE_ROW, SourceLoad.KEY)
+    else:
+        table = AppendTable(spark, str(tmp_path / "events"), SOURCE_ROW)
+    loader = SourceLoad(table, str(tmp_path / "refused"))
+    events = [event(1, brand="x" * 256), event(2, price=-1.0), event(3, event_time="1737363600000000")]
+    for _ in range(2):
+        assert loader.load(frame(spark, "shop_events", [*events, event(4, event_time="soon")])) == (1, 3)
+    assert rows_of(table.read().select("event_timestamp", "ingest_seq", "price")) == [(plain(at(hours=9)), 2, 0.0)]
+    reasons = rows_of(loader.refused.read().select("ingest_seq", "reject_reason"))
+    assert reasons == [(1, "Overlong brand"), (3, "Repeated event_time"), (4, "Unreadable event_time")]

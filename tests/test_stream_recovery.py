@@ -6,15 +6,18 @@ The restart repeats that batch, and the result must be what an undisturbed run g
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clickmill.queries import features, ingestion, lake, telemetry, validation
+from clickmill.plans.lake_load import LakeLoad
+from clickmill.queries import end_to_end, features, features_sql, ingestion, lake, model, telemetry, validation
 from clickmill.schemas import MESSAGE
 from clickmill.sources.datasets import SCHEMAS
+from clickmill.sources.ledger import Ledger
 from clickmill.sources.tables import AppendTable
 from clickmill.stores.features import FeatureHistory, OnlineStore
 from clickmill.streaming import sessions
 from clickmill.streaming.features import store_features
 from clickmill.streaming.job import StreamJob
 from clickmill.streaming.serving import LOOKUP_ANSWER, answer_lookups
+from tests import test_queries_with_open_values as open_values
 from tests.builders import at, body, event, feature, frame, message, request, write_tables
 from tests.comparison import assert_matches_sql, open_tables, rows_of
 from tests.test_queries_against_sql import STATEMENTS
@@ -43,7 +46,9 @@ def every_batch_repeated(monkeypatch):
         validation.stream_invalid_alerts,
         validation.stream_validation_rates,
         lake.lake_archive,
-        lake.bronze_ingest,
+        end_to_end.raw_to_warehouse,
+        ingestion.cdc_topic_ingest,
+        features.stream_request_outcomes,
         ingestion.csv_dump_to_parquet,
         ingestion.cdc_unwrap,
         ingestion.cdc_table_merge,
@@ -60,6 +65,33 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd_dir, every_batch_
     assert_matches_sql(query(spark, odd_dir), open_tables(odd_dir), STATEMENTS[query])
 
 
+def test_a_repeated_lake_load_loses_and_doubles_nothing(spark, odd_dir, monkeypatch):
+    run = LakeLoad.run_bronze
+
+    def stop_and_restart(loader):
+        with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+            patched.setattr(Ledger, "add", lambda *_: 1 / 0)
+            run(loader)
+        run(loader)
+
+    monkeypatch.setattr(LakeLoad, "run_bronze", stop_and_restart)
+    assert_matches_sql(lake.bronze_ingest(spark, odd_dir), open_tables(odd_dir), STATEMENTS[lake.bronze_ingest])
+
+
+def test_the_raw_archive_survives_repeated_batches(spark, odd_dir, every_batch_repeated):
+    open_values.test_raw_archive_returns_each_json_object_character_for_character(spark, odd_dir)
+
+
+@pytest.mark.parametrize("query", open_values.ONLINE_STORES)
+def test_the_online_store_survives_repeated_batches(spark, odd_dir, every_batch_repeated, query):
+    open_values.test_online_store_holds_each_pairs_newest_row(spark, odd_dir, query)
+
+
+def test_predictions_survive_repeated_batches(spark, odd_dir, every_batch_repeated):
+    served = f"SELECT request_id, feature_seq FROM ({features_sql.FEATURES_AS_SERVED})"
+    assert_matches_sql(model.stream_predict_requests(spark, odd_dir).drop("probability"), open_tables(odd_dir), served)
+
+
 def test_dedup_state_survives_repeated_batches_and_forgets_old_events(spark, tmp_path, every_batch_repeated):
     inbox = AppendTable(spark, str(tmp_path / "inbox"), SCHEMAS["shop_events"])
     distinct = AppendTable(spark, str(tmp_path / "distinct"), sessions.DISTINCT_EVENT)
@@ -97,7 +129,7 @@ def test_a_request_that_is_delivered_late_still_gets_the_row_of_its_moment(spark
     requests = AppendTable(spark, str(tmp_path / "requests"), SCHEMAS["prediction_requests"])
     answers = AppendTable(spark, str(tmp_path / "answers"), LOOKUP_ANSWER)
     history, online = FeatureHistory(spark, str(tmp_path / "history")), OnlineStore(spark, str(tmp_path / "online"))
-    job = answer_lookups(rows.stream(), requests.stream(), history, online, answers)
+    job = answer_lookups(rows.stream(), requests.stream(), history, online, answers.append)
     rows.append(frame(spark, "feature_history", [feature(1, at(hours=1)), feature(2, at(hours=3))]))
     job.drain(str(tmp_path / "checkpoint"))
     requests.append(frame(spark, "prediction_requests", (request(hour, at(hours=hour)) for hour in range(4))))

@@ -162,6 +162,15 @@ def test_captured_rows_get_the_same_verdict_as_their_messages(spark, odd_dir):
     )
 
 
+def test_a_nan_price_passes_as_missing_on_both_change_paths(spark):
+    row = {**EVENT, "event_time": "2025-01-20T09:00:00Z", "price": float("nan")}
+    change = {"change_seq": 1, "source_table": changes.EVENTS_TABLE, "op": "c", "after_row": row}
+    rows = changes.new_rows(frame(spark, "change_records", [change]))
+    [(verdict, text)] = rows_of(validation.validate_messages(changes.encode_rows(rows, "any")).select("valid", "body"))
+    assert verdict == validation.validate_captured_rows(rows).first().valid == "VALID"
+    assert json.loads(text)["payload"]["price"] is None
+
+
 def test_alert_severity_follows_the_error_type(spark):
     bodies = [
         '{"error_type": "SCHEMA_VALIDATION_ERROR", "error_message": "why"}',

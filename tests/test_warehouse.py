@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickmill.functions.events import record_hash
 from clickmill.operators import quality
@@ -40,7 +40,7 @@ def add_file(bucket, name, lines, modified=1_000):
     os.utime(path, (modified, modified))
 
 
-def stop(*_):
+def stop(*_, **__):
     raise OSError("stopped")
 
 
@@ -111,7 +111,7 @@ def test_a_stopped_lake_load_is_completed_and_later_runs_read_only_new_files(spa
     add_file(tmp_path / "bucket", "a.json", MONDAY[2:4], modified=2_000)
     add_file(tmp_path / "bucket", "b.json", MONDAY[:2], modified=1_000)
     loader = LakeLoad(spark, Lake(spark, str(tmp_path / "bucket")), str(tmp_path / "warehouse"))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(loader.warehouse.facts, "append", stop)
         loader.run()
     add_file(tmp_path / "bucket", "c.json", [MONDAY[1], MONDAY[4]], modified=3_000)
@@ -158,6 +158,14 @@ def test_a_load_that_stopped_between_dimensions_is_completed_and_a_replay_change
         assert contents(stopped) == contents(undisturbed)
 
 
+def test_a_fact_whose_dimension_lacks_its_key_is_reported(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.load_hours(frame(spark, "shop_events", [event(1)]))
+    stray = {"ingest_seq": F.lit(2), "product_id": F.lit(99), "category_id": F.lit(None)}
+    warehouse.facts.append(warehouse.facts.read().withColumns(stray))
+    assert rows_of(warehouse.foreign_key_violations()) == [(2, "product_id", "99")]
+
+
 def test_record_hash_is_the_sha256_of_product_time_and_user(spark):
     row = event(1, product_id=1005073, event_time="2019-10-01 00:00:00 UTC", user_id=530834332)
     digest = frame(spark, "shop_events", [row]).select(record_hash()).first()[0]
