@@ -1,15 +1,12 @@
 """Sessions, scratch space on the cluster's shared storage, and concurrent actions."""
 
-import io
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
-from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -92,21 +89,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, once per application, so that they need not have it installed."""
-    package = Path(__file__).parent
-    name = f"{package.name}.zip"
-    if not package.is_dir() or any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{work_folder(spark, 'code')}/{name}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -62,7 +62,7 @@ class CommittedTable:
 
     def stream(self) -> CommittedStream:
         """Committed and future rows. A micro-batch holds whole batches."""
-        reader = self.spark.readStream.options(**files.EVERY_FILE, maxFilesPerTrigger=_COMMITS_PER_TRIGGER)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", _COMMITS_PER_TRIGGER)
         return CommittedStream(reader.text(self._commits), self._load)
 
     def _load(self, commits: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 # Options of file streams. By default Spark passes over a new file that is a week older than the newest.
@@ -47,9 +46,9 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def open_in_task(address: str) -> tuple[FileSystem, str]:
-    """The file system of a URL-encoded address, and the path in it, for tasks, which have no session."""
-    return FileSystem.from_uri(quote(address, safe=punctuation).replace("s3a://", "s3://", 1))
+def arrow_uri(address: str) -> str:
+    """A URL-encoded address as PyArrow takes it. Tasks have no session, and open files that way."""
+    return quote(address, safe=punctuation).replace("s3a://", "s3://", 1)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
