@@ -1,18 +1,24 @@
 """Running NumPy and Arrow kernels inside Spark tasks, on batches of bounded size."""
 
+import io
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from pathlib import Path
+from threading import Lock
+from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.llm import arrays
 from clickmill.operators.keyed import estimated_bytes
-from clickmill.runtime import ship_library
+from clickmill.runtime import work_folder
+from clickmill.sources import files
 
 # A kernel needs some dozens of times the memory of its batch. A longer text is a batch of its own.
 BATCH_BYTES = 1 << 20
@@ -21,6 +27,24 @@ _SMALL_INPUT_PER_CORE = 4 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+_shipping = Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, so that they need not have it installed."""
+    package = Path(__file__).parents[1]
+    name = f"{package.name}.zip"
+    with _shipping:
+        if not package.is_dir() or any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{work_folder(spark, 'code')}/{name}"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
 
 def valid_text(name: str = "text") -> Column:
     """A text column as kernels take it: null is empty, and broken UTF-8 is U+FFFD."""
@@ -70,6 +94,7 @@ def with_kernel_columns(
     text: Column,
     schema: StructType,
     max_bytes: int = BATCH_BYTES,
+    max_rows: int = sys.maxsize,
 ) -> DataFrame:
     """Add the columns that ``kernel`` computes from batches of ``text``, replacing any of the same names.
 
@@ -80,7 +105,7 @@ def with_kernel_columns(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in _parts(texts, max_bytes):
+            for part in _parts(texts, max_bytes, max_rows):
                 yield pa.RecordBatch.from_pydict(kernel(texts[part]), arrow_schema).to_struct_array()
 
     run.__name__ = kernel.__name__
@@ -91,10 +116,11 @@ def with_kernel_columns(
     return rows.withColumn(result, call(text)).withColumns(fields).drop(result)
 
 
-def _parts(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def _parts(texts: pa.Array, max_bytes: int, max_rows: int = sys.maxsize) -> Iterator[slice]:
     bounds = arrays.bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
+        fitting = int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1
+        stop = min(max(start + 1, fitting), start + max_rows)
         yield slice(start, stop)
         start = stop

@@ -13,6 +13,7 @@ from itertools import chain
 from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def read_records(spark: SparkSession, path: str, split_bytes: int | None = None)
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[kernels.Columns]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-            system, location = files.open_in_task(split["file"])
+            system, location = FileSystem.from_uri(files.arrow_uri(split["file"]))
             with system.open_input_file(location) as source:
                 scanner = MemberScanner(io.BufferedReader(source, _BUFFER_BYTES), source.size())
                 for members in _bounded(scanner.members(split["start"], split["start"] + split_bytes)):
@@ -124,12 +125,12 @@ def _record(fetched_at: datetime) -> Column:
 def _write_archives(records: DataFrame, folder: str) -> None:
     """A task drafts its archive under a hidden name, so a repeated task replaces it and a lost one leaves none."""
     files.make_folder(records.sparkSession, folder)
-    address = files.uri(records.sparkSession, folder)
+    address = files.arrow_uri(files.uri(records.sparkSession, folder))
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[kernels.Columns]:
         members = (zlib.compress(row.as_buffer(), wbits=GZIP_FORMAT) for batch in batches for row in batch["record"])
         if first := next(members, None):
-            system, root = files.open_in_task(address)
+            system, root = FileSystem.from_uri(address)
             draft, name = f"{root}/.draft-{uuid4().hex}", f"part-{TaskContext.get().partitionId():05d}{SUFFIX}"
             with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as archive:
                 archive.writelines(chain([first], members))
