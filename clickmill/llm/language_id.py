@@ -12,14 +12,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from clickmill.llm import arrays, kernels, ranks
 from clickmill.llm.texts import character_classes, code_points
-from clickmill.schemas import BOOLEAN, DOUBLE, LONG, STRING, record
+from clickmill.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, record
 
 UNDETERMINED = "und"
 
@@ -92,9 +91,8 @@ def fit(labelled: DataFrame, label: str = "lang", settings: Settings = Settings(
     frequencies = _document_frequencies(kernels.spread(rows), settings.feature_bits)
     idf = (1 + np.log((1 + sum(sizes["count"].to_pylist())) / (1 + frequencies))).astype(np.float32)
 
-    shared_idf = rows.sparkSession.sparkContext.broadcast(idf)
-    examples = _sample(rows, rows.sparkSession.createDataFrame(sizes), settings)
-    fitted = examples.groupBy("language").applyInArrow(lambda group: _profile(group, shared_idf, settings), _PROFILE)
+    examples = _sample(rows, rows.sparkSession.createDataFrame(sizes), idf, settings)
+    fitted = examples.groupBy("language").applyInArrow(lambda group: _profile(group, settings), _PROFILE)
     profiles = fitted.toArrow().sort_by("language")
     return Classifier(
         idf,
@@ -163,26 +161,32 @@ def _document_frequencies(rows: DataFrame, bits: int) -> np.ndarray:
     return np.bincount(features.to_numpy(), documents.to_numpy(), 1 << bits)
 
 
-def _sample(rows: DataFrame, sizes: DataFrame, settings: Settings) -> DataFrame:
-    """Thinning by the known sizes comes first, so only about the wanted number of texts is shuffled."""
-    draw = ranks.seeded_fraction(settings.seed, "doc_id", F.length("text"))
-    thinned = rows.join(F.broadcast(sizes), "language").where(draw * F.col("count") < settings.examples_per_language)
-    place = F.row_number().over(Window.partitionBy("language").orderBy(draw, "text"))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= settings.examples_per_language)
-    return chosen.select("language", "place", "text")
+def _sample(rows: DataFrame, sizes: DataFrame, idf: np.ndarray, settings: Settings) -> DataFrame:
+    """The examples as vectors, whose size is fixed. Thinning comes first, so only about those are computed."""
 
+    def vectorize_examples(texts: pa.Array) -> kernels.Columns:
+        vectors, letters = map(np.concatenate, zip(*vectorize(texts, idf)))
+        return {"vector": arrays.as_binary(vectors.ravel(), np.arange(len(texts) + 1) * len(idf)), "letters": letters}
 
-def _profile(examples: pa.Table, idf: Broadcast, settings: Settings) -> pa.Table:
+    drawn = rows.withColumn("draw", ranks.seeded_fraction(settings.seed, "doc_id", F.length("text")))
+    thinned = drawn.join(F.broadcast(sizes), "language").where(F.expr("draw * count") < settings.examples_per_language)
+    schema = record(vector=BINARY, letters=LONG)
+    examples = kernels.with_kernel_columns(thinned, vectorize_examples, F.col("text"), schema, max_rows=_DENSE_ROWS)
+    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "vector"))
+    chosen = examples.withColumn("place", place).where(F.col("place") <= settings.examples_per_language)
+    return chosen.select("language", "place", *schema.names)
+
+
+def _profile(examples: pa.Table, settings: Settings) -> pa.Table:
     """One language's centroids, and how close its examples come to them when they are left out."""
-    batches = kernels.text_batches(examples.sort_by("place").to_batches())
-    parts = (part for batch in batches for part in vectorize(batch["text"], idf.value))
-    vectors, letters = map(np.concatenate, zip(*parts))
+    order, letters = np.argsort(examples["place"]), examples["letters"].to_numpy()
+    vectors = np.array([np.frombuffer(examples["vector"][row].as_buffer(), np.float32) for row in order.tolist()])
     sums, cluster = _spherical_kmeans(vectors, min(settings.centroids, -(-len(vectors) // _EXAMPLES_PER_CENTROID)))
 
     with_own = (vectors @ sums.T)[np.arange(len(vectors)), cluster]
     others_squared = (sums**2).sum(axis=1)[cluster] - 2 * with_own + 1
     cosines = (with_own - 1) / np.sqrt(np.maximum(others_squared, 1))
-    log_lengths = np.log1p(letters)
+    log_lengths = np.log1p(letters[order])
     alike = [log_lengths.round() == size for size in np.unique(log_lengths.round())]
     return pa.table(
         {
