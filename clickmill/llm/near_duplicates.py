@@ -29,8 +29,9 @@ from clickmill.schemas import BINARY, LONG, record
 # Up to this many ids are broadcast to pick documents from the corpus. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 2_000_000
 
-# A document counts once more towards the size of a node for each time that it has this many shingles.
-_SHINGLES_PER_LOAD = 4_096
+# A document counts once more towards the size of a node for each time that it has this many bytes.
+_BYTES_PER_LOAD = 1 << 15
+_LEAVES_PER_UNIT = 3
 
 _SKETCHED = record(n_shingles=LONG, fingerprint=BINARY, sketch=BINARY)
 
@@ -66,15 +67,17 @@ def cluster(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     ignored, and no rows give no rows.
     """
     docs = docs.select("doc_id", kernels.valid_text())
-    sketched = materialize(_with_sketch(kernels.spread(docs), settings).drop("text"))
+    load = F.expr(f"CAST(1 + octet_length(text) DIV {_BYTES_PER_LOAD} AS INT)")
+    sketched = materialize(_with_sketch(kernels.spread(docs), settings).withColumn("load", load).drop("text"))
     linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
     copies = sketched.where(linkable).groupBy("fingerprint", "n_shingles", "sketch")
-    sets = materialize(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    first = (F.min("doc_id").alias("doc_id"), F.min_by("load", "doc_id").alias("load"))
+    sets = materialize(copies.agg(*first, F.count("*").alias("copies")))
 
     components = smallest_reachable(_links(docs, sets, settings))
     classes = sets.join(components, F.col("doc_id") == F.col("id"), "left")
     classes = classes.where((F.col("copies") > 1) | F.isnotnull("smallest"))
-    classes = materialize(classes.select("fingerprint", "copies", F.coalesce("smallest", "doc_id").alias("smallest")))
+    classes = materialize(classes.select("fingerprint", F.coalesce("smallest", "doc_id").alias("smallest")))
     joined = lookup_join(sketched.drop("sketch"), classes, ["fingerprint"], spread_by="doc_id")
     component = F.when(linkable, F.coalesce("smallest", "doc_id")).otherwise(F.col("doc_id"))
     kept = component.eqNullSafe(F.col("doc_id"))
@@ -114,23 +117,21 @@ def _links(docs: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     texts = materialize(first_per_key(suspects, ["doc_id"], "text"))
 
     is_small = F.col("node_load") <= settings.leaf_size
-    # Nodes with the same leader hold nearly the same documents, so they are compared as one unit.
-    units = [members.where(is_small).select(F.xxhash64("leader").alias("unit"), "doc_id")]
+    leaves = [members.where(is_small).select(F.xxhash64("leader").alias("family"), "node", "doc_id", "load")]
     links = []
     crowded = members.where(~is_small)
     if not crowded.isEmpty():
         links.append(materialize(_compare(_around_pivots(crowded, settings), texts, settings)))
         labelled = crowded.join(links[0], "doc_id", "left").withColumn("label", F.coalesce("linked_to", "doc_id"))
-        units += _split_crowded(labelled.select("node", "doc_id", "load", "label"), sets, settings)
-    links.append(_compare(reduce(DataFrame.union, units).distinct().withColumn("leads", F.lit(False)), texts, settings))
+        leaves += _split_crowded(labelled.select("node", "doc_id", "load", "label"), sets, settings)
+    links.append(_compare(_merge_alike(reduce(DataFrame.union, leaves), settings), texts, settings))
     return reduce(DataFrame.union, links)
 
 
 def _shared_nodes(sets: DataFrame, settings: Settings) -> DataFrame:
     """The members of the nodes at the first depth that have more than one, with each node's load and leader."""
     trees = shingles.trees_for_recall(settings.threshold, settings.depths[-1], settings.recall)
-    load = F.expr(f"CAST(1 + n_shingles DIV {_SHINGLES_PER_LOAD} AS INT)")
-    roots = sets.select("doc_id", load.alias("load"), "sketch", F.expr(f"sequence(1L, {trees}L)").alias("nodes"))
+    roots = sets.select("doc_id", "load", "sketch", F.expr(f"sequence(1L, {trees}L)").alias("nodes"))
     members = _descend(kernels.spread(roots), settings.depths[0], settings)
     totals = (F.count("*").alias("size"), F.sum("load").alias("node_load"), F.min("doc_id").alias("leader"))
     nodes = materialize(members.groupBy("node").agg(*totals).where("size > 1"))
@@ -170,7 +171,7 @@ def _around_pivots(crowded: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _split_crowded(members: DataFrame, sets: DataFrame, settings: Settings) -> Iterator[DataFrame]:
-    """Units that cover the crowded nodes, depth by depth. Members with the same ``label`` are already linked."""
+    """Tiles that cover the crowded nodes, depth by depth. Members with the same ``label`` are already linked."""
     for depth, deeper in pairwise(settings.depths):
         members = materialize(_with_majority(members))
         is_leaf = F.col("minority_load") <= settings.leaf_size
@@ -178,7 +179,8 @@ def _split_crowded(members: DataFrame, sets: DataFrame, settings: Settings) -> I
         if members.where(~is_leaf).isEmpty():
             return
         placed = members.where(~is_leaf).groupBy("doc_id", "load", "label").agg(F.collect_list("node").alias("nodes"))
-        members = materialize(_descend(placed.join(sets.select("doc_id", "sketch"), "doc_id"), deeper - depth, settings))
+        placed = placed.join(sets.select("doc_id", "sketch"), "doc_id")
+        members = materialize(_descend(placed, deeper - depth, settings))
     yield _tiles(_with_majority(members), settings)
 
 
@@ -195,22 +197,32 @@ def _with_majority(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, settings: Settings) -> DataFrame:
-    """Cut a node into blocks, and make a unit of each block of its minority with each other block."""
+    """Cut a node into blocks, and make a tile of each block of its minority with each other block."""
     minority = _blocks(F.col("minority_load"), settings)
     majority = _blocks(F.col("node_load") - F.col("minority_load"), settings)
     in_majority, dealt = F.col("label") == F.col("majority"), F.xxhash64("doc_id")
     blocks = members.select(
-        "doc_id",
+        *("node", "doc_id", "load"),
         F.xxhash64("majority", minority, majority).alias("cut"),
         F.when(in_majority, minority + F.pmod(dealt, majority)).otherwise(F.pmod(dealt, minority)).alias("own"),
         F.explode(F.sequence(F.lit(0), minority + F.when(in_majority, 0).otherwise(majority) - 1)).alias("other"),
     )
-    unit = F.xxhash64("cut", F.least("own", "other"), F.greatest("own", "other"))
-    return blocks.where("own <> other").select(unit.alias("unit"), "doc_id")
+    family = F.xxhash64("cut", F.least("own", "other"), F.greatest("own", "other"))
+    return blocks.where("own <> other").select(family.alias("family"), "node", "doc_id", "load")
+
+
+def _merge_alike(leaves: DataFrame, settings: Settings) -> DataFrame:
+    """The leaves of a ``family`` mostly hold the same documents. They become one unit, unless that grows too large."""
+    distinct = leaves.select("family", "doc_id", "load").distinct()
+    loads = distinct.groupBy("family").agg(F.sum("load").alias("family_load"))
+    oversize = materialize(loads.where(F.col("family_load") > _LEAVES_PER_UNIT * settings.leaf_size))
+    unit = F.xxhash64("family", F.when(F.isnotnull("family_load"), F.col("node")))
+    sized = lookup_join(leaves, oversize, ["family"], "doc_id", row_count="family_load")
+    return sized.select(unit.alias("unit"), "doc_id", F.lit(False).alias("leads")).distinct()
 
 
 def _blocks(load: Column, settings: Settings) -> Column:
-    """A power of two, so that like nodes of different trees are cut alike and their units coincide."""
+    """A power of two, so that like nodes of different trees are cut alike and their tiles can be merged."""
     return F.pow(2, F.ceil(F.log2(F.ceil(load / settings.leaf_size)))).cast("long")
 
 
