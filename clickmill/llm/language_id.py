@@ -178,15 +178,16 @@ def _sample(rows: DataFrame, sizes: DataFrame, idf: np.ndarray, settings: Settin
 
 
 def _profile(examples: pa.Table, settings: Settings) -> pa.Table:
-    """One language's centroids, and how close its examples come to them when they are left out."""
-    order, letters = np.argsort(examples["place"]), examples["letters"].to_numpy()
-    vectors = np.array([np.frombuffer(examples["vector"][row].as_buffer(), np.float32) for row in order.tolist()])
+    """One language's centroids, and how close its distinct examples come to them when they are left out."""
+    in_order = np.argsort(examples["place"]).tolist()
+    letters = {examples["vector"][row].as_py(): examples["letters"][row].as_py() for row in in_order}
+    vectors = np.array([np.frombuffer(vector, np.float32) for vector in letters])
     sums, cluster = _spherical_kmeans(vectors, min(settings.centroids, -(-len(vectors) // _EXAMPLES_PER_CENTROID)))
 
     with_own = (vectors @ sums.T)[np.arange(len(vectors)), cluster]
     others_squared = (sums**2).sum(axis=1)[cluster] - 2 * with_own + 1
     cosines = (with_own - 1) / np.sqrt(np.maximum(others_squared, 1))
-    log_lengths = np.log1p(letters[order])
+    log_lengths = np.log1p(list(letters.values()))
     alike = [log_lengths.round() == size for size in np.unique(log_lengths.round())]
     return pa.table(
         {
