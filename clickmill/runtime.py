@@ -78,14 +78,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage, and return that table.
 
-    Unlike a cache, the table survives lost executors, cuts the lineage and has a known size.
+    Unlike a cache, the table survives lost executors, cuts the lineage and has a known size. ``bulky``
+    rows, such as whole texts, are compressed harder.
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or work_folder(spark, 'scratch')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    (rows.write.option("compression", "zstd") if bulky else rows.write).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -89,9 +89,11 @@ class FeatureHistory:
         return self._ledger.last().get("levels") or [self.table.batches()]
 
     def _pack(self, level: int = 0) -> None:
-        levels = [*self._levels(), []][: max(level + 2, len(self._levels()))]
+        levels = list(self._levels())
         if len(levels[level]) < self.pack_after:
             return
+        if level + 1 == len(levels):
+            levels.append([])
         source, settled = (self.packs, "large_packs") if level else (self.table, "large_batches")
         small = [name for name in levels[level] if files.size(self.spark, source.folder(name)) < self._SMALL_BYTES]
         large = self._ledger.last().get(settled, []) + [name for name in levels[level] if name not in small]
