@@ -33,7 +33,7 @@ from clickmill.schemas import BINARY, DOUBLE, INT, LONG, record
 _END_TOKEN = 0
 _ENDING_BYTES = 3
 # Softmaxes are taken for so many tokens at a time that they stay in the processor's cache.
-_TOKENS_PER_PASS = 2_048
+_TOKENS_PER_PASS = 4_096
 
 _ROW_TOTALS = record(row=LONG, totals=BINARY)
 _PARTIAL_SCORES = record(
@@ -65,6 +65,10 @@ class Settings:
     smoothing: float = 0.1
     common_tokens: int = 1 << 22
 
+    def __post_init__(self) -> None:
+        if self.width < 2 or self.width % 2:
+            raise ValueError("The width must be a positive even number")
+
     @property
     def shared_cells(self) -> int:
         """The cells below this number are shared by ending, and the others belong to one token each."""
@@ -119,12 +123,14 @@ class Softmaxes:
         The difference of the two is the gradient of the log-likelihood.
         """
         width = self.settings.width
-        observed, expected = totals.reshape(2, -1)
+        # Read as complex numbers, two values are added at a time, which halves the cost of scattering them.
+        observed, expected = totals[0].ravel(), totals[1].ravel().view(np.complex64)
+        places = np.arange(len(expected)).reshape(self.settings.rows, -1)
         for _, features, odds, outcomes in self._predictions(cells, bounds):
             odds *= 1 / np.einsum("ij->i", odds)[:, None]
             for rows in features:
                 np.add.at(observed, rows * width + outcomes, np.float32(1))
-                np.add.at(expected, (rows[:, None] * width + np.arange(width)).ravel(), odds.ravel())
+                np.add.at(expected, places.take(rows, axis=0).ravel(), odds.ravel().view(np.complex64))
 
     @cached_property
     def _factors(self) -> np.ndarray:
