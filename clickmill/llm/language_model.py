@@ -34,6 +34,8 @@ _END_TOKEN = 0
 _ENDING_BYTES = 3
 # Softmaxes are taken for so many tokens at a time that they stay in the processor's cache.
 _TOKENS_PER_PASS = 4_096
+# Every task sends a gradient. With few tasks per core, that traffic grows with the cluster and not with the corpus.
+_TASKS_PER_CORE = 3
 
 _ROW_TOTALS = record(row=LONG, totals=BINARY)
 _PARTIAL_SCORES = record(
@@ -265,7 +267,8 @@ def _gradient_totals(docs: DataFrame, softmaxes: Softmaxes) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[kernels.Columns]:
         yield _touched_rows(_sum_rows(batches, shape))
 
-    by_task = kernels.map_tasks(docs.select("text"), differentiate, _ROW_TOTALS)
+    tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    by_task = kernels.map_tasks(docs.select("text").coalesce(tasks), differentiate, _ROW_TOTALS)
     summed = kernels.map_tasks(by_task.repartition("row"), add_up, _ROW_TOTALS).toArrow()
     shared.destroy()
     return _sum_rows(summed.to_batches(), shape)
