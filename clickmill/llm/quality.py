@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import arrays, kernels
 from clickmill.llm.texts import Words, character_classes, code_points, split_words
-from clickmill.llm.vocabularies import load_vocabulary
+from clickmill.llm.vocabularies import Vocabulary
 from clickmill.operators.keyed import lookup_join
 from clickmill.runtime import materialize
 from clickmill.schemas import DOUBLE, LONG, STRING, record
@@ -87,10 +87,10 @@ def measure(docs: DataFrame, piece_vocabulary: str, byte_vocabulary: str) -> Dat
     the ``token_entropy`` in bits; the second gives ``chars_per_token``. A text that is null or has no words gets
     0 throughout, and one without letters a null ``script``. Each row is measured on its own.
     """
+    pieces, byte_pairs = Vocabulary(piece_vocabulary), Vocabulary(byte_vocabulary)
 
     def measure_texts(texts: pa.Array) -> kernels.Columns:
         words = split_words(texts)
-        pieces, byte_pairs = load_vocabulary(piece_vocabulary), load_vocabulary(byte_vocabulary)
         piece_ids, piece_bounds = pieces.encode_words(words)
         n_pieces, n_tokens = (np.maximum(np.diff(b), 1) for b in (piece_bounds, byte_pairs.encode_words(words)[1]))
         spaces = np.diff(words.text_bounds) - arrays.row_sums(words.ends - words.starts, words.bounds)
@@ -108,8 +108,7 @@ def measure(docs: DataFrame, piece_vocabulary: str, byte_vocabulary: str) -> Dat
             "token_entropy": _entropy(piece_ids, piece_bounds),
         }
 
-    docs = kernels.spread(docs)
-    return kernels.with_kernel_columns(docs, measure_texts, kernels.valid_text(), MEASURES, 2 * kernels.BATCH_BYTES)
+    return kernels.with_kernel_columns(kernels.spread(docs), measure_texts, kernels.valid_text(), MEASURES)
 
 
 def judge(
@@ -137,7 +136,7 @@ def judge(
         peers(F.lit(None)).alias("script_peers"),
         F.monotonically_increasing_id().alias("number"),
     )
-    rows = materialize(rows)
+    rows = materialize(rows, bulky=True)
     usual = materialize(_usual_values(rows.where(~F.col("base_failed")), list(bands), min_documents))
     outside = (F.when(band.excludes(F.col(name), F.col("quartiles")[name]), name) for name, band in bands.items())
     rejected_by = F.coalesce(F.when(F.col("base_failed"), "base"), *outside)

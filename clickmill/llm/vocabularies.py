@@ -20,7 +20,7 @@ from clickmill.llm.texts import Words
 # How text is split before the merges of a ``.tiktoken`` rank file are applied.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker forgets the words that it has encoded once their ids take more room than this.
+# A vocabulary forgets the words that it has encoded once their ids take more room than this.
 _MAX_REMEMBERED_IDS = 8_000_000
 _STRINGS_PER_CALL = 4_096
 
@@ -33,15 +33,20 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 class Vocabulary:
     """A ``.json`` (tokenizers), ``.model`` (SentencePiece) or ``.tiktoken`` file.
 
-    Token ids come as a ragged array with one row per text, and without added special tokens.
+    Token ids come as a ragged array with one row per text, and without added special tokens. Only the path
+    is sent to a task, which loads its own copy and frees it when it ends.
     """
 
     def __init__(self, path: str):
+        self.path = path
         self.fallback_ids = np.zeros(0, np.uint32)
         loaders = {".json": self._load_json, ".model": self._load_model, ".tiktoken": self._load_ranks}
         self._encode = loaders[Path(path).suffix](path)
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self.path,)
+
     def encode(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole texts."""
         ids, sizes = [np.zeros(0, "<u4")], []
@@ -52,7 +57,7 @@ class Vocabulary:
         return np.concatenate(ids), arrays.bounds_of(np.array(sizes, np.int64))
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of each text's words, one word at a time. A worker encodes a word only when it is new."""
+        """The ids of each text's words, one word at a time. Only words that are new are encoded."""
         if len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget()
         codes, distinct = pd.factorize(words.hashes, sort=True)
@@ -99,7 +104,7 @@ class Vocabulary:
         return lambda strings: [model.encode_ordinary(" " + string) for string in strings]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def load_vocabulary(path: str) -> Vocabulary:
     """The worker's copy of a vocabulary, which lasts from task to task."""
     return Vocabulary(path)
