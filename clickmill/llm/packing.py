@@ -65,7 +65,7 @@ def pack_pieces(
     columns pass through, but for any named like the two new ones. No rows give no rows. A length that
     is not from 1 to ``capacity`` is an error.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces, bulky=True)
     usable_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(usable_length).count().collect())
     if None in histogram:

@@ -45,10 +45,10 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     return quality.measure(docs, vocabulary_path(PIECE_VOCABULARY), vocabulary_path(BYTE_VOCABULARY))
 
 
-def place_pieces(docs: DataFrame) -> DataFrame:
-    """Each piece's place in the training sequences, with the CRC-32 of its token ids in their stead."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``packing.cut_pieces`` with the training vocabulary, and ``ids_crc32`` as a checksum of each piece's ids."""
     pieces = packing.cut_pieces(docs, vocabulary_path(TRAINING_VOCABULARY), by_word=True)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +96,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 2,048 tokens."""
-    return place_pieces(read_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    return packing.pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("token_ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import corpus_pipeline
 from clickmill.runtime import materialize
 from tests.builders import frame
 from tests.comparison import rows_of
-from tests.llm.corpora import LABELLED, keeps_clutter, prose, with_clutter, with_replaced_words
+from tests.llm.corpora import LABELLED, ODD_TEXTS, keeps_clutter, prose, with_clutter, with_replaced_words
 
 ITEM = prose("item", 30)
 
@@ -42,6 +42,22 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, folder):
     assert tables[-2].count() == tables[-1].where("piece = 0").count() == len(clean)
 
 
+@pytest.mark.parametrize(
+    "name, left",
+    [
+        ("quality_rules", 0),
+        ("language_id", 2 * sum(any(map(str.isalpha, text or "")) for text in ODD_TEXTS)),
+        ("near_dedup", len(ODD_TEXTS) + 1),
+        ("decontamination", 2 * len(ODD_TEXTS) + 1),
+        ("packing", 2 * len(ODD_TEXTS) + 1),
+    ],
+)
+def test_each_stage_takes_odd_and_repeated_rows_on_its_own(spark, folder, name, left):
+    rows = [(number, text, f"lang{number}" if number % 2 else None) for number, text in enumerate(ODD_TEXTS)]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, LABELLED, [*rows, *rows, ()]), str(folder))
+    assert (result.where("piece = 0") if name == "packing" else result).count() == left
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     frame(spark, LABELLED, []).write.parquet(str(folder / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()

@@ -115,7 +115,7 @@ def test_repeated_rows_null_ids_and_one_hot_length_all_get_places(spark, uncoale
 
 
 def test_no_documents_give_no_pieces_and_impossible_lengths_are_refused(spark):
-    assert queries.place_pieces(frame(spark, DOCS, [])).isEmpty()
+    assert packing.pack_pieces(queries.training_pieces(frame(spark, DOCS, []))).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
         packing.pack_pieces(frame(spark, PIECES, [(1, 0, None), (2, 0, 0), (3, 0, 101), (4, 0, 100)]), 100)
 
