@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return them unchanged, less
-those that they reject.
+those that they reject. Null ids and extra columns of any name pass through, repeated rows are reduced to
+one with the near copies, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.llm import decontamination, language_id, near_duplicates, quality, queries
-from clickmill.runtime import materialize
+from clickmill.llm import decontamination, language_id, near_duplicates, packing, quality, queries
+from clickmill.runtime import scratch_scope, work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return queries.place_pieces(docs)
+    """The token ids of every piece, with its place in a sequence of 2,048. A null text is one end token."""
+    return packing.pack_pieces(queries.training_pieces(docs))
 
 
 STAGES = [
@@ -49,9 +50,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
