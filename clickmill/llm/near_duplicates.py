@@ -6,8 +6,9 @@ tree, and dissimilar ones soon part. Small nodes are compared exhaustively on th
 
 A large group of near copies never parts. So the documents of crowded nodes are compared with a central
 pivot first. A crowded node is then split further only while many of its documents are not yet linked to
-its majority; otherwise just those few are compared with all the others, in blocks. Tasks emit one link per
-document and never pairs, which is all that connected components need.
+its majority; otherwise just those few are compared with all the others, in blocks. Pages of one template
+part slowly too, but most of those have so many shingles of their own that no two of them can be linked.
+Tasks emit one link per document and never pairs, which is all that connected components need.
 """
 
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickmill.llm import arrays, kernels, shingles
 from clickmill.llm.components import smallest_reachable
@@ -34,6 +36,7 @@ _BYTES_PER_LOAD = 1 << 15
 _LEAVES_PER_UNIT = 3
 
 _SKETCHED = record(n_shingles=LONG, fingerprint=BINARY, sketch=BINARY)
+_LISTED = record(shingles=ArrayType(LONG), total=LONG)
 
 
 @dataclass(frozen=True)
@@ -123,7 +126,7 @@ def _links(docs: DataFrame, sets: DataFrame, settings: Settings) -> DataFrame:
     if not crowded.isEmpty():
         links.append(materialize(_compare(_around_pivots(crowded, settings), texts, settings)))
         labelled = crowded.join(links[0], "doc_id", "left").withColumn("label", F.coalesce("linked_to", "doc_id"))
-        leaves += _split_crowded(labelled.select("node", "doc_id", "load", "label"), sets, settings)
+        leaves += _split_crowded(labelled.select("node", "doc_id", "load", "label"), sets, texts, settings)
     links.append(_compare(_merge_alike(reduce(DataFrame.union, leaves), settings), texts, settings))
     return reduce(DataFrame.union, links)
 
@@ -170,20 +173,46 @@ def _around_pivots(crowded: DataFrame, settings: Settings) -> DataFrame:
     return both.select("unit", "doc_id", (F.col("doc_id") == F.col("pivot")).alias("leads")).distinct()
 
 
-def _split_crowded(members: DataFrame, sets: DataFrame, settings: Settings) -> Iterator[DataFrame]:
-    """Tiles that cover the crowded nodes, depth by depth. Members with the same ``label`` are already linked."""
+def _split_crowded(members: DataFrame, sets: DataFrame, texts: DataFrame, settings: Settings) -> Iterator[DataFrame]:
+    """Tiles that cover the crowded nodes, depth by depth. Members with the same ``label`` need no comparison."""
     for depth, deeper in pairwise(settings.depths):
         members = materialize(_with_majority(members))
         is_leaf = F.col("minority_load") <= settings.leaf_size
         yield _tiles(members.where(is_leaf), settings)
-        if members.where(~is_leaf).isEmpty():
+        members = members.where(~is_leaf).select("node", "doc_id", "load", "label")
+        if members.isEmpty():
             return
-        placed = members.where(~is_leaf).groupBy("doc_id", "load", "label").agg(F.collect_list("node").alias("nodes"))
+        if depth == settings.depths[0]:
+            members = _mark_loners(members, texts, settings)
+        placed = members.groupBy("doc_id", "load", "label").agg(F.collect_list("node").alias("nodes"))
         placed = placed.join(sets.select("doc_id", "sketch"), "doc_id")
         members = materialize(_descend(placed, deeper - depth, settings))
     yield _tiles(_with_majority(members), settings)
 
 
+def _mark_loners(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Drop the members that can be linked with no other, and label null those that cannot with each other.
+
+    A shingle that only one member has lies outside every intersection, and inside every union with that member.
+    """
+
+    def list_shingles(batch: pa.Array) -> kernels.Columns:
+        hashes, bounds = shingles.shingle_sets(batch, settings.shingle_words)
+        return {"shingles": arrays.as_lists(hashes.view(np.int64), bounds), "total": np.diff(bounds)}
+
+    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    listed = kernels.with_kernel_columns(involved, list_shingles, F.col("text"), _LISTED)
+    holders = listed.select("doc_id", "total", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = holders.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "total")))
+    own = materialize(holders.where("holders = 1").groupBy("doc_id", "total").agg(F.count("*").alias("own")))
+
+    with_any = F.expr("(total - own) / total") >= settings.threshold
+    with_its_like = F.expr("(total - own) / (total + own)") >= settings.threshold
+    label = F.when(F.isnull("own") | with_its_like | (F.col("label") != F.col("doc_id")), F.col("label"))
+    hopeful = members.join(own, "doc_id", "left").where(F.isnull("own") | with_any)
+    return hopeful.withColumn("label", label).select(members.columns)
+
+
 def _with_majority(members: DataFrame) -> DataFrame:
     """Add each node's heaviest label and the loads inside and outside it. Nodes of one label are done."""
     labels = members.groupBy("node", "label").agg(F.sum("load").alias("load"))
@@ -200,7 +229,7 @@ def _tiles(members: DataFrame, settings: Settings) -> DataFrame:
     """Cut a node into blocks, and make a tile of each block of its minority with each other block."""
     minority = _blocks(F.col("minority_load"), settings)
     majority = _blocks(F.col("node_load") - F.col("minority_load"), settings)
-    in_majority, dealt = F.col("label") == F.col("majority"), F.xxhash64("doc_id")
+    in_majority, dealt = F.col("label").eqNullSafe(F.col("majority")), F.xxhash64("doc_id")
     blocks = members.select(
         *("node", "doc_id", "load"),
         F.xxhash64("majority", minority, majority).alias("cut"),

@@ -81,6 +81,19 @@ def test_crowded_nodes_lose_no_link(spark, without_broadcasts, monkeypatch):
     assert rows_of(near_duplicates.cluster(frame(spark, DOCS, crowd()), tiny_leaves)) == brute_force(crowd(), 85)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = prose("template", 110)
+    docs = list(enumerate([f"{template} {prose(seed, 15)}" for seed in range(250)]))
+    docs += [(1_000 + doc_id, f"{text} more") for doc_id, text in docs[:3]]
+    compare, compared = near_duplicates._compare, []
+    monkeypatch.setattr(
+        near_duplicates, "_compare", lambda units, *rest: compared.append(units.count()) or compare(units, *rest)
+    )
+    clustered = near_duplicates.cluster(frame(spark, DOCS, docs), Settings(threshold=0.85, leaf_size=12))
+    assert rows_of(clustered) == brute_force(docs, 85)
+    assert compared[-1] < 10 * len(docs)
+
+
 def test_odd_texts_repeated_rows_and_pairs_at_the_threshold(spark):
     words = [f"w{number}" for number in range(104)]
     prefixes = [" ".join(words[:24]), " ".join(words[:21]), " ".join(words), " ".join(words[:88])]
