@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A load has more plans than the default cache holds, and would compile them again in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column costs several JVM calls, and streams build plans in each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
