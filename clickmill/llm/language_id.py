@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, label: str = "lang", settings: Settings = Settings(
     frequencies = _document_frequencies(kernels.spread(rows), settings.feature_bits)
     idf = (1 + np.log((1 + sum(sizes["count"].to_pylist())) / (1 + frequencies))).astype(np.float32)
 
-    examples = _sample(rows, rows.sparkSession.createDataFrame(sizes), idf, settings)
+    examples = _sample(kernels.spread(rows), rows.sparkSession.createDataFrame(sizes), idf, settings)
     fitted = examples.groupBy("language").applyInArrow(lambda group: _profile(group, settings), _PROFILE)
     profiles = fitted.toArrow().sort_by("language")
     return Classifier(
