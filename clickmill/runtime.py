@@ -28,6 +28,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCRATCH_OPTIONS = {**files.COMMIT_IN_TASKS, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -88,7 +90,7 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or work_folder(spark, 'scratch')}/{uuid4().hex}"
-    (rows.write.option("compression", "zstd") if bulky else rows.write).parquet(path)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path, compression="zstd" if bulky else None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

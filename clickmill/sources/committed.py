@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 from clickmill.sources import files
 from clickmill.sources.tables import conform, empty
 
-# Each task moves its own files into place. A folder counts only once it is committed, so that is safe.
-_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _COMMITS_PER_TRIGGER = 1_000
 
 
@@ -51,7 +49,7 @@ class CommittedTable:
         commit = f"{self._commits}/batch-{batch or attempt}"
         if files.exists(self.spark, commit):
             return self._folder(files.read_text(self.spark, commit))
-        writer = conform(rows, self.schema).write.options(**_COMMIT_IN_TASKS)
+        writer = conform(rows, self.schema).write.options(**files.COMMIT_IN_TASKS)
         writer.partitionBy(self.partition_by).parquet(self._folder(attempt))
         files.publish_text(self.spark, commit, attempt)
         return self._folder(attempt)

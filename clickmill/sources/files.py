@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 # Options of file streams. By default Spark passes over a new file that is a week older than the newest.
 EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# Options of writers whose folder nobody reads before it is complete. Each task then moves its own files into
+# place; by default they are all renamed one after another when the job ends.
+COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -84,16 +87,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new name, which is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid4().hex}"
