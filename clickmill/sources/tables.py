@@ -6,7 +6,7 @@ An append-only table is a folder of ``batch=NAME`` subfolders, which any Parquet
 from collections.abc import Callable, Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,11 +58,16 @@ class AppendTable:
         Rows for a partitioned table are first rebalanced, which splits a dominant partition and packs
         small ones, unless they are ``clustered`` so that each task holds only a few partitions.
         """
-        rows = conform(rows, self.schema)
-        if self.partition_by and not clustered:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.partitionBy(self.partition_by).option("compression", "snappy")
-        return files.write_once(self.spark, self.folder(batch or uuid4().hex), writer.parquet)
+        return files.write_once(self.spark, self.folder(batch or uuid4().hex), self._writer(rows, clustered).parquet)
+
+    def write_in_place(self, rows: DataFrame, prefix: str) -> str:
+        """Store ``rows`` as a batch with a new name, which is returned, and rename no folder.
+
+        A stopped write leaves part of a batch, so this suits only an owner who records the complete ones.
+        """
+        batch = f"{prefix}-{uuid4().hex}"
+        self._writer(rows).parquet(self.folder(batch))
+        return batch
 
     def insert_absent(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. ``rows`` must hold each key once."""
@@ -97,6 +102,12 @@ class AppendTable:
             raise ValueError("Only unpartitioned tables can be read as a stream")
         return self.spark.readStream.schema(self.schema).options(**files.EVERY_FILE).parquet(self.path)
 
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        rows = conform(rows, self.schema)
+        if self.partition_by and not clustered:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(self.partition_by).options(compression="snappy", **files.COMMIT_IN_TASKS)
+
 
 def key_bucket(keys: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
     """A partition number for a ``MergeTable``, by the hash of its keys."""
@@ -112,6 +123,8 @@ class MergeTable:
 
     The snapshot is split by ``partition``, a whole number that follows from the keys and must stay the
     same for the table's life. Lookups read only their partitions, and compaction rewrites only touched ones.
+
+    Every change is committed by one small file of the ledger, so the table is safe on an object store.
     """
 
     # A batch this large goes into the snapshot at once, so that lookups need not scan it.
@@ -141,13 +154,12 @@ class MergeTable:
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge ``rows`` in atomically, unless ``batch`` has been merged before."""
-        batch = batch or uuid4().hex
-        if self._ledger.has(batch):
+        if batch and self._ledger.has(batch):
             return
-        self.changes.append(self.merge(conform(rows, self.schema)), batch)
-        recent = [*self._state()[1], batch]
+        name = self.changes.write_in_place(self.merge(conform(rows, self.schema)), self._version())
+        recent = [*self._state()[1], name]
         self._ledger.add(batch, recent=recent)
-        is_large = files.size(self.spark, self.changes.folder(batch)) >= self._LARGE_BATCH_BYTES
+        is_large = files.size(self.spark, self.changes.folder(name)) >= self._LARGE_BATCH_BYTES
         if is_large or len(recent) >= self.compact_after:
             self.compact()
 
@@ -177,28 +189,35 @@ class MergeTable:
         parts, recent = self._state()
         if not recent:
             return
-        name, updates = f"merged-{self._ledger.last()['number']:010d}", self.changes.read(recent)
+        updates = self.changes.read(recent)
         touched = self._partitions_of(updates)
         outdated = self._snapshot(parts, touched)
         if estimated_bytes(outdated) > self._MAX_REWRITE_FACTOR * estimated_bytes(updates):
-            self.changes.append(self._merged(updates), name)
-            self._ledger.add(recent=[name])
+            self._ledger.add(recent=[self.changes.write_in_place(self._merged(updates), self._version())])
         else:
-            self.snapshots.append(self._merge_all(outdated, recent).withColumn("part", self.partition), name)
+            rewritten = self._merge_all(outdated, recent).withColumn("part", self.partition)
+            name = self.snapshots.write_in_place(rewritten, self._version())
             self._ledger.add(recent=[], parts=list((parts | dict.fromkeys(touched, name)).items()))
 
     def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        merged = [name for name in self.changes.batches() if name.startswith("merged-") or self._ledger.has(name)]
+        """The folders that new readers no longer need, or that stopped writes left, for a retention policy."""
+        # Taken before the state, so that whatever a writer commits meanwhile is too new to be listed.
+        version = self._version()
         parts, recent = self._state()
-        newest = f"merged-{self._ledger.last()['number']:010d}"
-        folders = [self.changes.folder(name) for name in merged if name not in (*recent, newest)]
-        for name in self.snapshots.batches():
+        changes, snapshots = (
+            [name for name in table.batches() if name < version] for table in (self.changes, self.snapshots)
+        )
+        folders = [self.changes.folder(name) for name in changes if name not in recent]
+        for name in snapshots:
             stored = map(int, files.named_children(self.spark, self.snapshots.folder(name), "part"))
-            replaced = [self._part_folder(name, part) for part in stored if parts.get(part, "") > name]
-            folders += replaced if name in (*parts.values(), newest) else [self.snapshots.folder(name)]
+            replaced = [self._part_folder(name, part) for part in stored if parts.get(part) != name]
+            folders += replaced if name in parts.values() else [self.snapshots.folder(name)]
         return folders
 
+    def _version(self) -> str:
+        """The number of the last commit, which starts the name of every folder that is written after it."""
+        return f"{self._ledger.last()['number']:010d}"
+
     def _state(self) -> tuple[dict[int, str], list[str]]:
         """The snapshot that holds each partition, and the batches that are still to be folded in."""
         entry = self._ledger.last()

@@ -88,6 +88,28 @@ def test_compaction_changes_no_result_and_spares_open_readers(spark, tmp_path):
     assert len(table.superseded()) == 5 and needed.isdisjoint(table.superseded())
 
 
+def test_a_stopped_merge_or_compaction_shows_nothing_and_renames_no_folder(
+    spark, tmp_path, monkeypatch, no_folder_renames
+):
+    def opened():
+        return MergeTable(spark, str(tmp_path), COUNTS, ["key"], sums)
+
+    opened().upsert(frame(spark, COUNTS, [("a", 1)]), "first")
+    update = frame(spark, COUNTS, [("a", 2), ("b", 5)])
+    for step in (lambda: opened().upsert(update, "second"), lambda: opened().compact()):
+        before, expired = rows_of(opened().read()), opened().superseded()
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(files, "publish_text", stop)
+            step()
+        assert rows_of(opened().read()) == before and opened().superseded() == expired
+        for _ in range(2):
+            step()
+        assert rows_of(opened().read()) == [("a", 3), ("b", 5)]
+    # Two merged batches, and what each of the two stopped attempts left.
+    expired = tuple(f"file://{folder}/" for folder in opened().superseded())
+    assert len(expired) == 4 and not any(name.startswith(expired) for name in opened().read().inputFiles())
+
+
 def test_a_small_update_of_a_large_table_merges_only_its_own_keys(spark, tmp_path, small_broadcasts):
     merged_rows = []
 
