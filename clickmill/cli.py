@@ -12,8 +12,6 @@ from clickmill import jobs
 from clickmill.runtime import build_session
 from clickmill.streaming.job import DEFAULT_INTERVAL, StreamJob
 
-COMMANDS = {job.__name__.replace("_", "-"): job for job in jobs.ALL}
-
 
 def _settings(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
@@ -32,11 +30,15 @@ def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -
         command.add_argument(flag, type=kind, nargs=count, default=setting.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _by_command(offered: Sequence[Callable]) -> dict[str, Callable]:
+    return {job.__name__.replace("_", "-"): job for job in offered}
+
+
+def build_parser(offered: Sequence[Callable], program: str) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="clickmill", description="Start a job by name.")
+    parser = argparse.ArgumentParser(prog=program, description="Start a job by name.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
-    for name, job in COMMANDS.items():
+    for name, job in _by_command(offered).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for setting in _settings(job):
@@ -48,12 +50,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    given = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, offered: Sequence[Callable] = jobs.ALL, program: str = "clickmill"
+) -> None:
+    """Run the one of the ``offered`` jobs that the arguments name."""
+    given = build_parser(offered, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = build_session(f"clickmill {given.command}")
-    job = COMMANDS[given.command]
+    spark = build_session(f"{program} {given.command}")
+    job = _by_command(offered)[given.command]
     result = job(spark, **{setting.name: getattr(given, setting.name) for setting in _settings(job)})
     if not isinstance(result, StreamJob):
         return
