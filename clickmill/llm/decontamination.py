@@ -10,18 +10,21 @@ pairs of neighbouring words, which limits how many of its pairs the whole benchm
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from clickmill.llm import arrays, edit_hashing, kernels
+from clickmill.llm import arrays, edit_hashing, kernels, ranks
 from clickmill.llm.alignment import closest_stretch
 from clickmill.llm.texts import Words, split_terms
+from clickmill.operators.keyed import lookup_join
 from clickmill.runtime import materialize
 from clickmill.schemas import LONG, record
 
@@ -153,18 +156,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     A leak has its ``edits``, its ``start`` and ``end`` in code points, and the ``item_id``; they are sorted in that
     order, and of equally close passages the first is given. Words are runs of letters and digits, whatever their
     case. Null and empty texts have no leaks, and as items match nothing. Repeated items count once, and an empty
-    benchmark leaks nowhere. Each document is searched on its own, without a shuffle. Other columns pass through,
-    but for one named ``leaks``.
+    benchmark leaks nowhere. Each document is searched on its own, and a benchmark of one block needs no shuffle.
+    Other columns pass through, but for one named ``leaks``.
     """
     items = benchmark.select("item_id", kernels.valid_text())
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // settings.block_chars
     leaks = ArrayType(record(edits=LONG, start=LONG, end=LONG, item_id=items.schema["item_id"].dataType))
-    searched = kernels.spread(docs).withColumn("leaks", F.array().cast(leaks))
-    for block in range(blocks):
+
+    def shared_index(block: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()
-        # Storing the result between blocks keeps one index at a time in a worker.
-        searched = _search(materialize(searched) if block else searched, _Index(chosen.toArrow(), settings), leaks)
-    return searched
+        return docs.sparkSession.sparkContext.broadcast(_Index(chosen.toArrow(), settings))
+
+    if blocks == 1:
+        return _search(docs, shared_index(0), leaks)
+    return _search_in_turn(docs, map(shared_index, range(blocks)), leaks)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -173,16 +178,30 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: Settings = Se
     return searched.where(F.size("leaks") == 0).select("row.*")
 
 
-def _search(docs: DataFrame, index: _Index, leaks: DataType) -> DataFrame:
-    shared, more = docs.sparkSession.sparkContext.broadcast(index), kernels.unused_name(docs, "more_leaks")
-
+def _search(docs: DataFrame, index: Broadcast, leaks: DataType) -> DataFrame:
     def search_texts(texts: pa.Array) -> kernels.Columns:
-        return {more: shared.value.leaks(texts)}
+        return {"leaks": index.value.leaks(texts)}
 
     found = kernels.with_kernel_columns(
-        docs, search_texts, kernels.valid_text(), record(**{more: leaks}), 2 * kernels.BATCH_BYTES
+        kernels.spread(docs), search_texts, kernels.valid_text(), record(leaks=leaks), 2 * kernels.BATCH_BYTES
     )
-    return found.withColumn("leaks", F.sort_array(F.concat("leaks", more))).drop(more)
+    return found.withColumn("leaks", F.sort_array("leaks"))
+
+
+def _search_in_turn(docs: DataFrame, indexes: Iterator[Broadcast], leaks: DataType) -> DataFrame:
+    """Search with one index at a time. A pass stores only its leaks, by the digest of their text, and no document."""
+    digest, passes = F.unhex(F.sha1(kernels.valid_text())).alias("digest"), []
+    for index in indexes:
+        found = _search(docs.select("text"), index, leaks).where(F.size("leaks") > 0)
+        passes.append(materialize(found.select(digest, "leaks").distinct()))
+        index.destroy()
+    together = F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")
+    per_text = materialize(reduce(DataFrame.union, passes).groupBy("digest").agg(together))
+
+    rows = docs.select(F.struct("*").alias("row"), digest)
+    salted = rows.withColumn("salt", F.xxhash64("digest", *ranks.tie_breakers(docs, "row")))
+    searched = F.col("row").withField("leaks", F.coalesce("leaks", F.array().cast(leaks)))
+    return lookup_join(salted, per_text, ["digest"], spread_by="salt").select(searched.alias("row")).select("row.*")
 
 
 def _windows(words: Words, starts: np.ndarray, size: int) -> np.ndarray:
