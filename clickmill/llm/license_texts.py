@@ -1,4 +1,4 @@
-"""The wordings that a license scan looks for: standard texts and headers, and the usual one-line notices."""
+"""The wordings that a license scan looks for: standard texts and headers, one-line notices and SPDX tags."""
 
 from typing import NamedTuple
 
@@ -34,6 +34,17 @@ compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at"""
 
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions"""
+
+_ECLIPSE = """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at"""
+
+_GNU_DOCUMENTATION = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+Free Documentation License, Version 1.3 or any later version published by the Free Software Foundation"""
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
@@ -55,7 +66,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("MIT", "Released under the MIT License."),
     Template("ISC", _ISC),
@@ -64,9 +75,12 @@ TEMPLATES = (
     Template("Apache-2.0", _APACHE),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     Template("MPL-2.0", _MOZILLA),
+    Template("Zlib", _ZLIB),
+    Template("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    Template("EPL-2.0", _ECLIPSE),
+    Template("GFDL-1.3", _GNU_DOCUMENTATION),
     Template("Unlicense", "This is free and unencumbered software released into the public domain."),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    Template("All-Rights-Reserved", "All rights reserved."),
     *(
         Template(identifier, wording.format(name=name, version=version))
         for identifier, (name, version) in _GNU_LICENSES.items()
@@ -80,13 +94,22 @@ TEMPLATES = (
     ),
 )
 
+_IDENTIFIERS = tuple(dict.fromkeys(wording.license for wording in _WORDINGS))
+
+TEMPLATES = (
+    *_WORDINGS,
+    *(Template(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _IDENTIFIERS),
+    Template("All-Rights-Reserved", "All rights reserved."),
+)
+
 # Every template holds one of these. Only the text around them is examined.
 CUES = r"licen[cs]e|rights\W+reserved|permission|redistribut|public\W+domain"
 
 # Words that name a license or reverse its meaning. A wording that differs in one of them is another license.
 DECISIVE_WORDS = frozenset(
     {
-        *("mit", "apache", "mozilla", "gnu", "lesser", "affero", "cc", "cc0", "attribution"),
+        *("mit", "apache", "mozilla", "boost", "eclipse", "gnu", "lesser", "affero", "cc", "cc0", "attribution"),
+        *("isc", "bsd", "mpl", "zlib", "bsl", "epl", "gfdl", "unlicense", "gpl", "lgpl", "agpl"),
         *("nc", "nd", "sa", "noncommercial", "noderivatives", "noderivs", "sharealike"),
         *("no", "non", "not", "never"),
     }

@@ -50,6 +50,8 @@ def test_decisive_or_many_differences_and_bare_cues_confirm_nothing(scan):
         "Licensed under the Apache License, Version 1.1.",
         "Licensed under CC BY-NC 2.5.",
         "Released under the Acme License.",
+        "SPDX-License-Identifier: Acme-2.0",
+        "SPDX-License-Identifier: BSD-4-Clause",
         "The driving licence was issued with permission of the public.",
     ]
     assert scan(texts) == [[]] * len(texts)
