@@ -12,15 +12,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickmill.llm import arrays, kernels, ranks
+from clickmill.llm import arrays, kernels, model_files, ranks
 from clickmill.llm.texts import character_classes, code_points
 from clickmill.schemas import BINARY, BOOLEAN, DOUBLE, LONG, STRING, record
 
 UNDETERMINED = "und"
+MARGIN = 0.35
 
 _DENSE_ROWS = 64
 _KMEANS_STEPS = 10
@@ -61,6 +62,16 @@ class Classifier:
     owners: np.ndarray
     usual: list[tuple[list[float], list[float]]]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        description = {"languages": self.languages, "usual": self.usual}
+        model_files.save(spark, folder, description, idf=self.idf, centroids=self.centroids, owners=self.owners)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """Read what ``save`` wrote."""
+        return cls(**model_files.load(spark, folder))
+
     def predict(self, texts: pa.Array, margin: float) -> kernels.Columns:
         """The columns of PREDICTION for a batch of texts."""
         parts = [(vectors @ self.centroids.T, letters) for vectors, letters in vectorize(texts, self.idf)]
@@ -103,7 +114,7 @@ def fit(labelled: DataFrame, label: str = "lang", settings: Settings = Settings(
     )
 
 
-def identify(docs: DataFrame, classifier: Classifier, margin: float = 0.35) -> DataFrame:
+def identify(docs: DataFrame, classifier: Classifier, margin: float = MARGIN) -> DataFrame:
     """Add ``lang_pred``, its cosine ``score``, and ``rejected``, from each whole ``text`` and nothing else.
 
     A text is rejected if its cosine distance exceeds the usual one by over ``margin``; ``lang_pred`` still names the

@@ -12,7 +12,7 @@ the exact counts of all tokens, which stay in a table. So the model sums to 1 ov
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,11 +20,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickmill.llm import arrays, kernels
+from clickmill.llm import arrays, kernels, model_files
 from clickmill.llm.texts import split_words
 from clickmill.operators.keyed import lookup_join
 from clickmill.runtime import materialize
@@ -176,6 +176,22 @@ class LanguageModel:
     total_tokens: int
     distinct_tokens: int
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder. The counts stay a table, which tasks write and read."""
+        cells = self.softmaxes
+        self.counts.write.parquet(f"{folder}/counts")
+        description = {"settings": asdict(cells.settings), "tokens": [self.total_tokens, self.distinct_tokens]}
+        held = {"own_tokens": cells.own_tokens.to_numpy(), "cell_mass": cells.cell_mass, "weights": cells.weights}
+        model_files.save(spark, folder, description, **held)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Read what ``save`` wrote."""
+        saved = model_files.load(spark, folder)
+        settings = Settings(**saved["settings"] | {"contexts": tuple(map(tuple, saved["settings"]["contexts"]))})
+        softmaxes = Softmaxes(settings, pd.Index(saved["own_tokens"]), saved["cell_mass"], saved["weights"])
+        return cls(softmaxes, spark.read.parquet(f"{folder}/counts"), *saved["tokens"])
+
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Learn from every token of every text. A null text is empty, and a repeated row counts again.

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from clickmill.llm import language_id, queries
@@ -69,6 +70,13 @@ def test_the_model_does_not_depend_on_partitioning(labelled, classifier):
     assert np.array_equal(again.centroids, classifier.centroids) and len(again.centroids) > 2
 
 
+def test_a_saved_model_predicts_the_same_and_is_never_overwritten(spark, classifier, identify, tmp_path):
+    classifier.save(spark, str(tmp_path))
+    with pytest.raises(Py4JJavaError, match="already exists"):
+        classifier.save(spark, str(tmp_path))
+    assert identify(ODD_TEXTS, language_id.Classifier.load(spark, str(tmp_path))) == identify(ODD_TEXTS)
+
+
 def test_one_example_is_enough_and_none_rejects_only_texts_without_letters(spark, identify):
     single = language_id.fit(frame(spark, LABELLED, [(None, prose(0, 40), "one")]))
     assert identify([prose(1, 40)], single)[0][:2] == ("one", False)

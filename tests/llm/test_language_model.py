@@ -66,6 +66,14 @@ def test_a_score_is_the_product_of_cell_chances_and_shares_within_cells(spark, m
     assert language_model.score(frame(spark, DOCS, [(1, text)]), model).first().score == pytest.approx(expected)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = language_model.LanguageModel.load(spark, str(tmp_path))
+    docs = frame(spark, DOCS, enumerate([prose("new", 60), None]))
+    assert loaded.softmaxes.settings == SMALL
+    assert_same_rows(rows_of(language_model.score(docs, loaded)), rows_of(language_model.score(docs, model)))
+
+
 def test_the_gradient_is_the_slope_of_the_log_likelihood(model):
     tokens = language_model.tokenize(pa.array(TRAINING[:2]), SMALL)
     softmaxes, cells = model.softmaxes, model.softmaxes.cells(tokens)
