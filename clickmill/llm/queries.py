@@ -85,13 +85,9 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict on every page's URL. Words are learned from titles, paths and hyphenated host names."""
+    """A verdict on every page's URL: that of the longest fitting rule, or else of a classifier of all pages."""
     pages = read_table(spark, data_dir, "pages")
-    title = F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1)
-    hyphenated = F.filter(F.split(url_filter.host(), r"\."), lambda name: name.contains("-"))
-    lexicon = url_filter.learn_lexicon(pages, F.concat_ws(" ", title, url_filter.path(), hyphenated))
-    urls = pages.select("page_id", "url")
-    judged = url_filter.judge(urls, url_filter.train(urls, lexicon, url_filter.has_seed_word()), URL_RULES)
+    judged = url_filter.judge(pages.select("page_id", "url"), url_filter.train_from_seeds(pages), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_odds")
 
 

@@ -1,6 +1,6 @@
 """URL filtering: explicit rules first, and then naive Bayes on the words of host and path.
 
-Host names run their words together, so ``cheappills`` is first cut into the most probable words of a
+Hosts and paths run their words together, so ``cheappills`` is first cut into the most probable words of a
 unigram lexicon (Viterbi). The lexicon and the classifier are both counted over all rows. Each keeps the
 entries with at least one in MAX_ENTRIES of all occurrences, of which there cannot be more than that.
 """
@@ -13,11 +13,11 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from clickmill.llm import kernels
+from clickmill.llm import kernels, model_files
 from clickmill.runtime import materialize
 from clickmill.schemas import DOUBLE, STRING, record
 
@@ -43,6 +43,14 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, text: str) -> "Rule":
+        """The rule that is written like ``block:example.org/es/`` or ``allow:org``."""
+        match = re.fullmatch(f"({ALLOW}|{BLOCK}):([^/]+)(/.*)?", text)
+        if not match:
+            raise ValueError(f"{text!r} is not of the form {ALLOW}:HOST/PATH or {BLOCK}:HOST/PATH")
+        return cls(match[1], match[2].lower(), match[3] or "/")
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -69,10 +77,12 @@ class Lexicon:
         return self.log_chances.get(word, self.log_rarest - len(word) * math.log(10))
 
     def words_of(self, address: str) -> tuple[list[str], list[str]]:
-        """The segmented words of a host, and the words of the path that follows it."""
+        """The segmented words of a host, and those of the path that follows it."""
         host, _, path = address.lower().partition("/")
-        host_words = [word for name in re.findall(_LETTERS, host) for word in self._segment_once(name)]
-        return host_words, re.findall(_LETTERS, path)
+        return self._segment_all(host), self._segment_all(path)
+
+    def _segment_all(self, text: str) -> list[str]:
+        return [word for name in re.findall(_LETTERS, text) for word in self._segment_once(name)]
 
     def _segment_once(self, name: str) -> tuple[str, ...]:
         if name not in self._segmented:
@@ -90,6 +100,17 @@ class Classifier:
     prior: float
     weights: dict[str, float]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier and its lexicon into a new folder."""
+        lexicon = [self.lexicon.log_chances, self.lexicon.log_rarest]
+        model_files.save(spark, folder, {"lexicon": lexicon, "prior": self.prior, "weights": self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+        """Read what ``save`` wrote."""
+        saved = model_files.load(spark, folder)
+        return cls(Lexicon(*saved["lexicon"]), saved["prior"], saved["weights"])
+
 
 def host(url: str = "url") -> Column:
     """What follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
@@ -152,6 +173,17 @@ def train(pages: DataFrame, lexicon: Lexicon, unwanted: Column) -> Classifier:
     return Classifier(lexicon, math.log(blocked_urls / allowed_urls), dict(zip(*weights.to_pydict().values())))
 
 
+def train_from_seeds(pages: DataFrame, seeds: Collection[str] = SEED_WORDS) -> Classifier:
+    """Learn from the ``url`` and ``html`` of unlabelled pages, taking the hosts with a seed word as unwanted.
+
+    Words are learned only where they stand apart: in titles, and in the hyphenated names of hosts and paths.
+    """
+    title = F.regexp_extract("html", "(?i)<title[^<>]*>([^<]*)", 1)
+    hyphenated = F.filter(F.split(_address(), "[./]"), lambda name: name.contains("-"))
+    lexicon = learn_lexicon(pages, F.concat_ws(" ", title, hyphenated), seeds)
+    return train(pages.select("url"), lexicon, has_seed_word(seeds))
+
+
 def judge(pages: DataFrame, classifier: Classifier, rules: Sequence[Rule] = ()) -> DataFrame:
     """Add ``host``, ``path``, the classifier's ``log_odds`` of blocking, the fitting ``rule``, and the ``verdict``.
 

@@ -4,12 +4,13 @@ import math
 from itertools import combinations, pairwise, product
 
 import duckdb
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickmill.llm import queries, queries_sql, url_filter
-from clickmill.llm.url_filter import Classifier, Lexicon
+from clickmill.llm.url_filter import Classifier, Lexicon, Rule
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpora import PAGES, keeps_clutter, with_clutter
@@ -56,6 +57,24 @@ def test_unseen_hosts_are_judged_by_the_words_that_went_with_the_seeds(spark):
     assert [verdict for _, verdict in rows_of(judged.select("page_id", "verdict"))] == ["block"] * 2 + ["allow"] * 3
 
 
+def test_a_saved_classifier_sees_the_words_that_a_path_runs_together(spark, tmp_path):
+    names = [*product(SHADY, ["pills", "casino"]), *combinations(PLAIN, 2)]
+    pages = frame(spark, PAGES, ((0, f"http://{a}{b}.net/{b}{a}", f"<title>{a} {b}</title>") for a, b in names))
+    trained = url_filter.train_from_seeds(pages)
+    trained.save(spark, str(tmp_path))
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert loaded == trained and loaded.lexicon.words_of("x/pillscheap/1")[1] == ["pills", "cheap"]
+    asked = frame(spark, PAGES, [(1, "http://other.net/hotbonuswin", None), (2, "http://other.net/essexnews", None)])
+    assert rows_of(url_filter.judge(asked, loaded).select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
+
+
+def test_rules_are_read_from_text():
+    assert Rule.parse("block:Example.org/ES/") == Rule("block", "example.org", "/ES/")
+    assert Rule.parse("allow:org") == Rule("allow", "org", "/")
+    with pytest.raises(ValueError, match="not of the form"):
+        Rule.parse("deny:org/")
+
+
 def test_rules_on_odd_urls_match_their_sql(spark):
     pages = frame(spark, PAGES, ((number, url, None) for number, url in enumerate(ODD_URLS * 2)))
     lexicon = url_filter.learn_lexicon(pages, F.col("html"))
