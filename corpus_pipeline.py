@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import decontamination, language_id, near_duplicates, packing, quality, queries
 from clickmill.runtime import scratch_scope, work_folder
+from clickmill.sources import files
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +50,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read again."""
-    docs, folder = queries.read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    """Apply the stages to the table ``documents``, with results that last until the application ends."""
+    return run_into(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Write each stage's result as Parquet under ``folder``, and read it again for the next.
+
+    A result appears only once it is complete. Given the same folder, a stopped run goes on after its last one.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = f"{folder}/{name}"
+        if not files.exists(spark, result):
+            with scratch_scope(spark):
+                writer = stage(spark, docs, sf_dir).write.options(**files.COMMIT_IN_TASKS)
+                files.write_once(spark, result, writer.parquet)
+        docs = spark.read.parquet(result)
     return docs
 
 
