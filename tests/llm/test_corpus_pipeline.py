@@ -4,6 +4,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
 from clickmill.runtime import materialize
@@ -58,6 +59,23 @@ def test_each_stage_takes_odd_and_repeated_rows_on_its_own(spark, folder, name,
     assert (result.where("piece = 0") if name == "packing" else result).count() == left
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, folder, monkeypatch):
+    started = []
+
+    def run_with(**conditions):
+        def stage(name):
+            return lambda _spark, docs, _folder: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in conditions])
+        return corpus_pipeline.run_into(spark, str(folder), str(folder / "stages"))
+
+    frame(spark, LABELLED, [(number,) for number in range(4)]).write.parquet(str(folder / "documents.parquet"))
+    with pytest.raises(PySparkException):
+        run_with(first="doc_id > 0", second="1 / (3 - doc_id) > 0")
+    assert rows_of(run_with(first="doc_id > 0", second="doc_id < 3").select("doc_id")) == [(1,), (2,)]
+    assert started == ["first", "second", "second"]
+
+
 def test_no_documents_give_no_pieces(spark, folder):
     frame(spark, LABELLED, []).write.parquet(str(folder / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(folder)).isEmpty()
