@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.llm import decontamination, edit_hashing, queries
 from clickmill.llm.decontamination import Settings
@@ -85,6 +86,17 @@ def test_decontamination_returns_the_clean_rows_whole(spark):
     assert clean.columns == docs.columns and keeps_clutter(clean)
 
 
+def test_many_blocks_store_no_text_and_give_copies_the_same_leaks(spark, without_broadcasts, monkeypatch):
+    store, stored = decontamination.materialize, set()
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.update(rows.columns) or store(rows))
+    items = [(number, prose(number, 20)) for number in range(4)]
+    docs = [*((number, f"{items[0][1]} {items[3][1]}") for number in range(1_500)), (None, None), (None, "clean")]
+    cluttered = with_clutter(frame(spark, DOCS, docs), "digest", "salt", "leaks")
+    searched = decontamination.find_leaks(cluttered, frame(spark, ITEMS, items), Settings(block_chars=200))
+    assert rows_of(searched.groupBy(F.size("leaks")).count()) == [(0, 2), (2, 1_500)]
+    assert stored == {"digest", "leaks"} and searched.columns == cluttered.columns and keeps_clutter(searched)
+
+
 def test_an_empty_benchmark_leaks_nowhere_and_no_documents_leak_nothing(leaks_in):
     assert leaks_in([prose(1, 20), None], []) == [[], []]
     assert leaks_in([], [(1, prose(1, 20))]) == []
