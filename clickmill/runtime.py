@@ -90,7 +90,8 @@ def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_scratch_folder.get() or work_folder(spark, 'scratch')}/{uuid4().hex}"
-    rows.write.options(**_SCRATCH_OPTIONS).parquet(path, compression="zstd" if bulky else None)
+    writer = rows.write.options(**_SCRATCH_OPTIONS)
+    (writer.option("compression", "zstd") if bulky else writer).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
