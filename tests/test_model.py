@@ -7,18 +7,21 @@ import sys
 from bisect import bisect_left, bisect_right
 from pathlib import Path
 from statistics import fmean
+from threading import Event
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from clickmill.ml import encoding, metrics, tuning
+from clickmill.ml import classifier, encoding, metrics, tuning
 from clickmill.ml.classifier import Boosting, PurchaseModel, TrainingSet, UntrainableError
 from clickmill.ml.registry import ModelRegistry
 from clickmill.plans.training import Training
 from clickmill.queries import end_to_end, features_sql, model, model_sql, warehouse_sql
 from clickmill.sources.datasets import read_table
+from clickmill.stores.features import OnlineStore
 from tests.builders import at, body, event, feature, frame, message, request, write_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, open_tables, rows_of
 
@@ -112,6 +115,32 @@ def test_a_reloaded_model_scores_alike_and_unseen_brands_score_equally(spark, pl
     assert len(set(scores(reloaded.score(unseen, "feature_seq")))) == 1
 
 
+@pytest.mark.parametrize("boosting", [Boosting(max_depth=4), Boosting(rounds=3, max_depth=2)])
+def test_a_small_model_scores_like_spark_ml_without_building_vectors(planted, boosting, monkeypatch, capsys):
+    fitted = PurchaseModel.fit(TrainingSet.of(planted), boosting)
+    on_thresholds = planted.union(planted.withColumn("price", F.col("price") + 0.5))
+    scored = fitted.score(on_thresholds, "feature_seq")
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+    monkeypatch.setattr(classifier, "_MAX_EXPRESSION_NODES", 0)
+    by_vectors = fitted.score(on_thresholds, "feature_seq")
+    by_vectors.explain()
+    assert "UDF" in capsys.readouterr().out
+    assert_same_rows(*(rows_of(rows.select("feature_seq", "price", "probability")) for rows in (scored, by_vectors)))
+
+
+def test_trials_share_one_sorted_copy_of_the_examples_and_release_it(planted, monkeypatch):
+    fit, inputs = GBTClassifier.fit, []
+
+    def watched(learner, examples):
+        inputs.append((examples, examples.storageLevel.useDisk))
+        return fit(learner, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched)
+    tuning.search(TrainingSet.of(planted), trials=2)
+    assert [(cached, examples.storageLevel.useDisk) for examples, cached in inputs] == [(True, False)] * 2
+
+
 def test_a_failed_run_is_recorded_and_leaves_the_earlier_model_in_use(spark, planted, tmp_path, monkeypatch):
     training = Training(spark, str(tmp_path))
     assert training.is_due(at())
@@ -263,6 +292,27 @@ def test_live_requests_see_no_message_or_model_from_after_their_time(spark, tmp_
     assert fitted_on == [40, 42]
 
 
+def test_features_are_stored_and_looked_up_during_retraining_but_scored_after_it(spark, tmp_path, monkeypatch):
+    history = [feature(seq, at(days=-3), product_id=9, is_purchased=seq % 2) for seq in range(-40, 0)]
+    tables = {"feature_history": [*history, feature(1)], "prediction_requests": [request(1, at(hours=1))]}
+    folder = write_tables(tmp_path, raw_messages=[], **tables)
+    fit, look_up, looked_up, fits = PurchaseModel.fit, OnlineStore.look_up_as_served, Event(), []
+
+    def signalled_look_up(*arguments, **options):
+        found = look_up(*arguments, **options)
+        looked_up.set()
+        return found
+
+    def late_fit(training, boosting):
+        fits.append((looked_up.wait(90), training.row_count))
+        return fit(training, boosting)
+
+    monkeypatch.setattr(OnlineStore, "look_up_as_served", signalled_look_up)
+    monkeypatch.setattr(PurchaseModel, "fit", late_fit)
+    assert rows_of(end_to_end.raw_to_predictions(spark, folder).select("feature_seq", "model_version")) == [(1, 1)]
+    assert fits == [(True, 40)]
+
+
 @pytest.fixture(scope="module")
 def one_label_dir(tmp_path_factory):
     history = [feature(1), feature(2, at(days=8), brand="new", event_weekday=2)]
